@@ -31,10 +31,7 @@ def candles(trades: DataFrame, width: int) -> DataFrame:
         trades.select("symbol", interval_start(width).alias("start"), *usable)
         .groupBy("symbol", "start")
         .agg(
-            F.min_by("price", "trade_ts").alias("open_price"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-            F.max_by("price", "trade_ts").alias("close_price"),
+            *candle_prices("trade_ts"),
             F.sum("volume").alias("total_volume"),
             F.count("price").alias("n_trades"),
             F.sum(F.col("price").cast("double") * F.col("volume")).alias("turnover"),
@@ -43,6 +40,16 @@ def candles(trades: DataFrame, width: int) -> DataFrame:
     )
 
 
+def candle_prices(order: str) -> list[Column]:
+    """Aggregates for the four prices of a candle, over trades that follow each other by ``order``."""
+    return [
+        F.min_by("price", order).alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", order).alias("close_price"),
+    ]
+
+
 def merged_prices(order: str) -> list[Column]:
     """Aggregates that merge the four prices of candles which follow each other by ``order``."""
     return [

@@ -2,9 +2,9 @@
 
 Each event depends on the one before, yet no task walks a symbol's whole history:
 
-1. Every hour is summarised by itself, for all anchors (the price of the last event) it might be entered with.
-2. The summaries are chained in time order, which gives each hour its true anchor.
-3. Every hour is walked by itself from that anchor.
+1. Every slice of time is summarised by itself, for all anchors (the price of the last event) it might be entered with.
+2. The summaries are chained in time order, which gives each slice its true anchor.
+3. Every slice is walked by itself from that anchor.
 """
 
 import bisect
@@ -17,23 +17,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.analytics.series import interval_start, priced
-from tapeworks.functions.times import HOUR
+from tapeworks.functions.times import MINUTE
 from tapeworks.shipping import ship_with_tasks
 from tapeworks.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
+# Keyed trades are at least a millisecond apart, so a slice's list holds at most 900,000 prices.
+_SLICE = 15 * MINUTE
 # Every price has moved far enough from this anchor, so a symbol's first trade is an event.
 _NO_ANCHOR = 0.0
 
 
 def move_events(trades: DataFrame, percent: float = 1) -> DataFrame:
     """Each symbol's first trade, and every trade at least ``percent`` away from the event before it."""
-    hours = materialize(
+    slices = materialize(
         priced(trades)
-        .groupBy("symbol", interval_start(HOUR).alias("hour"))
+        .groupBy("symbol", interval_start(_SLICE).alias("slice"))
         .agg(F.sort_array(F.collect_list(F.struct("trade_ts", "price"))).alias("trades"))
-        .select("symbol", "hour", F.col("trades.trade_ts").alias("times"), F.col("trades.price").alias("prices"))
+        .select("symbol", "slice", F.col("trades.trade_ts").alias("times"), F.col("trades.price").alias("prices"))
     )
 
     @F.arrow_udf("array<array<double>>")
@@ -47,14 +49,14 @@ def move_events(trades: DataFrame, percent: float = 1) -> DataFrame:
         return pa.array([_walk(row.tolist(), anchor, percent) for row, anchor in rows], pa.list_(pa.int32()))
 
     anchors = (
-        hours.select("symbol", "hour", outcomes("prices").alias("outcomes"))
+        slices.select("symbol", "slice", outcomes("prices").alias("outcomes"))
         .repartition("symbol")
-        .sortWithinPartitions("symbol", "hour")
-        .mapInArrow(partial(_chain, percent=percent), "symbol string, hour bigint, anchor double")
+        .sortWithinPartitions("symbol", "slice")
+        .mapInArrow(partial(_chain, percent=percent), "symbol string, slice bigint, anchor double")
     )
-    walked = hours.join(anchors, ["symbol", "hour"]).withColumn("places", event_places("prices", "anchor"))
+    walked = slices.join(anchors, ["symbol", "slice"]).withColumn("places", event_places("prices", "anchor"))
     events = F.transform("places", _describe_event).alias("events")
-    return _number(walked.select("symbol", "hour", F.array_size("prices").alias("n"), events))
+    return _number(walked.select("symbol", "slice", F.array_size("prices").alias("n"), events))
 
 
 def _describe_event(place: Column, index: Column) -> Column:
@@ -69,23 +71,23 @@ def _describe_event(place: Column, index: Column) -> Column:
     )
 
 
-def _number(hours: DataFrame) -> DataFrame:
-    """Turn each hour's list of events into rows, counting events and trades across the hours."""
-    hours = materialize(hours)
-    earlier = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+def _number(slices: DataFrame) -> DataFrame:
+    """Turn each slice's list of events into rows, counting events and trades across the slices."""
+    slices = materialize(slices)
+    earlier = Window.partitionBy("symbol").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     first_no = F.col("trades_before") + 1
     counts = (
-        hours.select("symbol", "hour", "n", F.array_size("events").alias("k"), F.array_max("events.place").alias("last"))
+        slices.withColumns({"k": F.array_size("events.place"), "last": F.array_max("events.place")})
         .withColumn("trades_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
         .select(
             "symbol",
-            "hour",
+            "slice",
             F.coalesce(F.sum("k").over(earlier), F.lit(0)).alias("events_before"),
             (F.coalesce(F.max(first_no + F.col("last")).over(earlier), F.lit(0)) - first_no).alias("anchor_place"),
         )
     )
     return (
-        hours.join(counts, ["symbol", "hour"])
+        slices.join(counts, ["symbol", "slice"])
         .select("*", F.posexplode("events").alias("index", "event"))
         .select(
             "symbol",
@@ -113,7 +115,7 @@ def _walk(prices: list[float], anchor: float, percent: float) -> list[int]:
 
 
 def _outcomes(prices: list[float], percent: float) -> list[list[float]]:
-    """The prices that could be the hour's first event, in time order, and the last event that each leads to.
+    """The prices that could be the slice's first event, in time order, and the last event that each leads to.
 
     Only a new high or low can be the first to leave a band around an unknown anchor. All of them are followed
     in one pass; candidates that share an event share all later ones, and go on as one.
@@ -139,7 +141,7 @@ def _outcomes(prices: list[float], percent: float) -> list[list[float]]:
 
 
 def _chain(batches: Iterator[pa.RecordBatch], percent: float) -> Iterator[pa.RecordBatch]:
-    """Replace the outcomes of hours, sorted by symbol and time, by the anchor that each is entered with."""
+    """Replace the outcomes of slices, sorted by symbol and time, by the anchor that each is entered with."""
     current, anchor = None, _NO_ANCHOR
     for batch in batches:
         anchors = []
@@ -148,4 +150,4 @@ def _chain(batches: Iterator[pa.RecordBatch], percent: float) -> Iterator[pa.Rec
                 current, anchor = symbol, _NO_ANCHOR
             anchors.append(anchor)
             anchor = next((last for first, last in zip(firsts, lasts) if _has_moved(first, anchor, percent)), anchor)
-        yield batch.select(["symbol", "hour"]).append_column("anchor", pa.array(anchors, pa.float64()))
+        yield batch.select(["symbol", "slice"]).append_column("anchor", pa.array(anchors, pa.float64()))

@@ -1,37 +1,34 @@
 """Answering many reads of the trade table at once, without pairing requests with the trades they cover."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.analytics.candles import merged_prices
+from tapeworks.analytics.candles import candle_prices, merged_prices
 from tapeworks.analytics.series import priced
 from tapeworks.functions.times import FIRST_STORABLE_MS, HOUR, LAST_STORABLE_MS, floor_to, from_millis, to_millis
-from tapeworks.plans.ranges import LEVELS, RUN_KEY, cell_of, covering_runs
+from tapeworks.plans.ranges import RUN_KEY, covering_runs, enclosing_cells
 from tapeworks.plans.sliced import SlicedOrder, running_max
 
-_PRICES = ("open_price", "high_price", "low_price", "close_price")
 
+def _segments(trades: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Candles over the stretches between range ends and whole hours, which no range can split."""
+    ends = ranges.select("symbol", F.explode(F.array("low", "high")).alias("ms")).distinct()
+    is_trade = F.col("price").isNotNull()
+    so_far = Window.partitionBy("hour", "symbol").orderBy("ms", is_trade).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        _timeline(trades, ends)
+        .withColumn("hour", floor_to("ms", HOUR))
+        .withColumn("start", F.greatest(F.max(F.when(~is_trade, F.col("ms"))).over(so_far), "hour"))
+        .where(is_trade)
+        .groupBy("hour", "symbol", "start")
+        .agg(F.count("*").alias("n_trades"), *candle_prices("ms"))
+    )
 
-def _cells(trades: DataFrame) -> DataFrame:
-    """A candle for every symbol and cell with trades, at all levels."""
-    start = F.col("start")
-
-    def merge_into(parts: DataFrame, levels: range) -> DataFrame:
-        placed = parts.withColumnRenamed("cell_start", "start").select(
-            "symbol", "start", "n_trades", *_PRICES, F.inline(F.array(*(cell_of(start, i) for i in levels)))
-        )
-        cells = placed.groupBy("symbol", *RUN_KEY, "cell_start")
-        return cells.agg(F.sum("n_trades").alias("n_trades"), *merged_prices("start"))
 
-    singles = (
-        priced(trades)
-        .withColumn("start", to_millis("trade_ts"))
-        .withColumn("cell", cell_of(start, 0))
-        .select("symbol", "cell.*", F.lit(1).alias("n_trades"), *(F.col("price").alias(name) for name in _PRICES))
-    )
-    fine = merge_into(singles, LEVELS[1:2])
-    medium = merge_into(fine, LEVELS[2:3])
-    return singles.unionByName(fine).unionByName(medium).unionByName(merge_into(medium, LEVELS[3:]))
+def _timeline(trades: DataFrame, moments: DataFrame) -> DataFrame:
+    """Trades as ``symbol``, ``ms`` and ``price``, and among them moments, which have no price."""
+    timed = priced(trades).select("symbol", to_millis("trade_ts").alias("ms"), "price")
+    return timed.unionByName(moments, allowMissingColumns=True)
 
 
 def range_summaries(requests: DataFrame, trades: DataFrame) -> DataFrame:
@@ -41,10 +38,16 @@ def range_summaries(requests: DataFrame, trades: DataFrame) -> DataFrame:
         "symbol",
         F.greatest(to_millis("from_ts"), F.lit(FIRST_STORABLE_MS)).alias("low"),
         F.least(to_millis("to_ts"), F.lit(LAST_STORABLE_MS + 1)).alias("high"),
+    ).where(F.col("symbol").isNotNull() & (F.col("low") < F.col("high")))
+    cells = (
+        enclosing_cells(_segments(trades, ranges), "start")
+        .groupBy("symbol", *RUN_KEY, "cell_start")
+        .agg(F.sum("n_trades").alias("n_trades"), *merged_prices("start"))
     )
+    # Spark sizes the runs by the far fewer requests they come from, and would broadcast them without the hint.
     answers = (
         covering_runs(ranges, "low", "high")
-        .join(_cells(trades), ["symbol", *RUN_KEY])
+        .join(cells.hint("merge"), [*RUN_KEY, "symbol"])
         .where((F.col("cell_start") >= F.col("run_start")) & (F.col("cell_start") < F.col("run_end")))
         .groupBy("request_id")
         .agg(F.sum("n_trades").alias("n_trades"), *merged_prices("cell_start"))
@@ -59,10 +62,9 @@ def prices_as_of(requests: DataFrame, trades: DataFrame) -> DataFrame:
     """
     asked = requests.withColumn("ms", F.coalesce(to_millis("to_ts"), F.lit(LAST_STORABLE_MS)))
     moments = asked.where(F.col("symbol").isNotNull()).select("symbol", "ms").distinct()
-    timeline = priced(trades).select("symbol", to_millis("trade_ts").alias("ms"), "price")
     is_moment = F.col("price").isNull()
     known = SlicedOrder(["symbol"], ["ms", is_moment], floor_to("ms", HOUR)).running(
-        timeline.unionByName(moments, allowMissingColumns=True),
+        _timeline(trades, moments),
         last=running_max(F.when(~is_moment, F.struct("ms", "price"))),
     )
     return asked.join(known.where(is_moment), ["symbol", "ms"], "left").select(

@@ -15,8 +15,9 @@ DAY = 24 * HOUR
 FIRST_STORABLE_MS = -62_135_596_800_000
 LAST_STORABLE_MS = 253_402_300_799_999
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MILLISECOND = "INTERVAL '0.001' SECOND"
+# A cast between the two timestamp types shifts by the session's zone. `to_timestamp` and `to_timestamp_ntz`
+# with a format, which they ignore for a timestamp, only relabel the value: exact in any zone, and free.
+_ANY_FORMAT = "y"
 
 
 def _column(value: Column | str) -> Column:
@@ -46,12 +47,12 @@ def is_storable(millis: Column | str) -> Column:
 
 def to_millis(timestamp: Column | str) -> Column:
     """Epoch milliseconds of a zoneless timestamp."""
-    return F.call_function("div", _column(timestamp) - F.expr(_EPOCH), F.expr(_MILLISECOND))
+    return F.unix_millis(F.to_timestamp(timestamp, _ANY_FORMAT))
 
 
 def from_millis(millis: Column | str) -> Column:
     """The exact zoneless timestamp of epoch milliseconds, or null outside the years 1 to 9999."""
-    return F.when(is_storable(millis), F.expr(_EPOCH) + _column(millis) * F.expr(_MILLISECOND))
+    return F.when(is_storable(millis), F.to_timestamp_ntz(F.timestamp_millis(millis), F.lit(_ANY_FORMAT)))
 
 
 def floor_to(millis: Column | str, width: Column | int) -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tapeworks.analytics import candles
 from tapeworks.jobs import daily_candles, retention, tables, topics
 from tapeworks.jobs.subscribe import subscribe
-from tapeworks.operators import frames, records, trades
-from tapeworks.operators.queries import watchlist_and_lookups
+from tapeworks.operators import envelopes, frames, trades
+from tapeworks.operators.queries import envelope_project, expand_struct, watchlist_and_lookups
+from tapeworks.operators.records import key_hex, value_hex
 from tapeworks.schemas import RECORD_KEY, TRADE_COLUMNS
 from tapeworks.sources.landed import FEED_FRAMES, PARSED_ENVELOPES, RAW_TICKS, STORED_TRADES, TOPIC_RECORDS
 from tapeworks.sources.topics import FolderTopic
@@ -37,8 +38,7 @@ def subscribe_on_connect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid frames as typed envelopes."""
-    parsed = frames.accepted(FEED_FRAMES.load(spark, data_dir)).select("seq", "msg_type", "msg_data")
-    return save(parsed, Workspace(spark).path("envelopes"))
+    return save(envelope_project(spark, data_dir), Workspace(spark).path("envelopes"))
 
 
 def rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,27 +52,33 @@ def encode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     topic = FolderTopic(workspace.path("topic"))
     refused = topics.publish_envelopes(PARSED_ENVELOPES.load(spark, data_dir), topic, workspace.path("refused"))
-    published = topic.read(spark).select("origin.seq", F.hex("msg_value").alias("value_hex"))
+    published = topic.read(spark).select("origin.seq", value_hex())
     return published.unionByName(refused.select("seq", "reason"), allowMissingColumns=True)
 
 
+def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new topic after the valid frames were published to it in one batch."""
+    topic = FolderTopic(Workspace(spark).path("topic"))
+    topic.publish(envelopes.as_records(frames.accepted(FEED_FRAMES.load(spark, data_dir))))
+    return topic.read(spark).select("topic", *RECORD_KEY, "msg_timestamp", value_hex())
+
+
 def decode_topic_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade in the topic, with the record and position that it came from."""
-    flat = records.flat_trades(records.distinct_payloads(TOPIC_RECORDS.load(spark, data_dir)))
-    return save(flat, Workspace(spark).path("ticks"))
+    return save(expand_struct(spark, data_dir), Workspace(spark).path("ticks"))
 
 
 def undecodable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records at which a strict consumer would stop, and how many sound ones wait behind each."""
     found = topics.quarantine_undecodable(TOPIC_RECORDS.load(spark, data_dir), empty_table(spark).quarantine)
-    return found.select(*RECORD_KEY, "msg_timestamp", F.hex("msg_value").alias("value_hex"), "is_first", "n_behind")
+    return found.select(*RECORD_KEY, "msg_timestamp", value_hex(), "is_first", "n_behind")
 
 
 def rekey_topic_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic republished with one record per source record and symbol, keyed by that symbol."""
     target = FolderTopic(Workspace(spark).path("topic"), "trades_by_symbol")
     return topics.rekey_by_symbol(TOPIC_RECORDS.load(spark, data_dir), target).select(
-        *RECORD_KEY, F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex"), "n_trades"
+        *RECORD_KEY, key_hex(), value_hex(), "n_trades"
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.times import now_millis
 from tapeworks.operators import envelopes, frames, records, trades
 from tapeworks.schemas import RECORD_KEY, TRADE_COLUMNS, TRADE_KEY
+from tapeworks.sources.keyed_table import cluster_by_day
 from tapeworks.sources.trade_table import TradeTable
 from tapeworks.sources.workspace import cached, materialize, save
 
@@ -38,13 +39,7 @@ def backfill(archive: DataFrame, table: TradeTable) -> None:
 def compact_log(ticks: DataFrame, output: str) -> DataFrame:
     """Write each key's last tick to a new folder, by day and in order of symbol and time, and return that."""
     compacted = trades.compact(ticks)
-    (
-        compacted.withColumn("day", F.col("trade_ts").cast("date"))
-        .hint("rebalance", "day")
-        .sortWithinPartitions("day", *TRADE_KEY)
-        .write.partitionBy("day")
-        .parquet(output)
-    )
+    cluster_by_day(compacted, "trade_ts", TRADE_KEY).write.partitionBy("day").parquet(output)
     return ticks.sparkSession.read.schema(compacted.schema).parquet(output).select(*compacted.columns)
 
 

@@ -21,7 +21,7 @@ def publish_envelopes(parsed: DataFrame, topic: Topic, refused: str) -> DataFram
         {"session_id": F.lit(None).cast("bigint"), "received_at": from_millis(F.lit(now_millis()))}
     )
     refusals = save(checked.where(F.col("reason").isNotNull()), refused)
-    topic.publish(envelopes.as_records(envelopes.encode(sound)))
+    topic.publish(envelopes.as_records(sound))
     return refusals
 
 

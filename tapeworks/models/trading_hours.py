@@ -1,6 +1,9 @@
 """Markets, recovered by clustering symbols on the hours of the day in which they trade."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +27,15 @@ def find_centres(profiles: DataFrame, clusters: int, starts: int) -> list[list[f
     if len(few) <= clusters:
         return sorted(row.profile for row in few)
     points = profiles.select(array_to_vector("profile").alias("features"))
-    kmeans = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-12)
-    models = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
+
+    def fit(seed: int) -> tuple[int, float, KMeansModel]:
+        model = KMeans(k=clusters, initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=1e-12, seed=seed).fit(points)
+        unfilled = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        return unfilled, model.summary.trainingCost, model
+
+    with ThreadPoolExecutor(starts) as pool:
+        fits = pool.map(inheritable_thread_target(profiles.sparkSession)(fit), range(starts))
+        *_, best = min(fits, key=lambda result: result[:2])
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 

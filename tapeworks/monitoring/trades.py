@@ -7,7 +7,7 @@ from tapeworks.functions.numbers import is_positive, positive_or_zero
 from tapeworks.functions.times import DAY, HOUR, MINUTE, to_millis, utc_date
 from tapeworks.operators.symbols import watched
 from tapeworks.operators.trades import ARRIVAL, distinct_ticks, storable
-from tapeworks.plans.sliced import SlicedOrder, even_slices, running_max
+from tapeworks.plans.sliced import SlicedOrder, running_max, with_even_slices
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 2_000
@@ -78,8 +78,9 @@ def overwritten_volume(ticks: DataFrame) -> DataFrame:
 
 def lateness(ticks: DataFrame) -> DataFrame:
     """Per symbol, how far trades are timed before the newest one that had arrived ahead of them."""
-    by_arrival = SlicedOrder(["symbol"], ARRIVAL, even_slices(ticks, "seq"))
-    ordered = by_arrival.running(distinct_ticks(_by_symbol(storable(ticks)), "symbol", "t"), newest=running_max("t"))
+    sliced = with_even_slices(_by_symbol(ticks), "seq")
+    distinct = distinct_ticks(storable(sliced), "symbol", "t", "slice")
+    ordered = SlicedOrder(["symbol"], ARRIVAL, F.col("slice")).running(distinct, newest=running_max("t"))
     late = F.col("newest") - F.col("t")
     return ordered.groupBy("symbol").agg(
         F.count("*").alias("n_trades"),

@@ -32,21 +32,16 @@ def check(envelopes: DataFrame) -> DataFrame:
     return envelopes.withColumn("reason", envelope_fault(F.col("msg_data"), F.col("msg_type")))
 
 
-def encode(envelopes: DataFrame) -> DataFrame:
-    """Add ``msg_value`` to envelopes that are known to be valid."""
-    return envelopes.withColumn("msg_value", encode_payload(F.col("msg_data"), F.col("msg_type")))
-
-
-def as_records(encoded: DataFrame) -> DataFrame:
-    """Unkeyed records for encoded envelopes with ``seq``, ``session_id`` and ``received_at``.
+def as_records(envelopes: DataFrame) -> DataFrame:
+    """Encode valid envelopes as unkeyed records. They need ``seq``, ``session_id`` and ``received_at``.
 
     The offset is the arrival number, so publishing an envelope again repeats a record instead of adding one.
     """
-    return encoded.select(
+    return envelopes.select(
         F.col("seq").alias("msg_offset"),
         F.lit(0).cast("bigint").alias("msg_partition"),
         F.lit(None).cast("binary").alias("msg_key"),
-        "msg_value",
+        encode_payload(F.col("msg_data"), F.col("msg_type")).alias("msg_value"),
         F.col("received_at").alias("msg_timestamp"),
         F.struct("seq", "session_id", *_progress()).alias("origin"),
     )

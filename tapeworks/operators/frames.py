@@ -1,26 +1,30 @@
 """From JSON frames to envelopes. A frame is accepted or rejected as a whole."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.frames import first_token, has_usual_layout, inspect_frame, read_frame
 
 
-def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    # Filters cannot be pushed through a generator, so they do not copy the parser into their condition.
-    return rows.select("*", F.inline(F.array(struct)))
-
-
 def _text(first_token_only: bool) -> Column:
     return first_token(F.col("frame")) if first_token_only else F.col("frame")
 
 
+@cache
+def _verdict_columns(reader: Callable[[Column], Column], first_token_only: bool) -> Column:
+    """A generator, because filters cannot be pushed through one and so do not get a copy of the parser."""
+    return F.inline(F.array(reader(_text(first_token_only))))
+
+
 def validate(frames: DataFrame, first_token_only: bool = False) -> DataFrame:
     """Add ``reason``, ``msg_type`` and ``msg_data`` to every frame; see ``read_frame``.
 
     With ``first_token_only``, whatever follows the first white space inside a frame is ignored.
     """
-    return _with_fields(frames, read_frame(_text(first_token_only)))
+    return frames.select("*", _verdict_columns(read_frame, first_token_only))
 
 
 def accepted(frames: DataFrame, first_token_only: bool = False) -> DataFrame:
@@ -30,25 +34,22 @@ def accepted(frames: DataFrame, first_token_only: bool = False) -> DataFrame:
 
 def rejected(frames: DataFrame, first_token_only: bool = False) -> DataFrame:
     """The other frames, with their ``reason``. Frames in the usual layout are passed over unparsed."""
-    text = _text(first_token_only)
-    inspected = _with_fields(frames.where(~has_usual_layout(text)), inspect_frame(text))
+    unusual = frames.where(~has_usual_layout(_text(first_token_only)))
+    inspected = unusual.select("*", _verdict_columns(inspect_frame, first_token_only))
     return inspected.where(F.col("reason").isNotNull()).select(*frames.columns, "reason")
 
 
 def compare_first_token(frames: DataFrame) -> DataFrame:
     """Whether each frame is valid as a whole, and whether its first token alone is."""
-    whole = validate(frames).select("seq", "frame", F.array_size("msg_data").alias("n_whole"))
-    token = F.col("token")
-    n_trades = F.when(token == F.col("frame"), F.col("n_whole")).otherwise(
-        F.array_size(read_frame(token)["msg_data"])
-    )
-    return (
-        whole.withColumn("token", first_token(F.col("frame")))
-        .withColumn("n_trades", n_trades)
-        .select(
-            "seq",
-            F.col("n_whole").isNotNull().alias("whole_valid"),
-            F.col("n_trades").isNotNull().alias("token_valid"),
-            "n_trades",
-        )
+    n_trades, token = F.array_size("msg_data"), first_token(F.col("frame"))
+    whole = validate(frames).select("seq", "frame", n_trades.alias("n_whole"), token.alias("token"))
+    # Most frames are one token, and need not be parsed again.
+    is_whole = (F.col("token") == F.col("frame")).alias("is_whole")
+    cut = whole.select("seq", "n_whole", is_whole, F.nullif("token", "frame").alias("frame"))
+    n_token = F.when(F.col("is_whole"), F.col("n_whole")).otherwise(n_trades)
+    return validate(cut).select(
+        "seq",
+        F.col("n_whole").isNotNull().alias("whole_valid"),
+        n_token.isNotNull().alias("token_valid"),
+        n_token.alias("n_trades"),
     )

@@ -41,10 +41,19 @@ def parse_first_token(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.compare_first_token(FEED_FRAMES.load(spark, data_dir))
 
 
+def envelope_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid frame's type and trades, without any other key."""
+    return frames.accepted(FEED_FRAMES.load(spark, data_dir)).select("seq", "msg_type", "msg_data")
+
+
 def nonempty_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes of the valid frames that hold at least one trade."""
-    valid = frames.accepted(FEED_FRAMES.load(spark, data_dir))
-    return envelopes.nonempty(valid).select("seq", "msg_type", "msg_data")
+    return envelopes.nonempty(envelope_project(spark, data_dir))
+
+
+def lead_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first symbol and number of trades of each parsed envelope with trades."""
+    return envelopes.lead_symbols(PARSED_ENVELOPES.load(spark, data_dir), "seq")
 
 
 def lead_symbol_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +75,7 @@ def narrow_float32(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic record once, reduced to its position and its value in hex."""
     distinct = records.distinct_payloads(TOPIC_RECORDS.load(spark, data_dir))
-    return distinct.select(*RECORD_KEY, F.hex("msg_value").alias("value_hex"))
+    return distinct.select(*RECORD_KEY, records.value_hex())
 
 
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +84,11 @@ def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.where("is_decodable").select(*RECORD_KEY, "msg_type", "msg_data")
 
 
+def expand_struct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's nested envelopes as plain columns, one row per trade."""
+    return records.flat_trades(records.distinct_payloads(TOPIC_RECORDS.load(spark, data_dir)))
+
+
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks under readable column names, without their codes."""
     return trades.rename(RAW_TICKS.load(spark, data_dir), *ARRIVAL)

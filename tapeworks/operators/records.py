@@ -1,6 +1,6 @@
 """From topic records back to envelopes and trades."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.payloads import decode_payload, encode_payload
@@ -11,6 +11,15 @@ from tapeworks.plans.latest import latest_per_key
 from tapeworks.schemas import RECORD_KEY, TRADE_KEY, WRITE_ORDER
 
 
+def key_hex() -> Column:
+    """A record's key in readable form. Keys need not be text."""
+    return F.hex("msg_key").alias("key_hex")
+
+
+def value_hex() -> Column:
+    return F.hex("msg_value").alias("value_hex")
+
+
 def payloads(records: DataFrame, *keep: str) -> DataFrame:
     """Only what identifies a record, its value and the ``keep`` columns."""
     return records.select(*RECORD_KEY, *keep, "msg_value")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.times import HOUR, floor_to, from_millis, is_storable, timestamp_literal, to_millis
 from tapeworks.plans.latest import latest_per_key
-from tapeworks.plans.sliced import SlicedOrder, even_slices, running_count
+from tapeworks.plans.sliced import SlicedOrder, running_count, with_even_slices
 from tapeworks.schemas import TRADE_COLUMNS, TRADE_KEY
 from tapeworks.sources.workspace import materialize
 
@@ -94,8 +94,8 @@ def version_history(ticks: DataFrame) -> DataFrame:
     of_those_keys = ticks.join(rewritten.where("rewritten"), list(TICK_KEY), "left_semi")
     versions = materialize(distinct_ticks(of_those_keys, "received_at", *READABLE_NAMES))
 
-    by_arrival = SlicedOrder(TICK_KEY, ARRIVAL, even_slices(versions, "seq"))
-    numbered = by_arrival.running(versions, version_no=running_count())
+    by_arrival = SlicedOrder(TICK_KEY, ARRIVAL, F.col("slice"))
+    numbered = by_arrival.running(with_even_slices(versions, "seq"), version_no=running_count())
     dated = by_arrival.neighbours(
         numbered.withColumnRenamed("received_at", "valid_from"),
         reach=1,

@@ -11,6 +11,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
     Spark applies the rank limit before the shuffle as well, so a hot key sends one row per input task.
     """
-    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    # Keys are listed coarse to fine, and a sort is fastest when its first column decides most comparisons.
+    newest_first = Window.partitionBy(*reversed(key)).orderBy(*map(F.desc, order))
     ranked = rows.withColumn("_place", F.row_number().over(newest_first))
     return ranked.where(F.col("_place") == 1).drop("_place")

@@ -11,24 +11,22 @@ from pyspark.sql import functions as F
 # A cell of level i is 2 ** _BITS[i] milliseconds wide: about a second, a minute, an hour, three days, ...
 # The last width exceeds every storable time, and serves only as the parent of the top level.
 _BITS = (0, 10, 16, 22, 28, 38, 48)
-LEVELS = range(len(_BITS) - 1)
-RUN_KEY = ("level", "parent")
+_LEVELS = range(len(_BITS) - 1)
+RUN_KEY = ("parent", "level")
 
 
-def cell_of(millis: Column, level: int) -> Column:
-    """A struct of ``level``, ``parent`` and ``cell_start`` for the cell that holds the time."""
-    return F.struct(
-        F.lit(level).alias("level"),
-        F.shiftright(millis, _BITS[level + 1]).alias("parent"),
-        _floor(millis, level).alias("cell_start"),
-    )
+def enclosing_cells(rows: DataFrame, millis: str) -> DataFrame:
+    """Repeat each row for the cell that holds its time at every level: ``level``, ``parent``, ``cell_start``."""
+    time = F.col(millis)
+    cells = (F.struct(*_run_key(level, time), _floor(time, level).alias("cell_start")) for level in _LEVELS)
+    return rows.select("*", F.inline(F.array(*cells)))
 
 
 def covering_runs(ranges: DataFrame, start: str, end: str) -> DataFrame:
     """One row per run of the half-open ranges: ``level``, ``parent``, ``run_start`` and ``run_end``."""
     low, high = F.col(start), F.col(end)
     runs = []
-    for level in LEVELS:
+    for level in _LEVELS:
         first_cut, last_cut = _ceil(low, level + 1), _floor(high, level + 1)
         runs.append(_run(level, _ceil(low, level), F.least(first_cut, _floor(high, level))))
         runs.append(_run(level, F.greatest(first_cut, last_cut), _floor(high, level)))
@@ -36,11 +34,12 @@ def covering_runs(ranges: DataFrame, start: str, end: str) -> DataFrame:
     return tiled.where(F.col("run_start") < F.col("run_end"))
 
 
+def _run_key(level: int, millis: Column) -> tuple[Column, Column]:
+    return F.shiftright(millis, _BITS[level + 1]).alias("parent"), F.lit(level).alias("level")
+
+
 def _run(level: int, start: Column, end: Column) -> Column:
-    parent = F.shiftright(start, _BITS[level + 1])
-    return F.struct(
-        F.lit(level).alias("level"), parent.alias("parent"), start.alias("run_start"), end.alias("run_end")
-    )
+    return F.struct(*_run_key(level, start), start.alias("run_start"), end.alias("run_end"))
 
 
 def _floor(millis: Column, level: int) -> Column:

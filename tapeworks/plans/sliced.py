@@ -5,12 +5,17 @@ order is cut into consecutive slices, such as hours. Windows run inside slices,
 slice meet in a window over the group, to carry what crosses the cuts.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+_SLICES_PER_CORE = 8
+_SAMPLES_PER_SLICE = 50
+
 
 @dataclass(frozen=True)
 class Running:
@@ -55,7 +60,7 @@ class SlicedOrder:
     def running(self, rows: DataFrame, *, inclusive: bool = True, **aggregates: Running) -> DataFrame:
         """Add aggregates over each row's predecessors in its group, and over itself if ``inclusive``."""
         sliced = rows.withColumn("_slice", self.slice_of)
-        keys = [*self.group, "_slice"]
+        keys = ["_slice", *self.group]
         totals = sliced.groupBy(*keys).agg(*(a.aggregate(a.value).alias(n) for n, a in aggregates.items()))
         earlier = Window.partitionBy(*self.group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = totals.select(
@@ -85,20 +90,18 @@ class SlicedOrder:
         return inner.unionByName(at_cuts).drop("_slice", "_depth")
 
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.group, "_slice").orderBy(*self.order)
+        return Window.partitionBy("_slice", *self.group).orderBy(*self.order)
 
 
-def even_slices(rows: DataFrame, column: str, slices_per_core: int = 8) -> Column:
-    """Slices of about equal size, for an integer column whose values are spread in an unknown way.
+def with_even_slices(rows: DataFrame, column: str, output: str = "slice") -> DataFrame:
+    """Add slice numbers that rise with a numeric column and share the rows about evenly, whatever its spread.
 
-    The cuts are estimated quantiles. They affect only how evenly work is shared, never a result.
+    The cuts are quantiles of a sample, as in a range partitioning. They decide only how the work is shared;
+    every row is kept, and no result depends on them.
     """
-    levels = (slices_per_core * rows.sparkSession.sparkContext.defaultParallelism - 1).bit_length()
-    count = 2**levels
-    quantiles = F.percentile_approx(column, [i / count for i in range(count)], 4 * count)
-    cuts = F.lit(rows.select(quantiles).first()[0] or [0] * count)
-
-    def narrow_down(found: Column, step: Column) -> Column:
-        return F.when(F.col(column) >= F.get(cuts, found + step), found + step).otherwise(found)
-
-    return F.aggregate(F.lit([2**level for level in reversed(range(levels))]), F.lit(0), narrow_down)
+    count = _SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    sample = rows.select(column).sample(min(1.0, _SAMPLES_PER_SLICE * count / (rows.count() + 1)), seed=0)
+    cuts = sample.approxQuantile(column, [i / count for i in range(count)], 0.25 / count)
+    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
+    sliced = Bucketizer(splits=splits, inputCol=column, outputCol=output).transform(rows)
+    return sliced.withColumn(output, F.col(output).cast("int"))

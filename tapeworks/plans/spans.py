@@ -1,6 +1,7 @@
 """The stretches of time that a batch touches, as filters that skip the rest of a table's files."""
 
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -8,7 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import DAY, FIRST_STORABLE_MS, LAST_STORABLE_MS, from_millis, to_millis
+from tapeworks.functions.times import FIRST_STORABLE_MS, LAST_STORABLE_MS, from_millis, to_millis
 
 _MAX_DAYS = 2_000
 _MAX_SPANS = 16
@@ -41,6 +42,6 @@ class TimeSpans:
         """Rows whose own range, from ``first`` to ``last``, meets a span."""
         return self._any(lambda low, high: (F.col(first) <= high) & (F.col(last) >= low))
 
-    def _any(self, test) -> Column:
+    def _any(self, test: Callable[[Column, Column], Column]) -> Column:
         tests = (test(from_millis(F.lit(low)), from_millis(F.lit(high))) for low, high in self.spans)
         return reduce(operator.or_, tests, F.lit(False))

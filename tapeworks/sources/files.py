@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so that they work on whatever storage Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a name of its own, which is removed when the application exits."""
+    path = f"{parent}/tapeworks_tmp_{uuid.uuid4().hex}"
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target)
+    file_system.deleteOnExit(target)
+    return path
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     file_system, target = _resolve(spark, path)

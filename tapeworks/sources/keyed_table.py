@@ -4,6 +4,7 @@ A write costs only its own rows, whatever the table's size. Writes are ranked by
 they land, so a batch may be repeated, half written or applied out of order without changing the result.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from typing import Self
@@ -12,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeworks.functions.times import naive_utc, now_millis, timestamp_literal
+from tapeworks.functions.times import HOUR, floor_to, naive_utc, now_millis, timestamp_literal, to_millis
 from tapeworks.plans.latest import latest_per_key
 from tapeworks.plans.spans import TimeSpans
 from tapeworks.sources import files
 
+_FILE_STRETCH = 6 * HOUR
+
 
 def _identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -54,6 +57,7 @@ class Layout:
         time: a timestamp column, the same in all writes of a key, whose UTC date partitions the table.
         bookkeeping: DDL of further columns that describe a write.
         order: the bookkeeping columns that rank a key's writes. The highest wins, and null is lowest.
+        sorted_files: whether files are sorted by key, which slows writes and speeds up reads of a few keys.
     """
 
     columns: str
@@ -61,6 +65,7 @@ class Layout:
     time: str | None = None
     bookkeeping: str = "version bigint"
     order: tuple[str, ...] = ("version",)
+    sorted_files: bool = False
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
@@ -69,6 +74,19 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)}{place}")
 
 
+def cluster_by_day(rows: DataFrame, time: str | None, order: Sequence[str]) -> DataFrame:
+    """Add ``day`` and arrange rows for writing: few files per day, each sorted by ``order``.
+
+    Without the shuffle every task would write a file for each day that its late rows touch. Spark splits
+    large stretches of time again, so a busy day is not left to one task. Rows without a time share one day.
+    """
+    if time is None:
+        return rows.withColumn("day", F.date_from_unix_date(F.lit(0))).hint("rebalance")
+    dated = rows.withColumn("day", F.col(time).cast("date"))
+    clustered = dated.withColumn("_stretch", floor_to(to_millis(time), _FILE_STRETCH)).hint("rebalance", "_stretch")
+    return clustered.drop("_stretch").sortWithinPartitions("day", *order)
+
+
 class KeyedTable:
     """A table with one row per key, which one job writes at a time.
 
@@ -103,7 +121,7 @@ class KeyedTable:
             f"""CREATE VIEW IF NOT EXISTS {self.ref.identifier} AS
             SELECT {", ".join(self.columns)} FROM (
                 SELECT *, row_number() OVER (
-                    PARTITION BY {", ".join(self.layout.key)} ORDER BY {order}, deleted) AS place
+                    PARTITION BY {", ".join(reversed(self.layout.key))} ORDER BY {order}, deleted) AS place
                 FROM {self._log})
             WHERE place = 1 AND NOT deleted"""
         )
@@ -179,13 +197,13 @@ class KeyedTable:
             .alias(field.name)
             for field in StructType.fromDDL(self._log_ddl)
         ]
-        day = F.col(self.layout.time).cast("date") if self.layout.time else F.date_from_unix_date(F.lit(0))
-        (
-            rows.select(*columns, F.lit(generation).cast("bigint").alias("generation"), day.alias("day"))
-            .hint("rebalance", "day")
-            .sortWithinPartitions("generation", "day", *self.layout.key)
-            .write.insertInto(self._log)
-        )
+        order = self.layout.key if self.layout.sorted_files else ()
+        clustered = cluster_by_day(rows.select(*columns), self.layout.time, order)
+        # The generation must be a static partition: as a constant column it makes Spark discard the sort.
+        insert = f"INSERT INTO {self._log} PARTITION (generation = {generation}, day) SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(insert, rows=clustered)
+        # A stream writes from a copy of the session, which would leave this one with an old file listing.
+        self.spark.catalog.refreshTable(self._log)
 
     def _rewrite(self, first_day: date, last_day: date, keep: Column, generation: int) -> None:
         # Until the marker exists the new files are mere repeats of writes, so a stop at any point is safe.

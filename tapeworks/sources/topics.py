@@ -90,14 +90,12 @@ class KafkaTopic:
         return to_kafka_columns(records).writeStream.format("kafka").options(**self.write_options())
 
     def read_options(self, start: Start) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": start if isinstance(start, str) else json.dumps({self.name: start}),
-            "failOnDataLoss": "false",
-            "includeHeaders": "true",
-            **self.options,
-        }
+        if isinstance(start, str) or not start:
+            position = {"subscribe": self.name, "startingOffsets": start or "earliest"}
+        else:
+            position = {"assign": json.dumps({self.name: [*start]}), "startingOffsets": json.dumps({self.name: start})}
+        tolerant = {"failOnDataLoss": "false", "includeHeaders": "true"}
+        return {"kafka.bootstrap.servers": self.servers} | position | tolerant | self.options
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name} | PRODUCER_OPTIONS | self.options
@@ -106,12 +104,12 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(location: str) -> Topic:
+def open_topic(location: str, kafka_options: dict[str, str] | None = None) -> Topic:
     """``kafka://host:port/name`` names a topic on a broker; anything else is a folder."""
     if not location.startswith(KAFKA_SCHEME):
         return FolderTopic(location)
     servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
-    return KafkaTopic(servers, name or DEFAULT_TOPIC)
+    return KafkaTopic(servers, name or DEFAULT_TOPIC, kafka_options or {})
 
 
 def from_kafka_columns(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """The trade table, with one row per symbol and millisecond, and the side tables for what it refuses."""
 
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks import schemas
-from tapeworks.functions.times import naive_utc, timestamp_literal
+from tapeworks.functions.times import naive_utc, timestamp_literal, to_millis
+from tapeworks.plans.latest import latest_per_key
 from tapeworks.sources.keyed_table import KeyedTable, Layout, TableRef
 
 TRADES = Layout(
@@ -15,6 +17,7 @@ TRADES = Layout(
     time="trade_ts",
     bookkeeping="version bigint, source_partition bigint, seq bigint, pos int, run_no int",
     order=schemas.WRITE_ORDER,
+    sorted_files=True,
 )
 
 QUARANTINED_RECORDS = Layout(
@@ -32,11 +35,36 @@ UNSTORABLE_TRADES = Layout(
 REJECTED_FRAMES = Layout(columns=f"{schemas.FEED_FRAMES}, reason string", key=("seq",))
 
 
+@dataclass(frozen=True)
+class Mirror:
+    """A serving store, such as Cassandra, whose connector overwrites rows by (symbol, timestamp).
+
+    ``format`` and ``options`` go to Spark's writer unchanged. The store's own table must exist.
+    """
+
+    format: str
+    options: dict[str, str] = field(default_factory=dict)
+
+    def write(self, rows: DataFrame) -> None:
+        # Such a store does not define which of a key's writes in one batch wins, so send only the winner.
+        order = [name for name in schemas.WRITE_ORDER if name in rows.columns]
+        winners = latest_per_key(rows, schemas.TRADE_KEY, order) if order else rows
+        instant = F.timestamp_millis(to_millis("trade_ts")).alias("timestamp")
+        trades = winners.select("symbol", "price", instant, "volume", "trading_condition")
+        trades.write.format(self.format).options(**self.options).mode("append").save()
+
+
 class TradeTable(KeyedTable):
     """The five-column table keyed by symbol and time. The last write wins as a whole, nulls included."""
 
-    def __init__(self, spark: SparkSession, ref: TableRef):
+    def __init__(self, spark: SparkSession, ref: TableRef, mirror: Mirror | None = None):
         super().__init__(spark, ref, TRADES)
+        self.mirror = mirror
+
+    def upsert(self, rows: DataFrame, version: int | None = None, delete: DataFrame | None = None) -> None:
+        super().upsert(rows, version, delete)
+        if self.mirror:
+            self.mirror.write(rows)
 
     def read_range(self, symbol: str, start: datetime, end: datetime) -> DataFrame:
         """One symbol's trades from ``start`` up to but not including ``end``, reading only those days."""

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeworks.sources import files
 from tapeworks.sources.keyed_table import TableRef
 
 
@@ -47,7 +48,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the written table can be pruned by column, and tells the optimiser its true size.
     """
-    return save(rows, Workspace(rows.sparkSession).path("rows"))
+    spark = rows.sparkSession
+    return save(rows, f"{files.new_temporary_folder(spark, shared_folder(spark))}/rows")
 
 
 @contextmanager

@@ -31,7 +31,7 @@ POSITIONS = Layout("group_name string, msg_partition bigint, next_offset bigint"
 def replay(spark: SparkSession, topic: Topic, output: str, settings: StreamSettings) -> StreamingQuery:
     """Show each record's key and envelope from the earliest offset on. ``output`` is "console" or a folder."""
     decoded = records.decode(topic.stream(spark, "earliest", settings.files_per_batch))
-    shown = decoded.select(*RECORD_KEY, F.hex("msg_key").alias("key_hex"), "is_decodable", "msg_type", "msg_data")
+    shown = decoded.select(*RECORD_KEY, records.key_hex(), "is_decodable", "msg_type", "msg_data")
     if output == CONSOLE:
         return start(shown.writeStream.format("console").option("truncate", False), settings)
     return start_appending(shown, output, settings)

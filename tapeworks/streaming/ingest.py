@@ -21,7 +21,7 @@ def feed_to_topic(
     ``progress`` is a folder for the first symbol of each published envelope with trades, which is taken from
     the records' headers. Each output has its own sink and checkpoint, so a restart repeats and loses nothing.
     """
-    records = envelopes.as_records(envelopes.encode(frames.accepted(feed, first_token_only)))
+    records = envelopes.as_records(frames.accepted(feed, first_token_only))
     stages = Stages(settings).add(
         lambda: start(topic.writer(records), settings.stage("publish")),
         lambda: start_appending(frames.rejected(feed, first_token_only), rejected, settings.stage("reject")),

@@ -1,6 +1,6 @@
 """Live alerts on price jumps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeworks.analytics.series import priced, time_order
@@ -31,11 +31,10 @@ class PriceJumpAlerts(RecomputedTable):
         self.percent = percent
 
     def recompute(self, current: DataFrame, writes: DataFrame, batch: Batch) -> None:
-        paired = time_order().neighbours(
-            priced(current),
-            1,
-            lambda window: {"previous_ts": F.lag("trade_ts").over(window), "previous_price": F.lag("price").over(window)},
-        )
+        def previous(window: WindowSpec) -> dict[str, Column]:
+            return {"previous_ts": F.lag("trade_ts").over(window), "previous_price": F.lag("price").over(window)}
+
+        paired = time_order().neighbours(priced(current), 1, previous)
         alerts = paired.where(
             differs_by_more_than(F.col("price"), F.col("previous_price"), self.percent)
             & (to_millis("trade_ts") - to_millis("previous_ts") <= self.width)

@@ -10,6 +10,7 @@ from tapeworks import schemas
 from tapeworks.functions.numbers import is_positive
 from tapeworks.operators import trades
 from tapeworks.sources.keyed_table import Layout, TableRef
+from tapeworks.sources.workspace import cached
 from tapeworks.streaming.live.base import LiveTable, before
 from tapeworks.streaming.runner import Batch, StreamSettings, start_batches
 
@@ -45,29 +46,31 @@ class HotSymbols(LiveTable):
         self.threshold, self.capacity = share - error, math.ceil(1 / error)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        day, n = "arrival_date", F.col("n")
-        arrived = rows.groupBy(F.col("received_at").cast("date").alias(day), F.col("s").alias("symbol")).agg(
-            F.count("*").alias("n")
-        )
-        stored = self.table.read(before(batch)).join(arrived, day, "left_semi")
-        totals = arrived.select(day, n).union(stored.select(day, "day_rows")).groupBy(day).agg(F.sum(n).alias("day_rows"))
-
-        place = F.col("place")
+        day = "arrival_date"
+        by_symbol = rows.groupBy(F.col("received_at").cast("date").alias(day), F.col("s").alias("symbol"))
+        with cached(by_symbol.agg(F.count("*").alias("n"))) as arrived:
+            stored = self.table.read(before(batch)).join(arrived.select(day).distinct(), day, "left_semi")
+            parts = stored.select(day, "day_rows").union(arrived.select(day, "n"))
+            totals = parts.groupBy(day).agg(F.sum("day_rows").alias("day_rows"))
+            summaries = self._summarize(arrived.unionByName(stored.select(day, F.inline("counters"))))
+            self.table.upsert(summaries.join(totals, day), batch.version)
+
+    def _summarize(self, counts: DataFrame) -> DataFrame:
+        """Keep each day's largest counters, lowered by the size of the first one that does not fit."""
+        n, place = F.col("n"), F.col("place")
         largest = (
-            arrived.unionByName(stored.select(day, F.inline("counters")))
-            .groupBy(day, "symbol")
+            counts.groupBy("arrival_date", "symbol")
             .agg(F.sum(n).alias("n"))
-            .withColumn("place", F.row_number().over(Window.partitionBy(day).orderBy(n.desc(), "symbol")))
+            .withColumn("place", F.row_number().over(Window.partitionBy("arrival_date").orderBy(n.desc(), "symbol")))
             .where(place <= self.capacity + 1)
-            .groupBy(day)
+            .groupBy("arrival_date")
             .agg(
                 F.collect_list(F.struct("symbol", n)).alias("counters"),
                 F.sum(F.when(place > self.capacity, n).otherwise(0)).alias("excess"),
             )
         )
         lowered = F.transform("counters", lambda counter: counter.withField("n", counter["n"] - F.col("excess")))
-        summaries = largest.withColumn("counters", F.filter(lowered, lambda counter: counter["n"] > 0))
-        self.table.upsert(summaries.join(totals, day), batch.version)
+        return largest.withColumn("counters", F.filter(lowered, lambda counter: counter["n"] > 0))
 
     def read(self) -> DataFrame:
         counters = self.table.read().select("arrival_date", F.inline("counters"), "day_rows")

@@ -1,5 +1,7 @@
 """Live volume over sliding windows."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,11 @@ class SlidingVolume(AdditiveTable):
 
     def __init__(self, spark: SparkSession, ref: TableRef, minutes: int = 5):
         super().__init__(spark, ref)
-        self.length = minutes * MINUTE
+        self.minutes = minutes
 
     def add(self, fresh: DataFrame, arrived: DataFrame, batch: Batch) -> None:
         # Trades are summed per minute first, so that minutes rather than trades are copied to their windows.
-        starts = F.sequence(F.col("minute") - self.length + MINUTE, "minute", F.lit(MINUTE))
+        starts = F.array(*(from_millis("minute") - timedelta(minutes=back) for back in range(self.minutes)))
         added = (
             priced_and_sized(fresh)
             .groupBy("symbol", interval_start(MINUTE).alias("minute"))
@@ -37,11 +39,11 @@ class SlidingVolume(AdditiveTable):
                 F.sum("volume").alias("total_volume"),
                 F.sum(F.col("price") * F.col("volume")).alias("turnover"),
             )
-            .withColumn("start", F.explode(starts))
-            .groupBy("symbol", from_millis("start").alias("window_start"))
+            .withColumn("window_start", F.explode(starts))
+            .groupBy(*self.layout.key)
             .agg(*(F.sum(name).alias(f"added_{name}") for name in _SUMS))
         )
-        stored = self.table.last_writes(self.table.near(arrived, "trade_ts", self.length) & before(batch))
+        stored = self.table.last_writes(self.table.near(arrived, "trade_ts", self.minutes * MINUTE) & before(batch))
         totals = added.join(stored, list(self.layout.key), "left").select(
             *self.layout.key, *((F.zeroifnull(name) + F.col(f"added_{name}")).alias(name) for name in _SUMS)
         )

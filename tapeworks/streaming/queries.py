@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tapeworks.jobs.queries import empty_table
 from tapeworks.operators import symbols, trades
 from tapeworks.operators.queries import watchlist_and_lookups
+from tapeworks.operators.records import key_hex, value_hex
 from tapeworks.schemas import RECORD_KEY
 from tapeworks.sources.landed import (
     FEED_FRAMES,
@@ -64,9 +65,7 @@ def frame_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the topic, as the stream source delivers it, with key and value in hex."""
     records = _appended(_landed_topic(data_dir).stream(spark, "earliest"))
-    return records.select(
-        "topic", *RECORD_KEY, "msg_timestamp", F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex")
-    )
+    return records.select("topic", *RECORD_KEY, "msg_timestamp", key_hex(), value_hex())
 
 
 def stream_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def stream_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, topic = _stream(spark, data_dir, FEED_FRAMES), FolderTopic(workspace.path("topic"))
     job = ingest.feed_to_topic(feed, topic, _settings(spark), workspace.path("rejected"), workspace.path("progress"))
     job.awaitTermination()
-    return topic.read(spark).select("origin.seq", F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex"))
+    return topic.read(spark).select("origin.seq", key_hex(), value_hex())
 
 
 def stream_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

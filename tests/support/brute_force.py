@@ -19,6 +19,10 @@ def grouped(pairs) -> dict:
     return groups
 
 
+def storable(t: int) -> bool:
+    return millis(datetime.min) <= t <= millis(datetime.max)
+
+
 def _hex(value: bytes | None) -> str | None:
     return None if value is None else value.hex().upper()
 
@@ -49,7 +53,7 @@ def upserted(writes) -> dict[tuple, tuple]:
     """A keyed table after writes of (c, s, p, t, v, ...) in order."""
     table = {}
     for c, s, p, t, v, *extra in writes:
-        if millis(datetime.min) <= t <= millis(datetime.max):
+        if storable(t):
             condition = None if c is None else ",".join(code for code in c if code is not None)
             table[s, timestamp(t)] = (s, p, timestamp(t), v, condition, *extra)
     return table
@@ -84,6 +88,21 @@ def parse_frames(data_dir):
     return [(frame["seq"], frame["type"], frame["trades"]) for frame in _valid_frames(data_dir)]
 
 
+envelope_project = parse_frames
+
+
+def lead_symbol(data_dir):
+    rows = [row for row in read_table(data_dir, "parsed_envelopes") if row["msg_data"]]
+    return [(row["seq"], (row["msg_data"][0] or {}).get("s"), len(row["msg_data"])) for row in rows]
+
+
+def topic_sink(data_dir):
+    return [
+        ("trading_data", 0, frame["seq"], frame["received_at"], _hex(wire.encode(frame["type"], frame["trades"])))
+        for frame in _valid_frames(data_dir)
+    ]
+
+
 def nonempty_envelopes(data_dir):
     return [row for row in parse_frames(data_dir) if row[2]]
 
@@ -182,6 +201,9 @@ def decode_topic_trades(data_dir):
     return [(*row["id"], pos, *trade) for row in records(data_dir) for pos, trade in enumerate(row["trades"] or [])]
 
 
+expand_struct = decode_topic_trades
+
+
 def undecodable_records(data_dir):
     found = defaultdict(list)
     for row in sorted(records(data_dir), key=lambda row: row["id"]):

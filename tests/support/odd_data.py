@@ -137,7 +137,10 @@ def build_tables(seed: int = 7) -> dict[str, list[tuple]]:
     messages = make.messages(300)
 
     texts = [(at, make.frame(*message)) for at, *message in messages] + [(make.moment(), f) for f in ODD_FRAMES]
-    frames = [(seq**4 - 9, sometimes([1, 2, seq], at // DAY % 5, 0.2), timestamp(at), text) for seq, (at, text) in enumerate(texts)]
+    frames = [
+        (seq**4 - 9, sometimes([1, 2, seq], at // DAY % 5, 0.2), timestamp(at), text)
+        for seq, (at, text) in enumerate(texts)
+    ]
 
     ticks = [
         (seq**5 - 9, pos, timestamp(at), *trade)

@@ -93,12 +93,31 @@ def land(folder: str | Path, source: LandedTable, rows: list[tuple]) -> str:
     """Add one file to a landing folder, newer than those already there."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     number = len(os.listdir(folder))
-    path = Path(folder) / f"{number}.parquet"
-    pq.write_table(arrow_table(source.name, rows), path)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    unfinished = Path(folder) / f".{number}"
+    pq.write_table(arrow_table(source.name, rows), unfinished)
+    os.utime(unfinished, (1_700_000_000 + number,) * 2)
+    unfinished.rename(Path(folder) / f"{number}.parquet")
     return str(folder)
 
 
+def deliveries(data_dir: str, source: LandedTable, count: int) -> list[list[tuple]]:
+    """A table's rows dealt out into several deliveries, each of which spans all its times."""
+    rows = [tuple(row.values()) for row in read_table(data_dir, source.name)]
+    return [rows[start::count] for start in range(count)]
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Make a stream look as if it had crashed after writing its last batch, before recording that."""
+    commits = Path(checkpoint) / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink()
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

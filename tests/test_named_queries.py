@@ -3,8 +3,8 @@
 import pytest
 
 from tapeworks.catalog import equivalent_sql, named_queries
-from tests.support import brute_force
-from tests.support.rows import assert_same_rows, run_sql
+from tests.support import brute_force, odd_data
+from tests.support.rows import ARROW_SCHEMAS, assert_same_rows, plan_of, run_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -23,7 +23,7 @@ ESTIMATED = [
 
 
 def checked_plan(result):
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan
     return result
@@ -42,3 +42,13 @@ def test_query_equals_its_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", WITH_MODEL)
 def test_query_equals_brute_force(spark, data_dir, name):
     assert_same_rows(checked_plan(QUERIES[name](spark, data_dir)), getattr(brute_force, name)(data_dir))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return odd_data.write_folder(tmp_path_factory.mktemp("empty"), {name: [] for name in ARROW_SCHEMAS})
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
