@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.analytics.series import closes, interval_start, priced_and_sized, trade_date
 from tapeworks.functions.times import DAY, HOUR, MINUTE, floor_to, from_millis
-from tapeworks.plans.sliced import SlicedOrder, running_sum
+from tapeworks.plans.sliced import TIME_SLICE, SlicedOrder, running_sum
 
 # The usual fast and slow periods. A period of n gives each new close the weight 2 / (n + 1).
 EMA_PERIODS = {"ema_fast": 12, "ema_slow": 26}
@@ -17,7 +17,7 @@ _EMA_SLICE = 8 * HOUR
 
 def running_vwap(trades: DataFrame) -> DataFrame:
     """Each trade with its day's volume and volume-weighted average price so far."""
-    through_day = SlicedOrder(["symbol", "trade_date"], ["trade_ts"], interval_start(HOUR))
+    through_day = SlicedOrder(["symbol", "trade_date"], ["trade_ts"], interval_start(TIME_SLICE))
     sums = through_day.running(
         priced_and_sized(trades).select("*", trade_date()),
         day_volume=running_sum("volume"),

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.analytics.series import interval_start, priced_and_sized
-from tapeworks.functions.times import HOUR, from_millis
+from tapeworks.functions.times import HOUR, floor_to, from_millis
+from tapeworks.plans.sliced import TIME_SLICE
 
 
 def _is_uptick(price: Column, previous: Column) -> Column:
@@ -19,17 +20,17 @@ def _volume_if(condition: Column, volume: str) -> Column:
 def hourly_flow(trades: DataFrame) -> DataFrame:
     """Hourly volume by the tick rule: up is a buy, down a sell, and an unchanged price keeps the last side.
 
-    Each hour is classified by itself, apart from its opening run of equal prices. That run's side is then
-    settled from one summary row per hour.
+    Each slice of time is classified by itself, apart from its opening run of equal prices. That run's side is then
+    settled from one summary row per slice.
     """
-    in_hour = Window.partitionBy("symbol", "hour").orderBy("trade_ts")
-    tick = _is_uptick(F.col("price"), F.lag("price").over(in_hour))
+    in_slice = Window.partitionBy("slice", "symbol").orderBy("trade_ts")
+    tick = _is_uptick(F.col("price"), F.lag("price").over(in_slice))
     is_buy = F.col("is_buy")
-    hours = (
+    slices = (
         priced_and_sized(trades)
-        .withColumn("hour", interval_start(HOUR))
-        .withColumn("is_buy", F.last(tick, True).over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("symbol", "hour")
+        .withColumn("slice", interval_start(TIME_SLICE))
+        .withColumn("is_buy", F.last(tick, True).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("symbol", "slice")
         .agg(
             F.sum(_volume_if(is_buy, "volume")).alias("bought"),
             F.sum(_volume_if(~is_buy, "volume")).alias("sold"),
@@ -40,18 +41,17 @@ def hourly_flow(trades: DataFrame) -> DataFrame:
         )
     )
 
-    by_hour = Window.partitionBy("symbol").orderBy("hour")
+    by_slice = Window.partitionBy("symbol").orderBy("slice")
     carried = F.last(F.coalesce("ends_buying", "opening_tick"), True).over(
-        by_hour.rowsBetween(Window.unboundedPreceding, -1)
+        by_slice.rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        hours.withColumn("opening_tick", _is_uptick(F.col("open_price"), F.lag("close_price").over(by_hour)))
+        slices.withColumn("opening_tick", _is_uptick(F.col("open_price"), F.lag("close_price").over(by_slice)))
         .withColumn("is_buy", F.coalesce("opening_tick", carried))
-        .select(
-            "symbol",
-            from_millis("hour").alias("hour_start"),
-            (F.col("bought") + _volume_if(is_buy, "opening_run")).alias("buy_volume"),
-            (F.col("sold") + _volume_if(~is_buy, "opening_run")).alias("sell_volume"),
-            _volume_if(is_buy.isNull(), "opening_run").alias("unknown_volume"),
+        .groupBy("symbol", from_millis(floor_to("slice", HOUR)).alias("hour_start"))
+        .agg(
+            F.sum(F.col("bought") + _volume_if(is_buy, "opening_run")).alias("buy_volume"),
+            F.sum(F.col("sold") + _volume_if(~is_buy, "opening_run")).alias("sell_volume"),
+            F.sum(_volume_if(is_buy.isNull(), "opening_run")).alias("unknown_volume"),
         )
     )

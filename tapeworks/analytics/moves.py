@@ -17,14 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.analytics.series import interval_start, priced
-from tapeworks.functions.times import MINUTE
+from tapeworks.plans.sliced import TIME_SLICE
 from tapeworks.shipping import ship_with_tasks
 from tapeworks.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# Keyed trades are at least a millisecond apart, so a slice's list holds at most 900,000 prices.
-_SLICE = 15 * MINUTE
 # Every price has moved far enough from this anchor, so a symbol's first trade is an event.
 _NO_ANCHOR = 0.0
 
@@ -33,7 +31,7 @@ def move_events(trades: DataFrame, percent: float = 1) -> DataFrame:
     """Each symbol's first trade, and every trade at least ``percent`` away from the event before it."""
     slices = materialize(
         priced(trades)
-        .groupBy("symbol", interval_start(_SLICE).alias("slice"))
+        .groupBy("symbol", interval_start(TIME_SLICE).alias("slice"))
         .agg(F.sort_array(F.collect_list(F.struct("trade_ts", "price"))).alias("trades"))
         .select("symbol", "slice", F.col("trades.trade_ts").alias("times"), F.col("trades.price").alias("prices"))
     )

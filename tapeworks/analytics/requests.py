@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from tapeworks.analytics.candles import candle_prices, merged_prices
 from tapeworks.analytics.series import priced
-from tapeworks.functions.times import FIRST_STORABLE_MS, HOUR, LAST_STORABLE_MS, floor_to, from_millis, to_millis
+from tapeworks.functions.times import FIRST_STORABLE_MS, LAST_STORABLE_MS, floor_to, from_millis, to_millis
 from tapeworks.plans.ranges import RUN_KEY, covering_runs, enclosing_cells
-from tapeworks.plans.sliced import SlicedOrder, running_max
+from tapeworks.plans.sliced import TIME_SLICE, SlicedOrder, running_max
 
 
 def _segments(trades: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Candles over the stretches between range ends and whole hours, which no range can split."""
+    """Candles over the stretches between range ends and slice starts, which no range can split."""
     ends = ranges.select("symbol", F.explode(F.array("low", "high")).alias("ms")).distinct()
     is_trade = F.col("price").isNotNull()
-    so_far = Window.partitionBy("hour", "symbol").orderBy("ms", is_trade).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("slice", "symbol").orderBy("ms", is_trade).rowsBetween(Window.unboundedPreceding, 0)
     return (
         _timeline(trades, ends)
-        .withColumn("hour", floor_to("ms", HOUR))
-        .withColumn("start", F.greatest(F.max(F.when(~is_trade, F.col("ms"))).over(so_far), "hour"))
+        .withColumn("slice", floor_to("ms", TIME_SLICE))
+        .withColumn("start", F.greatest(F.max(F.when(~is_trade, F.col("ms"))).over(so_far), "slice"))
         .where(is_trade)
-        .groupBy("hour", "symbol", "start")
+        .groupBy("slice", "symbol", "start")
         .agg(F.count("*").alias("n_trades"), *candle_prices("ms"))
     )
 
@@ -63,7 +63,7 @@ def prices_as_of(requests: DataFrame, trades: DataFrame) -> DataFrame:
     asked = requests.withColumn("ms", F.coalesce(to_millis("to_ts"), F.lit(LAST_STORABLE_MS)))
     moments = asked.where(F.col("symbol").isNotNull()).select("symbol", "ms").distinct()
     is_moment = F.col("price").isNull()
-    known = SlicedOrder(["symbol"], ["ms", is_moment], floor_to("ms", HOUR)).running(
+    known = SlicedOrder(["symbol"], ["ms", is_moment], floor_to("ms", TIME_SLICE)).running(
         _timeline(trades, moments),
         last=running_max(F.when(~is_moment, F.struct("ms", "price"))),
     )

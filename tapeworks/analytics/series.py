@@ -1,7 +1,8 @@
 """Price series that the analytics share.
 
-All analytics take keyed trades, at most one per symbol and millisecond. An hour of a symbol therefore holds
-at most 3.6 million rows however hot the symbol is, which makes it a safe unit of work for one task.
+All analytics take keyed trades, at most one per symbol and millisecond. A stretch of a symbol's time therefore
+holds a bounded number of rows however hot the symbol is, which makes it a safe unit of work for one task. Windows
+over a whole symbol see only a few rows per stretch, so they grow with the calendar and not with trading.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.numbers import is_positive
 from tapeworks.functions.times import HOUR, floor_to, to_millis
-from tapeworks.plans.sliced import SlicedOrder
+from tapeworks.plans.sliced import TIME_SLICE, SlicedOrder
 
 
 def priced(trades: DataFrame) -> DataFrame:
@@ -33,8 +34,8 @@ def trade_date() -> Column:
 
 
 def time_order() -> SlicedOrder:
-    """Each symbol's trades by time, in slices of an hour."""
-    return SlicedOrder(["symbol"], ["trade_ts"], interval_start(HOUR))
+    """Each symbol's trades by time, in bounded slices."""
+    return SlicedOrder(["symbol"], ["trade_ts"], interval_start(TIME_SLICE))
 
 
 def relative_change(price: Column, base: Column) -> Column:

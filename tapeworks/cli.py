@@ -317,7 +317,7 @@ def _range(spark: SparkSession, args: Arguments) -> None:
 
 @_command(
     "query",
-    _optional("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="NAME"),
+    _optional("name", "one of the queries listed below", choices=sorted(named_queries()), metavar="NAME"),
     _required("--data-dir", "a folder with the landed tables as <name>.parquet"),
     _pairs("--param", "a parameter of the query"),
     _OUTPUT,
@@ -336,10 +336,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapeworks", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(run=run)
         for flag, settings in options:
             command.add_argument(flag, **settings)
+    summaries = (f"  {name}\n      {query.__doc__}" for name, query in sorted(named_queries().items()))
+    commands.choices["query"].epilog = "\n".join(["queries:", *summaries])
     return parser
 
 

@@ -96,7 +96,7 @@ def read_frame(frame: Column) -> Column:
     set for any well-formed object with a string ``type``, such as a ping.
     """
     usual = let(
-        F.from_json(frame, f"data {schemas.PARSED_TRADES}, type string"),
+        F.from_json(frame, f"data {schemas.PARSED_TRADES}, type string", strict_json.PARSER_OPTIONS),
         lambda parsed: _verdict(F.lit(None), parsed["type"], parsed["data"]),
     )
     return F.when(has_usual_layout(frame), usual).otherwise(inspect_frame(frame))

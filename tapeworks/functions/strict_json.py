@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 MARK = "_"
 
+# Numbers and strings may have any length. The parser still refuses nesting over 1,000 levels deep and keys of
+# over 50,000 characters; such text counts as malformed.
+PARSER_OPTIONS = dict.fromkeys(("maxNumLen", "maxStringLen"), str(2**31 - 1))
+
 # Possessive quantifiers keep matching linear, and free of recursion, on messages of any length.
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 STRING = f'"{_STRING_BODY}"'
@@ -20,6 +24,10 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity"
 _ONLY_TOKENS = rf"\A(?:[ \t\r\n\[\]{{}}:,]++|{STRING}|{_NUMBER}|true|false|null)*+\z"
 
 
+def _parse(value: Column, opening: str, schema: str) -> Column:
+    return F.from_json(F.when(value.startswith(opening), value), schema, PARSER_OPTIONS)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), 0)
@@ -65,28 +73,25 @@ def long_of(value: Column) -> Column:
 
 def elements(value: Column) -> Column:
     """The marked elements of a list, or null for any other type."""
-    return F.from_json(F.when(value.startswith("["), value), "array<string>")
+    return _parse(value, "[", "array<string>")
 
 
 def fields(value: Column, *names: str) -> Column:
     """A struct of an object's marked members by name. A repeated key counts by its last value."""
     marked = ", ".join(f"{MARK}{name} string" for name in names)
     plain = ", ".join(f"{name}: string" for name in names)
-    return F.from_json(F.when(value.startswith("{"), value), marked).cast(f"struct<{plain}>")
+    return _parse(value, "{", marked).cast(f"struct<{plain}>")
 
 
 def member_types(value: Column) -> Column:
     """``(key_name, json_type)`` for each key of an object, or null for any other type."""
 
-    def last_of_each_key(members: Column) -> Column:
-        return F.transform(
-            F.array_distinct(members["key"]),
-            lambda key: F.struct(
-                string_of(key).alias("key_name"),
-                let(F.get(members, F.array_position(members["key"], key).cast("int") - 1)["value"], type_of)
-                .alias("json_type"),
-            ),
-        )
-
-    parsed = F.from_json(F.when(value.startswith("{"), value), "map<string,string>")
+    def last_of_each_key(backwards: Column) -> Column:
+        def describe(key: Column) -> Column:
+            last = F.element_at(backwards["value"], F.array_position(backwards["key"], key).cast("int"))
+            return F.struct(string_of(key).alias("key_name"), let(last, type_of).alias("json_type"))
+
+        return F.transform(F.array_distinct(backwards["key"]), describe)
+
+    parsed = _parse(value, "{", "map<string,string>")
     return let(F.reverse(F.map_entries(parsed)), last_of_each_key)

@@ -34,8 +34,8 @@ def build(table: TradeTable) -> None:
 
 def merge_and_refresh(ticks: DataFrame, table: TradeTable) -> None:
     """Merge ticks into the trade table, then replace, add or delete the candles of the days they touch."""
+    table.create().upsert(trades.last_writes(ticks))
     writes = trades.table_writes(ticks)
-    table.create().upsert(writes)
     touched = materialize(writes.groupBy("symbol", trade_date()).agg(F.min("trade_ts").alias("trade_ts")))
     nearby = table.read(table.near(touched, margin=DAY)).select("*", trade_date())
     stale = nearby.join(broadcast_if_small(touched), list(DAILY_CANDLES.key), "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapeworks.analytics import candles
 from tapeworks.jobs import daily_candles, retention, tables, topics
 from tapeworks.jobs.subscribe import subscribe
-from tapeworks.operators import envelopes, frames, trades
+from tapeworks.operators import envelopes, frames, history, trades
 from tapeworks.operators.queries import envelope_project, expand_struct, watchlist_and_lookups
 from tapeworks.operators.records import key_hex, value_hex
 from tapeworks.schemas import RECORD_KEY, TRADE_COLUMNS
@@ -85,7 +85,7 @@ def rekey_topic_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty trade table after all ticks were written to it in one batch."""
     table = empty_table(spark).create()
-    table.upsert(trades.table_writes(RAW_TICKS.load(spark, data_dir)))
+    table.upsert(trades.last_writes(RAW_TICKS.load(spark, data_dir)))
     return table.read()
 
 
@@ -115,7 +115,7 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each overwritten key, and how long it was in force."""
-    return save(trades.version_history(RAW_TICKS.load(spark, data_dir)), Workspace(spark).path("history"))
+    return save(history.versions(RAW_TICKS.load(spark, data_dir)), Workspace(spark).path("history"))
 
 
 def repair_table_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def daily_contents(rows: DataFrame) -> DataFrame:
 def backfill(archive: DataFrame, table: TradeTable) -> None:
     """Merge the trades of an archive's valid frames into the table, and keep the other frames beside it."""
     table.rejected.create().upsert(frames.rejected(archive))
-    table.create().upsert(trades.table_writes(envelopes.explode_trades(frames.accepted(archive), "seq")))
+    table.create().upsert(trades.last_writes(envelopes.explode_trades(frames.accepted(archive), "seq")))
 
 
 def compact_log(ticks: DataFrame, output: str) -> DataFrame:
@@ -61,7 +61,7 @@ def repair(topic_records: DataFrame, table: TradeTable) -> DataFrame:
     """Insert the topic's trades whose key the table lacks, and return them. Stored rows are never changed."""
     decoded = records.decode(records.payloads(topic_records, "msg_timestamp", "msg_key"))
     with cached(records.without_sound_values(decoded)) as replayed:
-        table.quarantine.create().upsert(replayed.where(~F.col("is_decodable")))
+        table.quarantine.create().upsert_copies(replayed.where(~F.col("is_decodable")))
         record_trades = envelopes.explode_trades(replayed, *RECORD_KEY, "msg_timestamp")
         stored = table.create().writes(table.near(records.table_writes(record_trades)))
         missing = materialize(records.last_writes(record_trades).join(stored, list(TRADE_KEY), "left_anti"))

@@ -1,8 +1,9 @@
 """From JSON frames to envelopes. A frame is accepted or rejected as a whole."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +14,23 @@ def _text(first_token_only: bool) -> Column:
     return first_token(F.col("frame")) if first_token_only else F.col("frame")
 
 
-@cache
-def _verdict_columns(reader: Callable[[Column], Column], first_token_only: bool) -> Column:
-    """A generator, because filters cannot be pushed through one and so do not get a copy of the parser."""
+@lru_cache(maxsize=8)
+def _verdict_columns(_context: SparkContext, reader: Callable[[Column], Column], first_token_only: bool) -> Column:
+    # The expression is large, so it is built once per context. It is a generator because filters cannot be
+    # pushed through one, and so do not each get their own copy of the parser.
     return F.inline(F.array(reader(_text(first_token_only))))
 
 
+def _with_verdict(frames: DataFrame, reader: Callable[[Column], Column], first_token_only: bool) -> DataFrame:
+    return frames.select("*", _verdict_columns(frames.sparkSession.sparkContext, reader, first_token_only))
+
+
 def validate(frames: DataFrame, first_token_only: bool = False) -> DataFrame:
     """Add ``reason``, ``msg_type`` and ``msg_data`` to every frame; see ``read_frame``.
 
     With ``first_token_only``, whatever follows the first white space inside a frame is ignored.
     """
-    return frames.select("*", _verdict_columns(read_frame, first_token_only))
+    return _with_verdict(frames, read_frame, first_token_only)
 
 
 def accepted(frames: DataFrame, first_token_only: bool = False) -> DataFrame:
@@ -35,7 +41,7 @@ def accepted(frames: DataFrame, first_token_only: bool = False) -> DataFrame:
 def rejected(frames: DataFrame, first_token_only: bool = False) -> DataFrame:
     """The other frames, with their ``reason``. Frames in the usual layout are passed over unparsed."""
     unusual = frames.where(~has_usual_layout(_text(first_token_only)))
-    inspected = unusual.select("*", _verdict_columns(inspect_frame, first_token_only))
+    inspected = _with_verdict(unusual, inspect_frame, first_token_only)
     return inspected.where(F.col("reason").isNotNull()).select(*frames.columns, "reason")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import from_millis
-from tapeworks.operators import envelopes, frames, records, symbols, trades
+from tapeworks.operators import envelopes, frames, history, records, symbols, trades
 from tapeworks.operators.trades import ARRIVAL
 from tapeworks.schemas import RECORD_KEY, TRADE_COLUMNS
 from tapeworks.sources.landed import (
@@ -118,7 +118,7 @@ def table_as_of_arrival(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 7, 18)
 ) -> DataFrame:
     """The trade table as it stood at a past moment, before later arrivals and amendments."""
-    return trades.as_of_arrival(RAW_TICKS.load(spark, data_dir), moment)
+    return history.as_of_arrival(RAW_TICKS.load(spark, data_dir), moment)
 
 
 def symbol_time_range(

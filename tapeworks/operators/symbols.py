@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import HOUR, floor_to, to_millis
+from tapeworks.functions.times import floor_to, to_millis
 from tapeworks.plans.joins import broadcast_if_small, fill_grid
-from tapeworks.plans.sliced import SlicedOrder, running_sum
+from tapeworks.plans.sliced import TIME_SLICE, SlicedOrder, running_sum
 from tapeworks.sources.workspace import materialize
 
 _LOOKUP_ORDER = ("looked_up_at", "lookup_id")
@@ -83,7 +83,7 @@ def session_status(watchlist: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def status_periods(lookups: DataFrame) -> DataFrame:
     """The runs of equal verdicts per symbol. Failed lookups neither count nor break a run."""
-    by_time = SlicedOrder(["symbol"], _LOOKUP_ORDER, floor_to(to_millis("looked_up_at"), HOUR))
+    by_time = SlicedOrder(["symbol"], _LOOKUP_ORDER, floor_to(to_millis("looked_up_at"), TIME_SLICE))
     answered = verdicts(lookups).where(F.col("is_valid").isNotNull()).drop("session_id")
     flagged = by_time.neighbours(
         answered, 1, lambda window: {"opens": ~F.col("is_valid").eqNullSafe(F.lag("is_valid").over(window))}

@@ -5,13 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import HOUR, floor_to, from_millis, is_storable, timestamp_literal, to_millis
+from tapeworks.functions.times import floor_to, from_millis, is_storable, timestamp_literal, to_millis
 from tapeworks.plans.latest import latest_per_key
-from tapeworks.plans.sliced import SlicedOrder, running_count, with_even_slices
+from tapeworks.plans.sliced import TIME_SLICE, SlicedOrder, running_count
 from tapeworks.schemas import TRADE_COLUMNS, TRADE_KEY
-from tapeworks.sources.workspace import materialize
 
-TICK_KEY = ("s", "t")
 ARRIVAL = ("seq", "pos")
 READABLE_NAMES = {"s": "symbol", "p": "price", "t": "trade_ms", "v": "volume"}
 
@@ -65,47 +63,13 @@ def compact(ticks: DataFrame) -> DataFrame:
     values = ("price", "volume", "trading_condition")
     return (
         distinct_ticks(table_writes(ticks), *TRADE_COLUMNS)
-        .groupBy(*TRADE_KEY)
+        .groupBy("trade_ts", "symbol")
         .agg(F.max(F.struct(*ARRIVAL, *values)).alias("last"), F.count("*").alias("n_writes"))
         .select(*TRADE_KEY, "last.*", "n_writes")
         .select(*TRADE_COLUMNS, *ARRIVAL, "n_writes")
     )
 
 
-def as_of_arrival(ticks: DataFrame, moment: datetime) -> DataFrame:
-    """The table as it stood at a moment, and whether each row was ``overwritten_later``."""
-    arrived = (F.col("received_at") <= timestamp_literal(moment)).alias("arrived")
-    write = F.struct(F.struct(*ARRIVAL).alias("arrival"), "price", "volume", "trading_condition")
-    return (
-        normalize(storable(ticks), *ARRIVAL, arrived)
-        .groupBy(*TRADE_KEY)
-        .agg(F.max(F.when(F.col("arrived"), write)).alias("then"), F.max(F.struct(*ARRIVAL)).alias("final"))
-        .where(F.col("then").isNotNull())
-        .select(*TRADE_KEY, "then.*", "final")
-        .select(*TRADE_COLUMNS, (F.col("final") > F.col("arrival")).alias("overwritten_later"))
-    )
-
-
-def version_history(ticks: DataFrame) -> DataFrame:
-    """Every version of the keys that were written more than once, and when each was in force."""
-    rewritten = ticks.groupBy(*TICK_KEY).agg(
-        ((F.min("seq") < F.max("seq")) | (F.min("pos") < F.max("pos"))).alias("rewritten")
-    )
-    of_those_keys = ticks.join(rewritten.where("rewritten"), list(TICK_KEY), "left_semi")
-    versions = materialize(distinct_ticks(of_those_keys, "received_at", *READABLE_NAMES))
-
-    by_arrival = SlicedOrder(TICK_KEY, ARRIVAL, F.col("slice"))
-    numbered = by_arrival.running(with_even_slices(versions, "seq"), version_no=running_count())
-    dated = by_arrival.neighbours(
-        numbered.withColumnRenamed("received_at", "valid_from"),
-        reach=1,
-        columns=lambda window: {"valid_to": F.lead("valid_from").over(window)},
-    )
-    return dated.withColumnsRenamed(READABLE_NAMES).select(
-        "symbol", "trade_ms", "version_no", *ARRIVAL, "price", "volume", "valid_from", "valid_to"
-    )
-
-
 def side_by_side(new: DataFrame, old: DataFrame, how: str) -> DataFrame:
     """Join two keyed sets of trades. ``new`` and ``old`` hold each side's values, null where it has no row.
 
@@ -138,5 +102,5 @@ def time_range(trades: DataFrame, symbol: str, start: datetime, end: datetime) -
         & (F.col("trade_ts") >= timestamp_literal(start))
         & (F.col("trade_ts") < timestamp_literal(end))
     )
-    by_time = SlicedOrder(["symbol"], ["trade_ts"], floor_to(to_millis("trade_ts"), HOUR))
+    by_time = SlicedOrder(["symbol"], ["trade_ts"], floor_to(to_millis("trade_ts"), TIME_SLICE))
     return by_time.running(wanted, row_no=running_count()).orderBy("trade_ts")

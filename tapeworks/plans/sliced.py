@@ -1,7 +1,7 @@
 """Exact window functions over groups too large for one task.
 
 ``Window.partitionBy("symbol")`` sends a busy symbol's whole history to a single task. Here each group's
-order is cut into consecutive slices, such as hours. Windows run inside slices, and only a few rows per
+order is cut into consecutive slices, such as quarter hours. Windows run inside slices, and only a few rows per
 slice meet in a window over the group, to carry what crosses the cuts.
 """
 
@@ -13,6 +13,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapeworks.functions.times import MINUTE
+
+# For rows that are unique by group and millisecond, a slice this long holds at most 900,000 of them.
+TIME_SLICE = 15 * MINUTE
+
 _SLICES_PER_CORE = 8
 _SAMPLES_PER_SLICE = 50
 

@@ -34,6 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target)
+
+
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a name of its own, which is removed when the application exits."""
     path = f"{parent}/tapeworks_tmp_{uuid.uuid4().hex}"

@@ -109,11 +109,12 @@ class KeyedTable:
             self._check_location()
             self._drop_retired_partitions()
             return self
+        files.create_folder(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._log} ({self._log_ddl}, generation bigint, day date) "
             f"USING parquet PARTITIONED BY (generation, day) LOCATION {_text(self.location)}"
         )
-        if files.exists(self.spark, self.location):
+        if files.list_names(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self._log)
             self._drop_retired_partitions()
         order = ", ".join(f"{column} DESC" for column in self.layout.order)
@@ -131,13 +132,17 @@ class KeyedTable:
         """Insert or overwrite ``rows``, and remove the keys in ``delete`` that are not among them.
 
         Rows without a ``version`` column take ``version``, by default the present time. A ``deleted`` column
-        may mark rows as removals, too.
+        may mark rows as removals, too. Reduce a batch to one row per key first, to keep hot keys out of the log.
         """
         if delete is not None:
             removals = delete.withColumn("deleted", F.lit(True))
             rows = rows.withColumn("deleted", F.lit(False)).unionByName(removals, allowMissingColumns=True)
         self._append(rows, now_millis() if version is None else version, self.generations()[-1])
 
+    def upsert_copies(self, rows: DataFrame, version: int | None = None) -> None:
+        """``upsert`` for rows in which a key may repeat, but only with the same values."""
+        self.upsert(rows.select(*self.columns).dropDuplicates(list(self.layout.key)), version)
+
     def read(self, scope: Column | None = None) -> DataFrame:
         """The rows as readers see them. ``scope`` picks the writes to consider, by key, day or version."""
         return self.last_writes(scope).select(*self.columns)

@@ -30,16 +30,15 @@ class LandedTable:
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """Stream a folder in which files keep landing, or one file."""
+        # By default the source ignores files a week older than the newest, as those of a restored archive are.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch:
-            limit = {"maxFilesPerTrigger": files_per_batch}
+            reader.option("maxFilesPerTrigger", files_per_batch)
         else:
-            limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+            reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         if files.is_file(spark, path):
-            # The file source takes folders and patterns only, so name the file by a pattern.
-            folder, _, name = files.qualified(spark, path).rpartition("/")
-            path = f"{folder}/{{{name}}}"
-        # By default the source ignores files a week older than the newest, as restored archives are.
-        return spark.readStream.schema(self.schema).options(maxFileAge="36500d", **limit).parquet(path)
+            reader.option("recursiveFileLookup", True)  # turns off partition discovery, which needs a folder
+        return reader.parquet(path)
 
 
 FEED_FRAMES = LandedTable("feed_frames", schemas.FEED_FRAMES)

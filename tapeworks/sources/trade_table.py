@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tapeworks import schemas
 from tapeworks.functions.times import naive_utc, timestamp_literal, to_millis
-from tapeworks.plans.latest import latest_per_key
 from tapeworks.sources.keyed_table import KeyedTable, Layout, TableRef
 
 TRADES = Layout(
@@ -46,11 +45,8 @@ class Mirror:
     options: dict[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame) -> None:
-        # Such a store does not define which of a key's writes in one batch wins, so send only the winner.
-        order = [name for name in schemas.WRITE_ORDER if name in rows.columns]
-        winners = latest_per_key(rows, schemas.TRADE_KEY, order) if order else rows
         instant = F.timestamp_millis(to_millis("trade_ts")).alias("timestamp")
-        trades = winners.select("symbol", "price", instant, "volume", "trading_condition")
+        trades = rows.select("symbol", "price", instant, "volume", "trading_condition")
         trades.write.format(self.format).options(**self.options).mode("append").save()
 
 

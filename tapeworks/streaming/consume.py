@@ -72,7 +72,7 @@ class ConsumerGroup:
         run = now_millis()
 
         def deliver(rows: DataFrame, _batch: Batch) -> None:
-            self.deliveries.upsert(records.decode(rows).withColumns(labels), run)
+            self.deliveries.upsert(records.decode(records.distinct_payloads(rows)).withColumns(labels), run)
 
         unread = topic.stream(self.spark, {row.msg_partition: row.start_offset for row in starts}, files_per_batch)
         start_batches(unread, deliver, StreamSettings(Workspace(self.spark).path("checkpoint"))).awaitTermination()

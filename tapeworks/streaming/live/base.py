@@ -14,6 +14,7 @@ from tapeworks.operators.trades import ARRIVAL
 from tapeworks.plans.latest import latest_per_key
 from tapeworks.schemas import TRADE_KEY
 from tapeworks.sources.keyed_table import KeyedTable, Layout, TableRef
+from tapeworks.sources.workspace import cached
 from tapeworks.streaming.runner import Batch, StreamSettings, start_batches
 
 SEEN_TICKS = Layout("seq bigint, pos int, received_at timestamp_ntz", key=ARRIVAL, time="received_at")
@@ -59,10 +60,10 @@ class AdditiveTable(LiveTable):
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         arrived = trades.normalize(trades.storable(rows), *ARRIVAL, "received_at")
-        counted = self.seen.writes(self.seen.near(arrived) & before(batch))
-        distinct = trades.distinct_ticks(arrived, *TRADE_KEY, "price", "volume")
-        self.add(distinct.join(counted, list(ARRIVAL), "left_anti"), arrived, batch)
-        self.seen.upsert(arrived, batch.version)
+        with cached(trades.distinct_ticks(arrived, *TRADE_KEY, "price", "volume", "received_at")) as distinct:
+            counted = self.seen.writes(self.seen.near(distinct) & before(batch))
+            self.add(distinct.join(counted, list(ARRIVAL), "left_anti"), distinct, batch)
+            self.seen.upsert(distinct, batch.version)
 
     @abstractmethod
     def add(self, fresh: DataFrame, arrived: DataFrame, batch: Batch) -> None:
@@ -82,11 +83,13 @@ class RecomputedTable(LiveTable):
         self.width, self.reach = width, reach
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        writes = trades.table_writes(rows).drop("trading_condition")
-        stored = self.prices.writes(self.prices.near(writes, margin=(self.reach + 1) * self.width))
-        history = self.around(stored, writes, -self.reach, self.reach).select(*writes.columns)
-        self.recompute(latest_per_key(writes.union(history), TRADE_KEY, ARRIVAL), writes, batch)
-        self.prices.upsert(writes)
+        with cached(trades.last_writes(rows).drop("trading_condition")) as writes:
+            stored = self.prices.writes(self.prices.near(writes, margin=(self.reach + 1) * self.width))
+            history = self.around(stored, writes, -self.reach, self.reach).select(*writes.columns)
+            is_first = self.prices.is_unwritten()
+            current = writes if is_first else latest_per_key(writes.union(history), TRADE_KEY, ARRIVAL)
+            self.recompute(current, writes, batch)
+            self.prices.upsert(writes)
 
     def around(self, rows: DataFrame, writes: DataFrame, first: int, last: int) -> DataFrame:
         """The rows that lie ``first`` to ``last`` intervals after a write of the same symbol."""

@@ -12,8 +12,8 @@ from tapeworks.sources.workspace import cached
 from tapeworks.streaming.live.base import LiveTable, before
 from tapeworks.streaming.runner import Batch
 
-_TRADE = ("symbol", "trade_ms")
-_TOLERANCES_PER_SLICE = 20
+_TRADE = ("trade_ms", "symbol")
+_TOLERANCES_PER_SLICE = 15
 
 PUBLISHED = Layout(
     columns="symbol string, trade_ms bigint, seen_at timestamp_ntz, msg_partition bigint, msg_offset bigint",
@@ -55,12 +55,13 @@ class DeliveryCheck(LiveTable):
             return nearby.join(new.select(*_TRADE).distinct(), list(_TRADE), "left_semi")
 
         with cached(rows):
+            rows.count()  # fills the cache once, before several branches of one plan race to do so
             received = rows.where(F.col("seq").isNotNull()).select(*ARRIVAL, *_TRADE, "seen_at")
             published = rows.where(F.col("seq").isNull()).select(*self.published.columns)
             to_check = received.union(stored_for(self.table, published).select(*received.columns).distinct())
             evidence = published.union(stored_for(self.published, rows).select(*published.columns))
             self.table.upsert(match(to_check, evidence.distinct(), self.tolerance_ms), batch.version)
-            self.published.upsert(published, batch.version)
+            self.published.upsert_copies(published, batch.version)
 
 
 def match(received: DataFrame, published: DataFrame, tolerance_ms: int) -> DataFrame:

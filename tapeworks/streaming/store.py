@@ -55,7 +55,7 @@ class _RecordWriter:
         decoded = records.decode(records.payloads(rows, "msg_timestamp", "msg_key"))
         with cached(records.without_sound_values(decoded)) as decoded:
             self._set_aside_faults(decoded, batch)
-            writes = records.table_writes(envelopes.explode_trades(decoded, *RECORD_KEY, "msg_timestamp"))
+            writes = records.last_writes(envelopes.explode_trades(decoded, *RECORD_KEY, "msg_timestamp"))
             self.table.upsert(writes.withColumn("run_no", F.lit(batch.run_no)))
             if self.keep_receipts:
                 self._write_receipts(decoded, batch)
@@ -69,15 +69,15 @@ class _RecordWriter:
         if first_corrupt and self.on_corrupt == "stop":
             raise CorruptPayloadError("cannot decode partition {}, offset {}".format(*first_corrupt))
         if first_corrupt:
-            self.table.quarantine.upsert(decoded.where(is_corrupt), batch.version)
+            self.table.quarantine.upsert_copies(decoded.where(is_corrupt), batch.version)
         if any_unstorable:
             unstorable = envelopes.explode_trades(decoded.where(~times_fit), *RECORD_KEY).where(~is_storable("t"))
-            self.table.unstorable.upsert(unstorable, batch.version)
+            self.table.unstorable.upsert_copies(unstorable, batch.version)
 
     def _write_receipts(self, decoded: DataFrame, batch: Batch) -> None:
         outcome = F.when(F.col("is_decodable"), "decoded").when(F.col("msg_value").isNull(), "skipped")
         columns = {"outcome": outcome.otherwise("quarantined"), "n_trades": F.zeroifnull(F.array_size("msg_data"))}
-        receipts(self.table).create().upsert(decoded.withColumns(columns), batch.version)
+        receipts(self.table).create().upsert_copies(decoded.withColumns(columns), batch.version)
 
 
 def topic_to_table(
@@ -106,7 +106,7 @@ def topic_to_table(
 
 def _upsert_by_arrival(ticks: DataFrame, table: TradeTable, batch: Batch) -> None:
     """All batches share one version, so that (seq, pos) decides between them in any batch order."""
-    table.upsert(trades.table_writes(ticks).withColumn("run_no", F.lit(batch.run_no)), batch.first_started_ms)
+    table.upsert(trades.last_writes(ticks).withColumn("run_no", F.lit(batch.run_no)), batch.first_started_ms)
 
 
 def ticks_to_table(ticks: DataFrame, table: TradeTable, settings: StreamSettings) -> StreamingQuery:

@@ -48,7 +48,7 @@ ODD_FRAMES = [
             *("NaN", "Infinity", "-Infinity", "-NaN", "+Infinity", "INF", "-INF", "nan", '"NaN"', '"1.5"'),
             *("-0.0", "0", "1E3", "1e-60", "1e400", "3.4028235e38", "3.4028236e38", "-1e39", "1" + "0" * 39),
             *("16777217", "1.00000005960464477539062500001", "01", "+1", ".5", "1.", "0x1", "1d", "1_0"),
-            *("null", "true", "[1]", "{}"),
+            *("null", "true", "[1]", "{}", "-0", "-0e0", "1." + "5" * 1_500),
         )
     ),
     *(
@@ -66,6 +66,7 @@ ODD_FRAMES = [
     frame_with('"p":', '"p":"first","p":'),
     frame_with('"v":2', '"v":2,"v":"last"'),
     frame_with('"v":2', '"v":2,"c":null,"x":{"s":1,"s":[NaN]},"":true'),
+    frame_with('"v":2', '"v":2,"x":' + "[" * 500 + "]" * 500),
     frame_with('"data":', '"data":[1,{"s":[]}],"data":'),
     frame_with('"type":', '"data":null,"type":'),
     *(frame_with("}]", "}," + element + "]") for element in ("null", "1", "[]", "{}", json.dumps(_TRADE), _TRADE)),

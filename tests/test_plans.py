@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tapeworks.analytics import correlation, moves
 from tapeworks.analytics import queries as analytics
 from tapeworks.functions.times import DAY, FIRST_STORABLE_MS, LAST_STORABLE_MS
+from tapeworks.operators import history
 from tapeworks.operators import queries as operators
 from tapeworks.plans.components import with_component
 from tapeworks.plans.joins import broadcast_if_small, fill_grid
 from tapeworks.plans.ranges import covering_runs
 from tapeworks.plans.sliced import SlicedOrder, running_max, running_min, running_sum, with_even_slices
 from tapeworks.plans.spans import TimeSpans
-from tapeworks.sources.landed import STORED_TRADES
+from tapeworks.sources.landed import RAW_TICKS, STORED_TRADES
 from tests.support.brute_force import grouped
 from tests.support.rows import assert_same_rows, plan_of, timestamp, tuples
 
@@ -104,6 +105,12 @@ def test_components_follow_long_chains(spark):
     assert len(components) == 28
 
 
+@pytest.mark.parametrize("hot_rows", [0, 3])
+def test_versions_do_not_depend_on_which_keys_count_as_hot(spark, built_dir, hot_rows):
+    ticks = RAW_TICKS.load(spark, built_dir)
+    assert_same_rows(history.versions(ticks, hot_rows), history.versions(ticks))
+
+
 def test_correlations_do_not_depend_on_the_tiling(spark, built_dir):
     trades = STORED_TRADES.load(spark, built_dir)
     assert_same_rows(correlation.correlations(trades, block_size=2), correlation.correlations(trades))

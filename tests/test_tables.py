@@ -107,9 +107,9 @@ def test_compaction_drops_overwritten_rows_but_no_files(table):
     assert_same_rows(load(table, row(4, price=3.0)).read(), [row(3, price=2.0), row(4, price=3.0)])
 
 
-def test_a_mirror_gets_only_each_keys_winner(spark, table, workspace):
+def test_a_mirror_gets_the_written_rows_with_utc_instants(spark, table, workspace):
     mirrored = TradeTable(spark, table.ref, Mirror("parquet", {"path": workspace.path("mirror")})).create()
-    mirrored.upsert(trades.table_writes(frame_of(spark, RAW_TICKS, [tick(2, price=5.0), tick(1)])))
+    mirrored.upsert(trades.last_writes(frame_of(spark, RAW_TICKS, [tick(2, price=5.0), tick(1)])))
     written = spark.read.parquet(workspace.path("mirror")).selectExpr("symbol", "price", "unix_millis(timestamp)")
     assert tuples(written) == [("A", 5.0, millis(NOON))]
 
