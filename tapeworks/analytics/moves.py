@@ -2,22 +2,22 @@
 
 Each event depends on the one before, yet no task walks a symbol's whole history:
 
-1. Every slice of time is summarised by itself, for all anchors (the price of the last event) it might be entered with.
+1. Every slice of time is summarised by itself, for any anchor (the last event's price) it may be entered with.
 2. The summaries are chained in time order, which gives each slice its true anchor.
 3. Every slice is walked by itself from that anchor.
 """
 
 import bisect
+import math
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeworks.analytics.series import interval_start, priced
-from tapeworks.plans.sliced import TIME_SLICE
+from tapeworks.analytics.series import interval_start, priced, time_order
+from tapeworks.plans.sliced import TIME_SLICE, running_count
 from tapeworks.shipping import ship_with_tasks
 from tapeworks.sources.workspace import materialize
 
@@ -25,16 +25,25 @@ ship_with_tasks(__name__)
 
 # Every price has moved far enough from this anchor, so a symbol's first trade is an event.
 _NO_ANCHOR = 0.0
+_ENTRY = "symbol string, slice bigint, anchor double, trades_before bigint"
 
 
 def move_events(trades: DataFrame, percent: float = 1) -> DataFrame:
     """Each symbol's first trade, and every trade at least ``percent`` away from the event before it."""
-    slices = materialize(
-        priced(trades)
-        .groupBy("symbol", interval_start(TIME_SLICE).alias("slice"))
-        .agg(F.sort_array(F.collect_list(F.struct("trade_ts", "price"))).alias("trades"))
-        .select("symbol", "slice", F.col("trades.trade_ts").alias("times"), F.col("trades.price").alias("prices"))
-    )
+
+    def since_last_event(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "direction": F.zeroifnull(F.signum(F.col("price") - F.lag("price").over(window)).cast("int")),
+            "n_trades": F.col("trade_no") - F.lag("trade_no", 1, 0).over(window),
+        }
+
+    numbered = time_order().running(materialize(_find_events(trades, percent)), event_no=running_count())
+    described = time_order().neighbours(numbered, 1, since_last_event)
+    return described.select("symbol", "event_no", "trade_ts", "price", "direction", "n_trades")
+
+
+def _find_events(trades: DataFrame, percent: float) -> DataFrame:
+    """The trades that are events, with ``trade_no``, their place among all the symbol's trades."""
 
     @F.arrow_udf("array<array<double>>")
     def outcomes(prices: pa.Array) -> pa.Array:
@@ -46,56 +55,22 @@ def move_events(trades: DataFrame, percent: float = 1) -> DataFrame:
         rows = zip(prices.to_numpy(zero_copy_only=False), anchors.to_pylist())
         return pa.array([_walk(row.tolist(), anchor, percent) for row, anchor in rows], pa.list_(pa.int32()))
 
-    anchors = (
-        slices.select("symbol", "slice", outcomes("prices").alias("outcomes"))
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", "slice")
-        .mapInArrow(partial(_chain, percent=percent), "symbol string, slice bigint, anchor double")
-    )
-    walked = slices.join(anchors, ["symbol", "slice"]).withColumn("places", event_places("prices", "anchor"))
-    events = F.transform("places", _describe_event).alias("events")
-    return _number(walked.select("symbol", "slice", F.array_size("prices").alias("n"), events))
-
-
-def _describe_event(place: Column, index: Column) -> Column:
-    price, previous_place = F.get("prices", place), F.get("places", index - 1)
-    anchor = F.coalesce(F.get("prices", previous_place), "anchor")
-    return F.struct(
-        F.get("times", place).alias("trade_ts"),
-        price.alias("price"),
-        F.when(anchor == _NO_ANCHOR, 0).when(price > anchor, 1).otherwise(-1).alias("direction"),
-        place.alias("place"),
-        previous_place.alias("previous_place"),
-    )
-
+    def event_at(place: Column) -> Column:
+        return F.get("trades", place).withField("trade_no", F.col("trades_before") + place + 1)
 
-def _number(slices: DataFrame) -> DataFrame:
-    """Turn each slice's list of events into rows, counting events and trades across the slices."""
-    slices = materialize(slices)
-    earlier = Window.partitionBy("symbol").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    first_no = F.col("trades_before") + 1
-    counts = (
-        slices.withColumns({"k": F.array_size("events.place"), "last": F.array_max("events.place")})
-        .withColumn("trades_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-        .select(
-            "symbol",
-            "slice",
-            F.coalesce(F.sum("k").over(earlier), F.lit(0)).alias("events_before"),
-            (F.coalesce(F.max(first_no + F.col("last")).over(earlier), F.lit(0)) - first_no).alias("anchor_place"),
-        )
+    slices = materialize(
+        priced(trades)
+        .groupBy(interval_start(TIME_SLICE).alias("slice"), "symbol")
+        .agg(F.sort_array(F.collect_list(F.struct("trade_ts", "price"))).alias("trades"), F.count("*").alias("n"))
     )
-    return (
-        slices.join(counts, ["symbol", "slice"])
-        .select("*", F.posexplode("events").alias("index", "event"))
-        .select(
-            "symbol",
-            (F.col("events_before") + F.col("index") + 1).alias("event_no"),
-            "event.trade_ts",
-            "event.price",
-            "event.direction",
-            (F.col("event.place") - F.coalesce("event.previous_place", "anchor_place")).alias("n_trades"),
-        )
+    entries = (
+        slices.select("symbol", "slice", "n", outcomes("trades.price").alias("outcomes"))
+        .repartition("symbol")
+        .sortWithinPartitions("symbol", "slice")
+        .mapInArrow(partial(_chain, percent=percent), _ENTRY)
     )
+    walked = slices.join(entries, ["slice", "symbol"]).withColumn("places", event_places("trades.price", "anchor"))
+    return walked.select("symbol", F.inline(F.transform("places", event_at)))
 
 
 def _has_moved(price: float, anchor: float, percent: float) -> bool:
@@ -119,7 +94,7 @@ def _outcomes(prices: list[float], percent: float) -> list[list[float]]:
     in one pass; candidates that share an event share all later ones, and go on as one.
     """
     anchors, merged_into, candidates = [], {}, []
-    low, high = np.inf, -np.inf
+    low, high = math.inf, -math.inf
     for place, price in enumerate(prices):
         is_anchor = not low <= price <= high
         if is_anchor:
@@ -138,14 +113,19 @@ def _outcomes(prices: list[float], percent: float) -> list[list[float]]:
     return [[prices[place] for place in candidates], [prices[last_event.get(place, place)] for place in candidates]]
 
 
+def _anchor_after(anchor: float, outcomes: list[list[float]], percent: float) -> float:
+    """The anchor with which a slice is left. If no candidate has moved far enough, it has no event."""
+    return next((last for first, last in zip(*outcomes) if _has_moved(first, anchor, percent)), anchor)
+
+
 def _chain(batches: Iterator[pa.RecordBatch], percent: float) -> Iterator[pa.RecordBatch]:
-    """Replace the outcomes of slices, sorted by symbol and time, by the anchor that each is entered with."""
-    current, anchor = None, _NO_ANCHOR
+    """Go through slice summaries, sorted by symbol and time, and give each the state it is entered with."""
+    current, anchor, trades_before = None, _NO_ANCHOR, 0
     for batch in batches:
-        anchors = []
-        for symbol, (firsts, lasts) in zip(batch["symbol"].to_pylist(), batch["outcomes"].to_pylist()):
-            if symbol != current:
-                current, anchor = symbol, _NO_ANCHOR
-            anchors.append(anchor)
-            anchor = next((last for first, last in zip(firsts, lasts) if _has_moved(first, anchor, percent)), anchor)
-        yield batch.select(["symbol", "slice"]).append_column("anchor", pa.array(anchors, pa.float64()))
+        entries = []
+        for row in batch.to_pylist():
+            if row["symbol"] != current:
+                current, anchor, trades_before = row["symbol"], _NO_ANCHOR, 0
+            entries.append({"symbol": current, "slice": row["slice"], "anchor": anchor, "trades_before": trades_before})
+            anchor, trades_before = _anchor_after(anchor, row["outcomes"], percent), trades_before + row["n"]
+        yield pa.RecordBatch.from_pylist(entries)

@@ -1,5 +1,7 @@
 """A table of daily candles that follows the trade table without being rebuilt."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,8 @@ def build(table: TradeTable) -> None:
 def merge_and_refresh(ticks: DataFrame, table: TradeTable) -> None:
     """Merge ticks into the trade table, then replace, add or delete the candles of the days they touch."""
     table.create().upsert(trades.last_writes(ticks))
-    writes = trades.table_writes(ticks)
-    touched = materialize(writes.groupBy("symbol", trade_date()).agg(F.min("trade_ts").alias("trade_ts")))
-    nearby = table.read(table.near(touched, margin=DAY)).select("*", trade_date())
+    touched = materialize(trades.table_writes(ticks).select("symbol", trade_date()).distinct())
+    noon = F.col("trade_date").cast("timestamp_ntz") + timedelta(hours=12)
+    nearby = table.read(table.near(touched.withColumn("trade_ts", noon), margin=DAY // 2)).select("*", trade_date())
     stale = nearby.join(broadcast_if_small(touched), list(DAILY_CANDLES.key), "left_semi")
     _write_candles(stale, table, refreshed=True)

@@ -67,10 +67,12 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     Positions are sorted in among the records, and one pass from the end of each partition serves all groups.
     """
     committed = F.col("next_offset")
+    # A group without a usable commit starts from the earliest offset; `greatest` passes over the null.
+    reads_from = F.greatest(F.when(committed <= F.col("end_offset"), committed), "first_offset")
     positions = materialize(
         fill_grid(commits.select("group_name").distinct(), materialize(offsets.partition_bounds(records)))
         .join(offsets.committed_positions(commits), list(POSITION_KEY), "left")
-        .withColumn("msg_offset", F.when(committed <= F.col("end_offset"), committed).otherwise(F.col("first_offset")))
+        .withColumn("msg_offset", reads_from)
     )
     points = (
         records.select(*RECORD_KEY, "msg_timestamp")

@@ -1,47 +1,58 @@
 """The stretches of time that a batch touches, as filters that skip the rest of a table's files."""
 
-import operator
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from datetime import datetime, timedelta
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import FIRST_STORABLE_MS, LAST_STORABLE_MS, from_millis, to_millis
+from tapeworks.functions.times import FIRST_STORABLE_MS, HOUR, LAST_STORABLE_MS, floor_to, to_millis
 
-_MAX_DAYS = 2_000
-_MAX_SPANS = 16
+# A batch that touches more hours than this is taken to touch all time.
+_MAX_HOURS = 20_000
+# Beyond this many spans the closest ones are merged, which keeps the filter cheap.
+MAX_SPANS = 64
+
+
+def _moment(millis: int) -> datetime:
+    return datetime(1970, 1, 1) + timedelta(milliseconds=min(max(millis, FIRST_STORABLE_MS), LAST_STORABLE_MS))
 
 
 @dataclass(frozen=True)
 class TimeSpans:
-    """A few closed ranges of epoch milliseconds. They may cover more than the batch does, never less."""
+    """A few closed ranges of time. They may cover more than the batch does, never less."""
 
-    spans: tuple[tuple[int, int], ...]
+    spans: tuple[tuple[datetime, datetime], ...] = ()
 
     @classmethod
     def around(cls, rows: DataFrame, time: str, margin: int = 0) -> Self:
         """Spans that hold every value of a timestamp column, and ``margin`` milliseconds on either side."""
-        by_day = rows.groupBy(F.col(time).cast("date")).agg(to_millis(F.min(time)), to_millis(F.max(time)))
-        days = sorted((first - margin, last + margin) for _, first, last in by_day.take(_MAX_DAYS + 1))
-        if len(days) > _MAX_DAYS:
-            days = [(FIRST_STORABLE_MS, LAST_STORABLE_MS)]
-        by_gap_before = sorted(range(1, len(days)), key=lambda i: days[i][0] - days[i - 1][1], reverse=True)
-        starts = sorted([0, *by_gap_before[: _MAX_SPANS - 1]]) if days else []
-        merged = [(days[first][0], days[after - 1][1]) for first, after in zip(starts, [*starts[1:], len(days)])]
-        return cls(tuple((max(low, FIRST_STORABLE_MS), min(high, LAST_STORABLE_MS)) for low, high in merged))
+        millis = to_millis(time)
+        by_hour = rows.groupBy(floor_to(millis, HOUR)).agg(F.min(millis), F.max(millis))
+        hours = sorted(by_hour.take(_MAX_HOURS + 1))
+        if not hours:
+            return cls()
+        if len(hours) > _MAX_HOURS:
+            return cls(((datetime.min, datetime.max),))
+
+        _, firsts, lasts = zip(*hours)
+        widest_gaps = sorted(range(1, len(hours)), key=lambda i: firsts[i] - lasts[i - 1], reverse=True)
+        cuts = [0, *sorted(widest_gaps[: MAX_SPANS - 1]), len(hours)]
+        return cls(tuple((_moment(firsts[i] - margin), _moment(lasts[j - 1] + margin)) for i, j in pairwise(cuts)))
 
     def contain(self, time: str) -> Column:
         """Rows inside a span, in a table whose ``day`` partition is the date of ``time``."""
-        in_days = self._any(lambda low, high: F.col("day").between(low.cast("date"), high.cast("date")))
+        in_days = _any_of({f"day BETWEEN DATE '{low.date()}' AND DATE '{high.date()}'" for low, high in self.spans})
         return in_days & self.overlap(time, time)
 
     def overlap(self, first: str, last: str) -> Column:
         """Rows whose own range, from ``first`` to ``last``, meets a span."""
-        return self._any(lambda low, high: (F.col(first) <= high) & (F.col(last) >= low))
+        return _any_of(
+            {f"{first} <= TIMESTAMP_NTZ '{high}' AND {last} >= TIMESTAMP_NTZ '{low}'" for low, high in self.spans}
+        )
+
 
-    def _any(self, test: Callable[[Column, Column], Column]) -> Column:
-        tests = (test(from_millis(F.lit(low)), from_millis(F.lit(high))) for low, high in self.spans)
-        return reduce(operator.or_, tests, F.lit(False))
+def _any_of(conditions: set[str]) -> Column:
+    return F.expr(" OR ".join(f"({condition})" for condition in sorted(conditions)) or "false")

@@ -28,10 +28,10 @@ class LandedTable:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(path)
 
-    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-        """Stream a folder in which files keep landing, or one file."""
+    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None, **options) -> DataFrame:
+        """Stream a folder in which files keep landing, or one file. ``options`` go to Spark's reader."""
         # By default the source ignores files a week older than the newest, as those of a restored archive are.
-        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(self.schema).options(maxFileAge="36500d", **options)
         if files_per_batch:
             reader.option("maxFilesPerTrigger", files_per_batch)
         else:

@@ -39,8 +39,11 @@ class FolderTopic:
         return TOPIC_RECORDS.read(spark, self.path)
 
     def stream(self, spark: SparkSession, start: Start, files_per_batch: int | None = None) -> DataFrame:
-        """Stream the records. To start at "latest", call ``skip_backlog`` before the first run."""
-        records = TOPIC_RECORDS.stream(spark, self.path, files_per_batch)
+        """Stream the records, passing over files that retention removed before they were read.
+
+        To start at "latest", call ``skip_backlog`` before the first run.
+        """
+        records = TOPIC_RECORDS.stream(spark, self.path, files_per_batch, ignoreMissingFiles=True)
         if isinstance(start, str) or not start:
             return records
         unread = [f"(msg_partition != {part} OR msg_offset >= {offset})" for part, offset in start.items()]

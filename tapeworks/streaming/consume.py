@@ -33,7 +33,7 @@ def replay(spark: SparkSession, topic: Topic, output: str, settings: StreamSetti
     decoded = records.decode(topic.stream(spark, "earliest", settings.files_per_batch))
     shown = decoded.select(*RECORD_KEY, records.key_hex(), "is_decodable", "msg_type", "msg_data")
     if output == CONSOLE:
-        return start(shown.writeStream.format("console").option("truncate", False), settings)
+        return start(shown.writeStream.format("console").options(truncate=False, numRows=2**31 - 1), settings)
     return start_appending(shown, output, settings)
 
 

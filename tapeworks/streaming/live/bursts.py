@@ -42,7 +42,7 @@ class ActivityBursts(AdditiveTable):
         self.table.upsert(merged, batch.version, delete=stored)
 
     def _stored_near(self, arrived: DataFrame, batch: Batch) -> DataFrame:
-        spans = TimeSpans(()) if self.table.is_unwritten() else TimeSpans.around(arrived, "trade_ts", self.gap_ms)
+        spans = TimeSpans() if self.table.is_unwritten() else TimeSpans.around(arrived, "trade_ts", self.gap_ms)
         nearby = self.table.read(spans.overlap("first_ts", "last_ts") & before(batch))
         return nearby.join(arrived.select("symbol").distinct(), "symbol", "left_semi")
 

@@ -164,7 +164,8 @@ def build_tables(seed: int = 7) -> dict[str, list[tuple]]:
     commits = []
     for number in range(25):
         offset, partition, *_ = pick(records)
-        position = pick([offset, offset, offset - 1, -5, next_offsets[partition] + 1, next_offsets[partition] + 2])
+        end = next_offsets[partition] + 1
+        position = pick([offset, offset, offset - 1, -(2**63), end, end + 1])
         group = pick(["trading_data", "trading_data", "Trading_Data", "", f"group {number}"])
         commits.append((number, group, sometimes([99], partition), position, timestamp(pick(BUSY_MOMENTS[:2]))))
 

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from tapeworks.analytics import correlation, moves
 from tapeworks.analytics import queries as analytics
-from tapeworks.functions.times import DAY, FIRST_STORABLE_MS, LAST_STORABLE_MS
+from tapeworks.functions.times import FIRST_STORABLE_MS, HOUR, LAST_STORABLE_MS, from_millis
 from tapeworks.operators import history
 from tapeworks.operators import queries as operators
 from tapeworks.plans.components import with_component
 from tapeworks.plans.joins import broadcast_if_small, fill_grid
 from tapeworks.plans.ranges import covering_runs
 from tapeworks.plans.sliced import SlicedOrder, running_max, running_min, running_sum, with_even_slices
-from tapeworks.plans.spans import TimeSpans
+from tapeworks.plans.spans import MAX_SPANS, TimeSpans
 from tapeworks.sources.landed import RAW_TICKS, STORED_TRADES
 from tests.support.brute_force import grouped
-from tests.support.rows import assert_same_rows, plan_of, timestamp, tuples
+from tests.support.rows import assert_same_rows, plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -88,13 +88,16 @@ def test_broadcast_depends_on_the_measured_size(spark):
     assert broadcast_if_small(rows, limit=1_000_000) is not rows
 
 
-@pytest.mark.parametrize("n_days", [0, 1, 100, 2_500])
-def test_spans_cover_every_time_with_few_ranges(spark, n_days):
-    moments = [(day * day // 3 + day) * DAY + 5 for day in range(n_days)]
-    rows = spark.createDataFrame([(timestamp(moment),) for moment in moments], "at timestamp_ntz")
-    spans = TimeSpans.around(rows, "at", margin=10).spans
-    assert len(spans) <= min(n_days, 16)
-    assert all(any(low <= moment - 10 and moment + 10 <= high for low, high in spans) for moment in moments)
+@pytest.mark.parametrize("count", [0, 1, 300, 25_000])
+def test_spans_cover_every_time_with_few_ranges(spark, count):
+    def rows(shift):
+        at = from_millis((F.col("id") * F.floor(F.sqrt("id")) - 50) * HOUR + shift)
+        return spark.range(count).select(at.alias("at"), at.cast("date").alias("day"))
+
+    spans = TimeSpans.around(rows(0), "at", margin=10)
+    assert len(spans.spans) <= min(count, MAX_SPANS)
+    assert rows(-10).union(rows(10)).where(spans.contain("at")).count() == 2 * count
+    assert count != 1 or rows(11).where(spans.contain("at")).isEmpty()
 
 
 def test_components_follow_long_chains(spark):
@@ -126,10 +129,9 @@ def test_correlation_survives_returns_that_barely_differ():
 def test_slice_outcomes_predict_a_walk_from_any_anchor(drift):
     rng = np.random.default_rng(3)
     prices = (100 * np.exp(rng.normal(drift, 0.003, 300).cumsum())).round(1).tolist()
-    firsts, lasts = moves._outcomes(prices, 1)
+    outcomes = moves._outcomes(prices, 1)
     for anchor in np.arange(95, 105, 0.05):
-        predicted = next(last for first, last in zip(firsts, lasts) if moves._has_moved(first, anchor, 1))
-        assert predicted == prices[moves._walk(prices, anchor, 1)[-1]]
+        assert moves._anchor_after(anchor, outcomes, 1) == prices[moves._walk(prices, anchor, 1)[-1]]
 
 
 def test_frames_are_parsed_once_and_without_python(spark, sample_dir):

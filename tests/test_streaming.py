@@ -137,6 +137,16 @@ def test_a_corrupt_record_stops_the_job_before_its_batch_is_written(landing, tab
     assert tuples(store.account(table)) == [(0, 2, 1, 1, 2)]
 
 
+def test_records_lost_to_retention_do_not_stop_a_restart(landing, table, settings):
+    topic = FolderTopic(land(landing, TOPIC_RECORDS, [record(1, b"\x02")]))  # made-up corruption
+    with pytest.raises(StreamingQueryException):
+        store.topic_to_table(topic, table, settings, "earliest").awaitTermination()
+    land(landing, TOPIC_RECORDS, [record(7)])
+    os.remove(f"{landing}/0.parquet")
+    store.topic_to_table(topic, table, settings, "earliest").awaitTermination()
+    assert stored_symbols(table) == ["7"]
+
+
 class FailingTable(TradeTable):
     """Stores part of each batch and then fails, as long as ``failures`` lasts."""
 
