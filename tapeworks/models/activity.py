@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Trades come in clumps, so a few days tell less than their counts suggest. What sets weekdays or weekends
 # apart from the average day is given half its weight after this many such days.
-_DAYS_FOR_HALF_TRUST = 7
+_DAYS_FOR_HALF_TRUST = 14
 # A thin profile passes up to this share of each hour to either neighbour; half of it at this many trades.
 _MAX_SMOOTHING = 0.15
 _TRADES_FOR_HALF_SMOOTHING = 3_000

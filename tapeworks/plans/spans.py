@@ -12,8 +12,9 @@ from tapeworks.functions.times import FIRST_STORABLE_MS, HOUR, LAST_STORABLE_MS,
 
 # A batch that touches more hours than this is taken to touch all time.
 _MAX_HOURS = 20_000
-# Beyond this many spans the closest ones are merged, which keeps the filter cheap.
-MAX_SPANS = 64
+# Beyond this many spans the closest ones are merged. A filter with several dozen generates a method too large
+# for the JVM to compile, and makes the scan many times slower.
+MAX_SPANS = 16
 
 
 def _moment(millis: int) -> datetime:

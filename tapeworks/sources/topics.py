@@ -4,19 +4,21 @@ import json
 from dataclasses import dataclass, field
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapeworks import schemas
 from tapeworks.functions.times import from_millis
+from tapeworks.plans.joins import broadcast_if_small
 from tapeworks.sources import files
 from tapeworks.sources.landed import TOPIC_RECORDS
 
 DEFAULT_TOPIC = "trading_data"
 KAFKA_SCHEME = "kafka://"
 
-# Where a reader without a checkpoint starts: at either end, or at an offset per partition.
+# Where a reader without a checkpoint starts: at either end, or at an offset for each partition to read.
 Start = Literal["earliest", "latest"] | dict[int, int]
 
 # Producer settings: three retries a second apart, and batches of 16 KiB that wait up to 50 ms.
@@ -46,8 +48,14 @@ class FolderTopic:
         records = TOPIC_RECORDS.stream(spark, self.path, files_per_batch, ignoreMissingFiles=True)
         if isinstance(start, str) or not start:
             return records
-        unread = [f"(msg_partition != {part} OR msg_offset >= {offset})" for part, offset in start.items()]
-        return records.where(" AND ".join(unread))
+        starts = spark.createDataFrame(pa.table({"msg_partition": [*start], "start_offset": [*start.values()]}))
+        # The first filter reaches the files. The join, with one row per partition, makes it exact.
+        return (
+            records.where(F.col("msg_offset") >= min(start.values()))
+            .join(broadcast_if_small(starts), "msg_partition")
+            .where(F.col("msg_offset") >= F.col("start_offset"))
+            .select(*records.columns)
+        )
 
     def skip_backlog(self, spark: SparkSession, checkpoint: str) -> None:
         """Record the present files as read in the checkpoint, without opening them."""
