@@ -19,6 +19,8 @@ from tapeworks.sources.workspace import materialize
 ship_with_tasks(__name__)
 
 SYMBOLS_PER_BLOCK = 256
+# Over a long history blocks shrink, so that a block's matrix of symbols by hours stays near 16 MB.
+_CELLS_PER_BLOCK = 2_000_000
 # Below this share of its raw sum of squares, a variance from sums has lost too many digits to be trusted.
 _CANCELLATION_LIMIT = 1e-4
 
@@ -34,7 +36,8 @@ def correlations(
     series = materialize(
         hourly_returns(trades).groupBy("symbol").agg(F.collect_list(F.struct("start", "change")).alias("hours"))
     )
-    n_blocks = max(1, math.ceil(series.count() / block_size))
+    n_hours = series.select(F.explode("hours.start")).distinct().count()
+    n_blocks = max(1, math.ceil(series.count() / min(block_size, _CELLS_PER_BLOCK // (n_hours + 1) + 1)))
 
     def correlate(key: tuple, tile: pa.Table) -> pa.Table:
         return _correlate_tile(tile, key[0].as_py(), key[1].as_py(), min_hours, at_least)

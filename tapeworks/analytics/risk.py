@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeworks.analytics.series import closes, hourly_returns, priced, time_order
+from tapeworks.analytics.series import hourly_returns, intraday_log_returns, priced, time_order
 from tapeworks.functions.numbers import differs_by_more_than
-from tapeworks.functions.times import MINUTE, from_millis, to_millis, utc_date
+from tapeworks.functions.times import MINUTE, from_millis, to_millis
 from tapeworks.plans.sliced import running_max
 
 
@@ -36,14 +36,9 @@ def spikes(trades: DataFrame, reach: int = 5, percent: float = 5, min_neighbours
 
 def realized_volatility(trades: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
     """Per symbol and day, the root of the summed squared log returns between interval closes."""
-    in_day = Window.partitionBy("symbol", "trade_date").orderBy("start")
-    close = F.col("close_price").cast("double")
-    return (
-        closes(trades, width)
-        .withColumn("trade_date", utc_date("start"))
-        .withColumn("log_return", F.log(close / F.lag(close).over(in_day)))
-        .groupBy("symbol", "trade_date")
-        .agg(F.count("log_return").alias("n_returns"), F.sqrt(F.sum(F.col("log_return") ** 2)).alias("volatility"))
+    days = intraday_log_returns(trades, width).groupBy("symbol", "trade_date")
+    return days.agg(
+        F.count("log_return").alias("n_returns"), F.sqrt(F.sum(F.col("log_return") ** 2)).alias("volatility")
     )
 
 

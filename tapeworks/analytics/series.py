@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.numbers import is_positive
-from tapeworks.functions.times import HOUR, floor_to, to_millis
+from tapeworks.functions.times import HOUR, floor_to, to_millis, utc_date
 from tapeworks.plans.sliced import TIME_SLICE, SlicedOrder
 
 
@@ -48,6 +48,13 @@ def closes(trades: DataFrame, width: int) -> DataFrame:
     return intervals.agg(F.max_by("price", "trade_ts").alias("close_price"))
 
 
+def intraday_log_returns(trades: DataFrame, width: int) -> DataFrame:
+    """``closes`` with their ``trade_date`` and the ``log_return`` since that date's previous close, if any."""
+    close, in_day = F.col("close_price").cast("double"), Window.partitionBy("symbol", "trade_date").orderBy("start")
+    dated = closes(trades, width).withColumn("trade_date", utc_date("start"))
+    return dated.withColumn("log_return", F.log(close / F.lag(close).over(in_day)))
+
+
 def hourly_returns(trades: DataFrame) -> DataFrame:
     """The ``change`` of each symbol's close over the hour at ``start``, if the hour before has a close."""
     by_hour = Window.partitionBy("symbol").orderBy("start")

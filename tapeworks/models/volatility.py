@@ -1,23 +1,23 @@
-"""Tomorrow's volatility from a GARCH(1,1) model (Bollerslev, 1986) of each symbol's hourly log returns."""
+"""Tomorrow's volatility from a GARCH(1,1) model (Bollerslev, 1986) of each symbol's intraday log returns."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.analytics.series import closes
-from tapeworks.functions.times import DAY, HOUR, utc_date
+from tapeworks.analytics.series import intraday_log_returns
+from tapeworks.functions.times import MINUTE
 from tapeworks.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A return may span a long weekend, but not the gap to a stray trade from another year.
-_MAX_GAP_MS = 4 * DAY
 # With fewer returns than this, variance is taken to be constant.
 _MIN_RETURNS = 20
 # Returns are clipped at this multiple of their 90% quantile, so that a bad print does not drive the fit.
 _CLIP_FACTOR = 4
-_MAX_PERSISTENCE = 0.99
+# The grid: the weight of the last squared return, and the persistence, which is the sum of both weights.
+_ALPHAS = (0.01, 0.02, 0.035, 0.05, 0.075, 0.1, 0.125, 0.15, 0.2, 0.25, 0.3)
+_PERSISTENCES = (0.3, 0.5, 0.65, 0.8, 0.85, 0.9, 0.93, 0.95, 0.97, 0.98, 0.99, 0.995, 0.998)
 
 
 def fit_garch(returns: np.ndarray) -> tuple[float, float, float, float]:
@@ -32,9 +32,7 @@ def fit_garch(returns: np.ndarray) -> tuple[float, float, float, float]:
     if len(squares) < _MIN_RETURNS or long_run == 0:
         return 0.0, 0.0, long_run, long_run
 
-    alpha, beta = np.mgrid[0.02:0.41:0.02, 0.01:0.98:0.02].reshape(2, -1)
-    stable = alpha + beta <= _MAX_PERSISTENCE
-    alpha, beta = np.append(0, alpha[stable]), np.append(0, beta[stable])
+    alpha, beta = np.array([(0, 0), *((a, total - a) for a in _ALPHAS for total in _PERSISTENCES)]).T
     floor, variance, loss = long_run * (1 - alpha - beta), np.full(len(alpha), long_run), np.zeros(len(alpha))
     for square in squares:
         loss += np.log(variance) + square / variance
@@ -48,25 +46,21 @@ def _fit_batch(series: pa.Array) -> pa.Array:
     return pa.array([fit_garch(returns) for returns in series.to_numpy(zero_copy_only=False)], fields)
 
 
-def forecast(trades: DataFrame) -> DataFrame:
-    """Per symbol, the fitted weights and the expected volatility of its next trading day, not annualised.
+def forecast(trades: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
+    """Per symbol with a return, the fitted weights and the realised volatility to expect on its next trading day.
 
-    Spark reduces the trades to one return per hour, so a symbol's series grows with the calendar and not with
-    its trading. A day is taken to have as many returns as the symbol's days have had on average.
+    Spark reduces the trades to one return per interval, so a symbol's series grows with the calendar and not with
+    its trading. Moves between days are left out, and a day is taken to have the symbol's mean number of returns.
     """
-    by_hour = Window.partitionBy("symbol").orderBy("start")
-    close = F.col("close_price").cast("double")
-    follows = F.col("start") - F.lag("start").over(by_hour) <= _MAX_GAP_MS
     fit = F.arrow_udf(_fit_batch, "struct<alpha:double,beta:double,long_run:double,next:double>")
     fitted = (
-        closes(trades, HOUR)
-        .withColumn("change", F.when(follows, F.log(close / F.lag(close).over(by_hour))))
-        .where(F.col("change").isNotNull())
+        intraday_log_returns(trades, width)
+        .where(F.col("log_return").isNotNull())
         .groupBy("symbol")
         .agg(
-            F.sort_array(F.collect_list(F.struct("start", "change")))["change"].alias("returns"),
+            F.sort_array(F.collect_list(F.struct("start", "log_return")))["log_return"].alias("returns"),
             F.count("*").alias("n_returns"),
-            F.collect_set(utc_date("start")).alias("dates"),
+            F.collect_set("trade_date").alias("dates"),
         )
         .withColumn("fit", fit("returns"))
         .select("symbol", "n_returns", "dates", "fit.*")

@@ -36,28 +36,30 @@ class ActivityBursts(AdditiveTable):
             F.max("trade_ts").alias("last_ts"),
             F.count("*").alias("n_trades"),
             F.sum(positive_or_zero("volume")).alias("total_volume"),
+            F.lit(True).alias("is_fresh"),
         )
-        stored = self._stored_near(arrived, batch)
-        merged = self._merge(pieces.select(*stored.columns).union(stored))
-        self.table.upsert(merged, batch.version, delete=stored)
+        stored = self._stored_near(arrived, batch).withColumn("is_fresh", F.lit(False))
+        members = self._in_changed_bursts(pieces.select(*self.table.columns, "is_fresh").union(stored))
+        bursts = members.groupBy("symbol", "burst_no").agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("n_trades").alias("n_trades"),
+            F.sum("total_volume").alias("total_volume"),
+        )
+        replaced = None if self.table.is_unwritten() else members.where(~F.col("is_fresh"))
+        self.table.upsert(bursts, batch.version, delete=replaced)
 
     def _stored_near(self, arrived: DataFrame, batch: Batch) -> DataFrame:
         spans = TimeSpans() if self.table.is_unwritten() else TimeSpans.around(arrived, "trade_ts", self.gap_ms)
-        nearby = self.table.read(spans.overlap("first_ts", "last_ts") & before(batch))
-        return nearby.join(arrived.select("symbol").distinct(), "symbol", "left_semi")
+        return self.table.read(spans.overlap("first_ts", "last_ts") & before(batch))
 
-    def _merge(self, pieces: DataFrame) -> DataFrame:
+    def _in_changed_bursts(self, pieces: DataFrame) -> DataFrame:
+        """Number the bursts that the pieces form, and keep the pieces of those that have a fresh one."""
         by_start = Window.partitionBy("symbol").orderBy("first_ts", "last_ts")
         reached = F.max("last_ts").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        opens = to_millis("first_ts") - to_millis(reached) > self.gap_ms
         return (
-            pieces.withColumn("opens", opens)
+            pieces.withColumn("opens", to_millis("first_ts") - to_millis(reached) > self.gap_ms)
             .withColumn("burst_no", F.count_if("opens").over(by_start))
-            .groupBy("symbol", "burst_no")
-            .agg(
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                F.sum("n_trades").alias("n_trades"),
-                F.sum("total_volume").alias("total_volume"),
-            )
+            .withColumn("changed", F.bool_or("is_fresh").over(Window.partitionBy("symbol", "burst_no")))
+            .where("changed")
         )
