@@ -7,7 +7,7 @@ WITH verdicts AS (
         is_valid IS DISTINCT FROM lag(is_valid) OVER (PARTITION BY symbol ORDER BY looked_up_at, lookup_id) AS opens
     FROM verdicts WHERE is_valid IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY symbol ORDER BY looked_up_at, lookup_id) AS period_no
+    SELECT *, sum(opens::INTEGER) OVER (PARTITION BY symbol ORDER BY looked_up_at, lookup_id)::BIGINT AS period_no
     FROM flagged
 )
 SELECT symbol, period_no, is_valid, min(looked_up_at) AS valid_from,

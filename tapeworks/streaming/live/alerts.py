@@ -39,5 +39,11 @@ class PriceJumpAlerts(RecomputedTable):
             differs_by_more_than(F.col("price"), F.col("previous_price"), self.percent)
             & (to_millis("trade_ts") - to_millis("previous_ts") <= self.width)
         )
+        self.table.upsert(alerts, batch.version, delete=self._in_doubt(writes, batch))
+
+    def _in_doubt(self, writes: DataFrame, batch: Batch) -> DataFrame | None:
+        """The earlier alerts that the writes may have undone."""
+        if self.table.is_unwritten():
+            return None
         raised = self.table.read(self.table.near(writes, margin=2 * self.width) & before(batch))
-        self.table.upsert(alerts, batch.version, delete=self.around(raised, writes, 0, 1))
+        return self.around(raised, writes, 0, 1)

@@ -11,6 +11,7 @@ from tapeworks.analytics.series import interval_start
 from tapeworks.functions.times import MINUTE
 from tapeworks.operators import trades
 from tapeworks.operators.trades import ARRIVAL
+from tapeworks.plans.joins import broadcast_if_small
 from tapeworks.plans.latest import latest_per_key
 from tapeworks.schemas import TRADE_KEY
 from tapeworks.sources.keyed_table import KeyedTable, Layout, TableRef
@@ -84,19 +85,23 @@ class RecomputedTable(LiveTable):
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         with cached(trades.last_writes(rows).drop("trading_condition")) as writes:
-            stored = self.prices.writes(self.prices.near(writes, margin=(self.reach + 1) * self.width))
-            history = self.around(stored, writes, -self.reach, self.reach).select(*writes.columns)
-            is_first = self.prices.is_unwritten()
-            current = writes if is_first else latest_per_key(writes.union(history), TRADE_KEY, ARRIVAL)
-            self.recompute(current, writes, batch)
+            self.recompute(self._with_history(writes), writes, batch)
             self.prices.upsert(writes)
 
+    def _with_history(self, writes: DataFrame) -> DataFrame:
+        if self.prices.is_unwritten():
+            return writes
+        stored = self.prices.writes(self.prices.near(writes, margin=(self.reach + 1) * self.width))
+        history = self.around(stored, writes, -self.reach, self.reach).select(*writes.columns)
+        return latest_per_key(writes.union(history), TRADE_KEY, ARRIVAL)
+
     def around(self, rows: DataFrame, writes: DataFrame, first: int, last: int) -> DataFrame:
         """The rows that lie ``first`` to ``last`` intervals after a write of the same symbol."""
-        own = interval_start(self.width)
-        shifted = F.sequence(own + first * self.width, own + last * self.width, F.lit(self.width))
-        intervals = writes.select("symbol", F.explode(shifted).alias("_interval")).distinct()
-        return rows.withColumn("_interval", own).join(intervals, intervals.columns, "left_semi").drop("_interval")
+        own = interval_start(self.width).alias("_interval")
+        shifted = F.array(*(F.col("_interval") + step * self.width for step in range(first, last + 1)))
+        touched = writes.select(own, "symbol").distinct()
+        wanted = broadcast_if_small(touched.withColumn("_interval", F.explode(shifted)))
+        return rows.select("*", own).join(wanted, touched.columns, "left_semi").drop("_interval")
 
     @abstractmethod
     def recompute(self, current: DataFrame, writes: DataFrame, batch: Batch) -> None:

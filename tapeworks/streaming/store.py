@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapeworks.functions.times import is_storable
 from tapeworks.operators import envelopes, records, symbols, trades
+from tapeworks.plans.joins import broadcast_if_small
 from tapeworks.schemas import RECORD_KEY
 from tapeworks.sources.keyed_table import KeyedTable, Layout
 from tapeworks.sources.landed import SYMBOL_LOOKUPS, WATCHLIST
@@ -47,6 +48,8 @@ def account(table: TradeTable) -> DataFrame:
 
 @dataclass(frozen=True)
 class _RecordWriter:
+    """Writes one batch of records: faults first, so that a strict job stops before it stores anything."""
+
     table: TradeTable
     on_corrupt: OnCorrupt
     keep_receipts: bool
@@ -137,8 +140,8 @@ def feed_to_table(
         their_lookups = SYMBOL_LOOKUPS.read(spark, lookups).join(sessions, "session_id", "left_semi")
         subscribed = symbols.session_subscriptions(WATCHLIST.read(spark, watchlist), their_lookups)
         ticks = records.flat_trades(rows, "origin.seq", "origin.session_id")
-        kept = ticks.join(subscribed.withColumnRenamed("symbol", "s"), ["session_id", "s"], "left_semi")
-        _upsert_by_arrival(kept, table, batch)
+        with cached(subscribed.withColumnRenamed("symbol", "s")) as pairs:
+            _upsert_by_arrival(ticks.join(broadcast_if_small(pairs), pairs.columns, "left_semi"), table, batch)
 
     table.create()
     return feed_to_topic(feed, topic, settings, rejected).add(

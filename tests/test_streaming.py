@@ -24,6 +24,7 @@ from tapeworks.sources.topics import FolderTopic
 from tapeworks.sources.trade_table import TradeTable
 from tapeworks.streaming import consume, ingest, runner, store
 from tests.support import brute_force, wire
+from tests.support.odd_data import frame_with
 from tests.support.rows import assert_same_rows, deliveries, forget_last_commit, frame_of, land, tuples
 
 NOON = datetime(2025, 3, 4, 12)
@@ -62,6 +63,14 @@ def test_ingest_handles_every_frame_once_across_restarts(spark, workspace, landi
     assert_same_rows(reported, brute_force.lead_symbol_progress(built_dir))
 
 
+def test_first_token_mode_rescues_trailing_text_and_breaks_inner_spaces(spark, workspace, landing, settings):
+    rows = [(1, 1, NOON, frame_with() + " trailing"), (2, 1, NOON, frame_with("ABC", "A B"))]
+    feed, topic = FEED_FRAMES.stream(spark, land(landing, FEED_FRAMES, rows)), FolderTopic(workspace.path("topic"))
+    ingest.feed_to_topic(feed, topic, settings, workspace.path("rejected"), first_token_only=True).awaitTermination()
+    assert tuples(topic.read(spark).select("msg_offset")) == [(1,)]
+    assert tuples(spark.read.parquet(workspace.path("rejected"))) == [(*rows[1], "malformed_json")]
+
+
 def test_the_whole_system_runs_live_and_resumes(spark, workspace, landing, table, settings, built_dir):
     def start(interval):
         inputs = FEED_FRAMES.stream(spark, landing), WATCHLIST.path(built_dir), SYMBOL_LOOKUPS.path(built_dir)
