@@ -75,10 +75,11 @@ def _correlate_tile(
     if at_least is not None:
         wanted &= pearson >= at_least
     i, j = np.nonzero(np.triu(wanted, 1) if row_block == column_block else wanted)
+    symbols = tile["symbol"].cast(pa.string())
     return pa.table(
         {
-            "symbol_a": tile["symbol"].take(np.minimum(rows[i], columns[j])),
-            "symbol_b": tile["symbol"].take(np.maximum(rows[i], columns[j])),
+            "symbol_a": symbols.take(np.minimum(rows[i], columns[j])),
+            "symbol_b": symbols.take(np.maximum(rows[i], columns[j])),
             "n_hours": shared[i, j].astype(np.int64),
             "correlation": pa.array(pearson[i, j], from_pandas=True),
         }

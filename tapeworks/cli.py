@@ -1,4 +1,4 @@
-"""Run the jobs and queries of the trade pipeline."""
+"""Run the jobs and queries that ingest, store and analyse market trades."""
 
 import argparse
 import inspect
@@ -77,6 +77,11 @@ _STREAM = (
     _optional("--attempts", "tries per batch write", type=int, default=RetryPolicy.attempts),
     _optional("--retry-wait", "seconds between tries", type=float, default=RetryPolicy.wait_seconds),
 )
+_LIVE = (
+    *_TABLE,
+    *_STREAM,
+    _optional("--compact", "compact the table and its history after catching up", action="store_true"),
+)
 
 
 def _command(name: str, *options: Option):
@@ -117,6 +122,12 @@ def _watchlist_and_lookups(spark: SparkSession, args: Arguments) -> tuple[DataFr
     return landed.WATCHLIST.read(spark, args.watchlist), landed.SYMBOL_LOOKUPS.read(spark, args.lookups)
 
 
+def _keep_live(table: live.LiveTable, stream: DataFrame, args: Arguments) -> None:
+    table.start(stream, _settings(args)).awaitTermination()
+    if args.compact:
+        table.compact()
+
+
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -208,25 +219,24 @@ def _store_ticks(spark: SparkSession, args: Arguments) -> None:
     store.ticks_to_table(_tick_stream(spark, args), _trade_table(spark, args), _settings(args)).awaitTermination()
 
 
-@_command("live", _optional("kind", "the table to keep", choices=[*_LIVE_FROM_TICKS]), _TICKS, *_TABLE, *_STREAM)
+@_command("live", _optional("kind", "the table to keep", choices=[*_LIVE_FROM_TICKS]), _TICKS, *_LIVE)
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Keep a board, candles, windows, bursts or alerts current from a stream of ticks."""
-    table = _LIVE_FROM_TICKS[args.kind](spark, _ref(args))
-    table.start(_tick_stream(spark, args), _settings(args)).awaitTermination()
+    _keep_live(_LIVE_FROM_TICKS[args.kind](spark, _ref(args)), _tick_stream(spark, args), args)
 
 
-@_command("drop-resent", _FRAMES, *_TABLE, *_STREAM)
+@_command("drop-resent", _FRAMES, *_LIVE)
 def _drop_resent(spark: SparkSession, args: Arguments) -> None:
     """Keep a table that holds each frame once, however often the feed sends it."""
-    live.DistinctFrames(spark, _ref(args)).start(_feed(spark, args), _settings(args)).awaitTermination()
+    _keep_live(live.DistinctFrames(spark, _ref(args)), _feed(spark, args), args)
 
 
-@_command("check-delivery", _FRAMES, *_TOPIC, *_TABLE, *_STREAM)
+@_command("check-delivery", _FRAMES, *_TOPIC, *_LIVE)
 def _check_delivery(spark: SparkSession, args: Arguments) -> None:
     """Keep a table that tells whether each received trade reached the topic within a minute."""
     published = _topic(args).stream(spark, "earliest", args.files_per_batch)
     check = live.DeliveryCheck(spark, _ref(args))
-    check.start(check.sightings(_feed(spark, args), published), _settings(args)).awaitTermination()
+    _keep_live(check, check.sightings(_feed(spark, args), published), args)
 
 
 @_command("publish", _required("--envelopes", "landed parsed envelopes"), *_TOPIC, _REJECTED)

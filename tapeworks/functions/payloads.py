@@ -32,6 +32,7 @@ AVRO_SCHEMA = """{"type": "record", "name": "Envelope", "fields": [
 _BRANCH_0 = _END_OF_LIST = b"\x00"
 _BRANCH_1 = b"\x02"
 _MAX_VARINT_BYTES = 10
+# Four bytes, a varint that fits 64 bits, and four more bytes.
 _PRICE_TIME_VOLUME = re.compile(rb"(?s).{4}(?:[\x80-\xff]{0,8}+[\x00-\x7f]|[\x80-\xff]{9}[\x00\x01]).{4}")
 
 
@@ -54,6 +55,7 @@ def _concat(*parts: pa.Array | bytes) -> pa.Array:
 
 
 def _write_longs(values: pa.Array) -> pa.Array:
+    """Zigzag varints: seven bits per byte, lowest first, with the top bit set on all bytes but the last."""
     signed = values.fill_null(0).to_numpy().astype(np.int64)
     zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
     width = max(1, -(-int(zigzag.max(initial=0)).bit_length() // 7))
@@ -164,7 +166,9 @@ def _locate_fields(payload: bytes, code_lists: _Dictionary, texts: _Dictionary)
         count, at = _read_block_count(payload, 0)
         while count:
             for _ in range(count):
-                codes, at = code_lists.find(payload, at, (at if payload[at] else payload.find(0, at + 1)) + 1)
+                # Usually codes are one byte for null or run to the next zero, and a text's length is one byte.
+                last_code_byte = at if payload[at] else payload.find(0, at + 1)
+                codes, at = code_lists.find(payload, at, last_code_byte + 1)
                 symbol, at = texts.find(payload, at, at + 1 + payload[at] // 2)
                 found += codes, symbol, at
                 if not (numbers := _PRICE_TIME_VOLUME.match(payload, at)):
@@ -177,8 +181,9 @@ def _locate_fields(payload: bytes, code_lists: _Dictionary, texts: _Dictionary)
 
 
 def _gather_numbers(raw: bytes, price_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``p``, ``t`` and ``v`` columns of trades whose prices start at these positions."""
     padded = np.frombuffer(raw + bytes(_MAX_VARINT_BYTES), np.uint8)
-    floats = np.ndarray(len(raw), "<f4", padded, strides=1)
+    floats = np.ndarray(len(raw), "<f4", padded, strides=1)  # a view with a float starting at every byte
     at, zigzag, going = price_at + 4, np.zeros(len(price_at), np.uint64), np.ones(len(price_at), bool)
     for shift in range(0, 7 * _MAX_VARINT_BYTES, 7):
         byte = padded[at] * going

@@ -8,10 +8,10 @@ WITH latest AS (
     FROM topic_records
 ), per_group AS (
     SELECT *, unnest((SELECT list(DISTINCT group_name) FROM offset_commits)) AS group_name FROM records
-), judged AS (
+), marked AS (
     SELECT *, committed_offset IS NULL OR committed_offset > end_offset OR msg_offset >= committed_offset AS unread
     FROM per_group LEFT JOIN latest USING (group_name, msg_partition)
 )
 SELECT group_name, msg_partition, committed_offset, end_offset, count(*) FILTER (unread) AS n_unread,
     min(msg_timestamp) FILTER (unread) AS oldest_unread_at
-FROM judged GROUP BY ALL
+FROM marked GROUP BY ALL

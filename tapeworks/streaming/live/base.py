@@ -40,6 +40,7 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, ref: TableRef):
         self.table = KeyedTable(spark, ref, self.layout).create()
+        self._tables = [self.table]
 
     def start(self, stream: DataFrame, settings: StreamSettings) -> StreamingQuery:
         return start_batches(stream, self.update, settings)
@@ -47,6 +48,16 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def compact(self) -> None:
+        """Rewrite the table and its history without overwritten rows. Only after the stream has ended cleanly."""
+        for table in self._tables:
+            table.compact()
+
+    def _history(self, suffix: str, layout: Layout) -> KeyedTable:
+        """A table beside this one, for what later batches must know about earlier ones."""
+        self._tables.append(KeyedTable(self.table.spark, self.table.ref.sibling(suffix), layout).create())
+        return self._tables[-1]
+
     @abstractmethod
     def update(self, rows: DataFrame, batch: Batch) -> None:
         """Apply one batch. Applying the latest batch again, whole or after a failure, changes nothing."""
@@ -57,7 +68,7 @@ class AdditiveTable(LiveTable):
 
     def __init__(self, spark: SparkSession, ref: TableRef):
         super().__init__(spark, ref)
-        self.seen = KeyedTable(spark, ref.sibling("seen"), SEEN_TICKS).create()
+        self.seen = self._history("seen", SEEN_TICKS)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         arrived = trades.normalize(trades.storable(rows), *ARRIVAL, "received_at")
@@ -80,7 +91,7 @@ class RecomputedTable(LiveTable):
     def __init__(self, spark: SparkSession, ref: TableRef, width: int = MINUTE, reach: int = 0):
         """``width`` is an interval's length in milliseconds; ``reach`` more are read on either side."""
         super().__init__(spark, ref)
-        self.prices = KeyedTable(spark, ref.sibling("prices"), KEYED_PRICES).create()
+        self.prices = self._history("prices", KEYED_PRICES)
         self.width, self.reach = width, reach
 
     def update(self, rows: DataFrame, batch: Batch) -> None:

@@ -38,7 +38,7 @@ class DeliveryCheck(LiveTable):
 
     def __init__(self, spark: SparkSession, ref: TableRef, tolerance_ms: int = MINUTE):
         super().__init__(spark, ref)
-        self.published = KeyedTable(spark, ref.sibling("published"), PUBLISHED).create()
+        self.published = self._history("published", PUBLISHED)
         self.tolerance_ms = tolerance_ms
 
     @staticmethod

@@ -49,7 +49,7 @@ def test_a_table_can_be_loaded_read_and_maintained(spark, workspace, run, capsys
         "run --frames {feed_frames} SYMBOLS --topic {out}/topic TABLE --rejected {out}/rejected --checkpoint {out}/c",
         "consume --group trading_data --commits {offset_commits} --topic {topic_records} TABLE",
         "store-ticks --ticks {raw_ticks} TABLE --checkpoint {out}/c --mirror-format noop",
-        "live latest-prices --ticks {raw_ticks} TABLE --checkpoint {out}/c",
+        "live latest-prices --ticks {raw_ticks} TABLE --checkpoint {out}/c --compact",
         "drop-resent --frames {feed_frames} TABLE --checkpoint {out}/c",
         "check-delivery --frames {feed_frames} --topic {topic_records} TABLE --checkpoint {out}/c",
         "backfill --frames {feed_frames} TABLE",

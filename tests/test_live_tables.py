@@ -25,12 +25,14 @@ MIDNIGHT = millis(datetime(2025, 3, 4))
 
 
 def run_in_pieces(spark, workspace, settings, kind, source, data_dir):
-    """Stream a shuffled table in three runs; the second batch is written again after a crash."""
+    """Stream a shuffled table in three runs. The first is compacted, and the second repeated after a crash."""
     for number, rows in enumerate(deliveries(data_dir, source, 3)):
         if number == 2:
             forget_last_commit(settings.checkpoint)
         table = kind(spark, workspace.table("live"))
         table.start(source.stream(spark, land(workspace.path("landing"), source, rows)), settings).awaitTermination()
+        if number == 0:
+            table.compact()
     return table.read()
 
 
