@@ -58,22 +58,25 @@ def quality_profile(ticks: DataFrame) -> DataFrame:
 
 def overwritten_volume(ticks: DataFrame) -> DataFrame:
     """Per symbol and day, the trades and volume lost because the table keeps one trade per millisecond."""
-    keys = (
-        distinct_ticks(_by_symbol(storable(ticks)), "symbol", "t", positive_or_zero("v").alias("volume"))
-        .groupBy("symbol", "t")
+    written = distinct_ticks(_by_symbol(storable(ticks)), "symbol", "t", positive_or_zero("v").alias("volume"))
+    kept = written.groupBy("t", "symbol").agg(
+        F.count("*").alias("n_writes"), F.max_by("volume", F.struct(*ARRIVAL)).alias("volume")
+    )
+    volume, is_kept = F.col("volume"), F.col("n_writes").isNotNull()
+    # Lost is written minus kept. Subtracting within each power of two stops a huge volume from swallowing others.
+    magnitudes = (
+        kept.unionByName(written.drop(*ARRIVAL), allowMissingColumns=True)
+        .groupBy("symbol", utc_date("t").alias("trade_date"), F.floor(F.log2(volume)))
         .agg(
-            F.count("*").alias("n"),
-            F.sum("volume").alias("total"),
-            F.max_by("volume", F.struct(*ARRIVAL)).alias("kept"),
+            F.count_if(is_kept).alias("n_kept"),
+            F.sum(F.col("n_writes") - 1).alias("n_lost"),
+            F.sum(F.when(is_kept, volume)).alias("kept_volume"),
+            F.sum(F.when(is_kept, -volume).otherwise(volume)).alias("lost_volume"),
+            F.max("n_writes").alias("max_per_key"),
         )
     )
-    return keys.groupBy("symbol", utc_date("t").alias("trade_date")).agg(
-        F.count("*").alias("n_kept"),
-        F.sum(F.col("n") - 1).alias("n_lost"),
-        F.sum("kept").alias("kept_volume"),
-        F.sum(F.col("total") - F.col("kept")).alias("lost_volume"),
-        F.max("n").alias("max_per_key"),
-    )
+    sums = (F.sum(name).alias(name) for name in ("n_kept", "n_lost", "kept_volume", "lost_volume"))
+    return magnitudes.groupBy("symbol", "trade_date").agg(*sums, F.max("max_per_key").alias("max_per_key"))
 
 
 def lateness(ticks: DataFrame) -> DataFrame:

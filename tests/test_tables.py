@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tapeworks.jobs import daily_candles, retention, tables
+from tapeworks.monitoring.trades import overwritten_volume
 from tapeworks.operators import trades
 from tapeworks.sources import files
 from tapeworks.sources.landed import FEED_FRAMES, RAW_TICKS, STORED_TRADES, TOPIC_RECORDS
@@ -56,6 +57,11 @@ def test_last_write_wins_whole_in_any_batch_order(spark, table):
     assert_same_rows(spark.table(table.ref.identifier), expected)
 
 
+def test_a_huge_kept_volume_does_not_hide_a_small_lost_one(spark):
+    ticks = frame_of(spark, RAW_TICKS, [tick(1, volume=0.25), tick(2, volume=-1.0), tick(3, volume=2.0**100)])
+    assert tuples(overwritten_volume(ticks)) == [("A", NOON.date(), 1, 2, 2.0**100, 0.25, 3)]
+
+
 def test_a_later_load_overwrites_even_with_nulls(table):
     load(table, row(3), row(4))
     assert_same_rows(load(table, row(4, price=None)).read(), [row(3), row(4, price=None)])
