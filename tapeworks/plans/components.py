@@ -16,8 +16,9 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: one of the component's nodes, the same for all nodes that ``edges`` (a, b) connect.
 
-    In each pass every node merges into the neighbour, or itself, with the lowest hash. That shrinks the
-    graph by a constant share, so even a long chain takes a logarithmic number of passes.
+    In each pass every node merges into its lowest neighbour, or itself. Passes take turns to compare nodes by
+    value, which closes a star around its lowest node at once, and by hash, which shrinks any graph by a constant
+    share. So even a long chain takes a logarithmic number of passes.
     """
     labelled = nodes.withColumn("component", F.col(node))
     for attempt in itertools.count():
@@ -25,7 +26,8 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             return labelled
 
-        own, other = (F.struct(F.xxhash64(F.lit(attempt), end), F.col(end).alias("node")) for end in "ab")
+        ranks = {end: F.xxhash64(F.lit(attempt), end) if attempt % 2 else F.lit(0) for end in "ab"}
+        own, other = (F.struct(rank, F.col(end).alias("node")) for end, rank in ranks.items())
         both_ways = edges.union(edges.select("b", "a"))
         leaders = materialize(both_ways.groupBy("a").agg(F.min(F.least(own, other))["node"].alias("leader")))
         edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
