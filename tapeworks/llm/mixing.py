@@ -55,16 +55,22 @@ def _cell(marginals: Mapping[str, Marginal]) -> Column:
 
 
 def _targets(cells: DataFrame, name: str, marginal: Marginal, budget: float) -> DataFrame:
-    """The tokens wanted for each ``value`` of a dimension."""
+    """The tokens wanted for each ``value`` of a dimension. What scarce values lack is spread over the others."""
     shares = F.create_map(*map(F.lit, itertools.chain.from_iterable(marginal.shares.items())))
     named = shares.cast("map<string, double>")[F.col("value")]
     mass = F.when(named.isNull(), F.pow("tokens", F.lit(marginal.exponent)))
     values = cells.groupBy(F.col("cell")[name].alias("value")).agg(F.sum("tokens").alias("tokens"))
     named_total, mass_total = (total or 0.0 for total in values.select(F.sum(named), F.sum(mass)).first())
-
-    rest = max(1 - named_total, 0.0) if mass_total else 0.0
-    share = F.coalesce(named, mass * rest / (mass_total or 1)) / (named_total + rest or 1)
-    return values.select("value", (share * budget).alias("target"))
+    share = F.coalesce(named, mass * max(1 - named_total, 0.0) / (mass_total or 1))
+
+    scale = 0.0
+    while True:
+        scarce = F.col("tokens") <= share * scale
+        taken, open_share = values.select(F.sum(F.when(scarce, F.col("tokens"))), F.sum(F.when(~scarce, share))).first()
+        raised = (budget - (taken or 0)) / open_share if open_share else scale
+        if raised <= scale:
+            return values.select("value", F.least(share * scale, "tokens").alias("target"))
+        scale = raised
 
 
 def _sweep(cells: DataFrame, names: list[str]) -> DataFrame:
