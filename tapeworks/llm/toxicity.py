@@ -10,6 +10,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -126,20 +127,33 @@ def counterfactuals(text: str, groups: Sequence[Sequence[str]] = IDENTITY_TERMS)
         yield sentence, _TERM.sub(lambda word: swap.get(word[0], word[0]), sentence)
 
 
+def _examples(
+    features: pa.Array, groups: Sequence[Sequence[str]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each document's features with its label, and without a label what each swap changes in a sentence."""
+    for docs in pieces(batches):
+        yield _Matrix.of_texts(docs["text"], features).as_examples(docs["label"])
+        if pairs := [pair for text in docs["text"].to_pylist() for pair in counterfactuals(text, groups)]:
+            original, swapped = (_Matrix.of_texts(pa.array(side), features) for side in zip(*pairs))
+            yield original.minus(swapped).as_examples(pa.nulls(len(pairs), pa.int32()))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The weights of words and of stems, which end in a hyphen."""
+
     features: tuple[str, ...]
     weights: tuple[float, ...]
     bias: float
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is toxic."""
+        features, weights, bias = pa.array(self.features, pa.string()), np.array(self.weights), self.bias
 
         def score_batch(texts: pa.Array) -> pa.Array:
-            features, weights = pa.array(self.features, pa.string()), np.array(self.weights)
             parts = pieces([pa.record_batch({"text": texts.fill_null("")})])
             logits = [_Matrix.of_texts(part["text"], features).times(weights) for part in parts]
-            return pa.array(sigmoid(np.concatenate([[], *logits]) + self.bias))
+            return pa.array(sigmoid(np.concatenate([[], *logits]) + bias))
 
         return F.arrow_udf(score_batch, "double")(text)
 
@@ -176,15 +190,6 @@ class Training:
         best = telling.orderBy((F.col("toxic") * F.log(lift)).desc(), "feature").limit(self.max_features)
         return pa.array([row.feature for row in best.collect()], pa.string())
 
-    def _examples(self, batches: Iterable[pa.RecordBatch], features: pa.Array) -> Iterator[pa.RecordBatch]:
-        """Each document's features with its label, and without a label what each swap changes in a sentence."""
-        for docs in pieces(batches):
-            yield _Matrix.of_texts(docs["text"], features).as_examples(docs["label"])
-            texts = docs["text"].to_pylist()
-            if pairs := [pair for text in texts for pair in counterfactuals(text, self.identity_terms)]:
-                original, swapped = (_Matrix.of_texts(pa.array(side), features) for side in zip(*pairs))
-                yield original.minus(swapped).as_examples(pa.nulls(len(pairs), pa.int32()))
-
     def _descend(self, examples: pa.Table, features: pa.Array) -> tuple[np.ndarray, float]:
         """Minimise the loss by Adam steps of falling size, keeping the weights at zero or above."""
         labelled, changes = examples.filter(pc.field("label").is_valid()), examples.filter(pc.field("label").is_null())
@@ -205,18 +210,18 @@ class Training:
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-        Other labels, null ids and other columns are ignored. A document with both labels is toxic, and repeated
-        rows count once. Without toxic examples every text gets the same low score.
+        Other labels, null ids and other columns are ignored. A text with both labels is toxic, and copies of a
+        text count once. Without toxic examples every text gets the same low score.
         """
         labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
         labels = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
         docs = ids_and_texts(docs)
         chosen = materialize(lowest_hashes(labels.join(docs, "doc_id", "left_semi"), self.max_rows))
-        sample = docs.join(broadcast_if_small(chosen), "doc_id").groupBy("doc_id", "label")
-        sample = materialize(sample.agg(F.max("text").alias("text")))
+        sample = docs.join(broadcast_if_small(chosen), "doc_id")
+        sample = materialize(sample.groupBy("text").agg(F.max("label").alias("label")))
 
         features = self._select(sample)
-        examples = sample.mapInArrow(lambda batches: self._examples(batches, features), _EXAMPLE)
+        examples = sample.mapInArrow(partial(_examples, features, self.identity_terms), _EXAMPLE)
         distinct = examples.groupBy(*examples.columns).count().withColumn("order", F.xxhash64(*examples.columns))
         weights, bias = self._descend(distinct.toArrow().sort_by("order"), features)
         return ToxicityModel(tuple(features.filter(weights > 0).to_pylist()), tuple(weights[weights > 0]), bias)
