@@ -148,8 +148,10 @@ class SecretScanner:
             return token.rlike("[A-Za-z]") & (self.randomness(token) > self.threshold)
 
         def uncovered(spans: Column) -> Column:
-            reach = _running(spans["end"], F.greatest)
-            return _let(reach, lambda far: F.filter(spans, lambda s, i: (s["kind"] != MODEL_KIND) | (s["end"] > far[i])))
+            return _let(
+                _running(spans["end"], F.greatest),
+                lambda reach: F.filter(spans, lambda span, i: (span["kind"] != MODEL_KIND) | (span["end"] > reach[i])),
+            )
 
         found = F.concat(
             _spans(text, "assign", PATTERNS["assign"], long_enough),
