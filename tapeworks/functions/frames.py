@@ -5,21 +5,44 @@ from pyspark.sql import functions as F
 
 from tapeworks import schemas
 from tapeworks.functions import strict_json
+from tapeworks.functions.arrays import let
 from tapeworks.functions.numbers import overflows_float32
-from tapeworks.functions.strict_json import STRING, let
+from tapeworks.functions.strict_json import SPACE, TEXT
 
-# The compact layout in which the feed sends nearly every frame. The digit limits keep prices and volumes
-# within 32-bit floats and times within 64 bits, so a match proves that the frame is valid.
+# The digit limits keep prices and volumes within 32-bit floats, and times within 64 bits.
 _AMOUNT = r"-?(?:0|[1-9]\d{0,20}+)(?:\.\d{1,40}+)?+(?:[eE]-\d{1,3}+)?+"
 _MILLIS = r"-?(?:0|[1-9]\d{0,17}+)"
-_CODES = rf"(?:null|\[(?:(?:{STRING}|null)(?:,(?:{STRING}|null))*+)?+\])"
-_TRADE = rf'\{{(?:"c":{_CODES},)?+"p":{_AMOUNT},"s":{STRING},"t":{_MILLIS},"v":{_AMOUNT}\}}'
-_USUAL_FRAME = rf'\A\{{"data":\[(?:{_TRADE}(?:,{_TRADE})*+)?+\],"type":{STRING}\}}\z'
+
+
+def _frame_pattern(gap: str, any_order: bool) -> str:
+    """Frames with just the known keys and ``gap`` between their tokens. A match proves that a frame is valid."""
+    comma = f"{gap},{gap}"
+
+    def several(item: str) -> str:
+        return f"{gap}(?:{item}(?:{comma}{item})*+)?+{gap}"
+
+    def member(key: str, value: str) -> str:
+        return f'"{key}"{gap}:{gap}{value}'
+
+    codes = member("c", rf"(?:null|\[{several(f'(?:{TEXT}|null)')}\])")
+    required = [member("p", _AMOUNT), member("s", TEXT), member("t", _MILLIS), member("v", _AMOUNT)]
+    fields = f"(?:{codes},)?+" + ",".join(required)
+    if any_order:
+        has_all = "".join(f'(?=(?:[^"}}]++|(?!{member(key, "")}){TEXT})*+")' for key in "pstv")
+        fields = has_all + several(f"(?:{'|'.join([codes, *required])})")
+    data, kind = member("data", r"\[" + several(rf"\{{{fields}\}}") + r"\]"), member("type", TEXT)
+    members = f"(?:{data}{comma}{kind}|{kind}{comma}{data})" if any_order else f"{data},{kind}"
+    return rf"\A{gap}\{{{gap}{members}{gap}\}}{gap}\z"
+
+
+# The feed sends nearly every frame in one compact layout, which is the quickest to recognise.
+_COMPACT_FRAME = _frame_pattern("", any_order=False)
+_SPACED_FRAME = _frame_pattern(SPACE, any_order=True)
 
 
 def has_usual_layout(frame: Column) -> Column:
     """A cheap test, never null, that most valid frames pass and no invalid one does."""
-    return F.coalesce(frame.rlike(_USUAL_FRAME), F.lit(False))
+    return F.coalesce(frame.rlike(_COMPACT_FRAME) | frame.rlike(_SPACED_FRAME), F.lit(False))
 
 
 def first_token(frame: Column) -> Column:
@@ -46,7 +69,7 @@ def _typed_trade(members: Column) -> Column:
 
     def with_codes(codes: Column) -> Column:
         codes_fit = members["c"].isNull() | F.forall(
-            codes, lambda code: strict_json.type_of(code).isin("null", "string")
+            codes, lambda code: code.isNull() | strict_json.string_of(code).isNotNull()
         )
         trade = F.struct(
             F.transform(codes, strict_json.string_of).alias("c"),

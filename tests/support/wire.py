@@ -7,11 +7,16 @@ import struct
 from tests.support.rows import float32
 
 
+def is_text(value) -> bool:
+    """Whether a value is a string that UTF-8 can hold, which one with half a surrogate pair is not."""
+    return type(value) is str and value.encode(errors="ignore").decode() == value
+
+
 def narrow_trade(c, s, p, t, v) -> tuple:
     """The trade with 32-bit numbers; raises ``ValueError`` or ``OverflowError`` if it breaks the schema."""
-    codes_fit = c is None or (type(c) is list and all(code is None or type(code) is str for code in c))
+    codes_fit = c is None or (type(c) is list and all(code is None or is_text(code) for code in c))
     numbers_fit = type(p) in (int, float) and type(v) in (int, float) and type(t) is int and -(2**63) <= t < 2**63
-    if not (codes_fit and numbers_fit and type(s) is str):
+    if not (codes_fit and numbers_fit and is_text(s)):
         raise ValueError("bad trade")
     return c, s, float32(float(p)), t, float32(float(v))
 
@@ -20,7 +25,7 @@ def check_envelope(data, msg_type) -> tuple[str | None, list | None]:
     """The reason to refuse an envelope, or else its trades."""
     if type(data) is not list:
         return "missing_data", None
-    if type(msg_type) is not str:
+    if not is_text(msg_type):
         return "missing_type", None
     try:
         return None, [narrow_trade(*map(trade.get, "csptv")) for trade in data]
@@ -42,7 +47,7 @@ def read_frame(frame: str | None) -> tuple[str | None, str | None, list | None]:
     members = json_object(frame)
     if members is None:
         return "malformed_json", None, None
-    msg_type = members.get("type") if type(members.get("type")) is str else None
+    msg_type = members.get("type") if is_text(members.get("type")) else None
     reason, trades = check_envelope(members.get("data"), msg_type)
     return reason, msg_type, trades
 
