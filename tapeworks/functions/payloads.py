@@ -1,13 +1,9 @@
 """The topic's wire format: one envelope as a bare Avro datum of ``AVRO_SCHEMA``.
 
 Spark's own Avro functions need a jar that is not part of the distribution, so both directions are Arrow
-UDFs for this one schema. Encoding works on whole columns. Decoding walks each payload only to find where
-its fields lie, and then gathers the values column by column.
+UDFs for this one schema, which work on whole columns.
 """
 
-import re
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapeworks import schemas
+from tapeworks.functions.payload_reader import decode_batch as _decode_batch
 from tapeworks.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,9 +28,6 @@ AVRO_SCHEMA = """{"type": "record", "name": "Envelope", "fields": [
 
 _BRANCH_0 = _END_OF_LIST = b"\x00"
 _BRANCH_1 = b"\x02"
-_MAX_VARINT_BYTES = 10
-# Four bytes, a varint that fits 64 bits, and four more bytes.
-_PRICE_TIME_VOLUME = re.compile(rb"(?s).{4}(?:[\x80-\xff]{0,8}+[\x00-\x7f]|[\x80-\xff]{9}[\x00\x01]).{4}")
 
 
 def encode_payload(data: Column, msg_type: Column) -> Column:
@@ -91,122 +85,3 @@ def _encode_batch(data: pa.Array, msg_type: pa.Array) -> pa.Array:
     conditions = _concat(_BRANCH_0, _write_lists(c, codes)).fill_null(_BRANCH_1)
     trades = _concat(conditions, _write_strings(s), _write_floats(p), _write_longs(t), _write_floats(v))
     return _concat(_write_lists(data, trades), _write_strings(msg_type))
-
-
-def _read_long(payload: bytes, at: int) -> tuple[int, int]:
-    byte = payload[at]
-    zigzag, shift = byte & 0x7F, 7
-    while byte > 0x7F:
-        at += 1
-        byte = payload[at]
-        if shift == 63 and byte > 1:
-            raise ValueError("integer wider than 64 bits")
-        zigzag |= (byte & 0x7F) << shift
-        shift += 7
-    return (zigzag >> 1) ^ -(zigzag & 1), at + 1
-
-
-def _read_block_count(payload: bytes, at: int) -> tuple[int, int]:
-    count, at = _read_long(payload, at)
-    return (count, at) if count >= 0 else (-count, _read_long(payload, at)[1])
-
-
-def _read_branch(payload: bytes, at: int) -> tuple[int, int]:
-    branch, at = _read_long(payload, at)
-    if branch not in (0, 1):
-        raise ValueError("unknown union branch")
-    return branch, at
-
-
-def _read_string(payload: bytes, at: int) -> tuple[str, int]:
-    size, at = _read_long(payload, at)
-    if not 0 <= size <= len(payload) - at:
-        raise ValueError("string length out of range")
-    return payload[at : at + size].decode(), at + size
-
-
-def _read_codes(payload: bytes, at: int) -> tuple[list | None, int]:
-    is_null, at = _read_branch(payload, at)
-    if is_null:
-        return None, at
-    codes = []
-    count, at = _read_block_count(payload, at)
-    while count:
-        for _ in range(count):
-            is_text, at = _read_branch(payload, at)
-            code, at = _read_string(payload, at) if is_text else (None, at)
-            codes.append(code)
-        count, at = _read_block_count(payload, at)
-    return codes, at
-
-
-class _Dictionary:
-    """The distinct values of one field in a batch, so that each is parsed once."""
-
-    def __init__(self, read: Callable[[bytes, int], tuple], value_type: pa.DataType):
-        self.read, self.value_type, self.values, self.ids = read, value_type, [], {}
-
-    def find(self, payload: bytes, at: int, likely_end: int) -> tuple[int, int]:
-        """The id and end of the value at ``at``. No encoding starts with another, so a hit is exact."""
-        known = self.ids.get(payload[at:likely_end])
-        if known is None:
-            value, end = self.read(payload, at)
-            known = self.ids[payload[at:end]] = len(self.values), end - at
-            self.values.append(value)
-        return known[0], at + known[1]
-
-    def take(self, ids: np.ndarray | pa.Array) -> pa.Array:
-        return pa.array(self.values, self.value_type).take(ids)
-
-
-def _locate_fields(payload: bytes, code_lists: _Dictionary, texts: _Dictionary) -> tuple[int | None, list]:
-    """The id of the type, and per trade the ids of its codes and symbol and the position of its price."""
-    found = []
-    try:
-        count, at = _read_block_count(payload, 0)
-        while count:
-            for _ in range(count):
-                # Usually codes are one byte for null or run to the next zero, and a text's length is one byte.
-                last_code_byte = at if payload[at] else payload.find(0, at + 1)
-                codes, at = code_lists.find(payload, at, last_code_byte + 1)
-                symbol, at = texts.find(payload, at, at + 1 + payload[at] // 2)
-                found += codes, symbol, at
-                if not (numbers := _PRICE_TIME_VOLUME.match(payload, at)):
-                    raise ValueError("trade is cut off")
-                at = numbers.end()
-            count, at = _read_block_count(payload, at)
-        return texts.find(payload, at, at + 1 + payload[at] // 2)[0], found
-    except (IndexError, ValueError):
-        return None, []
-
-
-def _gather_numbers(raw: bytes, price_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``p``, ``t`` and ``v`` columns of trades whose prices start at these positions."""
-    padded = np.frombuffer(raw + bytes(_MAX_VARINT_BYTES), np.uint8)
-    floats = np.ndarray(len(raw), "<f4", padded, strides=1)  # a view with a float starting at every byte
-    at, zigzag, going = price_at + 4, np.zeros(len(price_at), np.uint64), np.ones(len(price_at), bool)
-    for shift in range(0, 7 * _MAX_VARINT_BYTES, 7):
-        byte = padded[at] * going
-        zigzag |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
-        at += going
-        going = byte > 0x7F
-    return floats[price_at], ((zigzag >> 1) ^ -(zigzag & 1)).view(np.int64), floats[at]
-
-
-def _decode_batch(values: pa.Array) -> pa.Array:
-    payloads = values.fill_null(b"").to_numpy(zero_copy_only=False)
-    code_lists, texts = _Dictionary(_read_codes, pa.list_(pa.string())), _Dictionary(_read_string, pa.string())
-    type_ids, located, offsets = [], [], [0]
-    for payload in payloads:
-        type_id, found = _locate_fields(payload, code_lists, texts)
-        type_ids.append(type_id)
-        located += found
-        offsets.append(len(located) // 3)
-
-    codes, symbols, price_at = np.array(located, np.int64).reshape(-1, 3).T
-    sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    numbers = _gather_numbers(b"".join(payloads), price_at + (sizes.cumsum() - sizes).repeat(np.diff(offsets)))
-    trades = pa.StructArray.from_arrays([code_lists.take(codes), texts.take(symbols), *numbers], list("csptv"))
-    msg_type = texts.take(pa.array(type_ids, pa.int64()))
-    data = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), trades)
-    return pa.StructArray.from_arrays([msg_type, data], ["msg_type", "msg_data"], mask=msg_type.is_null())

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 import struct
 from datetime import UTC, date, datetime, timedelta, timezone
 
@@ -12,13 +13,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tapeworks import schemas
-from tapeworks.functions import payloads, times
+from tapeworks.functions import payload_reader, payloads, times
 from tapeworks.functions.frames import has_usual_layout, inspect_frame, read_frame
 from tapeworks.functions.numbers import differs_by_more_than, is_positive
+from tapeworks.monitoring.feed import schema_drift
 from tapeworks.operators.trades import join_conditions
+from tapeworks.sources.landed import FEED_FRAMES
 from tests.support import wire
 from tests.support.odd_data import ODD_FRAMES, frame_with
-from tests.support.rows import assert_same_rows, timestamp, tuples
+from tests.support.rows import assert_same_rows, frame_of, read_table, timestamp, tuples
 
 floats = st.floats(width=32).map(lambda value: math.nan if math.isnan(value) else value)
 codes = st.none() | st.lists(st.none() | st.text(max_size=3), max_size=4)
@@ -115,6 +118,36 @@ def test_huge_frames_are_read_whole(spark):
     assert_frames_read_like_python(spark, [compact, compact + " ", compact[:-9], json.dumps(compact)[:-1], long_symbol])
 
 
+def test_every_single_edit_of_a_spaced_and_reordered_frame_is_read_like_a_strict_parser_does(spark):
+    frame = ' { "type" : "x", "data" : [ {"v": 2, "t": 1, "s": "p", "c": [ null ], "p": 1.5} ] }\n'
+    edits = [frame[:at] + piece + frame[at + 1 :] for at in range(len(frame)) for piece in ["", *'}],:"pstvc\x0b']]
+    assert_frames_read_like_python(spark, [frame, *edits])
+    assert spark.range(1).select(has_usual_layout(F.lit(frame))).first()[0]
+
+
+def test_no_depth_or_key_length_makes_a_valid_frame_malformed(spark):
+    key, insides = "k" * 100_000, ["", '1,"]",{"a":[]}', "1,", "01", "{1:2}", '{"a"}', '"a":1', "[}", "[", "]", "1 2"]
+    members = [f'"x":{"[" * depth}{inside}{"]" * depth}' for depth in (998, 999, 5_000) for inside in insides]
+    members += ['"x":' + '{"a":' * 5_000 + "null" + "}" * 5_000, f'"{key}" : 1', f'"{key}" 1', f'"{key}":']
+    texts = [frame_with(before, f"{member},{before}") for member in members for before in ('"type"', '"p"')]
+    texts += [texts[-8] + "1", frame_with('["1"]', "[" * 5_000 + "]" * 5_000), "[" * 5_000 + "]" * 5_000]
+    assert sum(wire.read_frame(text)[0] is None for text in texts) == 16
+    assert_frames_read_like_python(spark, texts)
+
+
+def test_schema_drift_names_a_very_long_key_in_full(spark):
+    key = 'k:"' * 30_000
+    feed = frame_of(spark, FEED_FRAMES, [(1, 1, timestamp(0), frame_with('"p"', f'{json.dumps(key)} :[],"p"'))])
+    assert (key, "array") in tuples(schema_drift(feed).select("key_name", "json_type"))
+
+
+def test_half_a_surrogate_pair_is_no_text(spark):
+    high, low = chr(0xD83D), chr(0xDE00)
+    halves = [high, f"A{low}", high + low, high + high + low, f"{high}x{low}", chr(0xD7FF), json.dumps(high)]
+    texts = [frame_with(old, json.dumps(half)) for half in halves for old in ('"ABC"', '"1"', '"trade"')]
+    assert_frames_read_like_python(spark, [*texts, frame_with('"p"', r'"\ud800":"\udc00","p"')])
+
+
 def test_most_real_frames_take_the_quick_path(spark, sample_dir):
     frames = spark.read.parquet(f"{sample_dir}/feed_frames.parquet")
     assert frames.where(has_usual_layout(F.col("frame"))).count() > 0.8 * frames.count()
@@ -178,6 +211,21 @@ def test_batches_decode_and_encode_like_single_messages(values):
     assert repr([wire.decode(value) for value in encoded]) == repr(expected[1:])
 
 
+def test_many_payloads_are_read_in_step_like_single_ones(sample_dir, monkeypatch):
+    values = [row["msg_value"] for row in read_table(sample_dir, "topic_records")]
+    singles, decode_one = [], payload_reader._decode_one
+    monkeypatch.setattr(payload_reader, "_decode_one", lambda value: singles.append(value) or decode_one(value))
+    payloads._decode_batch(pa.array(values))
+    assert len(singles) < 0.1 * len(values)
+
+    # Made-up corruption: one byte of each payload is replaced.
+    chance = random.Random(1)
+    spots = [(value, chance.randrange(len(value))) for value in values * 5 if value]
+    values += [value[:at] + bytes([chance.choice([0, 1, 2, 4, 0x80, 0xFF])]) + value[at + 1 :] for value, at in spots]
+    decoded = tuples(payloads._decode_batch(pa.array(values)).to_pylist())
+    assert list(map(repr, decoded)) == list(map(repr, tuples([wire.decode(value) for value in values])))
+
+
 @settings(thorough, max_examples=50)
 @given(encodings)
 def test_the_avro_library_writes_the_same_bytes(spark, value):
