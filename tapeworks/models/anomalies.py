@@ -13,13 +13,12 @@ from tapeworks.operators.trades import ARRIVAL, READABLE_NAMES, distinct_ticks
 from tapeworks.plans.joins import broadcast_if_small
 from tapeworks.sources.workspace import materialize
 
-# The score of a price or volume that is not a positive number, and the most that any one part can score.
-MAX_SCORE = 100.0
 # The least spread assumed on each log scale, so that a very regular symbol does not turn noise into alarms.
 _MIN_SPREAD = {"price": 0.002, "size": 0.5, "delay": 0.5}
 # A normal distribution's 10% and 90% quantiles lie this many standard deviations apart.
 _DECILE_RANGE = 2.563
 _QUANTILE_ACCURACY = 500
+_NEARBY_HOURS = 2
 
 
 def _with_measures(trades: DataFrame) -> DataFrame:
@@ -28,9 +27,12 @@ def _with_measures(trades: DataFrame) -> DataFrame:
     hours = trades.groupBy("symbol", "hour").agg(
         F.percentile_approx(price, 0.5, _QUANTILE_ACCURACY).alias("median"), F.count(price).alias("n")
     )
-    # One bad print can be the median of a thin hour, so such an hour borrows from those around it.
-    nearby = F.percentile("median", 0.5).over(Window.partitionBy("symbol").orderBy("hour").rowsBetween(-2, 2))
-    going = hours.select("symbol", "hour", F.when(F.col("n") >= 5, F.col("median")).otherwise(nearby).alias("going"))
+    # One bad print can be the median of a thin hour. So the going price is a weighted median, in which an hour's own
+    # median has a vote for each trade and those of the hours around it one each. Votes beyond a majority are moot.
+    around = Window.partitionBy("symbol").orderBy("hour").rowsBetween(-_NEARBY_HOURS, _NEARBY_HOURS)
+    own = F.array_repeat("median", F.least(F.col("n") - 1, F.lit(2 * _NEARBY_HOURS)).cast("int"))
+    voted = hours.withColumn("votes", F.sort_array(F.concat(F.collect_list("median").over(around), own)))
+    going = voted.select("symbol", "hour", F.get("votes", F.shiftright(F.array_size("votes"), 1)).alias("going"))
     return trades.join(materialize(going), ["symbol", "hour"]).withColumns(
         {
             "price_measure": F.log(price / F.col("going")),
@@ -59,11 +61,15 @@ def _code_scores(trades: DataFrame) -> DataFrame:
 def _standard_score(name: str) -> Column:
     low, median, high = (F.col(f"{name}_norm")[i] for i in range(3))
     spread = F.greatest((high - low) / _DECILE_RANGE, F.lit(_MIN_SPREAD[name]))
-    return F.least(F.abs(F.col(f"{name}_measure") - median) / spread, F.lit(MAX_SCORE))
+    return F.abs(F.col(f"{name}_measure") - median) / spread
 
 
 def score(ticks: DataFrame) -> DataFrame:
-    """Each distinct trade's four part scores, their Euclidean norm ``anomaly_score`` and its ``main_cause``."""
+    """Each distinct trade's four part scores, their Euclidean norm ``anomaly_score`` and its ``main_cause``.
+
+    Scores have no ceiling. A price or volume that is not a positive number has no score; it makes the trade
+    ``unmeasurable``, and is its main cause.
+    """
     received = to_millis("received_at")
     trades = materialize(
         distinct_ticks(
@@ -77,6 +83,7 @@ def score(ticks: DataFrame) -> DataFrame:
     measured = _with_measures(trades)
     parts = {name: F.col(f"{name}_score") for name in (*_MIN_SPREAD, "code")}
     strongest = F.greatest(*(F.struct(part.alias("score"), F.lit(name).alias("name")) for name, part in parts.items()))
+    unmeasured = F.coalesce(*(F.when(part.isNull(), name) for name, part in parts.items()))
     return (
         measured.join(broadcast_if_small(materialize(_norms(measured))), "symbol")
         .join(broadcast_if_small(materialize(_code_scores(trades))), ["symbol", "codes"])
@@ -85,7 +92,8 @@ def score(ticks: DataFrame) -> DataFrame:
             *ARRIVAL,
             *READABLE_NAMES.values(),
             *parts.values(),
-            F.sqrt(sum(part * part for part in parts.values())).alias("anomaly_score"),
-            strongest["name"].alias("main_cause"),
+            F.sqrt(sum(F.zeroifnull(part * part) for part in parts.values())).alias("anomaly_score"),
+            unmeasured.isNotNull().alias("unmeasurable"),
+            F.coalesce(unmeasured, strongest["name"]).alias("main_cause"),
         )
     )

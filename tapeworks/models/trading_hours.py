@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.sources.workspace import materialize
 
-_MAX_ITERATIONS = 300
+_FIRST_ITERATIONS = 300
 
 
 def hour_profiles(trades: DataFrame, min_trades: int) -> DataFrame:
@@ -28,8 +28,11 @@ def find_centres(profiles: DataFrame, clusters: int, starts: int) -> list[list[f
         return sorted(row.profile for row in few)
     points = profiles.select(array_to_vector("profile").alias("features"))
 
-    def fit(seed: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=clusters, initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=1e-12, seed=seed).fit(points)
+    def fit(seed: int, iterations: int = _FIRST_ITERATIONS) -> tuple[int, float, KMeansModel]:
+        model = KMeans(k=clusters, initSteps=clusters, maxIter=iterations, tol=1e-12, seed=seed).fit(points)
+        # A run that uses up its iterations may not have converged, and cannot be resumed.
+        if model.summary.numIter >= iterations:
+            return fit(seed, 4 * iterations)
         unfilled = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         return unfilled, model.summary.trainingCost, model
 

@@ -1,79 +1,126 @@
-"""Tomorrow's volatility from a GARCH(1,1) model (Bollerslev, 1986) of each symbol's intraday log returns."""
+"""Tomorrow's volatility, from one model of changing variance for all symbols.
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+A day's variance is a blend of the symbol's recent squared returns, discounted by age, and its long-run level,
+which starts out at the market's. The less a symbol has traded, the more the slower parts count. Returns are taken
+to follow Student's t, so a square enters with the weight that this likelihood gives it (Harvey, 2013), and a bad
+print cannot drive the forecast. The discount and the blend are fitted on all symbols together.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.analytics.series import intraday_log_returns
-from tapeworks.functions.times import MINUTE
-from tapeworks.shipping import ship_with_tasks
+from tapeworks.functions.times import DAY, MINUTE
+from tapeworks.sources.workspace import materialize
 
-ship_with_tasks(__name__)
+# Student's t with four degrees of freedom, and the median of its square.
+_DEGREES, _MEDIAN_SQUARE = 4, 0.5486
+# As how many of a symbol's own returns the market counts.
+_MARKET_RETURNS = 3
+# The grid: the weight that a return keeps after a day, and as how many recent returns the long-run level counts.
+_DECAYS = (0.01, 0.05, 0.2, 0.5, 0.8, 0.95)
+_ANCHORS = (1.0, 3.0, 10.0, 30.0, 100.0, 1_000.0, 100_000.0)
+_STATE = ("recent", "recent_n", "total", "total_n", "loss", "fit_loss", "last_forecast", "last_level")
 
-# With fewer returns than this, variance is taken to be constant.
-_MIN_RETURNS = 20
-# Returns are clipped at this multiple of their 90% quantile, so that a bad print does not drive the fit.
-_CLIP_FACTOR = 4
-# The grid: the weight of the last squared return, and the persistence, which is the sum of both weights.
-_ALPHAS = (0.01, 0.02, 0.035, 0.05, 0.075, 0.1, 0.125, 0.15, 0.2, 0.25, 0.3)
-_PERSISTENCES = (0.3, 0.5, 0.65, 0.8, 0.85, 0.9, 0.93, 0.95, 0.97, 0.98, 0.99, 0.995, 0.998)
 
+def _median(value: Column | str) -> Column:
+    return F.percentile_approx(value, 0.5)
 
-def fit_garch(returns: np.ndarray) -> tuple[float, float, float, float]:
-    """``alpha``, ``beta``, the long-run variance and the next return's variance.
 
-    The long-run variance is pinned to the sample's, and the two weights are those of a grid with the highest
-    Gaussian likelihood.
-    """
-    limit = _CLIP_FACTOR * np.quantile(np.abs(returns), 0.9) or np.inf
-    squares = returns.clip(-limit, limit) ** 2
-    long_run = float(squares.mean())
-    if len(squares) < _MIN_RETURNS or long_run == 0:
-        return 0.0, 0.0, long_run, long_run
+def _priors(trades: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per symbol, the ``scale`` of its squared returns and its ``steps`` per day, both drawn towards the market's."""
+    fitted = returns.where(~F.col("held_out") & (F.col("square") > 0)).groupBy("symbol")
+    own = materialize(
+        fitted.agg(
+            _median(F.log("square")).alias("typical"),
+            F.count("*").alias("n"),
+            F.count_distinct("trade_date").alias("dates"),
+        )
+    )
+    typical, steps = own.select(_median("typical"), _median(F.col("n") / F.col("dates"))).first()
+    market, n = F.lit(typical).cast("double"), F.zeroifnull("n")
+    blended = (n * F.coalesce("typical", market) + _MARKET_RETURNS * market) / (n + _MARKET_RETURNS)
+    symbols = trades.groupBy("symbol").agg(F.max("trade_ts").cast("date").alias("last_date"))
+    return symbols.join(own, "symbol", "left").select(
+        "symbol", "last_date", (F.exp(blended) / _MEDIAN_SQUARE).alias("scale"), F.lit(steps or 1.0).alias("steps")
+    )
+
+
+def _days(returns: DataFrame, priors: DataFrame) -> DataFrame:
+    """Per symbol and day, the sums of its squared returns: raw, weighted, and discounted to the day's end."""
+    weighted = F.col("square") * (_DEGREES + 1) / (_DEGREES + F.col("square") / F.col("scale"))
+    age = 1 - F.pmod("start", F.lit(DAY)) / DAY
+    discounted = (
+        F.struct(F.sum(decay**age * weighted).alias("total"), F.sum(decay**age).alias("n")) for decay in _DECAYS
+    )
+    return returns.join(priors, "symbol").groupBy("symbol", "trade_date", "held_out").agg(
+        F.count("*").alias("n"),
+        F.sum("square").alias("realized"),
+        F.sum(weighted).alias("total"),
+        F.array(*discounted).alias("discounted"),
+    )
+
+
+def _level(state: Column) -> Column:
+    return (state["total"] + _MARKET_RETURNS * F.col("scale")) / (state["total_n"] + _MARKET_RETURNS)
+
 
-    alpha, beta = np.array([(0, 0), *((a, total - a) for a in _ALPHAS for total in _PERSISTENCES)]).T
-    floor, variance, loss = long_run * (1 - alpha - beta), np.full(len(alpha), long_run), np.zeros(len(alpha))
-    for square in squares:
-        loss += np.log(variance) + square / variance
-        variance = floor + alpha * square + beta * variance
-    best = loss.argmin()
-    return float(alpha[best]), float(beta[best]), long_run, float(variance[best])
+def _variance(state: Column) -> Column:
+    return (state["recent"] + F.col("anchor") * _level(state)) / (state["recent_n"] + F.col("anchor"))
 
 
-def _fit_batch(series: pa.Array) -> pa.Array:
-    fields = pa.struct(dict.fromkeys(("alpha", "beta", "long_run", "next"), pa.float64()))
-    return pa.array([fit_garch(returns) for returns in series.to_numpy(zero_copy_only=False)], fields)
+def _advance(state: Column, day: Column) -> Column:
+    """Score the forecast for a day, then learn from the day. ``fit_loss`` lags, and so leaves the last day out."""
+    variance, fresh = _variance(state), day["discounted"][F.col("choice")]
+    fields = (
+        state["recent"] * F.col("decay") + fresh["total"],
+        state["recent_n"] * F.col("decay") + fresh["n"],
+        state["total"] + day["total"],
+        state["total_n"] + day["n"],
+        state["loss"] + day["n"] * F.log(variance) + day["total"] / variance,
+        state["loss"],
+        variance,
+        _level(state),
+    )
+    return F.struct(*(field.alias(name) for field, name in zip(fields, _STATE)))
 
 
 def forecast(trades: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
-    """Per symbol with a return, the fitted weights and the realised volatility to expect on its next trading day.
+    """For every symbol, the realised volatility to expect on its next trading day, without moves between days.
 
-    Spark reduces the trades to one return per interval, so a symbol's series grows with the calendar and not with
-    its trading. Moves between days are left out, and a day is taken to have the symbol's mean number of returns.
+    Each symbol's last day with returns is held out from the fit. The ``held_out`` columns give the forecast for that
+    day, that of constant variance, and what came. Forecasts are null only if no symbol has a return to learn from.
     """
-    fit = F.arrow_udf(_fit_batch, "struct<alpha:double,beta:double,long_run:double,next:double>")
-    fitted = (
-        intraday_log_returns(trades, width)
-        .where(F.col("log_return").isNotNull())
-        .groupBy("symbol")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("start", "log_return")))["log_return"].alias("returns"),
-            F.count("*").alias("n_returns"),
-            F.collect_set("trade_date").alias("dates"),
-        )
-        .withColumn("fit", fit("returns"))
-        .select("symbol", "n_returns", "dates", "fit.*")
-    )
+    returns = intraday_log_returns(trades, width).dropna(subset="log_return")
+    returns = materialize(returns.select("symbol", "trade_date", "start", (F.col("log_return") ** 2).alias("square")))
+    returns = returns.join(returns.groupBy("symbol").agg(F.max("trade_date").alias("last")), "symbol")
+    returns = returns.withColumn("held_out", F.col("trade_date") == F.col("last"))
+    priors = materialize(_priors(trades, returns))
+    days = materialize(_days(returns, priors))
+
+    history = F.sort_array(F.collect_list(F.struct("trade_date", "n", "realized", "total", "discounted")))
+    series = priors.join(days.groupBy("symbol").agg(history.alias("days")), "symbol", "left")
+    grid = series.select("*", F.posexplode(F.lit(list(_DECAYS))).alias("choice", "decay"))
+    blank = F.struct(*(F.lit(0.0).alias(name) for name in _STATE))
+    runs = grid.withColumn("anchor", F.explode(F.lit(list(_ANCHORS))))
+    runs = runs.withColumn("state", F.aggregate(F.coalesce("days", F.array()), blank, _advance))
+    losses = runs.groupBy("decay", "anchor").agg(F.sum("state.fit_loss").alias("loss"))
+    decay, anchor, _ = losses.orderBy("loss", "decay", "anchor").first() or (None, None, None)
+    # Weighted squares are smaller than raw ones; this is the typical day's ratio.
+    ratio = days.where(~F.col("held_out")).select(_median(F.try_divide("realized", "total"))).first()[0] or 1.0
 
-    steps, persistence = F.col("n_returns") / F.array_size("dates"), F.col("alpha") + F.col("beta")
-    fading_excess = (F.col("next") - F.col("long_run")) * (1 - persistence**steps) / (1 - persistence)
-    return fitted.select(
+    state, held_out = F.col("state"), F.try_element_at("days", F.lit(-1))
+    steps = (state["total_n"] + F.col("steps")) / (F.zeroifnull(F.array_size("days")) + 1)
+    return runs.where((F.col("decay") == decay) & (F.col("anchor") == anchor)).select(
         "symbol",
-        F.array_max("dates").alias("last_date"),
-        "n_returns",
-        "alpha",
-        "beta",
-        F.sqrt(steps * F.col("long_run")).alias("long_run_volatility"),
-        F.sqrt(steps * F.col("long_run") + fading_excess).alias("forecast_volatility"),
+        "last_date",
+        state["total_n"].cast("long").alias("n_returns"),
+        "decay",
+        "anchor",
+        F.sqrt(ratio * steps * _level(state)).alias("long_run_volatility"),
+        F.sqrt(ratio * steps * _variance(state)).alias("forecast_volatility"),
+        held_out["trade_date"].alias("held_out_date"),
+        F.sqrt(ratio * held_out["n"] * state["last_forecast"]).alias("held_out_forecast"),
+        F.sqrt(ratio * held_out["n"] * state["last_level"]).alias("held_out_constant"),
+        F.sqrt(held_out["realized"]).alias("held_out_realized"),
     )

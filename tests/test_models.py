@@ -98,6 +98,14 @@ def test_clusters_are_converged_and_near_the_best_known(spark, data_dir):
     assert np.square(distances).sum() <= 1.25 * best_cost_of_many_starts(points, 5)
 
 
+def test_clustering_goes_on_until_it_converges(spark, monkeypatch):
+    points = [([math.sqrt(number)],) for number in range(60)]
+    profiles = spark.createDataFrame(points, "profile array<double>").coalesce(1).cache()
+    converged = trading_hours.find_centres(profiles, clusters=3, starts=1)
+    monkeypatch.setattr(trading_hours, "_FIRST_ITERATIONS", 1)
+    assert trading_hours.find_centres(profiles, clusters=3, starts=1) == converged
+
+
 def test_equal_profiles_share_a_cluster_when_there_are_few(spark):
     rows = [
         (symbol, 1.0, FIRST_DAY + timedelta(hours=hour, seconds=i), 1.0, None)
@@ -125,17 +133,25 @@ def test_planted_anomalies_score_highest_with_the_right_cause(spark):
         1101: ({"delay": -(2**62)}, "delay"),
     }
     rows = [tick(seq, **planted.get(seq, ({},))[0]) for seq in range(2_000)] + [tick(2_000, codes=["odd"])]
-    ranked = anomalies.score(frame_of(spark, RAW_TICKS, rows)).orderBy(F.desc("anomaly_score"))
+    ranked = anomalies.score(frame_of(spark, RAW_TICKS, rows)).orderBy(F.desc("unmeasurable"), F.desc("anomaly_score"))
     causes = tuples(ranked.select("seq", "main_cause"))
     assert dict(causes[: len(planted)]) == {seq: cause for seq, (_, cause) in planted.items()}
     assert (2_000, "code") in causes[:20]
 
 
+def test_worse_prints_score_higher_without_a_ceiling(spark):
+    prices = [100.0] * 50 + [200.0, 1e4, 1e9, math.nan]
+    rows = [(seq, 0, FIRST_DAY, None, "A", price, millis(FIRST_DAY), 1.0) for seq, price in enumerate(prices)]
+    *_, bad, worse, worst, unknown = sorted(anomalies.score(frame_of(spark, RAW_TICKS, rows)).collect())
+    assert 100 < bad.price_score < worse.price_score < worst.price_score and not worst.unmeasurable
+    assert (unknown.price_score, unknown.unmeasurable, unknown.main_cause) == (None, True, "price")
+
+
 def test_every_distinct_trade_gets_a_finite_score(spark, data_dir):
     result = tuples(queries.trade_anomaly_scores(spark, data_dir).select("seq", "pos", "anomaly_score"))
     distinct = {(row["seq"], row["pos"]) for row in read_table(data_dir, "raw_ticks")}
     assert sorted(row[:2] for row in result) == sorted(distinct)
-    assert all(0 <= score <= 2 * anomalies.MAX_SCORE for *_, score in result)
+    assert all(0 <= score < math.inf for *_, score in result)
 
 
 def simulate_garch(seed: int, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,10 +163,14 @@ def simulate_garch(seed: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows).T
 
 
-def test_garch_recovers_the_weights_of_simulated_returns():
-    alpha, beta, long_run, _ = volatility.fit_garch(simulate_garch(8, 8_000)[0])
-    assert (alpha, beta) == pytest.approx((0.15, 0.8), abs=0.04)
-    assert long_run == pytest.approx(1e-4, rel=0.2)
+def test_volatility_learns_nothing_from_the_held_out_day_and_little_from_a_bad_print(spark):
+    prices = 100 * np.exp(simulate_garch(8, 20 * 24)[0].cumsum())
+    rows = [("A", price, FIRST_DAY + hour * HOUR, 1.0, None) for hour, price in enumerate(prices)]
+    spoiled = [*rows[:-12], ("A", 1e6, *rows[-12][2:]), *rows[-11:]]
+    clean, dirty = (volatility.forecast(frame_of(spark, STORED_TRADES, trades)).first() for trades in (rows, spoiled))
+    assert dirty.held_out_forecast == pytest.approx(clean.held_out_forecast)
+    assert dirty.held_out_realized > 100 * clean.held_out_realized
+    assert clean.forecast_volatility < dirty.forecast_volatility < 1.5 * clean.forecast_volatility
 
 
 def test_volatility_forecast_beats_constant_variance_on_the_held_out_day(spark):
@@ -169,7 +189,9 @@ def test_volatility_forecast_beats_constant_variance_on_the_held_out_day(spark):
     assert model < 0.9 * constant
 
 
-def test_volatility_forecasts_are_finite_and_stable(spark, data_dir):
-    result = queries.forecast_volatility(spark, data_dir).drop("last_date").collect()
-    assert result
-    assert all(0 <= row.forecast_volatility < math.inf and row.alpha + row.beta < 1 for row in result)
+def test_one_volatility_model_gives_every_symbol_a_finite_forecast(spark, data_dir):
+    result = queries.forecast_volatility(spark, data_dir).drop("last_date", "held_out_date").collect()
+    symbols = {row["symbol"] for row in read_table(data_dir, "stored_trades")}
+    assert sorted(row.symbol for row in result) == sorted(symbols)
+    assert all(0 < row.forecast_volatility < math.inf for row in result)
+    assert len({(row.decay, row.anchor) for row in result}) == 1
