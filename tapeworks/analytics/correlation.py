@@ -25,6 +25,11 @@ _CELLS_PER_BLOCK = 2_000_000
 _CANCELLATION_LIMIT = 1e-4
 
 
+def count_blocks(symbols: int, block_size: int, cores: int) -> int:
+    """Enough blocks that none is too large, and that their pairs give every core two tiles."""
+    return max(1, math.ceil(symbols / block_size), min(symbols, math.ceil(2 * math.sqrt(cores))))
+
+
 def correlations(
     trades: DataFrame, min_hours: int = 3, at_least: float | None = None, block_size: int = SYMBOLS_PER_BLOCK
 ) -> DataFrame:
@@ -37,7 +42,8 @@ def correlations(
         hourly_returns(trades).groupBy("symbol").agg(F.collect_list(F.struct("start", "change")).alias("hours"))
     )
     n_hours = series.select(F.explode("hours.start")).distinct().count()
-    n_blocks = max(1, math.ceil(series.count() / min(block_size, _CELLS_PER_BLOCK // (n_hours + 1) + 1)))
+    cores = trades.sparkSession.sparkContext.defaultParallelism
+    n_blocks = count_blocks(series.count(), min(block_size, _CELLS_PER_BLOCK // (n_hours + 1) + 1), cores)
 
     def correlate(key: tuple, tile: pa.Table) -> pa.Table:
         return _correlate_tile(tile, key[0].as_py(), key[1].as_py(), min_hours, at_least)

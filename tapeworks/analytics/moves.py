@@ -3,17 +3,18 @@
 Each event depends on the one before, yet no task walks a symbol's whole history:
 
 1. Every slice of time is summarised by itself, for any anchor (the last event's price) it may be entered with.
-2. The summaries are chained in time order, which gives each slice its true anchor.
+2. The summaries are chained in time order, in legs of bounded size, which gives each slice its true anchor.
 3. Every slice is walked by itself from that anchor.
 """
 
 import bisect
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeworks.analytics.series import interval_start, priced, time_order
@@ -25,10 +26,11 @@ ship_with_tasks(__name__)
 
 # Every price has moved far enough from this anchor, so a symbol's first trade is an event.
 _NO_ANCHOR = 0.0
-_ENTRY = "symbol string, slice bigint, anchor double, trades_before bigint"
+_ENTRY = "symbol string, slice bigint, anchor double, exit double"
+CANDIDATES_PER_LEG = 2_000_000
 
 
-def move_events(trades: DataFrame, percent: float = 1) -> DataFrame:
+def move_events(trades: DataFrame, percent: float = 1, leg_size: int = CANDIDATES_PER_LEG) -> DataFrame:
     """Each symbol's first trade, and every trade at least ``percent`` away from the event before it."""
 
     def since_last_event(window: WindowSpec) -> dict[str, Column]:
@@ -37,23 +39,23 @@ def move_events(trades: DataFrame, percent: float = 1) -> DataFrame:
             "n_trades": F.col("trade_no") - F.lag("trade_no", 1, 0).over(window),
         }
 
-    numbered = time_order().running(materialize(_find_events(trades, percent)), event_no=running_count())
+    numbered = time_order().running(materialize(_find_events(trades, percent, leg_size)), event_no=running_count())
     described = time_order().neighbours(numbered, 1, since_last_event)
     return described.select("symbol", "event_no", "trade_ts", "price", "direction", "n_trades")
 
 
-def _find_events(trades: DataFrame, percent: float) -> DataFrame:
+def _find_events(trades: DataFrame, percent: float, leg_size: int) -> DataFrame:
     """The trades that are events, with ``trade_no``, their place among all the symbol's trades."""
 
     @F.arrow_udf("array<array<double>>")
     def outcomes(prices: pa.Array) -> pa.Array:
         rows = prices.to_numpy(zero_copy_only=False)
-        return pa.array([_outcomes(row.tolist(), percent) for row in rows], pa.list_(pa.list_(pa.float64())))
+        return pa.array([_outcomes(row, percent) for row in rows], pa.list_(pa.list_(pa.float64())))
 
     @F.arrow_udf("array<int>")
     def event_places(prices: pa.Array, anchors: pa.Array) -> pa.Array:
         rows = zip(prices.to_numpy(zero_copy_only=False), anchors.to_pylist())
-        return pa.array([_walk(row.tolist(), anchor, percent) for row, anchor in rows], pa.list_(pa.int32()))
+        return pa.array([_walk(row, anchor, percent) for row, anchor in rows], pa.list_(pa.int32()))
 
     def event_at(place: Column) -> Column:
         return F.get("trades", place).withField("trade_no", F.col("trades_before") + place + 1)
@@ -63,43 +65,82 @@ def _find_events(trades: DataFrame, percent: float) -> DataFrame:
         .groupBy(interval_start(TIME_SLICE).alias("slice"), "symbol")
         .agg(F.sort_array(F.collect_list(F.struct("trade_ts", "price"))).alias("trades"), F.count("*").alias("n"))
     )
-    entries = (
-        slices.select("symbol", "slice", "n", outcomes("trades.price").alias("outcomes"))
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", "slice")
-        .mapInArrow(partial(_chain, percent=percent), _ENTRY)
-    )
-    walked = slices.join(entries, ["slice", "symbol"]).withColumn("places", event_places("trades.price", "anchor"))
+    summaries = materialize(slices.select("symbol", "slice", "n", outcomes("trades.price").alias("outcomes")))
+    legs = materialize(cut_legs(summaries, leg_size))
+    entered = slices.join(legs.join(_entries(summaries, legs, percent), ["slice", "symbol"]), ["slice", "symbol"])
+    walked = entered.withColumn("places", event_places("trades.price", "anchor"))
     return walked.select("symbol", F.inline(F.transform("places", event_at)))
 
 
+def cut_legs(summaries: DataFrame, leg_size: int) -> DataFrame:
+    """Each slice's ``trades_before`` and ``leg``. But for its last slice, a leg has under ``leg_size`` candidates."""
+    earlier = Window.partitionBy("symbol").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    counts = summaries.select("symbol", "slice", "n", F.array_size(F.col("outcomes")[0]).alias("candidates"))
+    trades, candidates = (F.zeroifnull(F.sum(name).over(earlier)) for name in ("n", "candidates"))
+    return counts.withColumns({"trades_before": trades, "leg": F.floor(candidates / leg_size)}).drop("n")
+
+
+def _entries(summaries: DataFrame, legs: DataFrame, percent: float) -> DataFrame:
+    """The ``anchor`` with which each slice is entered. All symbols run a leg together, and hand on their anchors."""
+    chained = [summaries.sparkSession.createDataFrame([], _ENTRY).limit(0)]
+    for (leg,) in sorted(legs.select("leg").distinct().collect()):
+        reached = reduce(DataFrame.union, chained).groupBy("symbol").agg(F.max_by("exit", "slice").alias("anchor"))
+        own = summaries.join(legs.where(F.col("leg") == leg), ["slice", "symbol"], "left_semi")
+        own = own.join(reached, "symbol", "left").fillna({"anchor": _NO_ANCHOR})
+        in_order = own.repartition("symbol").sortWithinPartitions("symbol", "slice")
+        chained.append(materialize(in_order.mapInArrow(partial(_chain, percent=percent), _ENTRY)))
+    return reduce(DataFrame.union, chained)
+
+
 def _has_moved(price: float, anchor: float, percent: float) -> bool:
     return abs(price - anchor) * 100 >= anchor * percent
 
 
-def _walk(prices: list[float], anchor: float, percent: float) -> list[int]:
+def _next_outside(prices: np.ndarray, place: int, low: float, high: float) -> int:
+    """The first place from ``place`` on with a price outside a band, or the end. Quiet stretches go in bulk."""
+    width = 64
+    while place < len(prices) and low <= prices[place] <= high:
+        part = prices[place : place + width]
+        place += int(((part < low) | (part > high)).argmax()) or len(part)
+        width *= 4
+    return place
+
+
+def _quiet_band(lowest: float, highest: float, percent: float) -> tuple[float, float]:
+    """Prices that have moved from no anchor in a range, with a margin for rounding."""
+    share = percent / 100 * (1 - 1e-6)
+    return highest * (1 - share), lowest * (1 + share)
+
+
+def _walk(prices: Sequence[float], anchor: float, percent: float) -> list[int]:
     """The places of the events among prices that are entered with this anchor."""
-    places = []
-    for place, price in enumerate(prices):
-        if _has_moved(price, anchor, percent):
+    prices, places, place = np.asarray(prices, float), [], -1
+    while (place := _next_outside(prices, place + 1, *_quiet_band(anchor, anchor, percent))) < len(prices):
+        if _has_moved(price := prices.item(place), anchor, percent):
             places.append(place)
             anchor = price
     return places
 
 
-def _outcomes(prices: list[float], percent: float) -> list[list[float]]:
+def _outcomes(prices: Sequence[float], percent: float) -> list[list[float]]:
     """The prices that could be the slice's first event, in time order, and the last event that each leads to.
 
-    Only a new high or low can be the first to leave a band around an unknown anchor. All of them are followed
-    in one pass; candidates that share an event share all later ones, and go on as one.
+    Only a new high or low can be the first to leave a band around an unknown anchor, and only while some band still
+    holds all earlier prices. All are followed in one pass; those that share an event go on as one.
     """
-    anchors, merged_into, candidates = [], {}, []
-    low, high = math.inf, -math.inf
-    for place, price in enumerate(prices):
-        is_anchor = not low <= price <= high
-        if is_anchor:
-            low, high = min(low, price), max(high, price)
+    prices, place = np.asarray(prices, float), 0
+    low = high = prices.item(0)
+    anchors, merged_into, candidates = [(low, 0)], {}, [0]
+    while True:
+        quiet_low, quiet_high = _quiet_band(anchors[0][0], anchors[-1][0], percent)
+        if (place := _next_outside(prices, place + 1, max(low, quiet_low), min(high, quiet_high))) == len(prices):
+            break
+        price = prices.item(place)
+        if is_anchor := not low <= price <= high:
             candidates.append(place)
+            low, high = min(low, price), max(high, price)
+            if (high - low) * 100 > (high + low) * percent * (1 + 1e-6):
+                low, high = -math.inf, math.inf
         for end in (0, -1):
             while anchors and _has_moved(price, anchors[end][0], percent):
                 merged_into[anchors.pop(end)[1]] = place
@@ -110,7 +151,7 @@ def _outcomes(prices: list[float], percent: float) -> list[list[float]]:
     last_event = {}
     for place, successor in reversed(merged_into.items()):
         last_event[place] = last_event.get(successor, successor)
-    return [[prices[place] for place in candidates], [prices[last_event.get(place, place)] for place in candidates]]
+    return prices[[candidates, [last_event.get(place, place) for place in candidates]]].tolist()
 
 
 def _anchor_after(anchor: float, outcomes: list[list[float]], percent: float) -> float:
@@ -119,13 +160,12 @@ def _anchor_after(anchor: float, outcomes: list[list[float]], percent: float) ->
 
 
 def _chain(batches: Iterator[pa.RecordBatch], percent: float) -> Iterator[pa.RecordBatch]:
-    """Go through slice summaries, sorted by symbol and time, and give each the state it is entered with."""
-    current, anchor, trades_before = None, _NO_ANCHOR, 0
+    """Go through slice summaries, sorted by symbol and time, and give each the anchors it is entered and left with."""
+    current, anchor = None, _NO_ANCHOR
     for batch in batches:
         entries = []
         for row in batch.to_pylist():
-            if row["symbol"] != current:
-                current, anchor, trades_before = row["symbol"], _NO_ANCHOR, 0
-            entries.append({"symbol": current, "slice": row["slice"], "anchor": anchor, "trades_before": trades_before})
-            anchor, trades_before = _anchor_after(anchor, row["outcomes"], percent), trades_before + row["n"]
+            entry = anchor if row["symbol"] == current else row["anchor"]
+            current, anchor = row["symbol"], _anchor_after(entry, row["outcomes"], percent)
+            entries.append({"symbol": current, "slice": row["slice"], "anchor": entry, "exit": anchor})
         yield pa.RecordBatch.from_pylist(entries)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks import schemas
-from tapeworks.functions.times import MINUTE, floor_to, from_millis, now_millis, to_millis
+from tapeworks.functions.times import from_millis, now_millis
 from tapeworks.monitoring.topic import blockages
 from tapeworks.operators import envelopes, records
-from tapeworks.plans.sliced import SlicedOrder, running_count
+from tapeworks.plans.sliced import SlicedOrder, running_count, with_range_slices
 from tapeworks.schemas import RECORD_KEY
 from tapeworks.sources.keyed_table import KeyedTable
 from tapeworks.sources.topics import Topic
@@ -41,10 +41,9 @@ def rekey_by_symbol(topic_records: DataFrame, target: Topic, partitions: int = 6
     the new topic builds the same table as the old.
     """
     parts = materialize(records.split_by_symbol(records.distinct_payloads(topic_records, "msg_timestamp")))
-    publish_order = SlicedOrder(
-        ["target"], ["msg_timestamp", *RECORD_KEY, "part"], floor_to(to_millis("msg_timestamp"), MINUTE)
-    )
-    placed = parts.withColumn("target", F.pmod(F.xxhash64("msg_key"), F.lit(partitions)))
+    order = ["msg_timestamp", *RECORD_KEY, "part"]
+    publish_order = SlicedOrder(["target"], order, F.col("slice"))
+    placed = with_range_slices(parts.withColumn("target", F.pmod(F.xxhash64("msg_key"), F.lit(partitions))), order)
     target.publish(
         publish_order.running(placed, inclusive=False, place=running_count()).select(
             F.col("place").alias("msg_offset"),

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import floor_to, to_millis
 from tapeworks.plans.joins import broadcast_if_small, fill_grid
-from tapeworks.plans.sliced import TIME_SLICE, SlicedOrder, running_sum
+from tapeworks.plans.sliced import SlicedOrder, running_max, running_sum, with_range_slices
 from tapeworks.sources.workspace import materialize
 
 _LOOKUP_ORDER = ("looked_up_at", "lookup_id")
@@ -73,6 +72,25 @@ def session_subscriptions(watchlist: DataFrame, lookups: DataFrame) -> DataFrame
     return confirmed.join(watched(watchlist), "symbol", "left_semi").distinct()
 
 
+def in_session_range(rows: DataFrame, column: str) -> Column:
+    """A filter, which reaches the files, for each ``session_id`` from the lowest in a column to the highest."""
+    return F.col("session_id").between(*rows.select(F.min(column), F.max(column)).first())
+
+
+def with_session(ticks: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Add the ``session_id`` that connected last at or before a tick's arrival; ticks before the first one go.
+
+    A session connects with its earliest lookup. Of sessions that connect together, the highest counts.
+    """
+    connects = lookups.groupBy("session_id").agg(F.min("looked_up_at").alias("received_at"))
+    moments = connects.select("received_at", F.struct("received_at", "session_id").alias("connect"))
+    order = ["received_at", "seq", "pos"]
+    events = with_range_slices(ticks.unionByName(moments, allowMissingColumns=True), order)
+    placed = SlicedOrder([], order, F.col("slice")).running(events, current=running_max("connect"))
+    placed = placed.where(F.col("connect").isNull() & F.col("current").isNotNull())
+    return placed.select(*ticks.columns, "current.session_id")
+
+
 def session_status(watchlist: DataFrame, lookups: DataFrame) -> DataFrame:
     """For every session and watched symbol, ``is_valid`` and, if that is true, the subscribe ``message``."""
     expected = fill_grid(lookups.select("session_id").distinct(), watched(watchlist).select("symbol"))
@@ -83,8 +101,9 @@ def session_status(watchlist: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def status_periods(lookups: DataFrame) -> DataFrame:
     """The runs of equal verdicts per symbol. Failed lookups neither count nor break a run."""
-    by_time = SlicedOrder(["symbol"], _LOOKUP_ORDER, floor_to(to_millis("looked_up_at"), TIME_SLICE))
+    by_time = SlicedOrder(["symbol"], _LOOKUP_ORDER, F.col("slice"))
     answered = verdicts(lookups).where(F.col("is_valid").isNotNull()).drop("session_id")
+    answered = with_range_slices(answered, ["symbol", *_LOOKUP_ORDER])
     flagged = by_time.neighbours(
         answered, 1, lambda window: {"opens": ~F.col("is_valid").eqNullSafe(F.lag("is_valid").over(window))}
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import MINUTE
+from tapeworks.sources.workspace import materialize
 
 # For rows that are unique by group and millisecond, a slice this long holds at most 900,000 of them.
 TIME_SLICE = 15 * MINUTE
@@ -110,3 +111,12 @@ def with_even_slices(rows: DataFrame, column: str, output: str = "slice") -> Dat
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
     sliced = Bucketizer(splits=splits, inputCol=column, outputCol=output).transform(rows)
     return sliced.withColumn(output, F.col(output).cast("int"))
+
+
+def with_range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``slice`` that rises with a whole order, so that ties in its first columns are cut too.
+
+    The rows are written down, because another run of the range partitioning could cut elsewhere.
+    """
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(rows.repartitionByRange(count, *order).withColumn("slice", F.spark_partition_id()))

@@ -15,7 +15,14 @@ from tapeworks.operators import queries as operators
 from tapeworks.plans.components import with_component
 from tapeworks.plans.joins import broadcast_if_small, fill_grid
 from tapeworks.plans.ranges import covering_runs
-from tapeworks.plans.sliced import SlicedOrder, running_max, running_min, running_sum, with_even_slices
+from tapeworks.plans.sliced import (
+    SlicedOrder,
+    running_max,
+    running_min,
+    running_sum,
+    with_even_slices,
+    with_range_slices,
+)
 from tapeworks.plans.spans import MAX_SPANS, TimeSpans
 from tapeworks.sources.landed import RAW_TICKS, STORED_TRADES
 from tests.support.brute_force import grouped
@@ -134,6 +141,32 @@ def test_slice_outcomes_predict_a_walk_from_any_anchor(drift):
         assert moves._anchor_after(anchor, outcomes, 1) == prices[moves._walk(prices, anchor, 1)[-1]]
 
 
+def test_a_steady_rise_has_few_candidates():
+    assert len(moves._outcomes(np.linspace(100, 1_000, 100_000), 1)[0]) < 250
+
+
+def test_a_rising_symbol_is_chained_in_bounded_legs_with_the_same_events(spark):
+    price, time = (100 + F.col("id") / 500).cast("float"), from_millis(F.col("id") * 10_000)
+    rising = spark.range(3_000).select(F.lit("A").alias("symbol"), time.alias("trade_ts"), price.alias("price"))
+    assert_same_rows(moves.move_events(rising, leg_size=1_000), moves.move_events(rising))
+
+    summaries = spark.range(100).selectExpr("'A' symbol", "id slice", "90 n", "array(array_repeat(1, 90)) outcomes")
+    legs = moves.cut_legs(summaries, 1_000).groupBy("leg").agg(F.sum("candidates"))
+    assert max(candidates for _, candidates in tuples(legs)) < 1_090
+
+
+def test_a_small_market_still_gives_every_core_a_tile():
+    blocks = correlation.count_blocks(240, correlation.SYMBOLS_PER_BLOCK, cores=8)
+    assert blocks * (blocks + 1) / 2 >= 16
+
+
+def test_range_slices_cut_through_ties(spark):
+    sliced = with_range_slices(spark.range(8_000).withColumn("time", F.lit(1)), ["time", "id"])
+    bounds = sorted(tuples(sliced.groupBy("slice").agg(F.min("id"), F.max("id"))))
+    assert all(last - first < 2_000 for _, first, last in bounds)
+    assert all(earlier[2] + 1 == later[1] for earlier, later in zip(bounds, bounds[1:]))
+
+
 def test_frames_are_parsed_once_and_without_python(spark, sample_dir):
     once, filtered = (
         plan_of(query(spark, sample_dir)) for query in (operators.validate_frames, operators.lead_symbol_progress)
