@@ -14,9 +14,10 @@ from tapeworks.jobs.subscribe import subscribe
 from tapeworks.operators import symbols
 from tapeworks.sources import landed
 from tapeworks.sources.keyed_table import TableRef
+from tapeworks.sources.mirrors import ConnectorMirror, ServingTable
 from tapeworks.sources.topics import Topic, open_topic
-from tapeworks.sources.trade_table import Mirror, TradeTable
-from tapeworks.streaming import consume, ingest, live, store
+from tapeworks.sources.trade_table import TradeTable
+from tapeworks.streaming import consume, ingest, live, store, subscriptions
 from tapeworks.streaming.runner import RetryPolicy, StreamSettings, start_appending
 
 Arguments = argparse.Namespace
@@ -66,7 +67,9 @@ _TABLE = (
 )
 _TRADE_TABLE = (
     *_TABLE,
-    _optional("--mirror-format", "also write trades with this Spark connector"),
+    _optional("--serving-table", "the location of a second table to keep equal to this one"),
+    _optional("--serving-namespace", "that table's namespace in the catalog", default="serving"),
+    _optional("--mirror-format", "or else a Spark connector for a store to keep equal to this table"),
     _pairs("--mirror-option", "an option for that connector"),
 )
 _FILES_PER_BATCH = _optional("--files-per-batch", "the most input files in a micro-batch", type=int)
@@ -96,12 +99,21 @@ def _topic(args: Arguments) -> Topic:
     return open_topic(args.topic, dict(args.kafka_option))
 
 
+def _last_part(location: str) -> str:
+    return location.rstrip("/").rpartition("/")[2]
+
+
 def _ref(args: Arguments) -> TableRef:
-    return TableRef(args.table, args.namespace, args.name or args.table.rstrip("/").rpartition("/")[2])
+    return TableRef(args.table, args.namespace, args.name or _last_part(args.table))
 
 
 def _trade_table(spark: SparkSession, args: Arguments) -> TradeTable:
-    mirror = Mirror(args.mirror_format, dict(args.mirror_option)) if args.mirror_format else None
+    if args.serving_table and args.mirror_format:
+        raise SystemExit("give either --serving-table or --mirror-format")
+    if args.serving_table:
+        serving = TableRef(args.serving_table, args.serving_namespace, _last_part(args.serving_table))
+        return TradeTable(spark, _ref(args), ServingTable(spark, serving))
+    mirror = ConnectorMirror(args.mirror_format, dict(args.mirror_option)) if args.mirror_format else None
     return TradeTable(spark, _ref(args), mirror)
 
 
@@ -195,22 +207,35 @@ def _replay(spark: SparkSession, args: Arguments) -> None:
 @_command(
     "consume",
     _required("--group", "the consumer group's name"),
-    _required("--commits", "landed offset commits, for partitions in which the group has saved no position"),
+    _optional("--commits", "landed offset commits, from which the group's first run starts"),
     *_TOPIC,
     *_TABLE,
+    _optional("--follow", "keep running, and look for records this often", nargs="?", const="1 second"),
     _FILES_PER_BATCH,
 )
 def _consume(spark: SparkSession, args: Arguments) -> None:
-    """Deliver a consumer group's unread records to a table and save its positions."""
-    commits = landed.OFFSET_COMMITS.read(spark, args.commits)
-    consume.ConsumerGroup(spark, args.group, _ref(args)).catch_up(_topic(args), commits, args.files_per_batch)
+    """Deliver a consumer group's unread records to a table, saving its positions after every batch."""
+    commits = landed.OFFSET_COMMITS.read(spark, args.commits) if args.commits else None
+    group = consume.ConsumerGroup(spark, args.group, _ref(args))
+    group.follow(_topic(args), commits, args.follow, args.files_per_batch).awaitTermination()
 
 
-@_command("filter-ticks", _TICKS, *_SYMBOLS, _required("--output", "folder to append to"), *_STREAM)
+@_command(
+    "filter-ticks",
+    _TICKS,
+    *_SYMBOLS,
+    _required("--output", "folder to append to"),
+    _optional("--per-session", "validate again on every reconnect, not only at the start", action="store_true"),
+    *_STREAM,
+)
 def _filter_ticks(spark: SparkSession, args: Arguments) -> None:
     """Stream on only the ticks of validated watchlist symbols."""
-    passed = symbols.only_subscribed(_tick_stream(spark, args), *_watchlist_and_lookups(spark, args))
-    start_appending(passed, args.output, _settings(args)).awaitTermination()
+    ticks, settings = _tick_stream(spark, args), _settings(args)
+    if args.per_session:
+        subscriptions.pass_subscribed(ticks, args.watchlist, args.lookups, args.output, settings).awaitTermination()
+    else:
+        passed = symbols.only_subscribed(ticks, *_watchlist_and_lookups(spark, args))
+        start_appending(passed, args.output, settings).awaitTermination()
 
 
 @_command("store-ticks", _TICKS, *_TRADE_TABLE, *_STREAM)
@@ -290,10 +315,10 @@ def _daily_candles(spark: SparkSession, args: Arguments) -> None:
         daily_candles.build(_trade_table(spark, args))
 
 
-@_command("expire", *_TABLE, _required("--cutoff", "the oldest time to keep, in UTC", type=datetime.fromisoformat))
+@_command("expire", *_TRADE_TABLE, _required("--cutoff", "the oldest UTC time to keep", type=datetime.fromisoformat))
 def _expire(spark: SparkSession, args: Arguments) -> None:
     """Replace old trades by hourly summaries, and print the folders that are no longer needed."""
-    table = TradeTable(spark, _ref(args))
+    table = _trade_table(spark, args)
     retention.expire(table, args.cutoff)
     _print_retired(table)
 

@@ -3,18 +3,19 @@
 Each returns what the job wrote, read back.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.analytics import candles
+from tapeworks.functions.times import timestamp_literal
 from tapeworks.jobs import daily_candles, retention, tables, topics
 from tapeworks.jobs.subscribe import subscribe
 from tapeworks.operators import envelopes, frames, history, trades
 from tapeworks.operators.queries import envelope_project, expand_struct, watchlist_and_lookups
 from tapeworks.operators.records import key_hex, value_hex
-from tapeworks.schemas import RECORD_KEY, TRADE_COLUMNS
+from tapeworks.schemas import RECORD_KEY, TRADE_COLUMNS, TRADE_KEY
 from tapeworks.sources.landed import FEED_FRAMES, PARSED_ENVELOPES, RAW_TICKS, STORED_TRADES, TOPIC_RECORDS
 from tapeworks.sources.topics import FolderTopic
 from tapeworks.sources.trade_table import TradeTable
@@ -107,6 +108,19 @@ def compact_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.compact_log(RAW_TICKS.load(spark, data_dir), Workspace(spark).path("trades"))
 
 
+def compact_trade_table(
+    spark: SparkSession, data_dir: str, last_day: date = date(2025, 3, 9), at: datetime = datetime(2025, 3, 12)
+) -> DataFrame:
+    """The stored trades and ticks in a table that was compacted along the way, and the rows kept for each key."""
+    table, ticks = working_copy(spark, data_dir), RAW_TICKS.load(spark, data_dir)
+    is_early = F.col("received_at") < timestamp_literal(at)
+    table.upsert(trades.last_writes(ticks.where(is_early)))
+    table.compact(last_day=last_day)
+    table.upsert(trades.last_writes(ticks.where(~is_early)))
+    versions = table.writes().groupBy(*TRADE_KEY).agg(F.count("*").alias("n_versions"))
+    return table.read().join(versions, list(TRADE_KEY)).select(*TRADE_COLUMNS, "n_versions")
+
+
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and updates that merging the ticks into the stored trades makes."""
     change_feed = Workspace(spark).path("changes")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tapeworks.analytics.series import interval_start
 from tapeworks.functions.numbers import positive_or_zero
-from tapeworks.functions.times import HOUR, from_millis, timestamp_literal
+from tapeworks.functions.times import HOUR, from_millis
+from tapeworks.schemas import TRADE_KEY
 from tapeworks.sources.keyed_table import KeyedTable, Layout
 from tapeworks.sources.trade_table import TradeTable
+from tapeworks.sources.workspace import cached
 
 # An hour has one part for each expiry that removed trades from it: late trades expire in a later run.
 SUMMARY_PARTS = Layout(
@@ -18,27 +20,45 @@ SUMMARY_PARTS = Layout(
     key=("symbol", "start_ts", "expiry"),
     time="start_ts",
 )
+EXPIRED_KEYS = Layout(
+    "symbol string, trade_ts timestamp_ntz, expiry bigint", key=(*TRADE_KEY, "expiry"), time="trade_ts"
+)
 
 
 def _summary_parts(table: TradeTable) -> KeyedTable:
     return KeyedTable(table.spark, table.ref.sibling("hourly"), SUMMARY_PARTS).create()
 
 
+def _expired_keys(table: TradeTable) -> KeyedTable:
+    return KeyedTable(table.spark, table.ref.sibling("expired"), EXPIRED_KEYS).create()
+
+
+def not_summarised(trades: DataFrame, table: TradeTable) -> DataFrame:
+    """The trades whose key has not expired from the table before, and so is in none of its summaries."""
+    if not (expiries := table.generations()):
+        return trades
+    keys = _expired_keys(table)
+    return trades.join(keys.writes(keys.near(trades) & F.col("expiry").isin(expiries)), list(TRADE_KEY), "left_anti")
+
+
 def expire(table: TradeTable, cutoff: datetime) -> None:
     """Summarise the trades before the cutoff by symbol and hour, then remove them from the table.
 
-    The summaries name the generation that the removal will start, and count only once it has. Both tables so
-    change in one step, and a stop at any point loses and doubles nothing.
+    Their keys are kept, so a trade that is written again after it has expired is not counted twice: its summary
+    stands. Keys and summaries name the generation that the removal will start, and count only once it has. All
+    tables so change in one step, and a stop at any point loses and doubles nothing.
     """
-    generation, limit = table.create().next_generation(), timestamp_literal(cutoff)
-    old = table.read((F.col("day") <= limit.cast("date")) & (F.col("trade_ts") < limit))
-    summaries = old.groupBy("symbol", from_millis(interval_start(HOUR)).alias("start_ts")).agg(
-        F.count("*").alias("n_trades"),
-        F.max("trade_ts").alias("last_ts"),
-        F.max_by("price", "trade_ts").alias("last_price"),
-        F.sum(positive_or_zero("volume")).alias("total_volume"),
-    )
-    _summary_parts(table).upsert(summaries.withColumn("expiry", F.lit(generation)))
+    generation = table.create().begin_rewrite()
+    old = not_summarised(table.read(table.before(cutoff, generation)), table)
+    with cached(old.withColumn("expiry", F.lit(generation))) as old:
+        summaries = old.groupBy("symbol", from_millis(interval_start(HOUR)).alias("start_ts"), "expiry").agg(
+            F.count("*").alias("n_trades"),
+            F.max("trade_ts").alias("last_ts"),
+            F.max_by("price", "trade_ts").alias("last_price"),
+            F.sum(positive_or_zero("volume")).alias("total_volume"),
+        )
+        _summary_parts(table).upsert(summaries)
+        _expired_keys(table).upsert(old)
     table.expire(cutoff, generation)
 
 
@@ -54,7 +74,7 @@ def hourly_summaries(table: TradeTable) -> DataFrame:
 
 def all_tiers(table: TradeTable) -> DataFrame:
     """The whole history: 'hourly' summaries of expired trades, and each remaining trade as a 'raw' row."""
-    raw = table.read().select(
+    raw = not_summarised(table.read(), table).select(
         F.lit("raw").alias("tier"),
         "symbol",
         F.col("trade_ts").alias("start_ts"),

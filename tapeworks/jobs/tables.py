@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import now_millis
+from tapeworks.jobs.retention import not_summarised
 from tapeworks.operators import envelopes, frames, records, trades
 from tapeworks.schemas import RECORD_KEY, TRADE_COLUMNS, TRADE_KEY
 from tapeworks.sources.keyed_table import cluster_by_day
@@ -58,12 +59,13 @@ def merge_with_changes(ticks: DataFrame, table: TradeTable, change_feed: str) ->
 
 
 def repair(topic_records: DataFrame, table: TradeTable) -> DataFrame:
-    """Insert the topic's trades whose key the table lacks, and return them. Stored rows are never changed."""
+    """Insert the topic's trades whose key is neither stored nor expired, and return them. No stored row changes."""
     decoded = records.decode(records.payloads(topic_records, "msg_timestamp", "msg_key"))
     with cached(records.without_sound_values(decoded)) as replayed:
         table.quarantine.create().upsert_copies(replayed.where(~F.col("is_decodable")))
         record_trades = envelopes.explode_trades(replayed, *RECORD_KEY, "msg_timestamp")
         stored = table.create().writes(table.near(records.table_writes(record_trades)))
-        missing = materialize(records.last_writes(record_trades).join(stored, list(TRADE_KEY), "left_anti"))
+        lacking = records.last_writes(record_trades).join(stored, list(TRADE_KEY), "left_anti")
+        missing = materialize(not_summarised(lacking, table))
     table.upsert(missing)
     return missing.select(*TRADE_COLUMNS)

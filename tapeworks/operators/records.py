@@ -8,7 +8,7 @@ from tapeworks.functions.times import to_millis
 from tapeworks.operators import trades
 from tapeworks.operators.envelopes import explode_trades
 from tapeworks.plans.latest import latest_per_key
-from tapeworks.schemas import RECORD_KEY, TRADE_KEY, WRITE_ORDER
+from tapeworks.schemas import RECORD_KEY, RECORD_ORDER, TRADE_KEY
 
 
 def key_hex() -> Column:
@@ -51,7 +51,7 @@ def table_writes(record_trades: DataFrame) -> DataFrame:
     """Storable trades as writes to the trade table, ranked by record time, partition, offset and position."""
     return trades.normalize(
         trades.storable(record_trades),
-        to_millis("msg_timestamp").alias("version"),
+        to_millis("msg_timestamp").alias("sent_ms"),
         F.col("msg_partition").alias("source_partition"),
         F.col("msg_offset").alias("seq"),
         "pos",
@@ -60,7 +60,7 @@ def table_writes(record_trades: DataFrame) -> DataFrame:
 
 def last_writes(record_trades: DataFrame) -> DataFrame:
     """What an empty table holds after these trades: the highest ranked write per symbol and millisecond."""
-    return latest_per_key(table_writes(record_trades), TRADE_KEY, WRITE_ORDER)
+    return latest_per_key(table_writes(record_trades), TRADE_KEY, RECORD_ORDER)
 
 
 def split_by_symbol(records: DataFrame) -> DataFrame:

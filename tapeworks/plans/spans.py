@@ -48,6 +48,10 @@ class TimeSpans:
         in_days = _any_of({f"day BETWEEN DATE '{low.date()}' AND DATE '{high.date()}'" for low, high in self.spans})
         return in_days & self.overlap(time, time)
 
+    def from_first_day(self) -> Column:
+        """The ``day`` partitions that can hold a range which meets a span, where ``day`` is the date of its end."""
+        return _any_of({f"day >= DATE '{low.date()}'" for low, _ in self.spans[:1]})
+
     def overlap(self, first: str, last: str) -> Column:
         """Rows whose own range, from ``first`` to ``last``, meets a span."""
         return _any_of(

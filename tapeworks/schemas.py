@@ -37,6 +37,7 @@ TRADE_COLUMNS = ("symbol", "price", "trade_ts", "volume", "trading_condition")
 TRADE_KEY = ("symbol", "trade_ts")
 RECORD_KEY = ("msg_partition", "msg_offset")
 
-# What ranks the writes of a trade key. `version` is a time in epoch milliseconds: the record's for trades
-# from a topic, else that at which the writing job first started. Ties go to the later place in the source.
-WRITE_ORDER = ("version", "source_partition", "seq", "pos")
+# What ranks the writes of a trade key. `version` is the turn that the writing job had on the table, so the later
+# job wins. The rest ranks the writes of one turn: the time of a topic's record, then the place in the source.
+RECORD_ORDER = ("sent_ms", "source_partition", "seq", "pos")
+WRITE_ORDER = ("version", *RECORD_ORDER)

@@ -1,8 +1,13 @@
 """Small file operations through Hadoop, so that they work on whatever storage Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -41,15 +46,52 @@ def create_folder(spark: SparkSession, path: str) -> None:
 
 
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a name of its own, which is removed when the application exits."""
+    """Create a folder with a name of its own. It goes when its ``temporary_scope`` ends, or else the application."""
     path = f"{parent}/tapeworks_tmp_{uuid.uuid4().hex}"
     file_system, target = _resolve(spark, path)
     file_system.mkdirs(target)
     file_system.deleteOnExit(target)
+    _scoped_folders.get([]).append(path)
     return path
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless it exists."""
+@contextmanager
+def temporary_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the temporary folders that this thread creates in a block. Its results must be written by the end."""
+    created: list[str] = []
+    outer = _scoped_folders.set(created)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for path in created:
+            file_system, target = _resolve(spark, path)
+            file_system.delete(target, True)
+            file_system.cancelDeleteOnExit(target)
+
+
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists, and tell whether it is new."""
     file_system, target = _resolve(spark, path)
-    file_system.createNewFile(target)
+    return file_system.createNewFile(target)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    file_system, source = _resolve(spark, old)
+    if not file_system.rename(source, _resolve(spark, new)[1]):
+        raise OSError(f"cannot rename {old} to {new}")
+
+
+def append_once(rows: DataFrame, folder: str, label: str) -> None:
+    """Append rows to a Parquet folder, unless a write with this label has done so.
+
+    The files are finished in a hidden place and then moved in. After a stop, the next call moves the rest.
+    """
+    spark, staged = rows.sparkSession, f"{folder}/_appends/{label}"
+    if not exists(spark, staged):
+        attempt = f"{staged}_{uuid.uuid4().hex}"
+        rows.write.parquet(attempt)
+        _rename(spark, attempt, staged)
+    for name in list_names(spark, staged):
+        if name.endswith(".parquet"):
+            _rename(spark, f"{staged}/{name}", f"{folder}/{name}")

@@ -4,6 +4,7 @@ A write costs only its own rows, whatever the table's size. Writes are ranked by
 they land, so a batch may be repeated, half written or applied out of order without changing the result.
 """
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
@@ -54,7 +55,7 @@ class Layout:
     Attributes:
         columns: DDL of the columns that readers see.
         key: the columns that identify a row.
-        time: a timestamp column, the same in all writes of a key, whose UTC date partitions the table.
+        time: a timestamp or date column, the same in all writes of a key, whose UTC date partitions the table.
         bookkeeping: DDL of further columns that describe a write.
         order: the bookkeeping columns that rank a key's writes. The highest wins, and null is lowest.
         sorted_files: whether files are sorted by key, which slows writes and speeds up reads of a few keys.
@@ -87,12 +88,22 @@ def cluster_by_day(rows: DataFrame, time: str | None, order: Sequence[str]) -> D
     return clustered.drop("_stretch").sortWithinPartitions("day", *order)
 
 
+def _is_rewrite(generation: int | Column) -> bool | Column:
+    """Compactions and expiries write odd generations, and upserts even ones."""
+    return generation % 2 == 1
+
+
+def _in_days(ranges: Sequence[tuple[str, str]]) -> Column:
+    return F.expr(" OR ".join(f"day BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in ranges) or "false")
+
+
 class KeyedTable:
-    """A table with one row per key, which one job writes at a time.
+    """A table with one row per key.
 
-    SQL users read the view ``namespace.name``. The writes lie in the external table ``namespace.name_log``,
-    partitioned by ``generation`` and ``day``. Compaction and expiry start a new generation and drop the
-    partitions that it replaces from the catalog. They delete no files; see ``retired_folders``.
+    SQL users read the view ``namespace.name``, or ``namespace.name_by_day`` to skip files with a filter on ``day``.
+    The writes lie in the external table ``namespace.name_log``, partitioned by ``generation`` and ``day``.
+    Compaction and expiry start a new generation and drop the partitions that it replaces from the catalog. They
+    delete no files; see ``retired_folders``. One of them may run beside one upsert.
     """
 
     def __init__(self, spark: SparkSession, ref: TableRef, layout: Layout):
@@ -117,40 +128,62 @@ class KeyedTable:
         if files.list_names(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self._log)
             self._drop_retired_partitions()
-        order = ", ".join(f"{column} DESC" for column in self.layout.order)
-        self.spark.sql(
-            f"""CREATE VIEW IF NOT EXISTS {self.ref.identifier} AS
-            SELECT {", ".join(self.columns)} FROM (
-                SELECT *, row_number() OVER (
-                    PARTITION BY {", ".join(reversed(self.layout.key))} ORDER BY {order}, deleted) AS place
-                FROM {self._log})
-            WHERE place = 1 AND NOT deleted"""
-        )
+        if self.layout.time:
+            self._create_view(self.ref.sibling("by_day"), "day")
+        self._create_view(self.ref)
         return self
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows``, and remove the keys in ``delete`` that are not among them.
 
-        Rows without a ``version`` column take ``version``, by default the present time. A ``deleted`` column
-        may mark rows as removals, too. Reduce a batch to one row per key first, to keep hot keys out of the log.
+        Rows without a ``version`` column take ``version``, by default a new one that beats all earlier writes. A
+        ``deleted`` column may mark rows as removals, too. Reduce a batch to one row per key first, to keep hot keys
+        out of the log.
         """
         if delete is not None:
             removals = delete.withColumn("deleted", F.lit(True))
             rows = rows.withColumn("deleted", F.lit(False)).unionByName(removals, allowMissingColumns=True)
-        self._append(rows, now_millis() if version is None else version, self.generations()[-1])
+        version = self.claim_version() if version is None else version
+        generation = self._open_generation()
+        self._append(rows, version, generation)
+        # A rewrite that began meanwhile may have missed the rows, and a repeated write does no harm.
+        while generation != (opened := self._open_generation()):
+            generation = opened
+            self._append(rows, version, generation)
+            self._drop_retired_partitions()
 
     def upsert_copies(self, rows: DataFrame, version: int | None = None) -> None:
         """``upsert`` for rows in which a key may repeat, but only with the same values."""
         self.upsert(rows.select(*self.columns).dropDuplicates(list(self.layout.key)), version)
 
+    def last_version(self) -> int:
+        """The version that was claimed last, or 0."""
+        return self._highest_marker("_versions")
+
+    def claim_version(self) -> int:
+        """A version above all that any job has claimed for this table, whatever their clocks said."""
+        version = max(now_millis(), self.last_version() + 1)
+        while not files.create_marker(self.spark, f"{self.location}/_versions/{version}"):
+            version += 1
+        return version
+
     def read(self, scope: Column | None = None) -> DataFrame:
         """The rows as readers see them. ``scope`` picks the writes to consider, by key, day or version."""
         return self.last_writes(scope).select(*self.columns)
 
     def last_writes(self, scope: Column | None = None) -> DataFrame:
-        """Like ``read``, with the bookkeeping columns."""
-        order = [*self.layout.order, ~F.col("deleted")]
-        return latest_per_key(self.writes(scope), self.layout.key, order).where(~F.col("deleted"))
+        """Like ``read``, with the bookkeeping columns. Days not written since their compaction need no shuffle."""
+        writes, settled = self.writes(scope), self._day_ranges(settled=True) if self._rewrites() else []
+        if not settled:
+            return self._resolve(writes)
+        compacted = writes.where(_in_days(settled) & _is_rewrite(F.col("generation")))
+        if not self._day_ranges(settled=False):
+            return compacted
+        return compacted.union(self._resolve(writes.where(~_in_days(settled))))
+
+    def latest(self, writes: DataFrame) -> DataFrame:
+        """Of some of the table's writes, each key's highest, even if that is its removal."""
+        return latest_per_key(writes, self.layout.key, [*self.layout.order, ~F.col("deleted")])
 
     def writes(self, scope: Column | None = None) -> DataFrame:
         """All writes, overwritten ones included."""
@@ -172,22 +205,36 @@ class KeyedTable:
         return not self.spark.sql(f"SHOW PARTITIONS {self._log}").take(1)
 
     def generations(self) -> list[int]:
-        """0, and the generation of each finished compaction or expiry. The last takes new writes."""
-        return sorted([0, *(generation for generation, _, _ in self._rewrites())])
+        """The generation of each finished compaction or expiry."""
+        return sorted({generation for generation, _, _ in self._rewrites()})
+
+    def begin_rewrite(self) -> int:
+        """A new generation for a compaction or expiry. Upserts from now on go to the one after it."""
+        generation = max(now_millis(), self._open_generation()) | 1
+        files.create_marker(self.spark, f"{self.location}/_generations/{generation + 1}")
+        return generation
+
+    def compact(self, first_day: date = date.min, last_day: date = date.max, scope: Column | None = None) -> None:
+        """Rewrite those of these days that were written since their last compaction, without overwritten rows.
 
-    def next_generation(self) -> int:
-        """A number for the next compaction or expiry that no earlier attempt has used."""
-        return max(now_millis(), self.generations()[-1] + 1)
+        Writes outside ``scope``, such as those of an unfinished batch that will be written again, are discarded.
+        """
+        generation, first, last = self.begin_rewrite(), first_day.isoformat(), last_day.isoformat()
+        ranges = [(max(low, first), min(high, last)) for low, high in self._day_ranges(settled=False)]
+        if ranges := [(low, high) for low, high in ranges if low <= high]:
+            self._rewrite(ranges, F.lit(True) if scope is None else scope, generation)
 
-    def compact(self, first_day: date = date.min, last_day: date = date.max) -> None:
-        """Rewrite these days without their overwritten rows. Stop the table's stream cleanly first."""
-        self._rewrite(first_day, last_day, F.lit(True), self.next_generation())
+    def before(self, cutoff: datetime, generation: int) -> Column:
+        """A scope with the writes that an expiry in this generation removes."""
+        earlier = (F.col("day") <= naive_utc(cutoff).date()) & (F.col(self.layout.time) < timestamp_literal(cutoff))
+        return earlier & (F.col("generation") < generation)
 
     def expire(self, cutoff: datetime, generation: int | None = None) -> None:
         """Remove the rows before the cutoff. Whole days go without being read."""
         cutoff = naive_utc(cutoff)
         recent = (F.col("day") >= cutoff.date()) & (F.col(self.layout.time) >= timestamp_literal(cutoff))
-        self._rewrite(date.min, (cutoff - timedelta.resolution).date(), recent, generation or self.next_generation())
+        days = date.min.isoformat(), (cutoff - timedelta.resolution).date().isoformat()
+        self._rewrite([days], recent, generation or self.begin_rewrite())
 
     def retired_folders(self) -> list[str]:
         """The folders that compaction or expiry has replaced, which the table's owner may delete."""
@@ -210,11 +257,42 @@ class KeyedTable:
         # A stream writes from a copy of the session, which would leave this one with an old file listing.
         self.spark.catalog.refreshTable(self._log)
 
-    def _rewrite(self, first_day: date, last_day: date, keep: Column, generation: int) -> None:
-        # Until the marker exists the new files are mere repeats of writes, so a stop at any point is safe.
-        in_days = F.col("day").between(first_day.isoformat(), last_day.isoformat())
-        self._append(self.last_writes(in_days & keep), generation, generation)
-        files.create_marker(self.spark, f"{self.location}/_rewrites/{generation}_{first_day}_{last_day}")
+    def _create_view(self, ref: TableRef, *partitions: str) -> None:
+        order = ", ".join(f"{column} DESC" for column in self.layout.order)
+        self.spark.sql(
+            f"""CREATE VIEW IF NOT EXISTS {ref.identifier} AS
+            SELECT {", ".join([*self.columns, *partitions])} FROM (
+                SELECT *, row_number() OVER (
+                    PARTITION BY {", ".join([*reversed(self.layout.key), *partitions])}
+                    ORDER BY {order}, deleted) AS place
+                FROM {self._log})
+            WHERE place = 1 AND NOT deleted"""
+        )
+
+    def _resolve(self, writes: DataFrame) -> DataFrame:
+        return self.latest(writes).where(~F.col("deleted"))
+
+    def _highest_marker(self, folder: str) -> int:
+        return max(map(int, files.list_names(self.spark, f"{self.location}/{folder}")), default=0)
+
+    def _open_generation(self) -> int:
+        return self._highest_marker("_generations")
+
+    def _day_ranges(self, settled: bool) -> list[tuple[str, str]]:
+        """The runs of days that consist of one rewrite and nothing else, or the runs of the other days."""
+        is_settled: dict[str, bool] = {}
+        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self._log}").collect():
+            generation, day = (part.split("=")[1] for part in partition.split("/"))
+            is_settled[day] = day not in is_settled and _is_rewrite(int(generation))
+        runs = (list(days) for state, days in itertools.groupby(sorted(is_settled), is_settled.get) if state == settled)
+        return [(days[0], days[-1]) for days in runs]
+
+    def _rewrite(self, ranges: Sequence[tuple[str, str]], keep: Column, generation: int) -> None:
+        # Until their marker exists the new files are mere repeats of writes, so a stop at any point is safe.
+        earlier = self.writes(_in_days(ranges) & keep & (F.col("generation") < generation))
+        self._append(self._resolve(earlier), generation, generation)
+        for first_day, last_day in ranges:
+            files.create_marker(self.spark, f"{self.location}/_rewrites/{generation}_{first_day}_{last_day}")
         self._drop_retired_partitions()
 
     def _rewrites(self) -> list[tuple[int, str, str]]:

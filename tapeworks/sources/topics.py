@@ -1,13 +1,13 @@
 """Topics: a folder of landed records or a Kafka topic, both with the columns of ``schemas.TOPIC_RECORDS``."""
 
 import json
+import uuid
 from dataclasses import dataclass, field
 from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tapeworks import schemas
 from tapeworks.functions.times import from_millis
@@ -50,10 +50,11 @@ class FolderTopic:
             return records
         starts = spark.createDataFrame(pa.table({"msg_partition": [*start], "start_offset": [*start.values()]}))
         # The first filter reaches the files. The join, with one row per partition, makes it exact.
+        is_new = F.expr(f"msg_partition NOT IN ({', '.join(map(str, start))})")
         return (
-            records.where(F.col("msg_offset") >= min(start.values()))
-            .join(broadcast_if_small(starts), "msg_partition")
-            .where(F.col("msg_offset") >= F.col("start_offset"))
+            records.where(is_new | (F.col("msg_offset") >= min(start.values())))
+            .join(broadcast_if_small(starts), "msg_partition", "left")
+            .where(is_new | (F.col("msg_offset") >= F.col("start_offset")))
             .select(*records.columns)
         )
 
@@ -62,17 +63,16 @@ class FolderTopic:
         writer = TOPIC_RECORDS.stream(spark, self.path).writeStream.foreachBatch(lambda batch, batch_id: None)
         writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
 
-    def publish(self, records: DataFrame) -> None:
+    def create(self, spark: SparkSession) -> None:
+        """Create the folder, so that readers can start before the first record is there."""
+        files.create_folder(spark, self.path)
+
+    def publish(self, records: DataFrame, label: str | None = None) -> None:
+        """Append records. Publishing again under the same ``label``, also after a stop, adds none twice."""
         if files.exists(records.sparkSession, f"{self.path}/_spark_metadata"):
             raise ValueError(f"{self.path} is written by a stream; its readers would not see a batch write")
-        self._named(records).write.mode("append").parquet(self.path)
-
-    def writer(self, records: DataFrame) -> DataStreamWriter:
-        """A sink that publishes each record exactly once, also across restarts."""
-        return self._named(records).writeStream.format("parquet").option("path", self.path)
-
-    def _named(self, records: DataFrame) -> DataFrame:
-        return records.withColumns({"topic": F.lit(self.name), "timestamp_type": F.lit(0)})
+        named = records.withColumns({"topic": F.lit(self.name), "timestamp_type": F.lit(0)})
+        files.append_once(named, self.path, label or uuid.uuid4().hex)
 
 
 @dataclass(frozen=True)
@@ -93,12 +93,12 @@ class KafkaTopic:
     def skip_backlog(self, spark: SparkSession, checkpoint: str) -> None:
         """Nothing to do: the connector seeks to the end by itself."""
 
-    def publish(self, records: DataFrame) -> None:
-        to_kafka_columns(records).write.format("kafka").options(**self.write_options()).save()
+    def create(self, spark: SparkSession) -> None:
+        """Nothing to do: the broker holds the topic."""
 
-    def writer(self, records: DataFrame) -> DataStreamWriter:
-        """A sink that publishes each record at least once; the keyed table absorbs repeats."""
-        return to_kafka_columns(records).writeStream.format("kafka").options(**self.write_options())
+    def publish(self, records: DataFrame, label: str | None = None) -> None:
+        """Send records at least once, whatever the label; the keyed table absorbs repeats."""
+        to_kafka_columns(records).write.format("kafka").options(**self.write_options()).save()
 
     def read_options(self, start: Start) -> dict[str, str]:
         if isinstance(start, str) or not start:

@@ -1,20 +1,22 @@
 """The trade table, with one row per symbol and millisecond, and the side tables for what it refuses."""
 
-from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks import schemas
-from tapeworks.functions.times import naive_utc, timestamp_literal, to_millis
+from tapeworks.functions.times import naive_utc, timestamp_literal
 from tapeworks.sources.keyed_table import KeyedTable, Layout, TableRef
+from tapeworks.sources.mirrors import Mirror
+from tapeworks.sources.workspace import cached
 
 TRADES = Layout(
     columns=schemas.STORED_TRADES,
     key=schemas.TRADE_KEY,
     time="trade_ts",
-    bookkeeping="version bigint, source_partition bigint, seq bigint, pos int, run_no int",
+    bookkeeping="version bigint, sent_ms bigint, source_partition bigint, seq bigint, pos int, run_no int",
     order=schemas.WRITE_ORDER,
     sorted_files=True,
 )
@@ -34,33 +36,38 @@ UNSTORABLE_TRADES = Layout(
 REJECTED_FRAMES = Layout(columns=f"{schemas.FEED_FRAMES}, reason string", key=("seq",))
 
 
-@dataclass(frozen=True)
-class Mirror:
-    """A serving store, such as Cassandra, whose connector overwrites rows by (symbol, timestamp).
+class TradeTable(KeyedTable):
+    """The five-column table keyed by symbol and time. The last write wins as a whole, nulls included.
 
-    ``format`` and ``options`` go to Spark's writer unchanged. The store's own table must exist.
+    A ``mirror`` is sent what the table holds for each key that a write touches, which need not be the written row.
+    Repeating a write or an expiry that stopped between the two makes them agree again.
     """
 
-    format: str
-    options: dict[str, str] = field(default_factory=dict)
-
-    def write(self, rows: DataFrame) -> None:
-        instant = F.timestamp_millis(to_millis("trade_ts")).alias("timestamp")
-        trades = rows.select("symbol", "price", instant, "volume", "trading_condition")
-        trades.write.format(self.format).options(**self.options).mode("append").save()
-
-
-class TradeTable(KeyedTable):
-    """The five-column table keyed by symbol and time. The last write wins as a whole, nulls included."""
-
     def __init__(self, spark: SparkSession, ref: TableRef, mirror: Mirror | None = None):
         super().__init__(spark, ref, TRADES)
         self.mirror = mirror
 
+    def create(self) -> Self:
+        if self.mirror is not None:
+            self.mirror.create()
+        return super().create()
+
     def upsert(self, rows: DataFrame, version: int | None = None, delete: DataFrame | None = None) -> None:
-        super().upsert(rows, version, delete)
-        if self.mirror:
-            self.mirror.write(rows)
+        if self.mirror is None:
+            return super().upsert(rows, version, delete)
+        key = list(schemas.TRADE_KEY)
+        with cached(rows) as rows:
+            super().upsert(rows, version, delete)
+            keys = rows.select(key) if delete is None else rows.select(key).union(delete.select(key))
+            winners = self.latest(self.writes(self.near(keys)).join(keys, key, "left_semi"))
+            with cached(winners.select(*self.columns, "deleted")) as changes:
+                self.mirror.send(changes)
+
+    def expire(self, cutoff: datetime, generation: int | None = None) -> None:
+        generation = generation or self.begin_rewrite()
+        if self.mirror is not None:
+            self.mirror.send(self.read(self.before(cutoff, generation)).withColumn("deleted", F.lit(True)))
+        super().expire(cutoff, generation)
 
     def read_range(self, symbol: str, start: datetime, end: datetime) -> DataFrame:
         """One symbol's trades from ``start`` up to but not including ``end``, reading only those days."""

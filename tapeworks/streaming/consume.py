@@ -5,79 +5,119 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeworks import schemas
-from tapeworks.functions.times import now_millis
 from tapeworks.operators import offsets, records
-from tapeworks.plans.latest import latest_per_key
+from tapeworks.plans.joins import broadcast_if_small
 from tapeworks.schemas import RECORD_KEY
+from tapeworks.sources import files
 from tapeworks.sources.keyed_table import KeyedTable, Layout, TableRef
 from tapeworks.sources.topics import Topic
-from tapeworks.sources.workspace import Workspace
-from tapeworks.streaming.runner import Batch, StreamSettings, start, start_appending, start_batches
+from tapeworks.sources.workspace import cached
+from tapeworks.streaming.runner import Batch, StreamSettings, earlier_starts, start_batches
 
 CONSOLE = "console"
 
-REPLAYED = (
-    "msg_partition bigint, msg_offset bigint, key_hex string, is_decodable boolean, msg_type string, "
-    f"msg_data {schemas.WIRE_TRADES}"
-)
+_RECORD_IDS = "msg_partition bigint, msg_offset bigint"
+_STARTS = "msg_partition bigint, start_offset bigint, started_from string"
+REPLAYED = f"{_RECORD_IDS}, key_hex string, is_decodable boolean, msg_type string, msg_data {schemas.WIRE_TRADES}"
 DELIVERIES = Layout(
-    columns="group_name string, msg_partition bigint, msg_offset bigint, started_from string, msg_type string, "
-    f"msg_data {schemas.WIRE_TRADES}",
+    columns=f"group_name string, started_from string, {REPLAYED}",
     key=("group_name", *RECORD_KEY),
+    bookkeeping="version bigint, run_no int",
+)
+POSITIONS = Layout(
+    "group_name string, msg_partition bigint, next_offset bigint", key=offsets.POSITION_KEY, order=("next_offset",)
 )
-POSITIONS = Layout("group_name string, msg_partition bigint, next_offset bigint", key=offsets.POSITION_KEY)
 
 
-def replay(spark: SparkSession, topic: Topic, output: str, settings: StreamSettings) -> StreamingQuery:
-    """Show each record's key and envelope from the earliest offset on. ``output`` is "console" or a folder."""
-    decoded = records.decode(topic.stream(spark, "earliest", settings.files_per_batch))
-    shown = decoded.select(*RECORD_KEY, records.key_hex(), "is_decodable", "msg_type", "msg_data")
-    if output == CONSOLE:
-        return start(shown.writeStream.format("console").options(truncate=False, numRows=2**31 - 1), settings)
-    return start_appending(shown, output, settings)
+def _opened(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The key and envelope of each record that is not among the ``seen``, once. Other offsets' files are skipped."""
+    nearby = seen.where(F.col("msg_offset").between(*rows.select(F.min("msg_offset"), F.max("msg_offset")).first()))
+    fresh = records.distinct_payloads(rows, "msg_key").join(nearby, list(RECORD_KEY), "left_anti")
+    return records.decode(fresh).select(*RECORD_KEY, records.key_hex(), "is_decodable", "msg_type", "msg_data")
 
 
 def read_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``replay`` wrote, with records that had landed twice shown once."""
-    return spark.read.schema(REPLAYED).parquet(folder).dropDuplicates(list(RECORD_KEY))
+    return spark.read.schema(REPLAYED).parquet(folder)
+
+
+def replay(spark: SparkSession, topic: Topic, output: str, settings: StreamSettings) -> StreamingQuery:
+    """Show each record's key and envelope once, from the earliest offset on. ``output`` is "console" or a folder.
+
+    The console gets a line of JSON for every record. They are fetched one partition of bounded size at a time.
+    """
+    shown = f"{settings.checkpoint}/printed" if output == CONSOLE else output
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        files.append_once(_opened(rows, read_replay(spark, shown)), shown, batch.label)
+
+    def show(rows: DataFrame, batch: Batch) -> None:
+        lines = _opened(rows, read_replay(spark, shown)).select(F.to_json(F.struct("*"))).hint("rebalance")
+        for (line,) in lines.toLocalIterator():
+            print(line)
+        files.append_once(rows.select(*RECORD_KEY), shown, batch.label)
+
+    files.create_folder(spark, shown)
+    stream = topic.stream(spark, "earliest", settings.files_per_batch)
+    return start_batches(stream, show if output == CONSOLE else append, settings)
 
 
 class ConsumerGroup:
-    """A named consumer, which delivers each record to a table once and remembers how far it has read."""
+    """A named consumer, which delivers each record to a table once and remembers how far it has read.
+
+    Several groups may share the table. Each has a checkpoint beside it, from which a restart reads only new records.
+    """
 
     def __init__(self, spark: SparkSession, name: str, ref: TableRef):
         self.spark, self.name = spark, name
         self.deliveries = KeyedTable(spark, ref, DELIVERIES).create()
-        self.saved_positions = KeyedTable(spark, ref.sibling("positions"), POSITIONS).create()
-
-    def positions(self, commits: DataFrame) -> DataFrame:
-        """Per partition, the position that an earlier run saved, or else the group's latest in ``commits``."""
-        mine = F.col("group_name") == self.name
-        committed = offsets.committed_positions(commits.where(mine)).withColumn("saved", F.lit(False))
-        saved = self.saved_positions.read(mine).withColumn("saved", F.lit(True))
-        return latest_per_key(committed.unionByName(saved), offsets.POSITION_KEY, ["saved"]).drop("saved")
-
-    def catch_up(self, topic: Topic, commits: DataFrame, files_per_batch: int | None = None) -> DataFrame:
-        """Deliver the unread records, save the new positions, and return what this run delivered.
-
-        Records can land out of offset order, so positions are saved only at the end. A run that fails
-        delivers its records again next time, and the table's key absorbs them.
+        self._positions = KeyedTable(spark, ref.sibling("positions"), POSITIONS).create()
+        self._checkpoint = f"{ref.sibling('checkpoints').location}/group_{name.encode().hex()}"
+        self._is_mine = F.col("group_name") == name
+
+    def delivered(self) -> DataFrame:
+        return self.deliveries.read(self._is_mine)
+
+    def positions(self) -> DataFrame:
+        """Per partition, ``next_offset``: one past the highest offset delivered. It is saved after every batch."""
+        return self._positions.read(self._is_mine)
+
+    def follow(
+        self,
+        topic: Topic,
+        commits: DataFrame | None = None,
+        interval: str | None = "1 second",
+        files_per_batch: int | None = None,
+    ) -> StreamingQuery:
+        """Deliver records as they arrive, looking for them every ``interval``; without one, catch up and end.
+
+        The group's first run starts at its latest ``commits``, and elsewhere at the earliest offset.
         """
-        starts = offsets.start_offsets(topic.read(self.spark), self.positions(commits)).collect()
-        resumed = [row.msg_partition for row in starts if row.started_from == "commit"]
-        labels = {
-            "group_name": F.lit(self.name),
-            "started_from": F.when(F.col("msg_partition").isin(resumed), "commit").otherwise("earliest"),
-        }
-        run = now_millis()
-
-        def deliver(rows: DataFrame, _batch: Batch) -> None:
-            self.deliveries.upsert(records.decode(records.distinct_payloads(rows)).withColumns(labels), run)
-
-        unread = topic.stream(self.spark, {row.msg_partition: row.start_offset for row in starts}, files_per_batch)
-        start_batches(unread, deliver, StreamSettings(Workspace(self.spark).path("checkpoint"))).awaitTermination()
-
-        in_run = (F.col("version") == run) & (F.col("group_name") == self.name)
-        by_partition = self.deliveries.writes(in_run).groupBy(*offsets.POSITION_KEY)
-        self.saved_positions.upsert(by_partition.agg((F.max("msg_offset") + 1).alias("next_offset")))
-        return self.deliveries.read(in_run)
+        settings = StreamSettings(self._checkpoint, interval, files_per_batch)
+        starts = self._first_starts(topic, commits, settings)
+
+        def deliver(rows: DataFrame, batch: Batch) -> None:
+            labels = {"group_name": F.lit(self.name), "run_no": F.lit(batch.run_no)}
+            with cached(records.payloads(rows, "msg_key")) as rows:
+                opened = _opened(rows, self.deliveries.writes(self._is_mine & (F.col("version") < batch.version)))
+                opened = opened.join(broadcast_if_small(starts), "msg_partition", "left")
+                self.deliveries.upsert(opened.fillna({"started_from": "earliest"}).withColumns(labels), batch.version)
+                reached = offsets.partition_bounds(rows).withColumnRenamed("end_offset", "next_offset")
+                self._positions.upsert(reached.withColumns(labels), batch.version)
+
+        start = {row.msg_partition: row.start_offset for row in starts.collect()}
+        return start_batches(topic.stream(self.spark, start, files_per_batch), deliver, settings)
+
+    def catch_up(self, topic: Topic, commits: DataFrame | None = None, files_per_batch: int | None = None) -> DataFrame:
+        """Deliver the unread records, and return what this run delivered."""
+        self.follow(topic, commits, None, files_per_batch).awaitTermination()
+        run_no = len(earlier_starts(self.spark, StreamSettings(self._checkpoint)))
+        return self.deliveries.read(self._is_mine & (F.col("run_no") == run_no))
+
+    def _first_starts(self, topic: Topic, commits: DataFrame | None, settings: StreamSettings) -> DataFrame:
+        """Where the first run began in each partition. Only that run checks commits against the topic's bounds."""
+        folder = f"{self._checkpoint}/first_starts"
+        files.create_folder(self.spark, folder)
+        if commits is not None and not earlier_starts(self.spark, settings):
+            committed = offsets.committed_positions(commits.where(self._is_mine))
+            files.append_once(offsets.start_offsets(topic.read(self.spark), committed), folder, "commits")
+        return self.spark.read.schema(_STARTS).parquet(folder)

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tapeworks.operators import envelopes, frames
+from tapeworks.sources import files
 from tapeworks.sources.topics import Topic
-from tapeworks.streaming.runner import Stages, StreamSettings, start, start_appending
+from tapeworks.sources.workspace import cached
+from tapeworks.streaming.runner import Batch, StreamSettings, start_batches
 
 
 def feed_to_topic(
@@ -15,21 +18,21 @@ def feed_to_topic(
     rejected: str,
     progress: str | None = None,
     first_token_only: bool = False,
-) -> Stages:
+) -> StreamingQuery:
     """Publish one unkeyed record per valid frame, and append the other frames to the ``rejected`` folder.
 
-    ``progress`` is a folder for the first symbol of each published envelope with trades, which is taken from
-    the records' headers. Each output has its own sink and checkpoint, so a restart repeats and loses nothing.
+    ``progress`` is a folder for the first symbol of each published envelope with trades. A frame is read and checked
+    once for all outputs. Each output knows the batches that it has taken, so a restart repeats and loses nothing.
     """
-    records = envelopes.as_records(frames.accepted(feed, first_token_only))
-    stages = Stages(settings).add(
-        lambda: start(topic.writer(records), settings.stage("publish")),
-        lambda: start_appending(frames.rejected(feed, first_token_only), rejected, settings.stage("reject")),
-    )
+    is_valid = F.col("reason").isNull()
 
-    def report_progress():
-        published = topic.stream(feed.sparkSession, "earliest").where(F.col("origin.n_trades") > 0)
-        report = published.select("origin.*", F.col("msg_timestamp").alias("received_at"))
-        return start_appending(report, progress, settings.stage("progress"))
+    def write(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows.withColumn("frame", F.when(~is_valid, F.col("frame")))) as checked:
+            topic.publish(envelopes.as_records(checked.where(is_valid)), batch.label)
+            files.append_once(checked.where(~is_valid).select(*feed.columns, "reason"), rejected, batch.label)
+            if progress:
+                report = envelopes.lead_symbols(checked, "seq", "session_id", "received_at")
+                files.append_once(report, progress, batch.label)
 
-    return stages.add(report_progress) if progress else stages
+    topic.create(feed.sparkSession)
+    return start_batches(frames.validate(feed, first_token_only), write, settings)

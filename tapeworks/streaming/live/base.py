@@ -42,16 +42,24 @@ class LiveTable(ABC):
         self.table = KeyedTable(spark, ref, self.layout).create()
         self._tables = [self.table]
 
-    def start(self, stream: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return start_batches(stream, self.update, settings)
+    def start(self, stream: DataFrame, settings: StreamSettings, output_mode: str = "append") -> StreamingQuery:
+        def write(rows: DataFrame, batch: Batch) -> None:
+            if batch.batch_id and batch.batch_id % settings.compact_every == 0:
+                self.compact(batch)
+            self.update(rows, batch)
+
+        return start_batches(stream, write, settings, output_mode)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def compact(self) -> None:
-        """Rewrite the table and its history without overwritten rows. Only after the stream has ended cleanly."""
+    def compact(self, coming: Batch | None = None) -> None:
+        """Rewrite the table and its history without overwritten rows, as they stood before the ``coming`` batch.
+
+        Without one, the stream must have ended cleanly.
+        """
         for table in self._tables:
-            table.compact()
+            table.compact(scope=before(coming) if coming and "version" in table.layout.order else None)
 
     def _history(self, suffix: str, layout: Layout) -> KeyedTable:
         """A table beside this one, for what later batches must know about earlier ones."""

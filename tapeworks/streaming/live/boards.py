@@ -12,7 +12,7 @@ from tapeworks.operators import trades
 from tapeworks.sources.keyed_table import Layout, TableRef
 from tapeworks.sources.workspace import cached
 from tapeworks.streaming.live.base import LiveTable, before
-from tapeworks.streaming.runner import Batch, StreamSettings, start_batches
+from tapeworks.streaming.runner import Batch, StreamSettings
 
 
 class LatestPrices(LiveTable):
@@ -20,10 +20,10 @@ class LatestPrices(LiveTable):
 
     layout = Layout(schemas.STORED_TRADES, key=("symbol",))
 
-    def start(self, stream: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    def start(self, stream: DataFrame, settings: StreamSettings, output_mode: str = "update") -> StreamingQuery:
         usable = trades.storable(stream).where(is_positive("p"))
         newest = usable.groupBy("s").agg(F.max(F.struct("t", *trades.ARRIVAL, "p", "v", "c")).alias("tick"))
-        return start_batches(trades.normalize(newest.select("s", "tick.*")), self.update, settings, "update")
+        return super().start(trades.normalize(newest.select("s", "tick.*")), settings, output_mode)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         self.table.upsert(rows, batch.version)
@@ -38,7 +38,9 @@ class HotSymbols(LiveTable):
     """
 
     layout = Layout(
-        "arrival_date date, day_rows bigint, counters array<struct<symbol:string,n:bigint>>", key=("arrival_date",)
+        columns="arrival_date date, day_rows bigint, counters array<struct<symbol:string,n:bigint>>",
+        key=("arrival_date",),
+        time="arrival_date",
     )
 
     def __init__(self, spark: SparkSession, ref: TableRef, share: float = 0.02, error: float = 0.0025):
@@ -49,7 +51,8 @@ class HotSymbols(LiveTable):
         day = "arrival_date"
         by_symbol = rows.groupBy(F.col("received_at").cast("date").alias(day), F.col("s").alias("symbol"))
         with cached(by_symbol.agg(F.count("*").alias("n"))) as arrived:
-            stored = self.table.read(before(batch)).join(arrived.select(day).distinct(), day, "left_semi")
+            in_days = F.col("day").between(*arrived.select(F.min(day), F.max(day)).first())
+            stored = self.table.read(in_days & before(batch)).join(arrived.select(day).distinct(), day, "left_semi")
             parts = stored.select(day, "day_rows").union(arrived.select(day, "n"))
             totals = parts.groupBy(day).agg(F.sum("day_rows").alias("day_rows"))
             summaries = self._summarize(arrived.unionByName(stored.select(day, F.inline("counters"))))

@@ -51,7 +51,7 @@ class ActivityBursts(AdditiveTable):
 
     def _stored_near(self, arrived: DataFrame, batch: Batch) -> DataFrame:
         spans = TimeSpans() if self.table.is_unwritten() else TimeSpans.around(arrived, "trade_ts", self.gap_ms)
-        return self.table.read(spans.overlap("first_ts", "last_ts") & before(batch))
+        return self.table.read(spans.from_first_day() & spans.overlap("first_ts", "last_ts") & before(batch))
 
     def _in_changed_bursts(self, pieces: DataFrame) -> DataFrame:
         """Number the bursts that the pieces form, and keep the pieces of those that have a fresh one."""

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeworks.functions.times import now_millis
 from tapeworks.sources import files
+from tapeworks.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +50,14 @@ class StreamSettings:
             works off what has arrived and ends.
         files_per_batch: the most input files in a batch. Without it batches are sized to the cluster.
         retry: how failed batch writes are tried again.
+        compact_every: after how many batches a live table rewrites the days that they wrote.
     """
 
     checkpoint: str
     interval: str | None = None
     files_per_batch: int | None = None
     retry: RetryPolicy = RetryPolicy()
+    compact_every: int = 100
 
     def stage(self, name: str) -> Self:
         """The settings for one of a job's several queries."""
@@ -68,12 +71,33 @@ class Batch:
     batch_id: int
     run_no: int
     first_started_ms: int
+    checkpoint: str = ""
 
     @property
     def version(self) -> int:
         """A number that rises from batch to batch and stays the same when a batch is tried again."""
         return self.first_started_ms + self.batch_id
 
+    @property
+    def label(self) -> str:
+        """A name that no other batch, of this job or another, has."""
+        return f"{self.first_started_ms}_{self.batch_id}"
+
+    def turn_on(self, table: KeyedTable) -> int:
+        """The version with which to write to a table that other jobs write too.
+
+        A job keeps its version for as long as no other job claims one, so its own order decides between its
+        batches. Otherwise it claims a new one, and wins as the later writer. A batch tried again keeps its version.
+        """
+        own, previous = (f"{self.checkpoint}/turns/{self.batch_id - back}" for back in (0, 1))
+        if taken := files.list_names(table.spark, own):
+            return int(taken[0])
+        version = table.last_version()
+        if files.list_names(table.spark, previous) != [str(version)]:
+            version = table.claim_version()
+        files.create_marker(table.spark, f"{own}/{version}")
+        return version
+
 
 BatchWriter = Callable[[DataFrame, Batch], None]
 
@@ -101,7 +125,9 @@ def start_batches(
     files.create_marker(rows.sparkSession, f"{settings.checkpoint}/starts/{starts[-1]}")
 
     def write_with_retries(batch_rows: DataFrame, batch_id: int) -> None:
-        settings.retry.call(lambda: write(batch_rows, Batch(batch_id, len(starts), starts[0])), batch_id)
+        batch = Batch(batch_id, len(starts), starts[0], settings.checkpoint)
+        with files.temporary_scope(batch_rows.sparkSession):
+            settings.retry.call(lambda: write(batch_rows, batch), batch_id)
         log.info("batch %d written", batch_id)
 
     return start(rows.writeStream.outputMode(output_mode).foreachBatch(write_with_retries), settings)

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapeworks.functions.times import is_storable
 from tapeworks.operators import envelopes, records, symbols, trades
-from tapeworks.plans.joins import broadcast_if_small
 from tapeworks.schemas import RECORD_KEY
 from tapeworks.sources.keyed_table import KeyedTable, Layout
 from tapeworks.sources.landed import SYMBOL_LOOKUPS, WATCHLIST
@@ -26,6 +25,9 @@ from tapeworks.streaming.runner import BadDataError, Batch, Stages, StreamSettin
 OnCorrupt = Literal["stop", "quarantine"]
 
 RECEIPTS = Layout("msg_partition bigint, msg_offset bigint, outcome string, n_trades int", key=RECORD_KEY)
+HELD_TRADES = Layout(
+    "seq bigint, pos int, session_id bigint, c array<string>, s string, p float, t bigint, v float", key=trades.ARRIVAL
+)
 
 
 class CorruptPayloadError(BadDataError):
@@ -46,6 +48,10 @@ def account(table: TradeTable) -> DataFrame:
     return receipts(table).create().read().groupBy("msg_partition").agg(*outcomes, F.sum("n_trades").alias("n_trades"))
 
 
+def _upsert(writes: DataFrame, table: TradeTable, batch: Batch) -> None:
+    table.upsert(writes.withColumn("run_no", F.lit(batch.run_no)), batch.turn_on(table))
+
+
 @dataclass(frozen=True)
 class _RecordWriter:
     """Writes one batch of records: faults first, so that a strict job stops before it stores anything."""
@@ -59,7 +65,7 @@ class _RecordWriter:
         with cached(records.without_sound_values(decoded)) as decoded:
             self._set_aside_faults(decoded, batch)
             writes = records.last_writes(envelopes.explode_trades(decoded, *RECORD_KEY, "msg_timestamp"))
-            self.table.upsert(writes.withColumn("run_no", F.lit(batch.run_no)))
+            _upsert(writes, self.table, batch)
             if self.keep_receipts:
                 self._write_receipts(decoded, batch)
 
@@ -107,15 +113,46 @@ def topic_to_table(
     return start_batches(stream, _RecordWriter(table, on_corrupt, keep_receipts), settings)
 
 
-def _upsert_by_arrival(ticks: DataFrame, table: TradeTable, batch: Batch) -> None:
-    """All batches share one version, so that (seq, pos) decides between them in any batch order."""
-    table.upsert(trades.last_writes(ticks).withColumn("run_no", F.lit(batch.run_no)), batch.first_started_ms)
-
-
 def ticks_to_table(ticks: DataFrame, table: TradeTable, settings: StreamSettings) -> StreamingQuery:
-    """Upsert a stream of ticks. They beat the rows that the table held when the job first started."""
+    """Upsert a stream of ticks. They beat what other jobs wrote earlier, and each other by arrival number."""
     table.create()
-    return start_batches(ticks, lambda rows, batch: _upsert_by_arrival(rows, table, batch), settings)
+    return start_batches(ticks, lambda rows, batch: _upsert(trades.last_writes(rows), table, batch), settings)
+
+
+def held_trades(table: TradeTable) -> KeyedTable:
+    """Trades of watched symbols that no lookup of their session has confirmed so far."""
+    return KeyedTable(table.spark, table.ref.sibling("held"), HELD_TRADES)
+
+
+@dataclass(frozen=True)
+class _SubscribedWriter:
+    """Writes one batch of records and of notices that a session, ``looked_up_in``, has new lookups."""
+
+    table: TradeTable
+    watchlist: str
+    lookups: str
+
+    def __call__(self, rows: DataFrame, batch: Batch) -> None:
+        held = held_trades(self.table)
+        arrived = records.flat_trades(rows.where(F.col("looked_up_in").isNull()), "origin.seq", "origin.session_id")
+        ticks = arrived.select(*held.columns, F.lit(False).alias("was_held"))
+        if not held.is_unwritten():
+            waiting = held.read(symbols.in_session_range(rows, "looked_up_in") & (F.col("version") < batch.version))
+            ticks = ticks.union(waiting.withColumn("was_held", F.lit(True)))
+        with cached(ticks) as ticks, cached(self._judged(ticks)) as judged:
+            _upsert(trades.last_writes(judged.where("is_subscribed")), self.table, batch)
+            changed = judged.where(F.col("is_subscribed") == F.col("was_held"))
+            held.upsert(changed.withColumnRenamed("was_held", "deleted"), batch.version)
+
+    def _judged(self, ticks: DataFrame) -> DataFrame:
+        """The ticks of watched symbols, and whether their session ``is_subscribed`` to them."""
+        spark = ticks.sparkSession
+        watchlist = WATCHLIST.read(spark, self.watchlist)
+        lookups = SYMBOL_LOOKUPS.read(spark, self.lookups).where(symbols.in_session_range(ticks, "session_id"))
+        confirmed = symbols.session_subscriptions(watchlist, lookups).withColumn("is_subscribed", F.lit(True))
+        watched, confirmed = (side.withColumnRenamed("symbol", "s") for side in (watchlist, confirmed))
+        judged = ticks.join(watched, "s", "left_semi").join(confirmed, ["session_id", "s"], "left")
+        return judged.fillna({"is_subscribed": False})
 
 
 def feed_to_table(
@@ -129,23 +166,17 @@ def feed_to_table(
 ) -> Stages:
     """The whole system: publish the valid frames, read the topic back and store the subscribed trades.
 
-    A trade is kept if its frame's session validated its symbol. The ``watchlist`` and ``lookups`` locations
-    are read again for every batch, so new sessions need no restart, but their lookups must land before their
-    frames. The topic must be this job's own.
+    A trade is kept if its frame's session validated its symbol. Until a lookup does, the trade of a watched symbol
+    waits in ``held_trades``, so lookups may land before or after their frames. The watchlist is read again for every
+    batch. The topic must be this job's own.
     """
 
-    def store(rows: DataFrame, batch: Batch) -> None:
-        spark = rows.sparkSession
-        sessions = rows.select("origin.session_id").distinct()
-        their_lookups = SYMBOL_LOOKUPS.read(spark, lookups).join(sessions, "session_id", "left_semi")
-        subscribed = symbols.session_subscriptions(WATCHLIST.read(spark, watchlist), their_lookups)
-        ticks = records.flat_trades(rows, "origin.seq", "origin.session_id")
-        with cached(subscribed.withColumnRenamed("symbol", "s")) as pairs:
-            _upsert_by_arrival(ticks.join(broadcast_if_small(pairs), pairs.columns, "left_semi"), table, batch)
+    def start_storing() -> StreamingQuery:
+        published = topic.stream(table.spark, "earliest", settings.files_per_batch)
+        notices = SYMBOL_LOOKUPS.stream(table.spark, lookups).select(F.col("session_id").alias("looked_up_in"))
+        both = published.select(*RECORD_KEY, "msg_value", "origin").unionByName(notices, allowMissingColumns=True)
+        return start_batches(both, _SubscribedWriter(table, watchlist, lookups), settings.stage("store"))
 
-    table.create()
-    return feed_to_topic(feed, topic, settings, rejected).add(
-        lambda: start_batches(
-            topic.stream(table.spark, "earliest", settings.files_per_batch), store, settings.stage("store")
-        )
-    )
+    held_trades(table.create()).create()
+    stages = Stages(settings).add(lambda: feed_to_topic(feed, topic, settings.stage("ingest"), rejected))
+    return stages.add(start_storing)

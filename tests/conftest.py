@@ -1,13 +1,10 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from tapeworks.sources.trade_table import TradeTable
 from tapeworks.sources.workspace import Workspace
 from tapeworks.streaming.runner import RetryPolicy, StreamSettings
 from tests.support import odd_data
-from tests.support.session import start_session
+from tests.support.session import data_folder, start_session
 
 
 def pytest_addoption(parser):
@@ -31,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -43,7 +40,7 @@ def built_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     if request.param == "built":
         return request.getfixturevalue("built_dir")
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return data_folder(request.param)
 
 
 @pytest.fixture

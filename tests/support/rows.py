@@ -3,6 +3,8 @@
 import math
 import os
 import struct
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -118,6 +120,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, after the block, the physical plan of every action and write in it."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverse().iterator()
+
+    earlier, plans = executions(), []
+    last_id = earlier.next().executionId() if earlier.hasNext() else -1
+    yield plans
+    later = executions()
+    while later.hasNext() and (execution := later.next()).executionId() > last_id:
+        plans.append(execution.physicalPlanDescription() or "")
+
+
 def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

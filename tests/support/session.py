@@ -1,10 +1,21 @@
+import os
 from pathlib import Path
 
+import pytest
 from pyspark.sql import SparkSession
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def start_session(folder: Path) -> SparkSession:
-    """A local session in a zone whose clocks change during the sample data, which must not affect any result."""
+    """A local session in a zone whose clocks change during the sample data, which must not affect any result.
+
+    Small inputs spend their time on compiling, so generated code is shared between streams and compiled lightly.
+    """
     spark = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -12,8 +23,11 @@ def start_session(folder: Path) -> SparkSession:
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.maxMetadataStringLength", "1000")
-        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.retainedExecutions", "150")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

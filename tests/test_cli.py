@@ -59,6 +59,8 @@ def test_a_table_can_be_loaded_read_and_maintained(spark, workspace, run, capsys
         "subscribe SYMBOLS --output {out}/rows",
         "replay --topic {topic_records} --output {out}/rows --checkpoint {out}/c",
         "filter-ticks --ticks {raw_ticks} SYMBOLS --output {out}/rows --checkpoint {out}/c",
+        "filter-ticks --per-session --ticks {raw_ticks} SYMBOLS --output {out}/rows --checkpoint {out}/c",
+        "load --export {stored_trades} TABLE --serving-table {out}/served",
         "publish --envelopes {parsed_envelopes} --topic {out}/rows --rejected {out}/rejected",
         "rekey --topic {topic_records} --target {out}/rows",
         "query symbol_time_range --data-dir {data} --param symbol=abc --param start=2025-03-01 --output {out}/rows",

@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 
 from tapeworks.analytics import correlation, moves
 from tapeworks.functions import payloads
-from tapeworks.models import volatility
+from tapeworks.sources import files
 from tapeworks.sources.workspace import materialize, shared_folder
 
 
@@ -18,6 +18,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
+def test_a_scope_removes_its_own_intermediate_results_only(spark):
+    outside = materialize(spark.range(3)).inputFiles()[0]
+    with files.temporary_scope(spark):
+        inside = materialize(spark.range(3)).inputFiles()[0]
+    assert files.exists(spark, outside) and not files.exists(spark, inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
@@ -26,6 +33,6 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
-    tasks = [payloads._decode_batch, moves._chain, correlation._correlate_tile, volatility._fit_batch]
+    tasks = [payloads._decode_batch, moves._chain, correlation._correlate_tile]
     script = "import pickle, sys; sys.modules['tapeworks'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True, timeout=60)

@@ -1,10 +1,12 @@
 """Live tables end up the same however rows are ordered and batched, and whatever is stopped or repeated."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from tapeworks.catalog import equivalent_sql
+from tapeworks.functions.times import HOUR
 from tapeworks.sources.landed import FEED_FRAMES, RAW_TICKS, TOPIC_RECORDS
 from tapeworks.streaming import live, queries
 from tapeworks.streaming.runner import Batch
@@ -98,3 +100,19 @@ def test_late_and_overwriting_trades_withdraw_and_restore_an_alert(spark, worksp
     alerts = live.PriceJumpAlerts(spark, workspace.table("live"))
     batches = [[(-20, 100.0), (40, 103.0)], [(-1, 101.5)], [(-1, -1.0)]]
     assert list(after_each(alerts, batches, "previous_price", "price")) == [[(100.0, 103.0)], [], [(100.0, 103.0)]]
+
+
+@pytest.mark.parametrize("kind", [live.ActivityBursts, live.HotSymbols])
+def test_the_files_that_a_batch_reads_level_off(spark, workspace, settings, monkeypatch, kind):
+    for number in range(20):
+        moment = MIDNIGHT + number * 3 * HOUR
+        land(workspace.path("landing"), RAW_TICKS, [(number, 0, timestamp(moment), None, "A", 1.0, moment, 1.0)])
+    table, opened = kind(spark, workspace.table("live")), []
+    read = table.table.read
+    monkeypatch.setattr(table.table, "read", lambda scope: opened.append(len(read(scope).inputFiles())) or read(scope))
+    ticks = RAW_TICKS.stream(spark, workspace.path("landing"), files_per_batch=1)
+    table.start(ticks, replace(settings, compact_every=4)).awaitTermination()
+    monkeypatch.undo()
+
+    assert len(opened) == 20 and 0 < max(opened) <= 4
+    assert table.read().selectExpr(f"sum({'day_rows' if kind is live.HotSymbols else 'n_trades'})").first()[0] == 20

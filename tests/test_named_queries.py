@@ -4,7 +4,7 @@ import pytest
 
 from tapeworks.catalog import equivalent_sql, named_queries
 from tests.support import brute_force, odd_data
-from tests.support.rows import ARROW_SCHEMAS, assert_same_rows, plan_of, run_sql
+from tests.support.rows import ARROW_SCHEMAS, assert_same_rows, executed_plans, run_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -22,26 +22,34 @@ ESTIMATED = [
 ]
 
 
-def checked_plan(result):
-    plan = plan_of(result)
+@pytest.fixture(autouse=True)
+def scalable_plans(spark):
+    """Check the plan of everything that a query runs, its writes and micro-batches included."""
+    with executed_plans(spark) as plans:
+        yield
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan
-    return result
+        assert not any(unwanted in plan for plan in plans)
 
 
 def test_no_query_goes_untested():
     assert sorted([*WITH_SQL, *WITH_MODEL, *ESTIMATED]) == sorted(QUERIES)
 
 
+def test_the_plans_of_micro_batches_are_seen(spark, built_dir):
+    with executed_plans(spark) as plans:
+        QUERIES["stream_topic_to_table"](spark, built_dir)
+    assert any("InsertIntoHadoopFsRelation" in plan and "WindowGroupLimit" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_equals_its_sql(spark, data_dir, name):
     query = QUERIES[name]
-    assert_same_rows(checked_plan(query(spark, data_dir)), run_sql(equivalent_sql(query), data_dir))
+    assert_same_rows(query(spark, data_dir), run_sql(equivalent_sql(query), data_dir))
 
 
 @pytest.mark.parametrize("name", WITH_MODEL)
 def test_query_equals_brute_force(spark, data_dir, name):
-    assert_same_rows(checked_plan(QUERIES[name](spark, data_dir)), getattr(brute_force, name)(data_dir))
+    assert_same_rows(QUERIES[name](spark, data_dir), getattr(brute_force, name)(data_dir))
 
 
 @pytest.fixture(scope="module")

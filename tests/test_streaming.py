@@ -1,9 +1,12 @@
 """The ingest, storage and consumer jobs under batching, stops and failures."""
 
+import itertools
+import json
 import logging
 import os
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tapeworks.jobs.tables import load_export
 from tapeworks.operators import symbols
 from tapeworks.operators.queries import subscribed_trades, upsert_trades, watchlist_and_lookups
+from tapeworks.sources import files
 from tapeworks.sources.landed import (
     FEED_FRAMES,
     OFFSET_COMMITS,
@@ -22,7 +26,7 @@ from tapeworks.sources.landed import (
 )
 from tapeworks.sources.topics import FolderTopic
 from tapeworks.sources.trade_table import TradeTable
-from tapeworks.streaming import consume, ingest, runner, store
+from tapeworks.streaming import consume, ingest, runner, store, subscriptions
 from tests.support import brute_force, wire
 from tests.support.odd_data import frame_with
 from tests.support.rows import assert_same_rows, deliveries, forget_last_commit, frame_of, land, tuples
@@ -50,8 +54,7 @@ def test_ingest_handles_every_frame_once_across_restarts(spark, workspace, landi
     topic, rejected, progress = FolderTopic(workspace.path("topic")), *map(workspace.path, ("rejected", "progress"))
     for number, rows in enumerate(deliveries(built_dir, FEED_FRAMES, 2)):
         if number:
-            for stage in ("publish", "reject", "progress"):
-                forget_last_commit(settings.stage(stage).checkpoint)
+            forget_last_commit(settings.checkpoint)
         feed = FEED_FRAMES.stream(spark, land(landing, FEED_FRAMES, rows))
         ingest.feed_to_topic(feed, topic, settings, rejected, progress).awaitTermination()
 
@@ -63,6 +66,16 @@ def test_ingest_handles_every_frame_once_across_restarts(spark, workspace, landi
     assert_same_rows(reported, brute_force.lead_symbol_progress(built_dir))
 
 
+def test_an_append_that_stops_while_moving_its_files_is_finished_not_repeated(spark, landing, monkeypatch):
+    rename, calls = files._rename, itertools.count()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "_rename", lambda *paths: rename(*paths) if next(calls) < 2 else 1 / 0)
+        files.append_once(spark.range(9, numPartitions=3), landing, "batch")
+    for _ in range(2):
+        files.append_once(spark.range(9, numPartitions=2), landing, "batch")
+    assert_same_rows(spark.read.parquet(landing), spark.range(9))
+
+
 def test_first_token_mode_rescues_trailing_text_and_breaks_inner_spaces(spark, workspace, landing, settings):
     rows = [(1, 1, NOON, frame_with() + " trailing"), (2, 1, NOON, frame_with("ABC", "A B"))]
     feed, topic = FEED_FRAMES.stream(spark, land(landing, FEED_FRAMES, rows)), FolderTopic(workspace.path("topic"))
@@ -91,6 +104,17 @@ def test_the_whole_system_runs_live_and_resumes(spark, workspace, landing, table
     assert_same_rows(table.read(), brute_force.stream_feed_to_table(built_dir))
 
 
+def test_trades_wait_for_lookups_that_land_after_their_frames(spark, workspace, landing, table, settings, built_dir):
+    feed, topic = FEED_FRAMES.stream(spark, FEED_FRAMES.path(built_dir)), FolderTopic(workspace.path("topic"))
+    for number, rows in enumerate(deliveries(built_dir, SYMBOL_LOOKUPS, 3)):
+        if number == 2:
+            forget_last_commit(settings.stage("store").checkpoint)
+        inputs = feed, WATCHLIST.path(built_dir), land(landing, SYMBOL_LOOKUPS, rows)
+        store.feed_to_table(*inputs, topic, table, settings, workspace.path("rejected")).awaitTermination()
+    assert_same_rows(table.read(), brute_force.stream_feed_to_table(built_dir))
+    assert not store.held_trades(table).writes().where("deleted").isEmpty()
+
+
 def test_a_failing_stage_stops_the_others(spark, landing, settings):
     live = replace(settings, interval="100 milliseconds")
     stream = TOPIC_RECORDS.stream(spark, land(landing, TOPIC_RECORDS, [record(1)]))
@@ -203,6 +227,87 @@ def test_late_batches_beat_stored_rows_but_not_later_ticks(spark, landing, table
     assert_same_rows(spark.table(table.ref.identifier), expected)
 
 
+def priced_tick(seq: int, price: float, symbol: str = "1") -> tuple:
+    return seq, 0, NOON, None, symbol, price, 0, 1.0
+
+
+def stream_tick(tick: tuple, landing: str, table: TradeTable, settings) -> None:
+    ticks = RAW_TICKS.stream(table.spark, land(landing, RAW_TICKS, [tick]))
+    store.ticks_to_table(ticks, table, settings).awaitTermination()
+
+
+def test_the_later_job_wins_but_a_repeated_batch_keeps_its_turn(spark, workspace, landing, table, settings):
+    def load(price):
+        load_export(frame_of(spark, STORED_TRADES, [("1", price, datetime(1970, 1, 1), 1.0, None)]), table)
+
+    def price():
+        return table.read().where("symbol = '1'").first().price
+
+    stream_tick(priced_tick(5, 10.0), landing, table, settings)
+    load(50.0)
+    forget_last_commit(settings.checkpoint)
+    stream_tick(priced_tick(6, 1.0, "other"), landing, table, settings)
+    assert price() == 50
+    stream_tick(priced_tick(7, 777.0), landing, table, settings)
+    assert price() == 777
+
+    load(50.0)
+    old_record = record(1, wire.encode("trade", [(None, "1", 7.0, 0, 1.0)]))
+    topic = FolderTopic(land(workspace.path("topic"), TOPIC_RECORDS, [old_record]))
+    store.topic_to_table(topic, table, runner.StreamSettings(workspace.path("second")), "earliest").awaitTermination()
+    assert price() == 7
+
+
+class KeyedStore(dict):
+    """A serving store that keeps the last row sent for each key, and can be down."""
+
+    is_down = False
+
+    def create(self):
+        pass
+
+    def send(self, changes):
+        if self.is_down:
+            raise OSError("store is down")
+        self.last_sent = tuples(changes.drop("deleted"))
+        self.update({(row[0], row[2]): row for row in self.last_sent})
+
+
+def test_a_mirror_equals_the_table_after_late_batches_and_a_stop(spark, landing, table, settings):
+    mirror = KeyedStore()
+    mirrored = TradeTable(spark, table.ref, mirror)
+    for tick in (priced_tick(9, 90.0), priced_tick(1, 10.0)):
+        stream_tick(tick, landing, mirrored, settings)
+        assert [row[1] for row in mirror.values()] == [90]
+
+    mirror.is_down = True
+    with pytest.raises(StreamingQueryException, match="store is down"):
+        stream_tick(priced_tick(10, 5.0), landing, mirrored, replace(settings, retry=runner.RetryPolicy(attempts=1)))
+    mirror.is_down = False
+    stream_tick(priced_tick(11, 3.0, "other"), landing, mirrored, settings)
+    assert_same_rows(table.read(), list(mirror.values()))
+    assert [row[0] for row in mirror.last_sent] == ["other"]
+
+
+def test_a_reconnect_changes_which_ticks_pass_and_none_passes_twice(spark, workspace, landing, settings):
+    def lookup(session, hour, symbol, found=True):
+        return session * 10 + ord(symbol), session, NOON.replace(hour=hour), symbol, [(symbol, "")] if found else None
+
+    def tick(seq, hour, symbol):
+        return seq, 0, NOON.replace(hour=hour), None, symbol, 1.0, 0, 1.0
+
+    watchlist, output = land(workspace.path("watchlist"), WATCHLIST, [("A",), ("B",)]), workspace.path("passed")
+    early = [lookup(1, 2, "A"), lookup(1, 2, "B", False)], [tick(1, 1, "A"), tick(2, 2, "A"), tick(3, 3, "B")]
+    late = [lookup(2, 5, "A"), lookup(3, 5, "B")], [tick(2, 2, "A"), tick(4, 4, "A"), tick(5, 5, "A"), tick(6, 5, "B")]
+    for number, (lookups, ticks) in enumerate([early, late]):
+        if number:
+            forget_last_commit(settings.checkpoint)
+        landed = land(workspace.path("lookups"), SYMBOL_LOOKUPS, lookups)
+        stream = RAW_TICKS.stream(spark, land(landing, RAW_TICKS, ticks))
+        subscriptions.pass_subscribed(stream, watchlist, landed, output, settings).awaitTermination()
+    assert_same_rows(subscriptions.read_passed(spark, output).select("seq", "session_id"), [(2, 1), (4, 1), (6, 3)])
+
+
 def test_subscribed_trades_are_passed_on_once_across_restarts(spark, workspace, landing, settings, built_dir):
     for number, rows in enumerate(deliveries(built_dir, RAW_TICKS, 2)):
         if number:
@@ -214,12 +319,30 @@ def test_subscribed_trades_are_passed_on_once_across_restarts(spark, workspace,
     assert_same_rows(spark.read.parquet(workspace.path("passed")).select("seq", "pos"), expected)
 
 
-def test_replay_to_the_console_reads_all_and_leaves_the_topic(spark, landing, settings):
-    topic = FolderTopic(land(landing, TOPIC_RECORDS, [record(offset) for offset in range(30)]))
-    query = consume.replay(spark, topic, consume.CONSOLE, settings)
-    query.awaitTermination()
-    assert query.lastProgress["numInputRows"] == 30
-    assert os.listdir(landing) == ["0.parquet"]
+def test_replay_shows_every_record_once_and_leaves_the_topic(spark, workspace, landing, settings, capsys):
+    for offsets in ([*range(30), 0], range(20, 40)):
+        topic = FolderTopic(land(landing, TOPIC_RECORDS, [record(offset) for offset in offsets]))
+    consume.replay(spark, topic, consume.CONSOLE, settings.stage("console")).awaitTermination()
+    assert sorted(json.loads(line)["msg_offset"] for line in capsys.readouterr().out.splitlines()) == [*range(40)]
+    consume.replay(spark, topic, workspace.path("shown"), settings.stage("folder")).awaitTermination()
+    assert_same_rows(spark.read.parquet(workspace.path("shown")).select("msg_offset"), spark.range(40))
+    assert sorted(os.listdir(landing)) == ["0.parquet", "1.parquet"]
+
+
+def test_a_running_group_saves_positions_and_its_restart_opens_no_old_file(spark, workspace, landing):
+    group, topic = consume.ConsumerGroup(spark, "mine", workspace.table("deliveries")), FolderTopic(landing)
+    land(landing, TOPIC_RECORDS, [record(1), record(4)])
+    running = group.follow(topic, interval="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert running.isActive and tuples(group.positions()) == [("mine", 0, 5)]
+    finally:
+        running.stop()
+
+    Path(landing, "0.parquet").write_text("made-up corruption")
+    land(landing, TOPIC_RECORDS, [record(2), record(4)])
+    assert tuples(group.catch_up(topic).select("msg_offset")) == [(2,)]
+    assert tuples(group.positions()) == [("mine", 0, 5)]
 
 
 def test_a_group_resumes_from_its_saved_positions(spark, workspace, landing):

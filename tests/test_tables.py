@@ -2,6 +2,7 @@
 
 import glob
 import os
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -14,9 +15,10 @@ from tapeworks.monitoring.trades import overwritten_volume
 from tapeworks.operators import trades
 from tapeworks.sources import files
 from tapeworks.sources.landed import FEED_FRAMES, RAW_TICKS, STORED_TRADES, TOPIC_RECORDS
-from tapeworks.sources.trade_table import Mirror, TradeTable
-from tests.support import brute_force
-from tests.support.rows import assert_same_rows, frame_of, millis, plan_of, tuples
+from tapeworks.sources.mirrors import ConnectorMirror, ServingTable
+from tapeworks.sources.trade_table import TradeTable
+from tests.support import brute_force, wire
+from tests.support.rows import assert_same_rows, frame_of, land, millis, plan_of, tuples
 
 NOON = datetime(2025, 3, 4, 12)
 
@@ -38,6 +40,17 @@ def reopened(table) -> TradeTable:
     return TradeTable(table.spark, replace(table.ref, name="reopened")).create()
 
 
+def stop_before_the_rewrite_counts(patch):
+    create_marker = files.create_marker
+
+    def stop(spark, path):
+        if "/_rewrites/" in path:
+            raise OSError("stopped midway")
+        return create_marker(spark, path)
+
+    patch.setattr(files, "create_marker", stop)
+
+
 def assert_files_sorted(folder):
     paths = glob.glob(f"{folder}/**/*.parquet", recursive=True)
     assert paths
@@ -113,8 +126,66 @@ def test_compaction_drops_overwritten_rows_but_no_files(table):
     assert_same_rows(load(table, row(4, price=3.0)).read(), [row(3, price=2.0), row(4, price=3.0)])
 
 
+def test_a_dated_sql_read_skips_the_other_days(spark, table):
+    load(table, row(3), row(4))
+    dated = spark.sql(f"SELECT * FROM {table.ref.sibling('by_day').identifier} WHERE day = DATE '2025-03-04'")
+    assert re.search(r"PartitionFilters: \[[^]]*2025-03-04", plan_of(dated))
+    assert_same_rows(dated.drop("day"), [row(4)])
+
+
+def test_compacted_days_are_read_without_a_shuffle_and_not_rewritten_again(table):
+    load(table, row(3), row(4))
+    load(table, row(3, price=2.0), row(5)).compact()
+    assert "Exchange" not in plan_of(table.read())
+    compacted = set(table.writes().inputFiles())
+
+    expected = [row(3, price=2.0), row(4, price=3.0), row(5)]
+    assert_same_rows(load(table, row(4, price=3.0)).read(), expected)
+    table.compact()
+    assert_same_rows(table.read(), expected)
+    assert {"day=2025-03-04" in path for path in compacted - set(table.writes().inputFiles())} == {True}
+
+
+@pytest.mark.parametrize("interrupted", ["compaction", "upsert"])
+def test_a_write_during_a_compaction_is_not_lost(spark, table, monkeypatch, interrupted):
+    jobs = {"compaction": TradeTable.compact, "upsert": lambda target: load(target, row(3, 1, price=2.0))}
+    append, other_job = load(table, row(3))._append, TradeTable(spark, table.ref)
+
+    def append_after_the_other_job(*arguments):
+        while jobs:
+            jobs.popitem()[1](other_job)
+        append(*arguments)
+
+    monkeypatch.setattr(table, "_append", append_after_the_other_job)
+    jobs.pop(interrupted)(table)
+    for view in (table, reopened(table)):
+        assert_same_rows(view.read(), [row(3), row(3, 1, price=2.0)])
+
+
+def test_a_compaction_that_stops_midway_doubles_nothing(table, monkeypatch):
+    load(load(table, row(3)), row(3, price=2.0))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_before_the_rewrite_counts(patch)
+        table.compact()
+    assert_same_rows(table.read(), [row(3, price=2.0)])
+    table.compact()
+    assert_same_rows(table.writes().select(*table.columns), [row(3, price=2.0)])
+
+
+def test_a_serving_table_follows_deletions_and_a_connector_refuses_them(spark, table, workspace):
+    serving = ServingTable(spark, workspace.table("serving"))
+    mirrored = load(TradeTable(spark, table.ref, serving), row(3), row(4), row(5))
+    mirrored.upsert(frame_of(spark, STORED_TRADES, [row(6)]), delete=frame_of(spark, STORED_TRADES, [row(5)]))
+    mirrored.expire(datetime(2025, 3, 4))
+    assert_same_rows(serving.read(), [row(4), row(6)])
+
+    with pytest.raises(NotImplementedError, match="cannot be deleted"):
+        TradeTable(spark, table.ref, ConnectorMirror("noop")).expire(datetime(2025, 3, 5))
+    assert_same_rows(table.read(), serving.read())
+
+
 def test_a_mirror_gets_the_written_rows_with_utc_instants(spark, table, workspace):
-    mirrored = TradeTable(spark, table.ref, Mirror("parquet", {"path": workspace.path("mirror")})).create()
+    mirrored = TradeTable(spark, table.ref, ConnectorMirror("parquet", {"path": workspace.path("mirror")})).create()
     mirrored.upsert(trades.last_writes(frame_of(spark, RAW_TICKS, [tick(2, price=5.0), tick(1)])))
     written = spark.read.parquet(workspace.path("mirror")).selectExpr("symbol", "price", "unix_millis(timestamp)")
     assert tuples(written) == [("A", 5.0, millis(NOON))]
@@ -169,11 +240,8 @@ def test_expiry_survives_a_stop_a_rerun_and_late_trades(table, monkeypatch):
     load(table, row(3, 9), row(3, 9, 5.0, minute=30), row(4, 12), row(4, 12, minute=30), row(5))
     untouched = tuples(tiers(table))
 
-    def stop(*_):
-        raise OSError("stopped midway")
-
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "create_marker", stop)
+        stop_before_the_rewrite_counts(patch)
         retention.expire(table, cutoff)
     assert_same_rows(tiers(table), untouched)
 
@@ -184,3 +252,17 @@ def test_expiry_survives_a_stop_a_rerun_and_late_trades(table, monkeypatch):
 
     retention.expire(load(table, row(3, 9, 7.0, minute=10)), cutoff)
     assert_same_rows(tiers(reopened(table)), [("hourly", datetime(2025, 3, 3, 9), 3, 5.0), *others])
+
+
+def test_an_expired_trade_counts_once_whether_it_is_repaired_or_amended(spark, table, workspace):
+    payload = wire.encode("trade", [(None, "A", 1.0, millis(NOON), 2.0)])
+    landed = land(workspace.path("topic"), TOPIC_RECORDS, [(1, 0, "t", None, payload, NOON, 0)])
+    topic, cutoff = TOPIC_RECORDS.read(spark, landed), datetime(2025, 3, 8)
+    for inserted in (1, 0):
+        assert tables.repair(topic, table).count() == inserted
+        retention.expire(table, cutoff)
+
+    summary = [("hourly", "A", NOON, 1, 1.0, 2.0)]
+    assert_same_rows(retention.all_tiers(load(table, row(4, 12, price=9.0))), summary)
+    retention.expire(table, cutoff)
+    assert_same_rows(retention.all_tiers(table), summary)
