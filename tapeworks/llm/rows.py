@@ -24,24 +24,27 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lowest_hashes(rows: DataFrame, limit: int) -> DataFrame:
-    """A repeatable random choice of at most ``limit`` narrow rows, to fit a model on."""
-    return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit)
+def lowest_hashes(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """A repeatable random choice of at most ``limit`` rows, to fit a model on. Only about twice as many are sorted."""
+    luck = F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2**53
+    return rows.where(luck < (2 * limit + 100) / max(rows.count(), 1)).orderBy(luck, *keys).limit(limit)
 
 
 def training_sample(docs: DataFrame, limit: int) -> DataFrame:
     """The ids and whole texts of at most ``limit`` documents. Only the ids pass through the selection."""
     docs = ids_and_texts(docs)
-    return docs.join(broadcast_if_small(lowest_hashes(docs.select("doc_id"), limit)), "doc_id", "left_semi")
+    chosen = lowest_hashes(docs.select("doc_id"), limit, "doc_id")
+    return docs.join(broadcast_if_small(chosen), "doc_id", "left_semi")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Join each row to the one narrow row of ``groups`` with its key, where ``size`` tells the weight of a group.
 
-    A fixed number of the largest groups is broadcast. Each group that is left to the shuffle is smaller than all
-    of those, and so holds less than one row in ten thousand.
+    Groups with more than a ten-thousandth of the weight are broadcast, and there cannot be more than ten thousand
+    of those. Only the lighter ones are left to the shuffle.
     """
-    hot = F.broadcast(groups.orderBy(F.desc(size), key).limit(_HOT_KEYS))
+    total = groups.select(F.sum(size)).first()[0] or 0
+    hot = F.broadcast(groups.where(F.col(size) > total / _HOT_KEYS))
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(groups, key))
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.functions.arrays import let, running
 from tapeworks.llm.rows import training_sample, whole_text
 
 # The known formats: an assigned credential, a cloud access key and a long hexadecimal key.
@@ -30,28 +31,6 @@ _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
 # State 0 is the start of a token, or any character outside the alphabet.
 _STATES = len(_ALPHABET) + 1
 _SMOOTHING = 0.5
-_SCAN_STEP = 256
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it inside higher-order functions."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Zero, then the result so far after each value. Built in steps, as every append copies its array."""
-
-    def append(done: Column, value: Column) -> Column:
-        return F.array_append(done, combine(F.element_at(done, -1), value))
-
-    def scan(bound: Column) -> Column:
-        def step(done: Column, first: Column) -> Column:
-            part = F.aggregate(F.slice(bound, first, _SCAN_STEP), F.slice(done, -1, 1), append)
-            return F.concat(done, F.slice(part, 2, _SCAN_STEP))
-
-        return F.aggregate(F.sequence(F.lit(1), F.size(bound) + 1, F.lit(_SCAN_STEP)), F.array(F.lit(0)), step)
-
-    return _let(values, scan)
 
 
 def _spans(text: Column, kind: str, pattern: str, accept: Callable[[Column], Column]) -> Column:
@@ -64,17 +43,17 @@ def _spans(text: Column, kind: str, pattern: str, accept: Callable[[Column], Col
 
     def place(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        ends = _running(F.zip_with(gaps, matches, lambda gap, value: F.length(gap) + F.length(value)), operator.add)
+        ends = running(F.zip_with(gaps, matches, lambda gap, value: F.length(gap) + F.length(value)), operator.add)
         spans = F.filter(F.zip_with(matches, F.slice(ends, 2, F.size(matches)), span), lambda s: accept(s["value"]))
         return F.when(F.exists(matches, accept), spans).otherwise(F.array())
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
 
 
 def _transitions(token: Column) -> Column:
     """For each character of a token, the number of the step from the state before it to its own."""
     states = F.transform(F.split(token, ""), lambda char: F.instr(F.lit(_ALPHABET), char))
-    return _let(
+    return let(
         states,
         lambda path: F.transform(path, lambda state, i: F.coalesce(F.get(path, i - 1), F.lit(0)) * _STATES + state),
     )
@@ -148,8 +127,8 @@ class SecretScanner:
             return token.rlike("[A-Za-z]") & (self.randomness(token) > self.threshold)
 
         def uncovered(spans: Column) -> Column:
-            return _let(
-                _running(spans["end"], F.greatest),
+            return let(
+                running(spans["end"], F.greatest),
                 lambda reach: F.filter(spans, lambda span, i: (span["kind"] != MODEL_KIND) | (span["end"] > reach[i])),
             )
 
@@ -159,7 +138,7 @@ class SecretScanner:
             _spans(text, "hex", PATTERNS["hex"], lambda _: F.lit(True)),
             _spans(text, MODEL_KIND, f"{_TOKEN_CHAR}{{{self.min_chars},}}", looks_random),
         )
-        kept = _let(F.sort_array(found), uncovered)
+        kept = let(F.sort_array(found), uncovered)
         return F.transform(kept, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
     def scan(self, docs: DataFrame) -> DataFrame:

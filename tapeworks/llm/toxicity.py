@@ -216,7 +216,7 @@ class Training:
         labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
         labels = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
         docs = ids_and_texts(docs)
-        chosen = materialize(lowest_hashes(labels.join(docs, "doc_id", "left_semi"), self.max_rows))
+        chosen = materialize(lowest_hashes(labels.join(docs, "doc_id", "left_semi"), self.max_rows, "doc_id"))
         sample = docs.join(broadcast_if_small(chosen), "doc_id")
         sample = materialize(sample.groupBy("text").agg(F.max("label").alias("label")))
 
