@@ -20,7 +20,7 @@ _BROKEN = "u"
 # Stands, with the number of a token, for a key that is too long for the parser.
 _LONG_KEY = "#"
 
-# Numbers and strings may have any length. The parser's other two limits are worked round in `_within_limits`.
+# Numbers and strings may have any length. `_within_limits` deals with the parser's limits on depth and keys.
 PARSER_OPTIONS = dict.fromkeys(("maxNumLen", "maxStringLen"), str(2**31 - 1))
 _SAFE_LENGTH = 1_000
 _READ_LEVELS = 8

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
@@ -36,7 +40,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, target = _resolve(spark, folder)
     if not file_system.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+    # Joined in the JVM, as a call for each entry would take far longer than the listing.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(target))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
@@ -76,6 +83,37 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return file_system.createNewFile(target)
 
 
+def claim_number(spark: SparkSession, folder: str, number: int) -> bool:
+    """Mark a number as taken, and tell whether it was free. Markers lie in a tree, so that no listing grows long."""
+    return create_marker(spark, f"{folder}/{number // 10**9}/{number // 10**6}/{number}")
+
+
+def highest_claimed(spark: SparkSession, folder: str, levels: int = 3) -> int:
+    """The highest number that ``claim_number`` has marked in a folder, or 0."""
+    names = sorted(map(int, list_names(spark, folder)), reverse=True)
+    found = names if levels == 1 else (highest_claimed(spark, f"{folder}/{name}", levels - 1) for name in names)
+    return next(filter(None, found), 0)
+
+
+def append_beside_others(rows: DataFrame, folder: str, partition: str) -> None:
+    """Append to a partitioned Parquet folder to which other jobs may be writing just now.
+
+    By default all writers of a folder stage their files in one place, which the first to finish removes. A number
+    of its own gives this write a separate one.
+    """
+    attempt = uuid.uuid4().int % 2**31
+    options = {
+        "mapreduce.job.application.attempt.id": attempt,
+        "mapreduce.fileoutputcommitter.cleanup.skipped": True,
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    file_system, staging = _resolve(rows.sparkSession, f"{folder}/_temporary/{attempt}")
+    try:
+        rows.write.options(**options).parquet(folder, mode="append", partitionBy=partition)
+    finally:
+        file_system.delete(staging, True)
+
+
 def _rename(spark: SparkSession, old: str, new: str) -> None:
     file_system, source = _resolve(spark, old)
     if not file_system.rename(source, _resolve(spark, new)[1]):

@@ -81,9 +81,10 @@ def cluster_by_day(rows: DataFrame, time: str | None, order: Sequence[str]) -> D
     Without the shuffle every task would write a file for each day that its late rows touch. Spark splits
     large stretches of time again, so a busy day is not left to one task. Rows without a time share one day.
     """
+    undated = F.date_from_unix_date(F.lit(0))
     if time is None:
-        return rows.withColumn("day", F.date_from_unix_date(F.lit(0))).hint("rebalance")
-    dated = rows.withColumn("day", F.col(time).cast("date"))
+        return rows.withColumn("day", undated).hint("rebalance")
+    dated = rows.withColumn("day", F.coalesce(F.col(time).cast("date"), undated))
     clustered = dated.withColumn("_stretch", floor_to(to_millis(time), _FILE_STRETCH)).hint("rebalance", "_stretch")
     return clustered.drop("_stretch").sortWithinPartitions("day", *order)
 
@@ -93,6 +94,11 @@ def _is_rewrite(generation: int | Column) -> bool | Column:
     return generation % 2 == 1
 
 
+def _generation_and_day(partition: str) -> tuple[int, str]:
+    generation, day = (part.split("=")[1] for part in partition.split("/"))
+    return int(generation), day
+
+
 def _in_days(ranges: Sequence[tuple[str, str]]) -> Column:
     return F.expr(" OR ".join(f"day BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in ranges) or "false")
 
@@ -103,7 +109,7 @@ class KeyedTable:
     SQL users read the view ``namespace.name``, or ``namespace.name_by_day`` to skip files with a filter on ``day``.
     The writes lie in the external table ``namespace.name_log``, partitioned by ``generation`` and ``day``.
     Compaction and expiry start a new generation and drop the partitions that it replaces from the catalog. They
-    delete no files; see ``retired_folders``. One of them may run beside one upsert.
+    delete no files; see ``retired_folders``. One of them at a time may run beside any number of upserts.
     """
 
     def __init__(self, spark: SparkSession, ref: TableRef, layout: Layout):
@@ -118,16 +124,14 @@ class KeyedTable:
         create_namespace(self.spark, self.ref.namespace, self.ref.namespace_location)
         if self.spark.catalog.tableExists(self.ref.identifier):
             self._check_location()
-            self._drop_retired_partitions()
+            self._update_catalog()
             return self
         files.create_folder(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._log} ({self._log_ddl}, generation bigint, day date) "
             f"USING parquet PARTITIONED BY (generation, day) LOCATION {_text(self.location)}"
         )
-        if files.list_names(self.spark, self.location):
-            self.spark.catalog.recoverPartitions(self._log)
-            self._drop_retired_partitions()
+        self._update_catalog()
         if self.layout.time:
             self._create_view(self.ref.sibling("by_day"), "day")
         self._create_view(self.ref)
@@ -144,13 +148,12 @@ class KeyedTable:
             removals = delete.withColumn("deleted", F.lit(True))
             rows = rows.withColumn("deleted", F.lit(False)).unionByName(removals, allowMissingColumns=True)
         version = self.claim_version() if version is None else version
-        generation = self._open_generation()
-        self._append(rows, version, generation)
-        # A rewrite that began meanwhile may have missed the rows, and a repeated write does no harm.
-        while generation != (opened := self._open_generation()):
-            generation = opened
+        # A rewrite that begins meanwhile may miss the rows. They are then written again, which does no harm.
+        written_to = None
+        while written_to != (generation := self._open_generation()):
             self._append(rows, version, generation)
-            self._drop_retired_partitions()
+            written_to = generation
+        self._update_catalog()
 
     def upsert_copies(self, rows: DataFrame, version: int | None = None) -> None:
         """``upsert`` for rows in which a key may repeat, but only with the same values."""
@@ -158,12 +161,12 @@ class KeyedTable:
 
     def last_version(self) -> int:
         """The version that was claimed last, or 0."""
-        return self._highest_marker("_versions")
+        return files.highest_claimed(self.spark, f"{self.location}/_versions")
 
     def claim_version(self) -> int:
         """A version above all that any job has claimed for this table, whatever their clocks said."""
         version = max(now_millis(), self.last_version() + 1)
-        while not files.create_marker(self.spark, f"{self.location}/_versions/{version}"):
+        while not files.claim_number(self.spark, f"{self.location}/_versions", version):
             version += 1
         return version
 
@@ -211,7 +214,8 @@ class KeyedTable:
     def begin_rewrite(self) -> int:
         """A new generation for a compaction or expiry. Upserts from now on go to the one after it."""
         generation = max(now_millis(), self._open_generation()) | 1
-        files.create_marker(self.spark, f"{self.location}/_generations/{generation + 1}")
+        files.claim_number(self.spark, f"{self.location}/_generations", generation + 1)
+        self._update_catalog()
         return generation
 
     def compact(self, first_day: date = date.min, last_day: date = date.max, scope: Column | None = None) -> None:
@@ -238,7 +242,7 @@ class KeyedTable:
 
     def retired_folders(self) -> list[str]:
         """The folders that compaction or expiry has replaced, which the table's owner may delete."""
-        return [f"{self.location}/generation={number}/day={day}" for number, day in self._retired()]
+        return [f"{self.location}/{partition}" for partition, is_live in self._stored().items() if not is_live]
 
     def _append(self, rows: DataFrame, version: int, generation: int) -> None:
         defaults = {"version": version, "deleted": False}
@@ -251,11 +255,7 @@ class KeyedTable:
         ]
         order = self.layout.key if self.layout.sorted_files else ()
         clustered = cluster_by_day(rows.select(*columns), self.layout.time, order)
-        # The generation must be a static partition: as a constant column it makes Spark discard the sort.
-        insert = f"INSERT INTO {self._log} PARTITION (generation = {generation}, day) SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(insert, rows=clustered)
-        # A stream writes from a copy of the session, which would leave this one with an old file listing.
-        self.spark.catalog.refreshTable(self._log)
+        files.append_beside_others(clustered, f"{self.location}/generation={generation}", "day")
 
     def _create_view(self, ref: TableRef, *partitions: str) -> None:
         order = ", ".join(f"{column} DESC" for column in self.layout.order)
@@ -272,18 +272,14 @@ class KeyedTable:
     def _resolve(self, writes: DataFrame) -> DataFrame:
         return self.latest(writes).where(~F.col("deleted"))
 
-    def _highest_marker(self, folder: str) -> int:
-        return max(map(int, files.list_names(self.spark, f"{self.location}/{folder}")), default=0)
-
     def _open_generation(self) -> int:
-        return self._highest_marker("_generations")
+        return files.highest_claimed(self.spark, f"{self.location}/_generations")
 
     def _day_ranges(self, settled: bool) -> list[tuple[str, str]]:
         """The runs of days that consist of one rewrite and nothing else, or the runs of the other days."""
         is_settled: dict[str, bool] = {}
-        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self._log}").collect():
-            generation, day = (part.split("=")[1] for part in partition.split("/"))
-            is_settled[day] = day not in is_settled and _is_rewrite(int(generation))
+        for generation, day in map(_generation_and_day, self._catalogued()):
+            is_settled[day] = day not in is_settled and _is_rewrite(generation)
         runs = (list(days) for state, days in itertools.groupby(sorted(is_settled), is_settled.get) if state == settled)
         return [(days[0], days[-1]) for days in runs]
 
@@ -293,28 +289,40 @@ class KeyedTable:
         self._append(self._resolve(earlier), generation, generation)
         for first_day, last_day in ranges:
             files.create_marker(self.spark, f"{self.location}/_rewrites/{generation}_{first_day}_{last_day}")
-        self._drop_retired_partitions()
+        self._update_catalog()
 
     def _rewrites(self) -> list[tuple[int, str, str]]:
         markers = (name.split("_") for name in files.list_names(self.spark, f"{self.location}/_rewrites"))
         return [(int(generation), first_day, last_day) for generation, first_day, last_day in markers]
 
-    def _retired(self) -> list[tuple[str, str]]:
-        def values(folder: str) -> list[str]:
-            return [name.split("=")[1] for name in files.list_names(self.spark, folder) if "=" in name]
+    def _stored(self) -> dict[str, bool]:
+        """The partition folders, and whether each is live rather than replaced by a rewrite."""
+
+        def subfolders(folder: str) -> list[str]:
+            return [name for name in files.list_names(self.spark, f"{self.location}/{folder}") if "=" in name]
+
+        def is_live(generation: int, day: str) -> bool:
+            return not any(generation < newer and first <= day <= last for newer, first, last in rewrites)
 
         rewrites = self._rewrites()
-        return [
-            (number, day)
-            for number in (values(self.location) if rewrites else [])
-            for day in values(f"{self.location}/generation={number}")
-            if any(int(number) < newer and first <= day <= last for newer, first, last in rewrites)
-        ]
+        partitions = [f"{generation}/{day}" for generation in subfolders("") for day in subfolders(generation)]
+        return {partition: is_live(*_generation_and_day(partition)) for partition in partitions}
+
+    def _catalogued(self) -> set[str]:
+        return {partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self._log}").collect()}
+
+    def _update_catalog(self) -> None:
+        """Make the catalog list just the live partitions, also those that jobs with other catalogs wrote."""
 
-    def _drop_retired_partitions(self) -> None:
-        specs = [f"PARTITION (generation = {number}, day = '{day}')" for number, day in self._retired()]
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self._log} DROP IF EXISTS {', '.join(specs)}")
+        def specs(partitions: set[str]) -> list[str]:
+            return ["PARTITION (generation = {}, day = '{}')".format(*_generation_and_day(p)) for p in partitions]
+
+        listed, live = self._catalogued(), {partition for partition, is_live in self._stored().items() if is_live}
+        if live - listed:
+            self.spark.sql(f"ALTER TABLE {self._log} ADD IF NOT EXISTS {' '.join(specs(live - listed))}")
+        if listed - live:
+            self.spark.sql(f"ALTER TABLE {self._log} DROP IF EXISTS {', '.join(specs(listed - live))}")
+        self.spark.catalog.refreshTable(self._log)
 
     def _check_location(self) -> None:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._log}").collect()

@@ -1,5 +1,7 @@
 """Consumers that read a topic without changing it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,7 @@ from tapeworks.sources import files
 from tapeworks.sources.keyed_table import KeyedTable, Layout, TableRef
 from tapeworks.sources.topics import Topic
 from tapeworks.sources.workspace import cached
+from tapeworks.streaming.repeats import unseen
 from tapeworks.streaming.runner import Batch, StreamSettings, earlier_starts, start_batches
 
 CONSOLE = "console"
@@ -29,10 +32,10 @@ POSITIONS = Layout(
 )
 
 
-def _opened(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The key and envelope of each record that is not among the ``seen``, once. Other offsets' files are skipped."""
-    nearby = seen.where(F.col("msg_offset").between(*rows.select(F.min("msg_offset"), F.max("msg_offset")).first()))
-    fresh = records.distinct_payloads(rows, "msg_key").join(nearby, list(RECORD_KEY), "left_anti")
+def _opened(rows: DataFrame, batch: Batch, history: Callable[[], DataFrame]) -> DataFrame:
+    """The key and envelope of each record that is not in the history, once."""
+    new = unseen(rows, batch, RECORD_KEY, "msg_offset", "msg_partition", history)
+    fresh = records.distinct_payloads(new, "msg_key")
     return records.decode(fresh).select(*RECORD_KEY, records.key_hex(), "is_decodable", "msg_type", "msg_data")
 
 
@@ -47,24 +50,22 @@ def replay(spark: SparkSession, topic: Topic, output: str, settings: StreamSetti
     """
     shown = f"{settings.checkpoint}/printed" if output == CONSOLE else output
 
-    def append(rows: DataFrame, batch: Batch) -> None:
-        files.append_once(_opened(rows, read_replay(spark, shown)), shown, batch.label)
-
     def show(rows: DataFrame, batch: Batch) -> None:
-        lines = _opened(rows, read_replay(spark, shown)).select(F.to_json(F.struct("*"))).hint("rebalance")
-        for (line,) in lines.toLocalIterator():
-            print(line)
-        files.append_once(rows.select(*RECORD_KEY), shown, batch.label)
+        with cached(records.payloads(rows, "msg_key")) as rows:
+            opened = _opened(rows, batch, lambda: read_replay(spark, shown))
+            if output == CONSOLE:
+                for (line,) in opened.select(F.to_json(F.struct("*"))).hint("rebalance").toLocalIterator():
+                    print(line)
+            files.append_once(rows.select(*RECORD_KEY) if output == CONSOLE else opened, shown, batch.label)
 
     files.create_folder(spark, shown)
-    stream = topic.stream(spark, "earliest", settings.files_per_batch)
-    return start_batches(stream, show if output == CONSOLE else append, settings)
+    return start_batches(topic.stream(spark, "earliest", settings.files_per_batch), show, settings)
 
 
 class ConsumerGroup:
     """A named consumer, which delivers each record to a table once and remembers how far it has read.
 
-    Several groups may share the table. Each has a checkpoint beside it, from which a restart reads only new records.
+    Groups may take turns on one table. Each has a checkpoint beside it, from which a restart reads only new records.
     """
 
     def __init__(self, spark: SparkSession, name: str, ref: TableRef):
@@ -97,8 +98,11 @@ class ConsumerGroup:
 
         def deliver(rows: DataFrame, batch: Batch) -> None:
             labels = {"group_name": F.lit(self.name), "run_no": F.lit(batch.run_no)}
+            earlier = self._is_mine & (F.col("version") < batch.version)
+            if settings.compacts_before(batch):
+                self._positions.compact()
             with cached(records.payloads(rows, "msg_key")) as rows:
-                opened = _opened(rows, self.deliveries.writes(self._is_mine & (F.col("version") < batch.version)))
+                opened = _opened(rows, batch, lambda: self.deliveries.writes(earlier))
                 opened = opened.join(broadcast_if_small(starts), "msg_partition", "left")
                 self.deliveries.upsert(opened.fillna({"started_from": "earliest"}).withColumns(labels), batch.version)
                 reached = offsets.partition_bounds(rows).withColumnRenamed("end_offset", "next_offset")

@@ -44,7 +44,7 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, settings: StreamSettings, output_mode: str = "append") -> StreamingQuery:
         def write(rows: DataFrame, batch: Batch) -> None:
-            if batch.batch_id and batch.batch_id % settings.compact_every == 0:
+            if settings.compacts_before(batch):
                 self.compact(batch)
             self.update(rows, batch)
 

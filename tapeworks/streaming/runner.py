@@ -63,6 +63,9 @@ class StreamSettings:
         """The settings for one of a job's several queries."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def compacts_before(self, batch: "Batch") -> bool:
+        return batch.batch_id > 0 and batch.batch_id % self.compact_every == 0
+
 
 @dataclass(frozen=True)
 class Batch:

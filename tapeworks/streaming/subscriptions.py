@@ -5,10 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapeworks.operators import symbols, trades
 from tapeworks.operators.trades import ARRIVAL, READABLE_NAMES
-from tapeworks.plans.spans import TimeSpans
 from tapeworks.sources import files
 from tapeworks.sources.landed import SYMBOL_LOOKUPS, WATCHLIST
 from tapeworks.sources.workspace import cached
+from tapeworks.streaming.repeats import unseen
 from tapeworks.streaming.runner import Batch, StreamSettings, start_batches
 
 PASSED_TRADES = (
@@ -33,10 +33,8 @@ def pass_subscribed(
     def write(rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         landed = SYMBOL_LOOKUPS.read(spark, lookups)
-        # Copies of a tick share its arrival time, so only files around this batch's times can hold one.
-        nearby = TimeSpans.around(rows, "received_at").overlap("received_at", "received_at")
-        distinct = trades.distinct_ticks(rows, "received_at", *READABLE_NAMES)
-        fresh = distinct.join(read_passed(spark, output).where(nearby), list(ARRIVAL), "left_anti")
+        new = unseen(rows, batch, ARRIVAL, "seq", None, lambda: read_passed(spark, output))
+        fresh = trades.distinct_ticks(new, "received_at", *READABLE_NAMES)
         with cached(symbols.with_session(fresh, landed)) as placed:
             asked = landed.where(symbols.in_session_range(placed, "session_id"))
             subscribed = symbols.session_subscriptions(WATCHLIST.read(spark, watchlist), asked)

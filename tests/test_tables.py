@@ -3,6 +3,7 @@
 import glob
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -162,6 +163,21 @@ def test_a_write_during_a_compaction_is_not_lost(spark, table, monkeypatch, inte
         assert_same_rows(view.read(), [row(3), row(3, 1, price=2.0)])
 
 
+def test_writers_and_a_compaction_may_run_at_the_same_time(spark, table):
+    load(table, row(3))
+    with ThreadPoolExecutor() as pool:
+        writers = [pool.submit(table.upsert, frame_of(spark, STORED_TRADES, [row(3, hour)])) for hour in range(1, 7)]
+        for job in [pool.submit(table.compact), *writers]:
+            job.result()
+    assert_same_rows(table.read(), [row(3, hour) for hour in range(7)])
+
+
+def test_a_compaction_keeps_what_a_job_with_another_catalog_wrote(table):
+    load(reopened(load(table, row(3), row(5))), row(4))
+    table.compact()
+    assert_same_rows(table.read(), [row(3), row(4), row(5)])
+
+
 def test_a_compaction_that_stops_midway_doubles_nothing(table, monkeypatch):
     load(load(table, row(3)), row(3, price=2.0))
     with monkeypatch.context() as patch, pytest.raises(OSError):
