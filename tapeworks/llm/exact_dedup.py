@@ -120,6 +120,7 @@ class HashIndex:
         overflow = self.entries.where(F.col("page") > 0)
         heads = overflow.where("head")
         merged = heads.groupBy("hash", "key").agg(F.min("rank").alias("best"), F.sum("group_size").alias("group_size"))
+        merged = broadcast_if_small(materialize(merged))
         verdicts = heads.select("hash", "key", "page", "link").join(merged, ["hash", "key"]).drop("key")
         judged = overflow.drop("keep_id", "group_size").join(verdicts, ["hash", "page", "link"])
         judged = judged.withColumns(
