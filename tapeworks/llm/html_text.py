@@ -37,8 +37,8 @@ _FURNITURE_NAMES = frozenset(
     "cookie cookies consent notice alert popup modal newsletter subscribe signup login share social comment comments "
     "replies disqus".split()
 )
-# A name with one of these words describes the page around an element, as in "has-sidebar".
-_STATE_NAMES = frozenset("has with without no".split())
+# A name with one of these words does not say what the element is, as in "has-sidebar" or "tag-social".
+_STATE_NAMES = frozenset("has with without no tag category".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""", re.S

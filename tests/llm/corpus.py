@@ -6,7 +6,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "naïve 😀 𝒳 two three", " lead and trail ", "a\x00b"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "naïve 😀 𝒳\N{NO-BREAK SPACE}two three", " lead and trail ", "a\x00b"]
 # Names that the operators use for columns of their own.
 CLASHING = "id row key hash rank head page shard cell luck kept size label digest place tokens probability".split()
 

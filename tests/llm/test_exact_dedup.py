@@ -21,7 +21,7 @@ def assert_matches_sql(found, docs) -> None:
 @pytest.fixture(scope="module")
 def docs(spark):
     chance = random.Random(5)
-    texts = [*ODD_TEXTS, "a b", "ab ", "a b", "A b", "long " * 3_000, "long" * 3_000]
+    texts = [*ODD_TEXTS, "a b", "ab ", "a\N{NO-BREAK SPACE}b", "A b", "long " * 3_000, "long" * 3_000]
     texts += [" ".join(prose(chance, 20)) for _ in range(600)]
     texts += ["the hot text" + " " * chance.randrange(4) for _ in range(400)]
     return documents(spark, [*enumerate(texts), (3, "one"), (None, "one"), (None, "alone"), *[(900, texts[900])] * 3])

@@ -22,9 +22,9 @@ MENU = "<div><ul>" + "<li><a href='/x'>A menu entry with several words</a>" * 20
         f"<title>T</title><header><h1>Site</h1></header><article>{BODY}</article><footer>{LONG}</footer>",
         f"{MENU}<div><div>Buy now</div></div><div><div>{BODY}</div></div><div><div>All rights reserved</div></div>",
         f"<div class='cookie-notice'>{LONG}</div><div id=content>{BODY}</div><div id='comments'><p>{LONG}</p></div>",
-        f"<main>{BODY}<aside>{LONG}</aside><form>Your name <input></form><section class=comments>{LONG}</section></main>",
+        f"<main>{BODY}<aside>{LONG}</aside><form>Name <input></form><section class=comments>{LONG}</section></main>",
         f"<article><header><h1>Title</h1></header><p>{LONG}<div class='ad'>{LONG}</div><p>Short.</article>",
-        f"<body class='sidebar'><form><div class='has-sidebar'>{BODY}</div><p hidden>{LONG}</p></form></body>",
+        f"<body class='sidebar'><form><div class='has-sidebar tag-ads'>{BODY}</div><p hidden>{LONG}</p></form></body>",
         f"<script>var x = '</p><article>';</script><style>p{{}}</style><!-- <p>{LONG} --><div title='a>b'>{BODY}",
     ],
 )

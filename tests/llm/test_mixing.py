@@ -61,7 +61,8 @@ def test_a_scarce_source_is_taken_whole_and_the_others_make_up_for_it(docs):
 
 
 def test_odd_rows_keep_their_columns_and_a_rerun_agrees(spark):
-    rows = [*enumerate([*ODD_TEXTS, "extraordinarily " * 100_000, *["some words"] * 50]), (20, "some words"), (None, "x")]
+    texts = [*ODD_TEXTS, "extraordinarily " * 100_000, *["some words"] * 50]
+    rows = [*enumerate(texts), (20, "some words"), (None, "x")]
     docs = documents(spark, rows).withColumns({"source": F.lit(None), "lang": F.when(F.col("doc_id") > 9, "en")})
     mixture = queries.training_mixture(docs)
     sample, decisions = mixture.sample(docs), mixture.decisions(docs).collect()

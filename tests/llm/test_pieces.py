@@ -18,7 +18,7 @@ def library() -> SentencePieceProcessor:
 
 def test_ids_and_decoded_texts_equal_the_library(spark, sample_dir, library):
     chance = random.Random(2)
-    alphabet = [" ", " ", "  ", "▁", "\n", "\r", "\t", "the", "ing", ";", "é", "😀", "<s>", "</s>", "漢", " ", "7"]
+    alphabet = [*"  ▁\n\r\t\xa0;é😀漢7", "  ", "the", "ing", "<s>", "</s>"]
     texts = [*ODD_TEXTS, " ", "▁", "a ", " " * 100, "x" * 50_000, " ".join(prose(chance, 100_000))]
     texts += ["".join(chance.choices(alphabet, k=chance.randrange(25))) for _ in range(2_000)]
     texts += [row.text for row in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()]

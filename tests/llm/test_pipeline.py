@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tapeworks.llm import fingerprints, html_text, near_dedup, pieces, queries, substring_dedup, toxicity
+from tapeworks.llm.__main__ import main
 from tapeworks.llm.personal import detector, examples
 from tapeworks.llm.rows import join_groups
 from tapeworks.sources.workspace import materialize
@@ -51,6 +52,11 @@ def test_empty_tables_pass_through(spark, sample_dir, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def test_the_command_line_writes_a_result(spark, sample_dir, tmp_path):
+    main(["extract_main_text", "--data-dir", sample_dir, "--output", f"{tmp_path}/articles"])
+    assert spark.read.parquet(f"{tmp_path}/articles").count() == queries.read_table(spark, sample_dir, "pages").count()
+
+
 def test_rows_meet_their_group_whether_it_is_broadcast_or_not(spark):
     rows = spark.range(45_000).withColumn("group", F.greatest(F.lit(0), F.col("id") - 15_000))
     joined = join_groups(rows, rows.groupBy("group").count(), "group", "count")

@@ -44,7 +44,7 @@ def secrets(scanner: SecretScanner, docs) -> list[list[tuple]]:
 
 def test_known_formats_match_a_plain_search(spark, scanner):
     chance = random.Random(9)
-    parts = ["token", "API_KEY", "Passwd", "ſecret", "=", ": ", '"', " ", "😀", "AKIA", "ABCD1234", "0123456789abcdef", "x"]
+    parts = [*'=" 😀x', ": ", "token", "API_KEY", "Passwd", "ſecret", "AKIA", "ABCD1234", "0123456789abcdef"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(1_500)]
     texts += [*ODD_TEXTS, "token=token= abcdefghi", f"é {'ab' * 16} " * 3_000, "f" * 200_000]
     found = secrets(scanner, documents(spark, [*texts, (None, texts[0]), (0, texts[0])]))
