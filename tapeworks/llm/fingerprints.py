@@ -5,9 +5,10 @@ learn the same phrases, so the Jaccard similarity of the phrase sets behaves lik
 fingerprint holds the lowest hashes of the set, from which that similarity is estimated.
 """
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,34 +18,35 @@ from tapeworks.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 SIGNATURE_SIZE = 128
-_BYTES = [bytes([value]) for value in range(256)]
+# Checksums of similar phrases are related; an odd multiplier scatters them.
+_SCATTER = np.uint32(0x9E3779B1)
 
 
-def phrases(data: bytes) -> set[bytes]:
-    """Read the bytes from left to right, and end a phrase as soon as it is new."""
-    known: set[bytes] = set()
-    phrase, single = b"", _BYTES
-    for value in data:
-        phrase += single[value]
+def phrases(text: str) -> set[str]:
+    """Read the characters from left to right, and end a phrase as soon as it is new."""
+    known: set[str] = set()
+    phrase = ""
+    for char in text:
+        phrase += char
         if phrase not in known:
             known.add(phrase)
-            phrase = b""
+            phrase = ""
     return known
 
 
-def _signature(data: bytes, size: int) -> np.ndarray:
-    known = phrases(data)
-    hashes = np.sort(np.fromiter(map(xxhash.xxh32_intdigest, known), np.uint32, len(known)).view(np.int32))
+def _signature(text: str, size: int) -> np.ndarray:
+    checksums = np.fromiter(map(zlib.crc32, map(str.encode, phrases(text))), np.uint32)
+    hashes = np.sort((checksums * _SCATTER).view(np.int32))
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]][: size - 1]])
 
 
 def fingerprint(text: Column, size: int = SIGNATURE_SIZE) -> Column:
-    """The ``size`` lowest 32-bit hashes of the phrases of a text's UTF-8 bytes, in rising order."""
+    """The ``size`` lowest 32-bit hashes of a text's phrases, in rising order."""
 
     def sign_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([_signature(data.as_py() or b"", size) for data in texts], pa.list_(pa.int32()))
+        return pa.array([_signature(value.as_py() or "", size) for value in texts], pa.list_(pa.int32()))
 
-    return F.arrow_udf(sign_batch, "array<int>")(text.cast("binary"))
+    return F.arrow_udf(sign_batch, "array<int>")(text)
 
 
 def likeness(one: Column, other: Column, size: int = SIGNATURE_SIZE) -> Column:

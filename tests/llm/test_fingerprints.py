@@ -8,7 +8,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
 def test_a_phrase_ends_as_soon_as_it_is_new():
-    assert phrases(b"aababcaab") == {b"a", b"ab", b"abc", b"aa", b"b"}
+    assert phrases("aababcaab") == {"a", "ab", "abc", "aa", "b"}
 
 
 def test_likeness_estimates_the_jaccard_similarity_of_the_phrase_sets(spark):
@@ -18,7 +18,7 @@ def test_likeness_estimates_the_jaccard_similarity_of_the_phrase_sets(spark):
     pairs += [(text, text), ("abc", "abd"), ("abc", "")]
     rows = spark.createDataFrame(pairs, "one string, other string")
     found = rows.select(likeness(fingerprint(F.col("one")), fingerprint(F.col("other")))).collect()
-    sets = [(phrases(one.encode()), phrases(other.encode())) for one, other in pairs]
+    sets = [(phrases(one), phrases(other)) for one, other in pairs]
     assert [row[0] for row in found] == pytest.approx([len(a & b) / len(a | b) for a, b in sets], abs=0.12)
     assert [row[0] for row in found[-3:]] == [1.0, 0.5, 0.0]
 
