@@ -17,6 +17,8 @@ from tapeworks.plans.joins import broadcast_if_small
 from tapeworks.sources.workspace import materialize
 
 _SWEEPS_PER_JOB = 4
+# Targets that contradict each other could pull the rates back and forth for ever, so late sweeps take shorter steps.
+_FULL_STRIDE_JOBS = 10
 _CELLS_PER_TASK = 500_000
 # The rate of a cell that is used up keeps rising while its target is out of reach; this keeps it finite.
 _MAX_RATE = 1e12
@@ -73,14 +75,14 @@ def _targets(cells: DataFrame, name: str, marginal: Marginal, budget: float) ->
         scale = raised
 
 
-def _sweep(cells: DataFrame, names: list[str]) -> DataFrame:
-    """Rake the rates to each dimension in turn, and note the probabilities from before."""
+def _sweep(cells: DataFrame, names: list[str], stride: float) -> DataFrame:
+    """Rake the rates to each dimension in turn, or ``stride`` of the way, and note the probabilities from before."""
     probability = F.least("rate", F.lit(1.0))
     cells = cells.withColumn("before", probability)
     for place, name in enumerate(names):
         expected = F.sum(F.col("tokens") * probability).over(Window.partitionBy(F.col("cell")[name]))
         factor = F.coalesce(F.try_divide(F.col("targets")[place], expected), F.lit(0.0))
-        cells = cells.withColumn("rate", F.least(F.col("rate") * factor, F.lit(_MAX_RATE)))
+        cells = cells.withColumn("rate", F.least(F.col("rate") * factor**stride, F.lit(_MAX_RATE)))
     return cells.withColumn("probability", probability)
 
 
@@ -120,10 +122,10 @@ class Mixture:
             targets = _targets(cells.coalesce(tasks), name, marginal, budget)
             raked = raked.join(targets, F.col("cell")[name].eqNullSafe(F.col("value")))
             raked = raked.select("cell", "tokens", "rate", F.array_append("targets", F.col("target")).alias("targets"))
-        while True:
+        for job in itertools.count(1):
             raked = raked.coalesce(tasks)
             for _ in range(_SWEEPS_PER_JOB):
-                raked = _sweep(raked, list(marginals))
+                raked = _sweep(raked, list(marginals), min(1.0, _FULL_STRIDE_JOBS / job))
             raked = materialize(raked)
             moved = raked.select(F.sum(F.col("tokens") * F.abs(F.col("probability") - F.col("before")))).first()[0]
             if (moved or 0) <= tolerance * budget:
