@@ -4,6 +4,9 @@ Each distinct text has a path of minimum hashes in every tree. Sorted by path, t
 trie: the texts under a node lie side by side. The prefix that must match is shortened from the whole path until the
 target recall is reached on this corpus. Texts under one node are then verified exactly, in tiles of bounded size
 that return link counts and spanning trees, never pairs.
+
+A crowd of near copies is first measured against its centre, the shingles that most of a few of its texts hold. That
+alone proves all texts close to the centre similar to each other, so this core is linked in linear time.
 """
 
 import hashlib
@@ -12,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +33,24 @@ _LEVELS = 8
 _SIGNING_BYTES = 1024 * 1024
 _TEXTS_PER_BLOCK = 500
 _SHINGLES_PER_PRODUCT = 4096
+# The texts that vote on the centre of a crowd. A poor centre only leaves more of the crowd to the tiles.
+_PANEL_SEATS = 7
 
 
 def _digest(text: pa.Scalar) -> bytes:
     return hashlib.sha256(b" ".join(text.as_buffer().to_pybytes().split())).digest()
 
 
+def _as_signed(rows: pa.Table) -> pa.Table:
+    """One row for each id: where several texts share an id, the one that was signed."""
+    places = {
+        row_id: place
+        for place, (row_id, text, digest) in enumerate(zip(rows["id"].to_pylist(), rows["text"], rows["digest"]))
+        if _digest(text) == digest.as_py()
+    }
+    return rows.take(list(places.values()))
+
+
 def _differing_labels(one: Column, other: Column) -> Column:
     masks = (F.shiftleft(F.lit(0xFF).cast("long"), 8 * level) for level in range(_LEVELS))
     return sum((one.bitwiseXOR(other).bitwiseAND(mask) != 0).cast("int") for mask in masks)
@@ -92,14 +108,32 @@ class Forest:
             digests = pa.array(map(_digest, docs["text"]), pa.binary())
             yield pa.record_batch({"doc_id": docs["doc_id"], "digest": digests, "size": sizes, "paths": paths})
 
-    def _similarities(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Exact Jaccard similarities between two sets of the texts. Shingles are compared by their words."""
+    def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct pairs of a shingle and a text that holds it. Shingles are compared by their words."""
         words = Words(texts, pad_to=self.shingle_words)
         starts = words.window_starts(self.shingle_words)
         shingles = words.codes[starts].astype(np.int64)
         for step in range(1, self.shingle_words):
             _, shingles = np.unique(shingles * len(words.vocabulary) + words.codes[starts + step], return_inverse=True)
-        shingles, holders = np.divmod(np.unique(shingles * len(texts) + words.text_at(starts)), len(texts))
+        return np.divmod(np.unique(shingles * len(texts) + words.text_at(starts)), len(texts))
+
+    def find_core(self, block: pa.Table) -> pa.Table:
+        """The ids of a block's texts that are so close to the centre that any two such texts reach the threshold.
+
+        Two texts share at least the centre less what each is missing, and hold at most the centre plus what each
+        has extra. A text is in the core if it takes at most half of the room that this leaves above the threshold.
+        """
+        panel, members = _as_signed(block.filter(pc.field("panel"))), _as_signed(block.filter(~pc.field("panel")))
+        shingles, holders = self._shingle_sets(pa.concat_tables([panel, members])["text"].combine_chunks())
+        centre = 2 * np.bincount(shingles, holders < len(panel)) > len(panel)
+        common = np.bincount(holders, centre[shingles])
+        missing, extra = centre.sum() - common, np.bincount(holders) - common
+        close = (centre.sum() - 2 * missing) / (centre.sum() + 2 * extra) >= self.threshold
+        return members.select(["id"]).filter(close[len(panel) :])
+
+    def _similarities(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Exact Jaccard similarities between two sets of the texts."""
+        shingles, holders = self._shingle_sets(texts)
         sizes = np.bincount(holders)
 
         shared = np.bincount(shingles) > 1
@@ -114,12 +148,7 @@ class Forest:
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """For each text with links in a tile: how many documents it links to there, and the root of its tree."""
-        signed = {
-            row_id: place
-            for place, (row_id, text, digest) in enumerate(zip(tile["id"].to_pylist(), tile["text"], tile["digest"]))
-            if _digest(text) == digest.as_py()
-        }
-        tile = tile.take(list(signed.values()))
+        tile = _as_signed(tile)
         ids, copies, block = (tile[name].to_numpy() for name in ("id", "copies", "block"))
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
@@ -153,31 +182,74 @@ def _likely_links(leaves: DataFrame, texts: DataFrame, forest: Forest) -> list[t
     return [(max(share - error, forest.threshold), n) for share, n in counts if share + error >= forest.threshold]
 
 
-def _blocks(members: DataFrame, texts: DataFrame, limit: int) -> DataFrame:
-    """Put each text into one block of bounded size, if possible with the texts that it shares nodes with."""
+def _members(leaves: DataFrame, depth: int) -> DataFrame:
+    """The texts under each ``node`` at ``depth`` that has several, with the lowest id among them as ``leader``."""
+    members = leaves.select(F.xxhash64("tree", F.shiftright("path", 8 * (_LEVELS - depth))).alias("node"), "id")
+    nodes = members.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("crowd"))
+    return materialize(join_groups(members, nodes.where(F.col("crowd") > 1), "node", "crowd"))
+
+
+def _with_text(seats: DataFrame, docs: DataFrame) -> DataFrame:
+    wanted = docs.withColumnRenamed("doc_id", "id").join(broadcast_if_small(seats.select("id")), "id", "left_semi")
+    return seats.join(wanted, "id")
+
+
+def _cores(crowds: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
+    """The ids in the core of each crowd. All blocks of a crowd get the same panel, and so find the same centre."""
+    voters = crowds.groupBy("home", F.pmod(F.hash("id"), F.lit(_PANEL_SEATS)))
+    panels = voters.agg(F.min(F.struct("id", "digest")).alias("voter"))
+    visits = crowds.select("home", "block").distinct().join(panels, "home").select("block", "voter.*", F.lit(True))
+    seats = materialize(crowds.select("block", "id", "digest", F.lit(False).alias("panel")).union(visits))
+    return _with_text(seats, docs).groupBy("block").applyInArrow(lambda block: forest.find_core(block), "id long")
+
+
+def _blocks(members: DataFrame, texts: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
+    """Put each text into one block of bounded size, if possible with the texts that it shares nodes with.
+
+    Texts with the same ``home`` belong together. They are a crowd if they fill several blocks, and then those in
+    its ``core`` get blocks of their own.
+    """
+    limit = forest.block_shingles
     weight = F.greatest("size", F.lit(limit // _TEXTS_PER_BLOCK))
+
+    def deal(rows: DataFrame) -> DataFrame:
+        rows = rows.select("id", "digest", "copies", "size", "home", F.struct("home", "core").alias("circle"))
+        loads = rows.groupBy("circle").agg(F.sum(weight).alias("load"))
+        block = F.xxhash64("circle", F.pmod(F.xxhash64("id"), F.ceil(F.col("load") / limit)))
+        return materialize(join_groups(rows, loads, "circle", "load").withColumn("block", block))
+
     homes = materialize(members.groupBy("id").agg(F.min("leader").alias("home")).join(texts.drop("paths"), "id"))
-    loads = homes.groupBy("home").agg(F.sum(weight).alias("load"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.ceil(F.col("load") / limit)))
-    return materialize(join_groups(homes, loads, "home", "load").select("id", "digest", "copies", block.alias("block")))
+    blocks = deal(homes.withColumn("core", F.lit(False)))
+    crowds = blocks.where(F.col("load") > limit)
+    if crowds.isEmpty():
+        return blocks
+    cores = _cores(crowds, docs, forest).withColumn("core", F.lit(True))
+    crowds = materialize(crowds.join(cores, "id", "left").fillna({"core": False}))
+    return blocks.where(F.col("load") <= limit).unionByName(deal(crowds))
 
 
-def _tiles(leaves: DataFrame, texts: DataFrame, depth: int, forest: Forest) -> DataFrame:
+def _core_links(blocks: DataFrame) -> DataFrame:
+    """What the tiles would find within the cores: each text links to all documents of the others."""
+    cored = blocks.where("circle.core").select("home", "id", "copies")
+    totals = F.min("id").alias("root"), F.sum("copies").alias("documents"), F.count("*").alias("texts")
+    linked = join_groups(cored, cored.groupBy("home").agg(*totals), "home", "texts")
+    return linked.select("id", "root", (F.col("documents") - F.col("copies")).alias("links"))
+
+
+def _tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """Seat each text in the tile (``low``, ``high``) of its own block and every block that it shares a node with.
 
-    However many trees bring two texts together, they meet in one tile.
+    However many trees bring two texts together, they meet in one tile, or in none if they are of the same core.
     """
-    members = leaves.select(F.xxhash64("tree", F.shiftright("path", 8 * (_LEVELS - depth))).alias("node"), "id")
-    nodes = members.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("crowd"))
-    members = materialize(join_groups(members, nodes.where(F.col("crowd") > 1), "node", "crowd"))
-    blocks = _blocks(members, texts, forest.block_shingles)
-
-    parties = members.join(blocks.select("id", "block"), "id").groupBy("node", "block")
+    parties = members.join(blocks.select("id", "circle", "block"), "id").groupBy("node", "circle", "block")
     parties = materialize(parties.agg(F.collect_list("id").alias("ids")))
-    meetings = parties.join(parties.select("node", F.col("block").alias("other")), "node")
+    hosts = parties.select("node", F.col("circle").alias("host"), F.col("block").alias("other"))
+    unsettled = ~F.col("circle.core") | (F.col("circle") != F.col("host"))
+    meetings = parties.join(hosts.drop("other").distinct(), "node").where(unsettled).join(hosts, ["node", "host"])
     guests = meetings.groupBy("block", "other").agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
     tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return materialize(guests.select(*tile, F.explode("ids").alias("id")).join(blocks, "id"))
+    seats = guests.select(*tile, F.explode("ids").alias("id"))
+    return materialize(seats.join(blocks.select("id", "digest", "copies", "block"), "id"))
 
 
 def _classes(found: DataFrame) -> DataFrame:
@@ -196,8 +268,8 @@ def similarity_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     blank texts link to each other and to nothing else. Rows that share an id count once, with the text of the lowest
     digest; rows without an id are left out; other columns are ignored.
 
-    Copies cost no comparison. Counting the links among n different texts that are all alike takes n * n steps of a
-    matrix product, which the tiles spread over tasks.
+    Copies cost no comparison, and the texts in the core of a crowd one each. Only a text at the edge of a crowd,
+    whose links could go either way, is compared with all of it, in matrix products that the tiles spread over tasks.
     """
     safe_depth = forest.shorten([(forest.threshold, 1)])
     docs = ids_and_texts(docs).dropna(subset="doc_id")
@@ -209,10 +281,11 @@ def similarity_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
     leaves = _plant(texts, safe_depth)
     likely = _likely_links(leaves, texts, forest)
-    seats = _tiles(leaves, texts, forest.shorten(likely) if likely else safe_depth, forest)
-    seated = docs.withColumnRenamed("doc_id", "id").join(broadcast_if_small(seats.select("id")), "id", "left_semi")
-    tiles = seats.join(seated, "id").groupBy("low", "high")
-    found = materialize(tiles.applyInArrow(lambda tile: forest.verify(tile), "id long, root long, links long"))
+    members = _members(leaves, forest.shorten(likely) if likely else safe_depth)
+    blocks = _blocks(members, texts, docs, forest)
+    tiles = _with_text(_tiles(members, blocks), docs).groupBy("low", "high")
+    verified = tiles.applyInArrow(lambda tile: forest.verify(tile), "id long, root long, links long")
+    found = materialize(verified.union(_core_links(blocks)))
 
     verdicts = texts.join(_classes(found), "id", "left").select(
         "digest",
@@ -220,5 +293,5 @@ def similarity_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
         F.coalesce("class_id", "id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    members = join_groups(signed.select("doc_id", "digest"), materialize(verdicts), "digest", "copies")
-    return members.select("doc_id", "class_id", "n_links")
+    judged = join_groups(signed.select("doc_id", "digest"), materialize(verdicts), "digest", "copies")
+    return judged.select("doc_id", "class_id", "n_links")

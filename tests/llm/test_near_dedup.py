@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tapeworks.llm import near_dedup
 from tapeworks.llm.near_dedup import Forest, similarity_join
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
@@ -42,6 +43,33 @@ def test_classes_and_links_match_brute_force(spark, sample_dir):
     assert set(map(tuple, found)) == brute_force(texts)
 
 
+def test_the_core_of_a_crowd_is_linked_without_tiles(spark, monkeypatch):
+    chance = random.Random(5)
+    base = prose(chance, 200)
+    texts = {i: " ".join([*base[: i % 200], f"edit{i}", *base[i % 200 + 1 :]]) for i in range(1_500)}
+    rows = [*texts.items(), *((2_000 + i, texts[i]) for i in range(100)), (0, texts[0])]
+
+    seated, tiles = [], near_dedup._tiles
+    monkeypatch.setattr(near_dedup, "_tiles", lambda *arguments: seated.append(tiles(*arguments)) or seated[0])
+    found = similarity_join(documents(spark, rows), Forest(block_shingles=10_000)).collect()
+    assert Counter((row.class_id, row.n_links) for row in found) == {(0, 1_599): 1_600}
+    assert seated[0].isEmpty()
+
+
+def test_cores_edges_and_neighbouring_crowds_match_brute_force(spark):
+    chance = random.Random(6)
+    one = prose(chance, 200)
+    lists = []
+    for base in (one, one[:180] + prose(chance, 20)):
+        for _ in range(70):
+            edits = chance.sample(range(200), chance.choice([1, 1, 2, 2, 3, 5]))
+            lists.append([f"edit{len(lists)}" if place in edits else word for place, word in enumerate(base)])
+    chance.shuffle(lists)
+    texts = dict(enumerate(map(" ".join, lists + lists[:10])))
+    found = similarity_join(documents(spark, list(texts.items())), Forest(block_shingles=3_000)).collect()
+    assert set(map(tuple, found)) == brute_force(texts)
+
+
 def test_the_prefix_is_shortened_only_as_far_as_the_recall_needs():
     forest = Forest()
     assert [forest.shorten([(similarity, 10)]) for similarity in (0.95, 0.83, 0.8)] == [8, 7, 6]
