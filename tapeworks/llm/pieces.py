@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tapeworks.llm.shards import (
-    SHARD_BYTES,
     Shards,
     answer_places,
     by_owner,
@@ -119,7 +118,7 @@ def encode(
     add_start: bool = False,
     add_end: bool = True,
     round_trip: bool = False,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of each input row, exactly as the SentencePiece library gives them.
 

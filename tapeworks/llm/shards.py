@@ -1,11 +1,12 @@
 """Corpus-wide lookups of per-word keys, without a shuffled row for every word.
 
-Documents are grouped into shards by a hash of their id, and keys among as many owners by a hash of the key. A shard
+Documents are grouped into shards by a hash of the row, and keys among as many owners by a hash of the key. A shard
 sends each owner its distinct keys as one row, the owner answers, and the answers are cogrouped with the shard
 again. A key that fills a third of the corpus thus reaches its owner once per shard. Every row depends only on
 which documents exist, not on their order, so tasks that are run again give the same rows.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
@@ -22,8 +23,11 @@ from tapeworks.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A task needs about twenty times this much memory. Larger shards put more keys into each shuffled row.
-SHARD_BYTES = 8 * 1024 * 1024
+# A task needs about twenty times its shard's size in memory.
+_MIN_SHARD_BYTES = 8 * 1024 * 1024
+_MAX_SHARD_BYTES = 256 * 1024 * 1024
+# The text whose keys should share a shuffled row: about a hundred words.
+_TEXT_BYTES_PER_MESSAGE = 640
 _ROW_OVERHEAD_BYTES = 32
 _MESSAGE = "shard int, sender int, step int, payload binary"
 
@@ -31,6 +35,15 @@ Question = Callable[..., Iterable[tuple[int, bytes]]]
 Answer = Callable[[list[bytes]], Iterable[bytes]]
 
 
+def shard_size(corpus_bytes: int) -> int:
+    """The bytes of a shard: 8 MB up to a corpus of 100 GB, rising to 256 MB at 100 TB.
+
+    Each shard writes to as many owners as there are shards. Its size must grow with the square root of the corpus
+    for those rows to stay full, and for their number to grow no faster than the corpus.
+    """
+    return min(max(math.isqrt(corpus_bytes * _TEXT_BYTES_PER_MESSAGE), _MIN_SHARD_BYTES), _MAX_SHARD_BYTES)
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     lengths = np.array([len(array) for array in arrays], np.uint32)
     return zstandard.compress(b"".join(array.tobytes() for array in (lengths, *arrays)))
@@ -110,13 +123,16 @@ def _ask(question: Question, step: int, shard: int, docs: pa.RecordBatch, *answe
 
 
 class Shards:
-    """The documents in ``count`` shards of about ``shard_bytes``, shuffled once and read again by every step."""
+    """The documents in ``count`` shards, shuffled once and read again by every step.
+
+    A shard holds about ``shard_bytes``, by default the ``shard_size`` that suits the corpus.
+    """
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
+    def __init__(self, docs: DataFrame, shard_bytes: int | None = None):
         docs = ids_and_texts(docs)
         size = docs.select(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-        self.count = max(size // shard_bytes + 1, shuffle_partitions(docs))
-        numbered = docs.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(self.count)))
+        self.count = max(size // (shard_bytes or shard_size(size)) + 1, shuffle_partitions(docs))
+        numbered = docs.withColumn("shard", F.pmod(F.hash("doc_id", "text"), F.lit(self.count)))
         self._parts = self._route(numbered.mapInArrow(_deal, "shard int, doc_ids array<long>, texts binary"))
         self._answers: list[DataFrame] = []
 

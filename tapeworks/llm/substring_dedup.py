@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tapeworks.llm.shards import SHARD_BYTES, Shards, answer_places, by_owner, pack, unpack
+from tapeworks.llm.shards import Shards, answer_places, by_owner, pack, unpack
 from tapeworks.llm.words import Words, lists, runs, window_hashes
 from tapeworks.shipping import ship_with_tasks
 
@@ -124,7 +124,7 @@ class _Search:
         )
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, shard_bytes: int | None = None) -> DataFrame:
     """Remove every word in a run of ``window`` words that also starts elsewhere, in the same document or another.
 
     Returns a row for each input row: ``doc_id``, ``n_words``, ``n_removed``, the ``repeats`` as ranges of words
