@@ -7,6 +7,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet's usual size of a row group.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
@@ -29,6 +31,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(target)
 
 
+def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows out over the cores if they come from one file that is too small to have a row group for each.
+
+    Spark cannot split a row group, so costly work on such rows would leave most cores idle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    file_system, target = _resolve(rows.sparkSession, path)
+    is_small = file_system.isFile(target) and file_system.getFileStatus(target).getLen() < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small else rows
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, target = _resolve(spark, path)

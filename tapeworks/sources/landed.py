@@ -13,10 +13,14 @@ BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 @dataclass(frozen=True)
 class LandedTable:
-    """A kind of input. In a data folder it is the file or folder ``<name>.parquet``."""
+    """A kind of input. In a data folder it is the file or folder ``<name>.parquet``.
+
+    Rows that are ``costly`` take far longer to parse than to shuffle, so a lone file of them is spread over the cores.
+    """
 
     name: str
     schema: str
+    costly: bool = False
 
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
@@ -26,7 +30,7 @@ class LandedTable:
         return self.read(spark, self.path(data_dir))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(path)
+        return self._spread(spark.read.schema(self.schema).parquet(path), path)
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None, **options) -> DataFrame:
         """Stream a folder in which files keep landing, or one file. ``options`` go to Spark's reader."""
@@ -38,10 +42,13 @@ class LandedTable:
             reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         if files.is_file(spark, path):
             reader.option("recursiveFileLookup", True)  # turns off partition discovery, which needs a folder
-        return reader.parquet(path)
+        return self._spread(reader.parquet(path), path)
+
+    def _spread(self, rows: DataFrame, path: str) -> DataFrame:
+        return files.spread_lone_file(rows, path) if self.costly else rows
 
 
-FEED_FRAMES = LandedTable("feed_frames", schemas.FEED_FRAMES)
+FEED_FRAMES = LandedTable("feed_frames", schemas.FEED_FRAMES, costly=True)
 PARSED_ENVELOPES = LandedTable("parsed_envelopes", schemas.PARSED_ENVELOPES)
 TOPIC_RECORDS = LandedTable("topic_records", schemas.TOPIC_RECORDS)
 OFFSET_COMMITS = LandedTable("offset_commits", schemas.OFFSET_COMMITS)
