@@ -12,6 +12,7 @@ from tapeworks.catalog import named_queries
 from tapeworks.jobs import daily_candles, retention, tables, topics
 from tapeworks.jobs.subscribe import subscribe
 from tapeworks.operators import symbols
+from tapeworks.session import session_builder
 from tapeworks.sources import landed
 from tapeworks.sources.keyed_table import TableRef
 from tapeworks.sources.mirrors import ConnectorMirror, ServingTable
@@ -387,4 +388,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tapeworks").setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName(f"tapeworks {args.command}").getOrCreate(), args)
+    args.run(session_builder(f"tapeworks {args.command}").getOrCreate(), args)

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tapeworks.session import session_builder
+
 
 def data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
@@ -17,7 +19,8 @@ def start_session(folder: Path) -> SparkSession:
     Small inputs spend their time on compiling, so generated code is shared between streams and compiled lightly.
     """
     spark = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tapeworks tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(folder / "shared"))
