@@ -3,9 +3,8 @@
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from tapeworks.llm import queries
+from tapeworks.session import session_builder
 
 _QUERIES = (
     queries.extract_main_text,
@@ -29,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--output", required=True, help="a new folder for the result")
         command.set_defaults(query=query)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tapeworks {args.query.__name__}").getOrCreate()
+    spark = session_builder(f"tapeworks {args.query.__name__}").getOrCreate()
     args.query(spark, args.data_dir).write.parquet(args.output)
 
 

@@ -15,12 +15,14 @@ from tapeworks.llm.personal.detector import Detector
 from tapeworks.llm.personal.examples import annotated_examples
 from tapeworks.llm.rows import ids_and_texts, whole_text
 from tapeworks.llm.toxicity import ToxicityModel, Training
+from tapeworks.sources.files import spread_lone_file
 
 TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    return spread_lone_file(spark.read.parquet(path), path)
 
 
 def _held_out() -> Column:
