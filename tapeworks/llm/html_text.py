@@ -29,6 +29,8 @@ _BLOCKS = _CONTAINERS | frozenset(
     "p br hr h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote table caption tr td th figure figcaption address "
     "details summary fieldset hgroup".split()
 )
+_ROOTS = ("html", "body", "main")
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 _SELF_ENDING = frozenset("a p li dt dd tr td th".split())
 # Words by which a class, id or role marks an element as being around the article rather than in it.
 _FURNITURE_NAMES = frozenset(
@@ -38,20 +40,35 @@ _FURNITURE_NAMES = frozenset(
     "replies disqus".split()
 )
 # A name with one of these words does not say what the element is, as in "has-sidebar" or "tag-social".
-_STATE_NAMES = frozenset("has with without no tag category".split())
+_STATE_NAMES = frozenset("has with without no tag category open closed enabled disabled".split())
+# Names of a frame around both the content and a sidebar.
+_LAYOUT = re.compile(r"layout(?![_-]*sidebar\b(?!-))|content-sidebar-wrap", re.I)
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Headings above reader comments. In an article, a bare "Comments" may be one of its own sections.
+_COMMENTS = re.compile(
+    r"(?:\d+|no|reader|user) (?:comments?|replies)|comments \(\d+\)|leave a (?:comment|reply)|(?P<bare>comments)", re.I
+)
+_MIN_UNLINKED_SHARE = 0.2
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.I) for name in _RAW}
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class _Element(NamedTuple):
+    """What an element is or lies in. ``content`` is an article or the main region.
+
+    Furniture is ``sure`` if a tag or attribute makes it so, and not just a name.
+    """
+
     name: str = ""
     furniture: bool = False
+    sure: bool = False
+    content: bool = False
     article: bool = False
     link: bool = False
     form: bool = False
@@ -59,30 +76,47 @@ class _Element(NamedTuple):
 
 class _Line(NamedTuple):
     text: str = ""
-    length: int = 0
-    article: bool = False
-    form: bool = False
+    unlinked: int = 0
+    within: _Element = _Element()
+
+    @property
+    def length(self) -> int:
+        """What the line adds to the curve. Outside marked content, links count for nothing, nor does a row of them."""
+        if self.within.content:
+            return len(self.text)
+        return self.unlinked if self.unlinked >= _MIN_UNLINKED_SHARE * len(self.text) else 0
+
+
+def _name_words(labels: str) -> set[str]:
+    """The words of those classes, ids and roles that say what an element is."""
+    parts = [{word.lower() for word in _NAME_WORD.findall(label)} for label in labels.split()]
+    words = {word for part in parts if _STATE_NAMES.isdisjoint(part) for word in part}
+    return words - {"sidebar"} if _LAYOUT.search(labels) else words
 
 
 def _enter(parent: _Element, name: str, markup: str) -> _Element:
-    attributes = {key: "".join(values) for key, *values in _ATTRIBUTE.findall(markup.lower())}
-    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    parts = (re.findall("[a-z]+", label) for label in labels)
-    names = {word for words in parts if _STATE_NAMES.isdisjoint(words) for word in words}
-    furniture = (
-        name in _FURNITURE
-        or not names.isdisjoint(_FURNITURE_NAMES)
-        or ("header" in (name, *names) and not parent.article and names.isdisjoint(("article", "entry", "post")))
-        or (name == "form" and parent.article)
-        or "hidden" in attributes
-        or bool(_INVISIBLE.search(attributes.get("style", "")))
+    attributes = {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(markup)}
+    names = _name_words(" ".join(attributes.get(key, "") for key in ("class", "id", "role"))) if attributes else set()
+    kinds = name, attributes.get("role", "").lower()
+    sure = (
+        parent.sure
+        or name in _FURNITURE
+        or (name == "form" and parent.content)
+        # By the HTML standard, an article inside another is a comment on it or otherwise related.
+        or (name == "article" and parent.article)
+        or (name not in _ROOTS and ("hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))))
     )
+    is_header = "header" in (name, *names) and not parent.content and names.isdisjoint(("article", "entry", "post"))
+    # Whatever holds the main region is the page's frame, however it is named.
+    named = name not in _ROOTS and "main" not in kinds and (parent.furniture or is_header or names & _FURNITURE_NAMES)
     return _Element(
         name,
-        parent.furniture or (furniture and name not in ("html", "body", "main")),
-        parent.article or name in ("article", "main") or attributes.get("role") in ("article", "main"),
-        parent.link or (name == "a" and "href" in attributes),
-        parent.form or name == "form",
+        furniture=sure or bool(named),
+        sure=sure,
+        content=parent.content or "article" in kinds or "main" in kinds,
+        article=parent.article or name == "article",
+        link=parent.link or (name == "a" and "href" in attributes),
+        form=parent.form or name == "form",
     )
 
 
@@ -93,7 +127,7 @@ class _Stripper:
         self._gap = gap
         self._lines: list[_Line] = []
         self._parts: list[str] = []
-        self._length = 0
+        self._unlinked = 0
         self._stack = [_Element()]
         self._open: Counter[str] = Counter()
 
@@ -117,21 +151,25 @@ class _Stripper:
         if text and not within.furniture:
             # Eight digits already exceed Unicode, and Python refuses to read thousands.
             self._parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
-            if within.article or not within.link:
-                self._length += len(self._parts[-1].strip())
+            if not within.link:
+                self._unlinked += len(self._parts[-1].strip())
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             within = self._stack[-1]
-            self._lines.append(_Line(text, min(self._length, len(text)), within.article, within.form))
-        self._parts, self._length = [], 0
+            comments = within.name in _SUBHEADINGS and _COMMENTS.fullmatch(text)
+            if comments and not (comments["bare"] and within.article):
+                self._stack[-2] = self._stack[-2]._replace(furniture=True)
+            else:
+                self._lines.append(_Line(text, min(self._unlinked, len(text)), within))
+        self._parts, self._unlinked = [], 0
 
     def _cross(self, outer: _Element, inner: _Element) -> None:
-        """Pass the edge of an element. Nothing inside an article breaks its flow."""
-        if inner.name in _BLOCKS and not outer.furniture:
+        """Pass the edge of an element. Nothing inside marked content breaks its flow."""
+        if inner.name in _BLOCKS and not (outer.furniture and inner.furniture):
             self._end_line()
-            if not outer.article:
-                self._lines += [_Line()] * (self._gap if inner.article else int(inner.name in _CONTAINERS))
+            if not outer.content:
+                self._lines += [_Line()] * (self._gap if inner.content else int(inner.name in _CONTAINERS))
 
     def _start(self, name: str, markup: str) -> None:
         if name in _BLOCKS:
@@ -153,10 +191,10 @@ class _Stripper:
 
 
 def _candidates(lines: list[_Line]) -> list[_Line]:
-    """Blank the lines outside a marked article, or else those in forms, unless a form wraps the whole text."""
-    for wanted in (lambda line: line.article, lambda line: not line.form):
-        if any(line.length and wanted(line) for line in lines):
-            return [line if wanted(line) else _Line() for line in lines]
+    """Blank all but the first of these that has more than links: articles, the main region, what is in no form."""
+    for wanted in (lambda within: within.article, lambda within: within.content, lambda within: not within.form):
+        if any(line.unlinked and wanted(line.within) for line in lines):
+            return [line if wanted(line.within) else _Line() for line in lines]
     return lines
 
 

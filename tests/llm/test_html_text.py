@@ -26,12 +26,30 @@ MENU = "<div><ul>" + "<li><a href='/x'>A menu entry with several words</a>" * 20
         f"<article><header><h1>Title</h1></header><p>{LONG}<div class='ad'>{LONG}</div><p>Short.</article>",
         f"<body class='sidebar'><form><div class='has-sidebar tag-ads'>{BODY}</div><p hidden>{LONG}</p></form></body>",
         f"<script>var x = '</p><article>';</script><style>p{{}}</style><!-- <p>{LONG} --><div title='a>b'>{BODY}",
+        f"<div class='content-sidebar-wrap'><article>{BODY}</article><div class=sidebar>{LONG}</div></div>",
+        f"<div class='layout sidebar-right'><div>{BODY}</div><div class='layout__sidebar'>{LONG}</div></div>",
+        f"<div class='below-nav'>{LONG}<main>{BODY}</main>{LONG}</div>",
+        f"<article class='post comments-open'>{BODY}<div id='commentList'><p>{LONG}</p></div></article>",
+        f"<main><header><h1>Site</h1></header><article>{BODY}<section><article>{LONG}</article></section></article>",
+        f"<main><article>{BODY}</article><section><h2>Comments</h2><article>{LONG}</article></section></main>",
+        f"<div>{BODY}<h3><b>3</b> Comments</h3><div><p>{LONG}</p></div></div>",
+        f"<div>{BODY}</div><div><article><a href='/x'>A teaser</a></article></div>",
+        f"{BODY}<p><a href='/x'>Imprint</a> | <a href='/y'>Privacy</a></p>",
     ],
 )
 def test_only_the_article_stays(page):
     assert LineBlocks().extract(page) == ARTICLE
 
 
+def test_an_article_keeps_its_links_and_a_section_about_comments():
+    page = f"<article>{BODY}<h2>Comments</h2><p><a href='/x'>How to write them</a></p></article>"
+    assert LineBlocks().extract(page) == f"{ARTICLE}\nComments\nHow to write them"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert LineBlocks().extract(f"{MENU}<div class='cookieBanner'>{LONG}</div><footer>{LONG}</footer>") == ""
+
+
 def test_inline_markup_joins_and_references_are_decoded_once():
     page = "<p>  un<b>broken</b>\n\t&amp;lt; &lt;b&gt; &#x1F600; 1 < 2<br>next &#" + "9" * 5_000 + ";</p>"
     assert LineBlocks().extract(page) == "unbroken &lt; <b> 😀 1 < 2\nnext �"
