@@ -15,7 +15,7 @@ BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 class LandedTable:
     """A kind of input. In a data folder it is the file or folder ``<name>.parquet``.
 
-    Rows that are ``costly`` take far longer to parse than to shuffle, so a lone file of them is spread over the cores.
+    Rows that are ``costly`` take far longer to parse than to shuffle, so a stream spreads a lone file of them.
     """
 
     name: str
@@ -30,7 +30,7 @@ class LandedTable:
         return self.read(spark, self.path(data_dir))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        return self._spread(spark.read.schema(self.schema).parquet(path), path)
+        return spark.read.schema(self.schema).parquet(path)
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None, **options) -> DataFrame:
         """Stream a folder in which files keep landing, or one file. ``options`` go to Spark's reader."""
@@ -42,9 +42,7 @@ class LandedTable:
             reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         if files.is_file(spark, path):
             reader.option("recursiveFileLookup", True)  # turns off partition discovery, which needs a folder
-        return self._spread(reader.parquet(path), path)
-
-    def _spread(self, rows: DataFrame, path: str) -> DataFrame:
+        rows = reader.parquet(path)
         return files.spread_lone_file(rows, path) if self.costly else rows
 
 

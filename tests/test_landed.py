@@ -1,15 +1,18 @@
-from pyspark.sql import functions as F
-
 from tapeworks.sources.landed import FEED_FRAMES
 
 
-def test_a_lone_file_of_frames_reaches_every_core(spark, sample_dir):
-    frames = FEED_FRAMES.load(spark, sample_dir)
-    assert frames.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
-    assert frames.count() == spark.read.parquet(FEED_FRAMES.path(sample_dir)).count()
+def streamed(spark, workspace, path: str):
+    writer = FEED_FRAMES.stream(spark, path).writeStream.trigger(availableNow=True)
+    writer.start(workspace.path("out"), checkpointLocation=workspace.path("checkpoint")).awaitTermination()
+    return spark.read.parquet(workspace.path("out"))
+
+
+def test_a_lone_file_of_frames_reaches_every_core(spark, sample_dir, workspace):
+    frames = streamed(spark, workspace, FEED_FRAMES.path(sample_dir))
+    assert len(frames.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert frames.count() == FEED_FRAMES.load(spark, sample_dir).count()
 
 
-def test_a_folder_of_frames_is_read_without_a_shuffle(spark, sample_dir, workspace):
-    FEED_FRAMES.load(spark, sample_dir).write.parquet(workspace.path("frames"))
-    frames = FEED_FRAMES.read(spark, workspace.path("frames"))
-    assert "Exchange" not in frames._jdf.queryExecution().executedPlan().toString()
+def test_a_folder_of_frames_is_streamed_without_a_shuffle(spark, sample_dir, workspace):
+    FEED_FRAMES.load(spark, sample_dir).coalesce(1).write.parquet(workspace.path("frames"))
+    assert len(streamed(spark, workspace, workspace.path("frames")).inputFiles()) == 1
