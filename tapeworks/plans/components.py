@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.sources.workspace import materialize
+from tapeworks.sources.workspace import Store, materialize
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -13,22 +13,22 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
 
 
-def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_component(nodes: DataFrame, node: str, edges: DataFrame, store: Store = materialize) -> DataFrame:
     """Add ``component``: one of the component's nodes, the same for all nodes that ``edges`` (a, b) connect.
 
     In each pass every node merges into its lowest neighbour, or itself. Passes take turns to compare nodes by
     value, which closes a star around its lowest node at once, and by hash, which shrinks any graph by a constant
-    share. So even a long chain takes a logarithmic number of passes.
+    share. So even a long chain takes a logarithmic number of passes. ``store`` writes each pass down.
     """
     labelled = nodes.withColumn("component", F.col(node))
     for attempt in itertools.count():
-        edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+        edges = store(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
         if edges.isEmpty():
             return labelled
 
         ranks = {end: F.xxhash64(F.lit(attempt), end) if attempt % 2 else F.lit(0) for end in "ab"}
         own, other = (F.struct(rank, F.col(end).alias("node")) for end, rank in ranks.items())
         both_ways = edges.union(edges.select("b", "a"))
-        leaders = materialize(both_ways.groupBy("a").agg(F.min(F.least(own, other))["node"].alias("leader")))
+        leaders = store(both_ways.groupBy("a").agg(F.min(F.least(own, other))["node"].alias("leader")))
         edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
         labelled = _relabel(labelled, "component", leaders)

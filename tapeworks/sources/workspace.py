@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeworks.sources import files
 from tapeworks.sources.keyed_table import TableRef
 
+Store = Callable[[DataFrame], DataFrame]
+
+_ROWS_PER_FILE = 10_000
+# One more shuffle pays only if it saves most of the files.
+_PARTITIONS_WORTH_GATHERING = 4
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
@@ -52,6 +58,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, f"{files.new_temporary_folder(spark, shared_folder(spark))}/rows")
 
 
+def narrow_store(spark: SparkSession, expected_rows: int) -> Store:
+    """``materialize`` for narrow tables of about this many rows, without a tiny file for every shuffle partition.
+
+    A session's partitions suit its widest data. Where these rows would fill only a few of them, they are gathered
+    after all keyed work is done, into no fewer files than there are cores.
+    """
+    count = max(expected_rows // _ROWS_PER_FILE + 1, spark.sparkContext.defaultParallelism)
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) < _PARTITIONS_WORTH_GATHERING * count:
+        return materialize
+    return lambda rows: materialize(rows.repartition(count))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so lost blocks are computed again."""

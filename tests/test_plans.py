@@ -25,6 +25,7 @@ from tapeworks.plans.sliced import (
 )
 from tapeworks.plans.spans import MAX_SPANS, TimeSpans
 from tapeworks.sources.landed import RAW_TICKS, STORED_TRADES
+from tapeworks.sources.workspace import materialize, narrow_store
 from tests.support.brute_force import grouped
 from tests.support.rows import assert_same_rows, plan_of, tuples
 
@@ -107,6 +108,16 @@ def test_spans_cover_every_time_with_few_ranges(spark, count):
     assert count != 1 or rows(11).where(spans.contain("at")).isEmpty()
 
 
+def test_narrow_tables_are_gathered_only_where_their_files_would_be_tiny(spark):
+    wide, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    wide.conf.set("spark.sql.shuffle.partitions", 8 * cores)
+    rows = wide.range(1_000, numPartitions=8 * cores)
+    stored = narrow_store(wide, 1_000)(rows)
+    assert len(stored.inputFiles()) <= cores
+    assert_same_rows(stored, rows)
+    assert narrow_store(wide, 10**9) is materialize
+
+
 def test_components_follow_long_chains(spark):
     edges = [(node, node + 1) for node in range(60)] + [(70, 71), (71, 70), (72, 70), (80, 80)]
     labelled = with_component(spark.range(90), "id", spark.createDataFrame(edges, "a bigint, b bigint"))
