@@ -24,7 +24,7 @@ from tapeworks.llm.words import Words, lists, offsets, pieces, window_hashes
 from tapeworks.plans.components import with_component
 from tapeworks.plans.joins import broadcast_if_small
 from tapeworks.shipping import ship_with_tasks
-from tapeworks.sources.workspace import materialize
+from tapeworks.sources.workspace import Store, narrow_store
 
 ship_with_tasks(__name__)
 
@@ -161,13 +161,13 @@ class Forest:
         return found.filter(links > 0)
 
 
-def _plant(texts: DataFrame, depth: int) -> DataFrame:
+def _plant(texts: DataFrame, depth: int, store: Store) -> DataFrame:
     """Sort the tries and keep the leaves that have company at ``depth``. The id spreads a crowded node over tasks."""
     order = ["tree", "path", "id"]
     leaves = texts.select(F.posexplode("paths").alias("tree", "path"), "id")
     tries = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "tree int, path long, id long, previous long"
-    return materialize(tries.mapInArrow(lambda batches: _shared_leaves(batches, depth), schema))
+    return store(tries.mapInArrow(lambda batches: _shared_leaves(batches, depth), schema))
 
 
 def _likely_links(leaves: DataFrame, texts: DataFrame, forest: Forest) -> list[tuple[float, int]]:
@@ -182,11 +182,11 @@ def _likely_links(leaves: DataFrame, texts: DataFrame, forest: Forest) -> list[t
     return [(max(share - error, forest.threshold), n) for share, n in counts if share + error >= forest.threshold]
 
 
-def _members(leaves: DataFrame, depth: int) -> DataFrame:
+def _members(leaves: DataFrame, depth: int, store: Store) -> DataFrame:
     """The texts under each ``node`` at ``depth`` that has several, with the lowest id among them as ``leader``."""
     members = leaves.select(F.xxhash64("tree", F.shiftright("path", 8 * (_LEVELS - depth))).alias("node"), "id")
     nodes = members.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("crowd"))
-    return materialize(join_groups(members, nodes.where(F.col("crowd") > 1), "node", "crowd"))
+    return store(join_groups(members, nodes.where(F.col("crowd") > 1), "node", "crowd"))
 
 
 def _with_text(seats: DataFrame, docs: DataFrame) -> DataFrame:
@@ -194,16 +194,16 @@ def _with_text(seats: DataFrame, docs: DataFrame) -> DataFrame:
     return seats.join(wanted, "id")
 
 
-def _cores(crowds: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
+def _cores(crowds: DataFrame, docs: DataFrame, forest: Forest, store: Store) -> DataFrame:
     """The ids in the core of each crowd. All blocks of a crowd get the same panel, and so find the same centre."""
     voters = crowds.groupBy("home", F.pmod(F.hash("id"), F.lit(_PANEL_SEATS)))
     panels = voters.agg(F.min(F.struct("id", "digest")).alias("voter"))
     visits = crowds.select("home", "block").distinct().join(panels, "home").select("block", "voter.*", F.lit(True))
-    seats = materialize(crowds.select("block", "id", "digest", F.lit(False).alias("panel")).union(visits))
+    seats = store(crowds.select("block", "id", "digest", F.lit(False).alias("panel")).union(visits))
     return _with_text(seats, docs).groupBy("block").applyInArrow(lambda block: forest.find_core(block), "id long")
 
 
-def _blocks(members: DataFrame, texts: DataFrame, docs: DataFrame, forest: Forest) -> DataFrame:
+def _blocks(members: DataFrame, texts: DataFrame, docs: DataFrame, forest: Forest, store: Store) -> DataFrame:
     """Put each text into one block of bounded size, if possible with the texts that it shares nodes with.
 
     Texts with the same ``home`` belong together. They are a crowd if they fill several blocks, and then those in
@@ -214,17 +214,17 @@ def _blocks(members: DataFrame, texts: DataFrame, docs: DataFrame, forest: Fores
 
     def deal(rows: DataFrame) -> DataFrame:
         rows = rows.select("id", "digest", "copies", "size", "home", F.struct("home", "core").alias("circle"))
-        loads = rows.groupBy("circle").agg(F.sum(weight).alias("load"))
+        loads = rows.groupBy("circle").agg(F.sum(weight).alias("load"), F.count("*").alias("texts"))
         block = F.xxhash64("circle", F.pmod(F.xxhash64("id"), F.ceil(F.col("load") / limit)))
-        return materialize(join_groups(rows, loads, "circle", "load").withColumn("block", block))
+        return store(join_groups(rows, loads, "circle", "texts").withColumn("block", block))
 
-    homes = materialize(members.groupBy("id").agg(F.min("leader").alias("home")).join(texts.drop("paths"), "id"))
+    homes = store(members.groupBy("id").agg(F.min("leader").alias("home")).join(texts.drop("paths"), "id"))
     blocks = deal(homes.withColumn("core", F.lit(False)))
     crowds = blocks.where(F.col("load") > limit)
     if crowds.isEmpty():
         return blocks
-    cores = _cores(crowds, docs, forest).withColumn("core", F.lit(True))
-    crowds = materialize(crowds.join(cores, "id", "left").fillna({"core": False}))
+    cores = _cores(crowds, docs, forest, store).withColumn("core", F.lit(True))
+    crowds = store(crowds.join(cores, "id", "left").fillna({"core": False}))
     return blocks.where(F.col("load") <= limit).unionByName(deal(crowds))
 
 
@@ -236,26 +236,27 @@ def _core_links(blocks: DataFrame) -> DataFrame:
     return linked.select("id", "root", (F.col("documents") - F.col("copies")).alias("links"))
 
 
-def _tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, blocks: DataFrame, store: Store) -> DataFrame:
     """Seat each text in the tile (``low``, ``high``) of its own block and every block that it shares a node with.
 
     However many trees bring two texts together, they meet in one tile, or in none if they are of the same core.
     """
     parties = members.join(blocks.select("id", "circle", "block"), "id").groupBy("node", "circle", "block")
-    parties = materialize(parties.agg(F.collect_list("id").alias("ids")))
+    parties = store(parties.agg(F.collect_list("id").alias("ids")))
     hosts = parties.select("node", F.col("circle").alias("host"), F.col("block").alias("other"))
     unsettled = ~F.col("circle.core") | (F.col("circle") != F.col("host"))
     meetings = parties.join(hosts.drop("other").distinct(), "node").where(unsettled).join(hosts, ["node", "host"])
     guests = meetings.groupBy("block", "other").agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
     tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     seats = guests.select(*tile, F.explode("ids").alias("id"))
-    return materialize(seats.join(blocks.select("id", "digest", "copies", "block"), "id"))
+    return store(seats.join(blocks.select("id", "digest", "copies", "block"), "id"))
 
 
-def _classes(found: DataFrame) -> DataFrame:
+def _classes(found: DataFrame, store: Store) -> DataFrame:
     """Each linked text with its ``links`` and the lowest id that it is connected to."""
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
-    linked = materialize(with_component(linked, "id", found.select(F.col("id").alias("a"), F.col("root").alias("b"))))
+    edges = found.select(F.col("id").alias("a"), F.col("root").alias("b"))
+    linked = store(with_component(linked, "id", edges, store))
     classes = linked.groupBy("component").agg(F.min("id").alias("class_id"), F.count("*").alias("texts"))
     return join_groups(linked, classes, "component", "texts").select("id", "class_id", "links")
 
@@ -273,25 +274,26 @@ def similarity_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """
     safe_depth = forest.shorten([(forest.threshold, 1)])
     docs = ids_and_texts(docs).dropna(subset="doc_id")
+    store = narrow_store(docs.sparkSession, docs.count())
     signed = docs.mapInArrow(forest.sign, "doc_id long, digest binary, size long, paths array<long>")
     signed = signed.groupBy("doc_id").agg(F.min(F.struct("digest", "size", "paths")).alias("text"))
-    signed = materialize(signed.select("doc_id", "text.*"))
+    signed = store(signed.select("doc_id", "text.*"))
     same = (F.first(name).alias(name) for name in ("size", "paths"))
-    texts = materialize(signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), *same))
+    texts = store(signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), *same))
 
-    leaves = _plant(texts, safe_depth)
+    leaves = _plant(texts, safe_depth, store)
     likely = _likely_links(leaves, texts, forest)
-    members = _members(leaves, forest.shorten(likely) if likely else safe_depth)
-    blocks = _blocks(members, texts, docs, forest)
-    tiles = _with_text(_tiles(members, blocks), docs).groupBy("low", "high")
+    members = _members(leaves, forest.shorten(likely) if likely else safe_depth, store)
+    blocks = _blocks(members, texts, docs, forest, store)
+    tiles = _with_text(_tiles(members, blocks, store), docs).groupBy("low", "high")
     verified = tiles.applyInArrow(lambda tile: forest.verify(tile), "id long, root long, links long")
-    found = materialize(verified.union(_core_links(blocks)))
+    found = store(verified.union(_core_links(blocks)))
 
-    verdicts = texts.join(_classes(found), "id", "left").select(
+    verdicts = texts.join(_classes(found, store), "id", "left").select(
         "digest",
         "copies",
         F.coalesce("class_id", "id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    judged = join_groups(signed.select("doc_id", "digest"), materialize(verdicts), "digest", "copies")
+    judged = join_groups(signed.select("doc_id", "digest"), store(verdicts), "digest", "copies")
     return judged.select("doc_id", "class_id", "n_links")

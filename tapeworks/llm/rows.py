@@ -38,13 +38,12 @@ def training_sample(docs: DataFrame, limit: int) -> DataFrame:
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
-    """Join each row to the one narrow row of ``groups`` with its key, where ``size`` tells the weight of a group.
+    """Join each row to the one narrow row of ``groups`` with its key, where ``size`` counts the rows of a group.
 
-    Groups with more than a ten-thousandth of the weight are broadcast, and there cannot be more than ten thousand
+    Groups with more than a ten-thousandth of the rows are broadcast, and there cannot be more than ten thousand
     of those. Only the lighter ones are left to the shuffle.
     """
-    total = groups.select(F.sum(size)).first()[0] or 0
-    hot = F.broadcast(groups.where(F.col(size) > total / _HOT_KEYS))
+    hot = F.broadcast(groups.where(F.col(size) > rows.count() / _HOT_KEYS))
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(groups, key))
 
 
