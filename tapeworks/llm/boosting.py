@@ -1,8 +1,18 @@
-"""Gradient-boosted decision trees with calibrated probabilities, for a bounded sample of small whole numbers."""
+"""Gradient-boosted decision trees with calibrated probabilities, over features that are small whole numbers.
 
+Fitting needs only sums over the examples, of a size that does not depend on their number. On Spark the examples
+therefore stay on the executors, and every level of a tree takes one pass over all of them.
+"""
+
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 
 from tapeworks.shipping import ship_with_tasks
 
@@ -10,78 +20,176 @@ ship_with_tasks(__name__)
 
 FEATURE_LEVELS = 64
 _LEAF_PENALTY = 1.0
+# Multiples of this add up without rounding, so ties between splits do not depend on how the examples are dealt out.
+_GRADIENT_STEP = 2.0**-20
+_BLOCK_ROWS = 50_000
+_SUMS_AT_ONCE = 64
+
+# The features, labels and counts of some examples, and their margins under the trees so far.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# A tree's splits level by level: for each node the feature, and the highest value to go left.
+Levels = list[tuple[np.ndarray, np.ndarray]]
+Trees = tuple[tuple[Levels, np.ndarray], ...]
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _best_splits(
-    features: np.ndarray, nodes: np.ndarray, count: int, slopes: np.ndarray, curvatures: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each of a level's nodes, the feature and the highest value to go left that lower the loss most."""
-    width = features.shape[1]
-    bins = ((nodes[:, None] * width + np.arange(width)) * FEATURE_LEVELS + features).ravel()
-    slope, curvature = (
-        np.bincount(bins, np.repeat(values, width), count * width * FEATURE_LEVELS).reshape(count, width, -1).cumsum(2)
-        for values in (slopes, curvatures)
-    )
-    left = slope**2 / (curvature + _LEAF_PENALTY)
-    right = (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + _LEAF_PENALTY)
-    return np.divmod((left + right).reshape(count, -1).argmax(axis=1), FEATURE_LEVELS)
+def _nodes(features: np.ndarray, levels: Levels) -> np.ndarray:
+    rows, nodes = np.arange(len(features)), np.zeros(len(features), np.int64)
+    for columns, cuts in levels:
+        nodes = 2 * nodes + (features[rows, columns[nodes]] > cuts[nodes])
+    return nodes
+
+
+def _margins(features: np.ndarray, trees: Trees) -> np.ndarray:
+    return sum((leaves[_nodes(features, levels)] for levels, leaves in trees), np.zeros(len(features)))
+
+
+def _add_margins(trees: Trees, block: Block) -> Block:
+    features, labels, counts, margins = block
+    return features, labels, counts, margins + _margins(features, trees)
+
+
+def _histograms(levels: Levels, block: Block) -> np.ndarray:
+    """The slope and the curvature of the loss, summed by node below these levels, feature and value."""
+    features, labels, counts, margins = block
+    chance, first_bins = sigmoid(margins), _nodes(features, levels) * FEATURE_LEVELS
+    weights = np.rint(np.stack([chance - labels, chance * (1 - chance)]) / _GRADIENT_STEP) * _GRADIENT_STEP * counts
+    sums = np.zeros((2, 2 ** len(levels), features.shape[1], FEATURE_LEVELS))
+    for column, values in enumerate(features.T):
+        bins = first_bins + values
+        for part, weight in zip(sums, weights):
+            part[:, column] = np.bincount(bins, weight, len(part) * FEATURE_LEVELS).reshape(len(part), -1)
+    return sums
+
+
+def _best_splits(histograms: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """For each of a level's nodes the split that lowers the loss most, and the Newton step of each child."""
+    left = histograms.cumsum(axis=3)
+    slope, curvature = np.stack([left, left[..., -1:] - left], axis=-1)
+    steps, count = -slope / (curvature + _LEAF_PENALTY), len(slope)
+    columns, cuts = np.divmod((slope * steps).sum(axis=-1).reshape(count, -1).argmin(axis=1), FEATURE_LEVELS)
+    return (columns, cuts), steps[np.arange(count), columns, cuts].ravel()
+
+
+def _class_sizes(block: Block) -> np.ndarray:
+    _, labels, counts, _ = block
+    return np.bincount(labels, counts, 2)
+
+
+def _line_equations(line: np.ndarray, targets: tuple[float, float], block: Block) -> np.ndarray:
+    """The curvature of a sigmoid's loss in two columns, and its slope in a third."""
+    _, labels, counts, margins = block
+    inputs = np.stack([margins, np.ones(len(margins))], axis=1)
+    chance, weighted = sigmoid(inputs @ line), inputs.T * counts
+    errors = chance - np.where(labels, *targets)
+    return np.column_stack([(weighted * chance * (1 - chance)) @ inputs, weighted @ errors])
+
+
+class ArrayExamples:
+    """Examples that the caller holds in memory."""
+
+    def __init__(self, features: np.ndarray, labels: np.ndarray):
+        self._block = features, labels, np.ones(len(labels)), np.zeros(len(labels))
+
+    def total(self, statistic: Callable[[Block], np.ndarray]) -> np.ndarray:
+        return statistic(self._block)
+
+    def add_margins(self, trees: Trees) -> None:
+        self._block = _add_margins(trees, self._block)
+
 
+class SparkExamples:
+    """Examples in blocks that the executors cache. Their lineage stays, so lost blocks are computed again."""
 
-def _descend(features: np.ndarray, nodes: np.ndarray, columns: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    return 2 * nodes + (features[np.arange(len(features)), columns[nodes]] > cuts[nodes])
+    def __init__(self, blocks: RDD):
+        self._blocks = self._previous = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._depth = 1 if blocks.getNumPartitions() <= _SUMS_AT_ONCE else 2
+
+    def total(self, statistic: Callable[[Block], np.ndarray]) -> np.ndarray:
+        return self._blocks.map(statistic).treeReduce(np.add, self._depth)
+
+    def add_margins(self, trees: Trees) -> None:
+        if self._previous is not self._blocks:
+            self._previous.unpersist()
+        self._previous = self._blocks
+        self._blocks = self._blocks.map(partial(_add_margins, trees)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        self._previous.unpersist()
+        self._blocks.unpersist()
+
+
+Examples = ArrayExamples | SparkExamples
+
+
+def _blocks(width: int, rows: Iterator[Row]) -> Iterator[Block]:
+    while part := list(itertools.islice(rows, _BLOCK_ROWS)):
+        features, labels, counts = zip(*part)
+        matrix = np.asfortranarray(np.frombuffer(b"".join(features), np.uint8).reshape(-1, width))
+        yield matrix, np.array(labels), np.array(counts, float), np.zeros(len(part))
+
+
+@contextmanager
+def spread_examples(rows: DataFrame, width: int) -> Iterator[Examples]:
+    """Rows of ``width`` bytes of ``features``, a ``label`` and a ``count``, for one fit or one calibration."""
+    size = rows.count()
+    if not size:
+        yield ArrayExamples(np.zeros((0, width), np.uint8), np.zeros(0, bool))
+        return
+    parts = min(size // _BLOCK_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.select("features", "label", "count").repartition(parts)
+    examples = SparkExamples(dealt.rdd.mapPartitions(partial(_blocks, width)))
+    try:
+        yield examples
+    finally:
+        examples.release()
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """Complete binary trees, each as its splits level by level and the values of its leaves."""
 
-    trees: tuple[tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray], ...]
+    trees: Trees
     slope: float = 1.0
     shift: float = 0.0
 
     @classmethod
-    def fit(
-        cls, features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
-    ) -> "BoostedTrees":
+    def fit_on(cls, examples: Examples, trees: int = 60, depth: int = 5, rate: float = 0.3) -> "BoostedTrees":
         """Newton boosting of the log loss. Features are whole numbers below ``FEATURE_LEVELS``."""
-        grown, margins = [], np.zeros(len(labels))
+        grown = ()
         for _ in range(trees):
-            chance = sigmoid(margins)
-            slopes, curvatures = chance - labels, chance * (1 - chance)
-            levels, nodes = [], np.zeros(len(labels), np.int64)
-            for level in range(depth):
-                levels.append(_best_splits(features, nodes, 2**level, slopes, curvatures))
-                nodes = _descend(features, nodes, *levels[-1])
-            slope, curvature = (np.bincount(nodes, values, 2**depth) for values in (slopes, curvatures))
-            leaves = -rate * slope / (curvature + _LEAF_PENALTY)
-            margins += leaves[nodes]
-            grown.append((levels, leaves))
-        return cls(tuple(grown))
-
-    def _margins(self, features: np.ndarray) -> np.ndarray:
-        margins = np.zeros(len(features))
-        for levels, leaves in self.trees:
-            nodes = np.zeros(len(features), np.int64)
-            for columns, cuts in levels:
-                nodes = _descend(features, nodes, columns, cuts)
-            margins += leaves[nodes]
-        return margins
+            levels = []
+            for _ in range(depth):
+                splits, steps = _best_splits(examples.total(partial(_histograms, levels)))
+                levels.append(splits)
+            grown += ((levels, rate * steps),)
+            examples.add_margins(grown[-1:])
+        return cls(grown)
 
-    def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "BoostedTrees":
-        """Fit a sigmoid to the margins of rows that the trees have not seen (Platt, 1999)."""
-        positives = labels.sum()
-        targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
-        inputs = np.stack([self._margins(features), np.ones(len(labels))], axis=1)
+    @classmethod
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+    ) -> "BoostedTrees":
+        """``fit_on`` for arrays."""
+        return cls.fit_on(ArrayExamples(features, labels), trees, depth, rate)
+
+    def calibrated_on(self, examples: Examples) -> "BoostedTrees":
+        """Fit a sigmoid to the margins of examples that the trees have not seen (Platt, 1999)."""
+        examples.add_margins(self.trees)
+        negatives, positives = examples.total(_class_sizes)
+        targets = (positives + 1) / (positives + 2), 1 / (negatives + 2)
         line = np.zeros(2)
         for _ in range(25):
-            chance = sigmoid(inputs @ line)
-            curvature = (inputs.T * chance * (1 - chance)) @ inputs + 1e-3 * np.eye(2)
-            line -= np.linalg.solve(curvature, inputs.T @ (chance - targets))
+            equations = examples.total(partial(_line_equations, line, targets))
+            line -= np.linalg.solve(equations[:, :2] + 1e-3 * np.eye(2), equations[:, 2])
         return replace(self, slope=float(line[0]), shift=float(line[1]))
 
+    def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "BoostedTrees":
+        """``calibrated_on`` for arrays."""
+        return self.calibrated_on(ArrayExamples(features, labels))
+
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        return sigmoid(self.slope * self._margins(features) + self.shift)
+        return sigmoid(self.slope * _margins(features, self.trees) + self.shift)

@@ -1,7 +1,7 @@
 """Spans that may be personal data, and the features by which they are judged."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import regex
@@ -20,7 +20,8 @@ CERTAIN = {
 }
 KINDS = (*CERTAIN, "ssn", "iban", "birthdate", "address", "name")
 
-# Loose formats: the kind, a cheap sign that a text may hold one, and the pattern.
+# Loose formats: the kind, a cheap sign that a text may hold one, and the pattern. A search skips ahead fastest if its
+# pattern begins with one plain character class, so a word's start is checked after that.
 _LOOSE = tuple(
     (kind, re.compile(sign), re.compile(pattern))
     for kind, sign, pattern in (
@@ -30,16 +31,18 @@ _LOOSE = tuple(
             r"(?<![\w.%+-])[\w.%+-]++(?: ?@ ?| ?[\[(]at[\])] ?| at )[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)+",
         ),
         ("ip", r":[0-9a-fA-F]{0,4}:", r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4}(?![\w:])"),
-        ("iban", r"[0-9]{2}", r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
+        ("iban", r"[0-9][0-9]", r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
         (
             "address",
             r"[0-9] [A-Z]",
-            r"\b[0-9]{1,5}(?: [A-Z][a-z]++){1,3} (?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Court|Way)\b",
+            r"[0-9](?<!\w\w)[0-9]{0,4}(?: [A-Z][a-z]++){1,3} "
+            r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Court|Way)\b",
         ),
         (
             "name",
             r"Mr|Ms|Dr|Dear |ame is |ame: ",
-            r"(?:\b(?:Mrs?|Ms|Dr)\.? |\bDear |\b[Nn]ame(?: is|:) )([A-Z][a-z]++(?: [A-Z][a-z]++)?)",
+            r"[MDNn](?<!\w\w)(?:(?<=M)(?:rs?|s)\.?|(?<=D)(?:r\.?|ear)|(?<=[Nn])ame(?: is|:)) "
+            r"([A-Z][a-z]++(?: [A-Z][a-z]++)?)",
         ),
     )
 )
@@ -52,8 +55,14 @@ _NUMBERS = {
     "birthdate": (range(6, 9), (3,)),
 }
 _MAX_GROUPS = max(max(groups) for _, groups in _NUMBERS.values())
+_NUMBER_KINDS = {
+    (digits, count): [kind for kind, (lengths, counts) in _NUMBERS.items() if digits in lengths and count in counts]
+    for digits in range(max(max(lengths) for lengths, _ in _NUMBERS.values()) + 1)
+    for count in range(_MAX_GROUPS + 1)
+}
 _NUMBER_RUN = re.compile(r"[0-9][0-9]*+(?:[ ()./-]{1,2}[0-9]++)*+")
 _DIGITS = re.compile(r"[0-9]+")
+_LUHN_DOUBLED = str.maketrans("0123456789", "0246813579")
 
 # Words that announce each kind, and words that announce a number that belongs to nobody.
 CUES = {
@@ -72,6 +81,9 @@ _CUE_KINDS = {word: kind for kind, words in CUES.items() for word in words}
 _LETTERS = re.compile(r"[^\W\d_]+")
 _CONTEXT_CHARS = 48
 _PUNCTUATION = " .-/:(+@[),"
+_KIND_FLAGS = {kind: bytes(kind == other for other in KINDS) for kind in KINDS}
+_AS_ZEROS = str.maketrans("123456789", "0" * 9)
+_REMEMBERED_TEXTS = 20_000
 
 
 class Span(NamedTuple):
@@ -81,7 +93,7 @@ class Span(NamedTuple):
 
 
 def passes_luhn(digits: str) -> bool:
-    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits[::-1])) % 10 == 0
+    return sum(map(int, digits[-1::-2] + digits[-2::-2].translate(_LUHN_DOUBLED))) % 10 == 0
 
 
 def iban_remainder(account: str) -> int:
@@ -102,6 +114,12 @@ def _passes_check(kind: str, value: str) -> bool:
     return kind != "name" or value.split()[0] not in ROLES
 
 
+def _email_bounds(text: str) -> tuple[int, int]:
+    """From the first word that holds an @ to the last."""
+    end = text.find(" ", text.rindex("@"))
+    return text.rfind(" ", 0, text.index("@")) + 1, len(text) if end < 0 else end
+
+
 def certain_spans(text: str) -> list[Span]:
     """The leftmost matches of each certain format that pass its check. A match that fails is not tried again."""
     has_digit = _DIGITS.search(text) is not None
@@ -109,7 +127,7 @@ def certain_spans(text: str) -> list[Span]:
         Span(kind, *match.span())
         for kind, pattern in CERTAIN.items()
         if ("@" in text if kind == "email" else has_digit)
-        for match in pattern.finditer(text)
+        for match in pattern.finditer(text, *(_email_bounds(text) if kind == "email" else ()))
         if _passes_check(kind, match[0])
     ]
 
@@ -122,9 +140,8 @@ def _numbers(text: str) -> Iterator[Span]:
             digits = 0
             for count, (begin, end) in enumerate(groups[first : first + _MAX_GROUPS], 1):
                 digits += end - begin
-                for kind, (lengths, counts) in _NUMBERS.items():
-                    if digits in lengths and count in counts:
-                        yield Span(kind, start - (kind == "phone" and text[start - 1 : start] in ("+", "(")), end)
+                for kind in _NUMBER_KINDS.get((digits, count), ()):
+                    yield Span(kind, start - (kind == "phone" and text[start - 1 : start] in ("+", "(")), end)
 
 
 def propose(text: str) -> Iterator[Span]:
@@ -135,27 +152,56 @@ def propose(text: str) -> Iterator[Span]:
             yield from (Span(kind, *match.span(pattern.groups)) for match in pattern.finditer(text))
 
 
+def _remembered(function: Callable) -> Callable:
+    """Keep the results for short texts. Unlike ``lru_cache``, this can be shipped with a task."""
+    known = {}
+
+    def look_up(text: str):
+        if (result := known.get(text)) is None:
+            result = function(text)
+            if len(known) >= _REMEMBERED_TEXTS:
+                known.clear()
+            if len(text) <= _CONTEXT_CHARS:
+                known[text] = result
+        return result
+
+    return look_up
+
+
+@_remembered
 def _char_class(char: str) -> int:
     return 0 if char.isdigit() else 1 if char.isalpha() else 3 + _PUNCTUATION.find(" " if char.isspace() else char)
 
 
+@_remembered
+def _format(shape: str) -> tuple[bytes, bytes]:
+    """The lengths and the counts of punctuation in a value, which do not depend on which digits it has."""
+    sizes = [len(group) for group in _DIGITS.findall(shape)] or [0]
+    lengths = (len(shape), len(sizes), sum(sizes), min(sizes), max(sizes), sizes[-1], *(sizes + [0, 0])[:3])
+    marks = [shape.count(part) for part in (*_PUNCTUATION, "::", "dot")]
+    return tuple(bytes(min(number, FEATURE_LEVELS - 1) for number in numbers) for numbers in (lengths, marks))
+
+
+@_remembered
+def _cues(before: str) -> tuple[str | None, ...]:
+    return tuple(map(_CUE_KINDS.get, _LETTERS.findall(before.lower())[-4:]))
+
+
 def features(text: str, span: Span) -> bytes:
     """The format of a span and its context, as one small number for each feature."""
-    value = text[span.start : span.end]
-    before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start].rjust(2)
-    groups = _DIGITS.findall(value) or [""]
-    sizes = [len(group) for group in groups]
-    cues = [_CUE_KINDS.get(word) for word in _LETTERS.findall(before.lower())[:-5:-1]]
+    kind, start, end = span
+    value, before = text[start:end], text[max(start - _CONTEXT_CHARS, 0) : start].rjust(2)
+    (lengths, marks), digits, cues = _format(value.translate(_AS_ZEROS)), _DIGITS.search(value), _cues(before)
     numbers = (
-        *(span.kind == kind for kind in KINDS),
-        _passes_check(span.kind, value),
-        *(len(value), len(groups), sum(sizes), min(sizes), max(sizes), sizes[-1], *(sizes + [0, 0])[:3]),
-        int(groups[0][:1] or 0),
-        *(value.count(part) for part in (*_PUNCTUATION, "::", "dot")),
-        *map(_char_class, before[-2:] + text[span.end : span.end + 2].ljust(2)),
-        *(kind in cues for kind in (span.kind, "other")),
+        _passes_check(kind, value),
+        *lengths,
+        int(digits[0][0]) if digits else 0,
+        *marks,
+        *map(_char_class, before[-2:] + text[end : end + 2].ljust(2)),
+        kind in cues,
+        "other" in cues,
     )
-    return bytes(min(number, FEATURE_LEVELS - 1) for number in numbers)
+    return _KIND_FLAGS[kind] + bytes(numbers)
 
 
 FEATURE_COUNT = len(features("0", Span("card", 0, 1)))

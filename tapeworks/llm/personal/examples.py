@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tapeworks.llm.personal.candidates import CUES, ROLES, Span, certain_spans, iban_remainder, passes_luhn
-from tapeworks.llm.rows import training_sample
+from tapeworks.llm.rows import ids_and_texts
+from tapeworks.llm.words import pieces
 from tapeworks.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,6 +44,10 @@ _LOOK_ALIKES = (
     *(f"Dear {role}," for role in ROLES),
     *(form for forms in _AMBIGUOUS.values() for form in forms),
 )
+_EVIDENT_FORMS, _AMBIGUOUS_FORMS, _OTHER_FORMS = (
+    [(kind, form) for kind, forms in formats.items() for form in forms]
+    for formats in (_EVIDENT, _AMBIGUOUS, {"other": _LOOK_ALIKES})
+)
 _INSERTS_PER_TEXT = 4
 
 
@@ -70,16 +75,16 @@ def _with_check_digits(kind: str, value: str) -> str:
 
 def _invent(chance: random.Random) -> tuple[str, str, str]:
     """A kind, the words that lead up to a value, and the value. The kind of a look-alike is ``other``."""
-    formats = chance.choices([_EVIDENT, _AMBIGUOUS, {"other": _LOOK_ALIKES}], weights=[3, 1, 3])[0]
-    kind, form = chance.choice([(kind, form) for kind, forms in formats.items() for form in forms])
+    formats = chance.choices([_EVIDENT_FORMS, _AMBIGUOUS_FORMS, _OTHER_FORMS], weights=[3, 1, 3])[0]
+    kind, form = chance.choice(formats)
     lead, _, form = form.rpartition("|")
-    if kind in CUES and (formats is _AMBIGUOUS or chance.random() < 0.3):
+    if kind in CUES and (formats is _AMBIGUOUS_FORMS or chance.random() < 0.3):
         lead = chance.choice(CUES[kind]) + chance.choice([" ", ": ", " is ", " number ", " on "])
     return kind, lead, _with_check_digits(kind, _fill(form, chance))
 
 
-def _annotate(doc_id: int, original: str) -> dict:
-    chance = random.Random(doc_id)
+def _annotate(doc_id: int | None, original: str) -> dict:
+    chance = random.Random(original if doc_id is None else doc_id)
     words = original.split(" ")
     text, spans, done = "", set(), 0
     for place in sorted(chance.choices(range(len(words) + 1), k=_INSERTS_PER_TEXT)):
@@ -100,11 +105,11 @@ def _annotate(doc_id: int, original: str) -> dict:
 def _annotate_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "spans": pa.list_(span)})
-    for batch in batches:
+    for batch in pieces(batches):
         yield pa.RecordBatch.from_pylist([_annotate(row["doc_id"], row["text"]) for row in batch.to_pylist()], schema)
 
 
-def annotated_examples(docs: DataFrame, max_documents: int = 1_500) -> DataFrame:
-    """``doc_id``, ``text`` and true ``spans`` for at most ``max_documents``, the same on every run."""
+def annotated_examples(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and true ``spans`` for every document, the same on every run."""
     schema = "doc_id long, text string, spans array<struct<kind: string, start: int, end: int>>"
-    return training_sample(docs, max_documents).mapInArrow(_annotate_batches, schema)
+    return ids_and_texts(docs).mapInArrow(_annotate_batches, schema)

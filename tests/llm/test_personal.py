@@ -1,15 +1,20 @@
 """Every name, address and number here is made up for the test."""
 
 import re
+import subprocess
+import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tapeworks.llm.boosting import BoostedTrees
-from tapeworks.llm.personal.candidates import certain_spans
+from tapeworks.llm.boosting import BoostedTrees, spread_examples
+from tapeworks.llm.personal.candidates import KINDS, certain_spans, propose
+from tapeworks.llm.personal.candidates import features as span_features
 from tapeworks.llm.personal.detector import Detector
 from tapeworks.llm.personal.examples import annotated_examples
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -57,6 +62,43 @@ def test_boosted_trees_learn_an_interaction_and_are_calibrated():
     assert np.abs(chances - truth[9_000:]).mean() < 0.04
 
 
+def test_counted_examples_on_several_tasks_give_the_trees_of_all_their_rows(spark):
+    chance = np.random.default_rng(1)
+    features = chance.integers(0, 60, (110_000, 3), np.uint8)
+    labels, counts = chance.random(len(features)) < features[:, 0] / 60, chance.integers(1, 4, len(features))
+    rows = spark.createDataFrame(pa.table({"features": list(map(bytes, features)), "label": labels, "count": counts}))
+    with spread_examples(rows, 3) as examples:
+        spread = BoostedTrees.fit_on(examples, trees=3, depth=3)
+    whole = BoostedTrees.fit(features.repeat(counts, axis=0), labels.repeat(counts), trees=3, depth=3)
+    assert np.array_equal(spread.probabilities(features), whole.probabilities(features))
+
+
+def test_every_document_becomes_the_same_example_on_every_run(spark):
+    examples = annotated_examples(documents(spark, [*["a few words"] * 2_000, *ODD_TEXTS, (None, "no id")]))
+    assert examples.count() == 2_001 + len(ODD_TEXTS)
+    assert examples.collect() == examples.collect()
+
+
+def test_trees_and_thresholds_come_from_every_candidate(spark):
+    annotated = annotated_examples(documents(spark, ["just a few plain words"] * 2_500))
+    candidates = [
+        (doc.source % 4 == 0, span.kind, list(span_features(doc.text, span)), span in doc.spans)
+        for doc in annotated.withColumn("source", F.xxhash64("text")).collect()
+        for span in propose(doc.text)
+    ]
+    held, kinds, matrix, labels = map(np.array, zip(*candidates))
+    trees = BoostedTrees.fit(matrix[~held], labels[~held]).calibrated(matrix[held], labels[held])
+    chances, trained = trees.probabilities(matrix), Detector.train(annotated)
+    assert len(candidates) > 60_000
+    assert np.abs(trained.trees.probabilities(matrix) - chances).max() < 1e-9
+
+    def cost(kind, threshold):
+        return np.where(labels, 2, 1)[held & (kinds == kind) & ((chances >= threshold) != labels)].sum()
+
+    for kind in KINDS:
+        assert cost(kind, trained.thresholds[kind]) == min(cost(kind, at) for at in np.arange(0.15, 1, 0.05))
+
+
 def test_held_out_precision_and_recall_of_the_added_spans(detector, sample):
     rows = detector.scan(annotated_examples(sample.where("doc_id % 4 = 0"))).collect()
     certain = {(row.doc_id, *span[:3]) for row in rows for span in row.personal if span.certain}
@@ -95,3 +137,9 @@ def test_without_examples_only_certain_formats_are_found(spark):
     found = untrained.scan(documents(spark, ["call 2025550147 or x@y.zz"])).first().personal
     assert [span.kind for span in found] == ["email"]
     assert untrained.scan(documents(spark, [])).count() == 0
+
+
+def test_features_load_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; sys.modules['tapeworks'] = None; pickle.load(sys.stdin.buffer)('1', ('ip', 0, 1))"
+    task = cloudpickle.dumps(span_features)
+    subprocess.run([sys.executable, "-c", script], input=task, cwd=tmp_path, check=True, timeout=60)
