@@ -185,8 +185,13 @@ class KeyedTable:
         return compacted.union(self._resolve(writes.where(~_in_days(settled))))
 
     def latest(self, writes: DataFrame) -> DataFrame:
-        """Of some of the table's writes, each key's highest, even if that is its removal."""
-        return latest_per_key(writes, self.layout.key, [*self.layout.order, ~F.col("deleted")])
+        """Of some of the table's writes, each key's highest, even if that is its removal.
+
+        The shuffle comes first. A key has one write per batch, so thinning out before it saves little, and would
+        make each scan task sort all its files, which take more than ten times their size in memory.
+        """
+        by_key = writes.repartition(*self.layout.key)
+        return latest_per_key(by_key, self.layout.key, [*self.layout.order, ~F.col("deleted")])
 
     def writes(self, scope: Column | None = None) -> DataFrame:
         """All writes, overwritten ones included."""

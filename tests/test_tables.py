@@ -18,6 +18,7 @@ from tapeworks.sources import files
 from tapeworks.sources.landed import FEED_FRAMES, RAW_TICKS, STORED_TRADES, TOPIC_RECORDS
 from tapeworks.sources.mirrors import ConnectorMirror, ServingTable
 from tapeworks.sources.trade_table import TradeTable
+from tapeworks.streaming import store
 from tests.support import brute_force, wire
 from tests.support.rows import assert_same_rows, frame_of, land, millis, plan_of, tuples
 
@@ -60,6 +61,12 @@ def assert_files_sorted(folder):
         assert keys == sorted(keys)
 
 
+def assert_log_is_shuffled_unsorted(rows):
+    above_scan, scan, _ = plan_of(rows).partition("trades_log")
+    _, shuffle, in_scan_task = above_scan.rpartition("Exchange hashpartitioning")
+    assert scan and shuffle and "Sort" not in in_scan_task
+
+
 def test_last_write_wins_whole_in_any_batch_order(spark, table):
     long_ago = datetime(2023, 1, 1)
     first = [tick(0, 0, price=10.0, codes=["1"]), tick(0, 1, price=11.0, codes=["12"]), tick(0, 2, "B", codes=[])]
@@ -71,6 +78,13 @@ def test_last_write_wins_whole_in_any_batch_order(spark, table):
     assert_same_rows(spark.table(table.ref.identifier), expected)
 
 
+def test_scan_tasks_do_not_sort_a_streamed_table(spark, table, workspace, settings):
+    landed = land(workspace.path("ticks"), RAW_TICKS, [tick(2, price=5.0, volume=2.0), tick(1)])
+    store.ticks_to_table(RAW_TICKS.stream(spark, landed), load(table, row(3), row(4, 12)), settings).awaitTermination()
+    assert_log_is_shuffled_unsorted(table.read())
+    assert_same_rows(table.read(), [row(3), row(4, 12, price=5.0)])
+
+
 def test_a_huge_kept_volume_does_not_hide_a_small_lost_one(spark):
     ticks = frame_of(spark, RAW_TICKS, [tick(1, volume=0.25), tick(2, volume=-1.0), tick(3, volume=2.0**100)])
     assert tuples(overwritten_volume(ticks)) == [("A", NOON.date(), 1, 2, 2.0**100, 0.25, 3)]
