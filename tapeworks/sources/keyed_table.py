@@ -263,6 +263,7 @@ class KeyedTable:
         files.append_beside_others(clustered, f"{self.location}/generation={generation}", "day")
 
     def _create_view(self, ref: TableRef, *partitions: str) -> None:
+        """A view of each key's last write. Like ``latest``, it shuffles before it sorts."""
         order = ", ".join(f"{column} DESC" for column in self.layout.order)
         self.spark.sql(
             f"""CREATE VIEW IF NOT EXISTS {ref.identifier} AS
@@ -270,7 +271,7 @@ class KeyedTable:
                 SELECT *, row_number() OVER (
                     PARTITION BY {", ".join([*reversed(self.layout.key), *partitions])}
                     ORDER BY {order}, deleted) AS place
-                FROM {self._log})
+                FROM (SELECT * FROM {self._log} DISTRIBUTE BY {", ".join(self.layout.key)}))
             WHERE place = 1 AND NOT deleted"""
         )
 

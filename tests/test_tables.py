@@ -148,6 +148,13 @@ def test_a_dated_sql_read_skips_the_other_days(spark, table):
     assert_same_rows(dated.drop("day"), [row(4)])
 
 
+def test_scan_tasks_do_not_sort_a_table_that_is_read_by_name(spark, table):
+    load(load(table, row(3), row(4)), row(4, price=2.0))
+    for view in (table.ref, table.ref.sibling("by_day")):
+        assert_log_is_shuffled_unsorted(tables.daily_contents(spark.table(view.identifier)))
+        assert_same_rows(spark.table(view.identifier).drop("day"), [row(3), row(4, price=2.0)])
+
+
 def test_compacted_days_are_read_without_a_shuffle_and_not_rewritten_again(table):
     load(table, row(3), row(4))
     load(table, row(3, price=2.0), row(5)).compact()
