@@ -243,6 +243,15 @@ def test_a_second_backfill_changes_nothing(spark, table, built_dir):
     assert_same_rows(table.rejected.read().select("seq", "frame", "reason"), brute_force.rejected_frames(built_dir))
 
 
+def test_scan_tasks_do_not_sort_a_backfill_beside_compacted_days(spark, table):
+    frame = f'{{"type":"trade","data":[{{"s":"A","p":5.0,"t":{millis(NOON)},"v":2.0,"c":null}}]}}'
+    load(table, row(3), row(4, 12)).compact()
+    tables.backfill(frame_of(spark, FEED_FRAMES, [(7, 1, NOON, frame)]), table)
+    _, shuffle, in_scan_task = plan_of(table.last_writes()).rpartition("Exchange hashpartitioning")
+    assert shuffle and "Sort" not in in_scan_task
+    assert_same_rows(table.last_writes().select("price", "seq"), [(1.0, None), (5.0, 7)])
+
+
 def test_a_merge_is_applied_and_a_second_finds_no_change(spark, table, workspace, built_dir):
     ticks, stored = RAW_TICKS.load(spark, built_dir), STORED_TRADES.load(spark, built_dir)
     tables.load_export(stored, table)
