@@ -277,6 +277,16 @@ def test_an_overwrite_can_lower_or_delete_a_daily_candle(spark, table):
     assert_same_rows(candles, [(date(2025, 3, 3), 1.0, False), (date(2025, 3, 5), 4.0, True)])
 
 
+def test_scan_tasks_do_not_sort_the_trades_for_daily_candles(spark, table, monkeypatch):
+    read = []
+    monkeypatch.setattr(daily_candles, "_write_candles", lambda rows, table, refreshed: read.append(rows))
+    daily_candles.build(load(table, row(3), row(4)))
+    daily_candles.merge_and_refresh(frame_of(spark, RAW_TICKS, [tick(1)]), table)
+    assert len(read) == 2
+    for rows in read:
+        assert_log_is_shuffled_unsorted(rows)
+
+
 def tiers(table):
     return retention.all_tiers(table).select("tier", "start_ts", "n_trades", "last_price")
 
