@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tapeworks.functions.times import HOUR, floor_to, naive_utc, now_millis, timestamp_literal, to_millis
 from tapeworks.plans.latest import latest_per_key
+from tapeworks.plans.sizing import sort_partitions
 from tapeworks.plans.spans import TimeSpans
 from tapeworks.sources import files
 
@@ -188,9 +189,12 @@ class KeyedTable:
         """Of some of the table's writes, each key's highest, even if that is its removal.
 
         The shuffle comes first. A key has one write per batch, so thinning out before it saves little, and would
-        make each scan task sort all its files, which take more than ten times their size in memory.
+        make each scan task sort all its files, which take more than ten times their size in memory. A larger
+        read gets more partitions, not larger ones.
         """
-        by_key = writes.repartition(*self.layout.key)
+        # Every write has a day. Spark sizes a catalog table by its files only under a filter on its partitions.
+        count = sort_partitions(writes.where(F.col("day").isNotNull()))
+        by_key = writes.repartition(count, *self.layout.key) if count else writes.repartition(*self.layout.key)
         return latest_per_key(by_key, self.layout.key, [*self.layout.order, ~F.col("deleted")])
 
     def writes(self, scope: Column | None = None) -> DataFrame:

@@ -10,7 +10,9 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from tapeworks.functions.times import from_millis
 from tapeworks.jobs import daily_candles, retention, tables
 from tapeworks.monitoring.trades import overwritten_volume
 from tapeworks.operators import trades
@@ -23,6 +25,7 @@ from tests.support import brute_force, wire
 from tests.support.rows import assert_same_rows, frame_of, land, millis, plan_of, tuples
 
 NOON = datetime(2025, 3, 4, 12)
+BUSY_DAY_TRADES = 200_000
 
 
 def tick(seq, pos=0, symbol="A", at=NOON, price=1.0, volume=1.0, codes=None):
@@ -67,6 +70,21 @@ def assert_log_is_shuffled_unsorted(rows):
     assert scan and shuffle and "Sort" not in in_scan_task
 
 
+@pytest.fixture
+def busy_table(spark, table) -> TradeTable:
+    """Some 25 MB of trades from noon on, padded with made-up codes, in a session with one shuffle partition."""
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", 1)
+    padding = F.sha2(F.col("id").cast("string"), 512)
+    values = F.lit("A"), F.lit(1.0), from_millis(millis(NOON) + F.col("id")), F.lit(2.0), padding
+    export = narrow.range(BUSY_DAY_TRADES).select(*values).toDF(*table.columns)
+    return tables.load_export(export, TradeTable(narrow, table.ref))
+
+
+def most_rows_in_a_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def test_last_write_wins_whole_in_any_batch_order(spark, table):
     long_ago = datetime(2023, 1, 1)
     first = [tick(0, 0, price=10.0, codes=["1"]), tick(0, 1, price=11.0, codes=["12"]), tick(0, 2, "B", codes=[])]
@@ -252,6 +270,14 @@ def test_scan_tasks_do_not_sort_a_backfill_beside_compacted_days(spark, table):
     assert_same_rows(table.last_writes().select("price", "seq"), [(1.0, None), (5.0, 7)])
 
 
+def test_a_large_backfilled_table_is_sorted_in_parts_whatever_the_session_says(busy_table):
+    frame = f'{{"type":"trade","data":[{{"s":"A","p":5.0,"t":{millis(NOON)},"v":2.0,"c":null}}]}}'
+    tables.backfill(frame_of(busy_table.spark, FEED_FRAMES, [(7, 1, NOON, frame)]), busy_table)
+    merged = busy_table.last_writes()
+    assert most_rows_in_a_task(merged) < BUSY_DAY_TRADES / 2
+    assert_same_rows(merged.groupBy("price", "seq").count(), [(1.0, None, BUSY_DAY_TRADES - 1), (5.0, 7, 1)])
+
+
 def test_a_merge_is_applied_and_a_second_finds_no_change(spark, table, workspace, built_dir):
     ticks, stored = RAW_TICKS.load(spark, built_dir), STORED_TRADES.load(spark, built_dir)
     tables.load_export(stored, table)
