@@ -313,6 +313,24 @@ def test_scan_tasks_do_not_sort_the_trades_for_daily_candles(spark, table, monke
         assert_log_is_shuffled_unsorted(rows)
 
 
+def test_daily_candles_sort_their_trades_in_parts_that_suit_the_days_they_read(busy_table, monkeypatch):
+    write_candles, read = daily_candles._write_candles, []
+
+    def record_and_write(rows, table, refreshed):
+        read.append((most_rows_in_a_task(rows), "REPARTITION_BY_NUM" in plan_of(rows)))
+        write_candles(rows, table, refreshed)
+
+    monkeypatch.setattr(daily_candles, "_write_candles", record_and_write)
+    daily_candles.build(busy_table)
+    for late in (tick(1, price=5.0), tick(2, at=datetime(2025, 3, 9))):
+        daily_candles.merge_and_refresh(frame_of(busy_table.spark, RAW_TICKS, [late]), busy_table)
+    largest_tasks, has_own_count = zip(*read)
+    assert max(largest_tasks) < BUSY_DAY_TRADES / 2
+    assert has_own_count == (True, True, False)
+    candles = daily_candles.candle_table(busy_table).read().select("trade_date", "open_price", "n_trades")
+    assert_same_rows(candles, [(NOON.date(), 5.0, BUSY_DAY_TRADES), (date(2025, 3, 9), 1.0, 1)])
+
+
 def tiers(table):
     return retention.all_tiers(table).select("tier", "start_ts", "n_trades", "last_price")
 
