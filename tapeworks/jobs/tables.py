@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.times import now_millis
 from tapeworks.jobs.retention import not_summarised
 from tapeworks.operators import envelopes, frames, records, trades
+from tapeworks.plans.sizing import bounded_tasks
 from tapeworks.schemas import RECORD_KEY, TRADE_COLUMNS, TRADE_KEY
 from tapeworks.sources.keyed_table import cluster_by_day
 from tapeworks.sources.trade_table import TradeTable
@@ -40,7 +41,8 @@ def backfill(archive: DataFrame, table: TradeTable) -> None:
 def compact_log(ticks: DataFrame, output: str) -> DataFrame:
     """Write each key's last tick to a new folder, by day and in order of symbol and time, and return that."""
     compacted = trades.compact(ticks)
-    cluster_by_day(compacted, "trade_ts", TRADE_KEY).write.partitionBy("day").parquet(output)
+    with bounded_tasks(compacted):
+        cluster_by_day(compacted, "trade_ts", TRADE_KEY).write.partitionBy("day").parquet(output)
     return ticks.sparkSession.read.schema(compacted.schema).parquet(output).select(*compacted.columns)
 
 
@@ -52,7 +54,8 @@ def merge_with_changes(ticks: DataFrame, table: TradeTable, change_feed: str) ->
     """
     stored = table.create().read(table.near(trades.table_writes(ticks)))
     found = trades.changes(trades.last_writes(ticks), stored)
-    changes = save(found, f"{change_feed}/merged_ms={now_millis()}")
+    with bounded_tasks(found):
+        changes = save(found, f"{change_feed}/merged_ms={now_millis()}")
     new_values = {"new_price": "price", "new_volume": "volume", "new_condition": "trading_condition"}
     table.upsert(changes.withColumnsRenamed(new_values))
     return changes

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tapeworks.functions.times import HOUR, floor_to, naive_utc, now_millis, timestamp_literal, to_millis
 from tapeworks.plans.latest import latest_per_key
-from tapeworks.plans.sizing import sort_partitions
+from tapeworks.plans.sizing import bounded_tasks, sort_partitions
 from tapeworks.plans.spans import TimeSpans
 from tapeworks.sources import files
 
@@ -264,7 +264,8 @@ class KeyedTable:
         ]
         order = self.layout.key if self.layout.sorted_files else ()
         clustered = cluster_by_day(rows.select(*columns), self.layout.time, order)
-        files.append_beside_others(clustered, f"{self.location}/generation={generation}", "day")
+        with bounded_tasks(clustered):
+            files.append_beside_others(clustered, f"{self.location}/generation={generation}", "day")
 
     def _create_view(self, ref: TableRef, *partitions: str) -> None:
         """A view of each key's last write. Like ``latest``, it shuffles before it sorts."""

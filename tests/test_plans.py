@@ -1,6 +1,7 @@
 """The skew-safe patterns give what the plain ones do, and the plans have the intended shape."""
 
 import random
+from contextlib import ExitStack
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tapeworks.operators import queries as operators
 from tapeworks.plans.components import with_component
 from tapeworks.plans.joins import broadcast_if_small, fill_grid
 from tapeworks.plans.ranges import covering_runs
+from tapeworks.plans.sizing import bounded_tasks
 from tapeworks.plans.sliced import (
     SlicedOrder,
     running_max,
@@ -197,6 +199,34 @@ def test_upserts_thin_out_keys_before_their_one_shuffle(spark, sample_dir):
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
+def test_bounded_tasks_keep_tighter_limits_and_restore_the_session_after_a_failure(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1GB")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    before = session.conf.getAll
+    with pytest.raises(OSError), bounded_tasks(session.range(1)):
+        assert int(session.conf.get("spark.sql.files.maxPartitionBytes")) < 2**30
+        assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16k"
+        raise OSError("stopped midway")
+    assert session.conf.getAll == before
+
+
+def test_overlapping_writes_stay_bounded_until_the_last_one_ends(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    with ExitStack() as later:
+        with bounded_tasks(session.range(1)):
+            bounded = session.conf.getAll
+            later.enter_context(bounded_tasks(session.range(1)))
+        assert session.conf.getAll == bounded != before
+    assert session.conf.getAll == before
+
+
+def test_a_table_of_unknown_size_asks_for_no_more_partitions(spark, table):
+    with bounded_tasks(table.create().read()):
+        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
 def test_subscribed_trades_are_not_shuffled(spark, sample_dir):
     assert "Exchange hashpartitioning" not in plan_of(operators.subscribed_trades(spark, sample_dir))
 

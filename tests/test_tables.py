@@ -331,6 +331,26 @@ def test_daily_candles_sort_their_trades_in_parts_that_suit_the_days_they_read(b
     assert_same_rows(candles, [(NOON.date(), 5.0, BUSY_DAY_TRADES), (date(2025, 3, 9), 1.0, 1)])
 
 
+def test_a_large_merge_for_daily_candles_is_scanned_and_written_in_parts(spark, table, workspace):
+    narrow, count = spark.newSession(), 2 * BUSY_DAY_TRADES
+    narrow.conf.set("spark.sql.shuffle.partitions", 1)
+    narrow.conf.set("spark.sql.files.minPartitionNum", 1)
+    # Made-up codes pad the ticks to some 50 MB.
+    codes, one = F.array(F.sha2(F.col("id").cast("string"), 512)), F.lit(1.0).cast("float")
+    values = "id", F.lit(0), codes, F.lit("A"), one, millis(NOON) + F.col("id"), one
+    landed = narrow.range(0, count, 1, 16).select(*values).toDF("seq", "pos", "c", "s", "p", "t", "v")
+    landed.write.parquet(workspace.path("ticks"))
+    ticks = RAW_TICKS.read(narrow, workspace.path("ticks")).withColumn("pos", F.spark_partition_id())
+    merged = TradeTable(narrow, table.ref)
+    daily_candles.merge_and_refresh(ticks, merged)
+
+    scan_task, write_task = F.col("pos"), F.input_file_name()
+    for task in (scan_task, write_task):
+        sizes = merged.writes().select(task.alias("task")).groupBy("task").count()
+        assert sizes.agg(F.max("count")).first()[0] < count / 2
+    assert tuples(daily_candles.candle_table(merged).read().select("trade_date", "n_trades")) == [(NOON.date(), count)]
+
+
 def tiers(table):
     return retention.all_tiers(table).select("tier", "start_ts", "n_trades", "last_price")
 
